@@ -10,23 +10,20 @@ from pyspark.sql import functions as F
 
 # A field is quoted, with inner quotes doubled, or free of commas and quotes. The quantifiers are
 # possessive, so matching takes linear time and constant stack on lines of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-_SOUND_LINE = rf"^(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN = r'[^,"]*+'
+_SOUND_LINE = rf'^(?>(?:"{_QUOTED}"|{_PLAIN}),)++\z'
+_CONTENT = rf'"?+((?<="){_QUOTED}|{_PLAIN})"?,'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The fields of a line without their outer quotes; null if its quoting is broken."""
+    closed = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_LINE), quoted_fields
+        closed.rlike(_SOUND_LINE), F.regexp_extract_all(closed, F.lit(_CONTENT))
     )
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+def field_text(field: Column) -> Column:
+    """The text that one of `split_fields` stands for; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.times import epoch_seconds, seconds, slot_of
-from nudgeworks.operators.events import is_type, with_parsed_time
+from nudgeworks.operators.events import is_type, with_known_time
 
 # A product counts as abandoned if it is not bought within this many seconds of its first cart.
 GRACE_SECONDS = 30 * 60
@@ -14,7 +14,7 @@ ITEM = ["user_session", "product_id"]
 
 def item_events(events: DataFrame) -> DataFrame:
     """The events that have a time, a session and a product."""
-    return with_parsed_time(events).dropna(subset=["event_time", *ITEM])
+    return with_known_time(events.dropna(subset=ITEM))
 
 
 def to_slots(events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.times import epoch_seconds, slot_of
-from nudgeworks.operators.events import is_type, with_parsed_time
+from nudgeworks.operators.events import is_type, with_known_time
 from nudgeworks.operators.experiments import ARMS, ASSIGNMENT, assignments
 
 # A purchase is matched to the exposures of its session in this many seconds before it.
@@ -15,15 +15,9 @@ EXPOSURE = [*ASSIGNMENT, "exposed_at"]
 
 def purchase_events(events: DataFrame) -> DataFrame:
     """(user_session, event_time, purchases, revenue) for each purchase with a session and time."""
-    return (
-        with_parsed_time(events.where(is_type("purchase")))
-        .dropna(subset=["user_session", "event_time"])
-        .select(
-            "user_session",
-            "event_time",
-            F.lit(1).cast("long").alias("purchases"),
-            F.zeroifnull("price").alias("revenue"),
-        )
+    purchases = events.where(is_type("purchase") & F.col("user_session").isNotNull())
+    return with_known_time(purchases).selectExpr(
+        "user_session", "event_time", "1L AS purchases", "zeroifnull(price) AS revenue"
     )
 
 

@@ -1,6 +1,6 @@
 """How features relate to each other, and how far newer data has moved from the training data."""
 
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,52 +9,49 @@ from nudgeworks import schemas
 from nudgeworks.operators.joins import attach
 from nudgeworks.operators.ranking import order_statistics, value_ranks
 from nudgeworks.operators.scaling import fit_scaling
-from nudgeworks.operators.shapes import feature_values, small_table
+from nudgeworks.operators.shapes import as_doubles, small_table
 from nudgeworks.schemas import FEATURES, MODEL_INPUTS
+from nudgeworks.session import pin
+
+# The ranks of a feature with up to this many distinct values are broadcast, in about 20 MB.
+MAX_BROADCAST_VALUES = 250_000
+_METHODS = ["pearson", "spearman"]
 
 # Added to every bin's count, so that an empty bin has a finite logarithm.
 _SMOOTHING = 0.5
 
 
-def feature_correlations(sessions: DataFrame) -> DataFrame:
+def feature_correlations(
+    sessions: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES
+) -> DataFrame:
     """Pearson's and Spearman's exact correlation of every pair of features."""
     scaling = fit_scaling(sessions, FEATURES)
     # Tied values share their mean rank, here centred on 0 and scaled to a width of 1.
     centred_rank = (F.col("before") + F.col("count") / 2) / F.col("total") - 0.5
-    ranks = value_ranks(sessions, FEATURES).select(
-        "feature", "value", "count", centred_rank.alias("rank")
-    )
-    values = feature_values(sessions, FEATURES, keep=["user_session"])
-    ranked = attach(values, ranks, ["feature", "value"], "count", ["user_session"])
-
-    def pick(name: str, column: str) -> Column:
-        return F.max(F.when(F.col("feature") == name, F.col(column)))
-
-    centred = (
-        ranked.groupBy("user_session")
-        .agg(
-            *(pick(name, "value").alias(name) for name in FEATURES),
-            *(pick(name, "rank").alias(f"spearman_{name}") for name in FEATURES),
-        )
-        .withColumns({f"pearson_{name}": scaling[name].z_column(name) for name in FEATURES})
-    )
+    ranks = pin(value_ranks(sessions, FEATURES).withColumn("rank", centred_rank))
+    distinct_values = dict(ranks.groupBy("feature").count().collect())
 
-    def correlation(method: str, a: str, b: str) -> Column:
-        x, y = f"{method}_{a}", f"{method}_{b}"
-        cosine = f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"
-        return F.expr(cosine).alias(method)
-
-    methods = ["pearson", "spearman"]
-    pairs = (
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            *(correlation(method, a, b) for method in methods),
+    ranked = sessions.select(*as_doubles(FEATURES))
+    for name in FEATURES:
+        lookup = ranks.where(F.col("feature") == name).selectExpr(
+            f"value AS {name}", f"rank AS spearman_{name}", "count"
         )
-        for a, b in combinations(sorted(FEATURES), 2)
-    )
-    clipped = {m: F.when(F.abs(m) > 1, F.signum(m)).otherwise(F.col(m)) for m in methods}
-    return centred.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).withColumns(clipped)
+        if distinct_values.get(name, 0) <= max_broadcast_values:
+            ranked = ranked.join(F.broadcast(lookup.drop("count")), name)
+        else:
+            ranked = attach(ranked, lookup, [name], weight="count", spread=FEATURES)
+    centred = ranked.withColumns({f"pearson_{n}": scaling[n].z_column(n) for n in FEATURES})
+
+    def cosine(x: str, y: str) -> str:
+        return f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"
+
+    def pair(a: str, b: str) -> Column:
+        measured = (f"{cosine(f'{m}_{a}', f'{m}_{b}')} AS {m}" for m in _METHODS)
+        return F.expr(f"struct('{a}' AS feature_a, '{b}' AS feature_b, {', '.join(measured)})")
+
+    pairs = F.array(*starmap(pair, combinations(sorted(FEATURES), 2))).alias("pairs")
+    clipped = {m: F.when(F.abs(m) > 1, F.signum(m)).otherwise(F.col(m)) for m in _METHODS}
+    return centred.agg(pairs).select(F.inline("pairs")).withColumns(clipped)
 
 
 def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,26 +14,27 @@ from pyspark.sql import functions as F
 
 from nudgeworks import schemas
 from nudgeworks.functions.times import parse_time
+from nudgeworks.operators.shapes import evaluated_once
 
 # The events that end a shopper's hesitation over a product.
-ACTIONS = ["cart", "purchase"]
+ACTIONS = ("cart", "purchase")
 
 # How each measure of two activity rows is merged.
 MEASURES = {
-    "first_seen": F.min,
-    "last_seen": F.max,
-    "first_view_time": F.min,
-    "first_action_time": F.min,
-    "last_load_date": F.max,
-    "events": F.sum,
-    "views": F.sum,
-    "carts": F.sum,
-    "removes": F.sum,
-    "purchases": F.sum,
-    "price_sum": F.sum,
-    "priced_events": F.sum,
-    "purchase_sum": F.sum,
-    "priced_purchases": F.sum,
+    "first_seen": "min",
+    "last_seen": "max",
+    "first_view_time": "min",
+    "first_action_time": "min",
+    "last_load_date": "max",
+    "events": "sum",
+    "views": "sum",
+    "carts": "sum",
+    "removes": "sum",
+    "purchases": "sum",
+    "price_sum": "sum",
+    "priced_events": "sum",
+    "purchase_sum": "sum",
+    "priced_purchases": "sum",
 }
 
 
@@ -42,10 +43,13 @@ def with_parsed_time(events: DataFrame) -> DataFrame:
 
     Events whose time has been parsed before pass through.
     """
-    time = F.col("event_time")
-    if events.schema["event_time"].dataType != schemas.TIME:
-        events = events.withColumn("event_time", parse_time(time))
-    return events.withColumn("event_date", time.cast("date"))
+    return _with_date(events.withColumn("event_time", _time_of(events)))
+
+
+def with_known_time(events: DataFrame) -> DataFrame:
+    """`with_parsed_time`, for only the events whose time is readable."""
+    parsed = evaluated_once(events, "event_time", _time_of(events))
+    return _with_date(parsed.where("event_time IS NOT NULL"))
 
 
 def load_dates(events: DataFrame) -> list[datetime.date]:
@@ -72,38 +76,33 @@ def views_and_actions(events: DataFrame) -> DataFrame:
 
 def to_activity(events: DataFrame) -> DataFrame:
     """One activity row per event."""
-    time, price, bought = F.col("event_time"), F.col("price"), is_type("purchase")
-    load_date = F.col("load_date") if "load_date" in events.columns else F.lit(None)
-
-    def one_if(condition: Column) -> Column:
-        return F.when(condition, 1).otherwise(0).cast("long")
-
-    return with_parsed_time(events).select(
+    load_date = "load_date" if "load_date" in events.columns else "date(NULL)"
+    return with_parsed_time(events).selectExpr(
         "user_session",
         "user_id",
         "product_id",
         "category_code",
         "event_date",
-        time.alias("first_seen"),
-        time.alias("last_seen"),
-        F.when(is_type("view"), time).alias("first_view_time"),
-        F.when(is_type(*ACTIONS), time).alias("first_action_time"),
-        load_date.cast("date").alias("last_load_date"),
-        F.lit(1).cast("long").alias("events"),
-        one_if(is_type("view")).alias("views"),
-        one_if(is_type("cart")).alias("carts"),
-        one_if(is_type("remove_from_cart")).alias("removes"),
-        one_if(bought).alias("purchases"),
-        price.alias("price_sum"),
-        one_if(price.isNotNull()).alias("priced_events"),
-        F.when(bought, price).alias("purchase_sum"),
-        one_if(bought & price.isNotNull()).alias("priced_purchases"),
+        "event_time AS first_seen",
+        "event_time AS last_seen",
+        "if(event_type = 'view', event_time, NULL) AS first_view_time",
+        f"if(event_type IN {ACTIONS}, event_time, NULL) AS first_action_time",
+        f"{load_date} AS last_load_date",
+        "1L AS events",
+        "if(event_type = 'view', 1L, 0L) AS views",
+        "if(event_type = 'cart', 1L, 0L) AS carts",
+        "if(event_type = 'remove_from_cart', 1L, 0L) AS removes",
+        "if(event_type = 'purchase', 1L, 0L) AS purchases",
+        "price AS price_sum",
+        "if(price IS NOT NULL, 1L, 0L) AS priced_events",
+        "if(event_type = 'purchase', price, NULL) AS purchase_sum",
+        "if(event_type = 'purchase' AND price IS NOT NULL, 1L, 0L) AS priced_purchases",
     )
 
 
 def merged(measures: Iterable[str]) -> list[Column]:
     """The aggregates that merge the named measures, under the same names."""
-    return [MEASURES[name](name).alias(name) for name in measures]
+    return [F.expr(f"{MEASURES[name]}({name}) AS {name}") for name in measures]
 
 
 def roll_up(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,3 +141,12 @@ def quality_report(events: DataFrame) -> DataFrame:
     return counts.join(new_events, "load_date", "left").select(
         "load_date", "event_count", repeated.alias("repeated_rows"), *defects
     )
+
+
+def _time_of(events: DataFrame) -> Column:
+    time = F.col("event_time")
+    return time if events.schema["event_time"].dataType == schemas.TIME else parse_time(time)
+
+
+def _with_date(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.expr("date(event_time)"))

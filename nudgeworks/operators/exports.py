@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.functions.csv_fields import field_value, split_fields
+from nudgeworks.functions.csv_fields import field_text, split_fields
 from nudgeworks.functions.numbers import parse_decimal, parse_integer
 from nudgeworks.operators.joins import attach_small
 from nudgeworks.operators.shapes import evaluated_once
 
 _COLUMNS = schemas.EVENTS.names
 _PARSERS = {schemas.LONG: parse_integer, schemas.DOUBLE: parse_decimal}
-_NUMBERS = {f.name: _PARSERS[f.dataType] for f in schemas.EVENTS if f.dataType in _PARSERS}
 
 
 def is_export(path: Column) -> Column:
@@ -51,26 +50,25 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     layouts = headers.withColumn("names", names).withColumn("places", F.when(complete, places))
     laid_out = attach_small(lines, layouts.drop("names"), ["file_path"], "size", ["line_text"])
 
-    split = evaluated_once(laid_out, {"fields": split_fields(F.col("line_text"))})
-    values = evaluated_once(
-        split,
-        {name: field_value(F.get("fields", F.col("places")[n])) for n, name in enumerate(_COLUMNS)},
-    )
     reason = (
         F.when(F.col("places").isNull(), "header")
         .when(F.col("line_text") == "", "empty")
         .when(~F.size("fields").eqNullSafe(len(_COLUMNS)), "fields")
     )
-    numbers = {name: parse(F.col(name)) for name, parse in _NUMBERS.items()}
-    for name, number in numbers.items():
-        reason = reason.when(F.col(name).isNotNull() & number.isNull(), name)
-    typed = (F.col(field.name).try_cast(field.dataType) for field in schemas.EVENTS)
-    return values.select(*lines.columns, "header", reason.alias("reason"), *typed)
+    typed = []
+    for place, column in enumerate(schemas.EVENTS):
+        field = F.expr(f"get(fields, places[{place}])")
+        if parse := _PARSERS.get(column.dataType):
+            reason = reason.when((field != "") & parse(field).isNull(), column.name)
+        value = field.try_cast(column.dataType) if parse else field_text(field)
+        typed.append(value.alias(column.name))
+    split = evaluated_once(laid_out, "fields", split_fields(F.col("line_text")))
+    return split.select(*lines.columns, "header", reason.alias("reason"), *typed)
 
 
 def good_records(checked: DataFrame) -> DataFrame:
     """The events among checked lines, with the file that each came from."""
-    return checked.where(F.col("reason").isNull()).select("file_path", *_COLUMNS)
+    return _judged(checked).where(F.col("reason").isNull()).select("file_path", *_COLUMNS)
 
 
 def records_of(checked: DataFrame, flawless_files: Sequence[str]) -> DataFrame:
@@ -90,7 +88,7 @@ def is_suspect() -> Column:
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines to repair among checked lines with a `line_no`: bad headers and bad records."""
     is_first, bad_header = F.col("line_no") == 1, F.col("reason") == "header"
-    return checked.where(is_suspect() & (is_first == bad_header)).select(
+    return _judged(checked).where(is_suspect() & (is_first == bad_header)).select(
         "file_path", "line_no", "reason", "line_text"
     )
 
@@ -116,10 +114,10 @@ def schema_drift(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     laid_out = attach_small(signed, layouts, ["file_path"], "size", ["line_text"])
     cells = (
-        evaluated_once(laid_out, {"fields": split_fields(F.col("line_text"))})
+        evaluated_once(laid_out, "fields", split_fields(F.col("line_text")))
         .where(F.size("fields") == F.size("names"))
         .select("file_path", "names", "sign", F.posexplode("fields").alias("place", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        .withColumn("value", field_text(F.col("field")))
     )
 
     def count(value: Column) -> Column:
@@ -148,5 +146,9 @@ def schema_drift(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _judged(checked: DataFrame) -> DataFrame:
+    return evaluated_once(checked, "reason", F.col("reason"))
+
+
 def _header_names() -> Column:
-    return F.transform(split_fields(F.col("header")), field_value)
+    return F.transform(split_fields(F.col("header")), field_text)

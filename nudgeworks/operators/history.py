@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from nudgeworks import schemas
 from nudgeworks.functions.times import seconds
 from nudgeworks.operators import features
-from nudgeworks.operators.events import merged, to_activity
+from nudgeworks.operators.events import merged, to_activity, with_known_time
 from nudgeworks.operators.joins import attach
 from nudgeworks.session import pin
 
+_DAY = ["user_id", "event_date"]
 _COUNTS = ["carts", "removes", "purchases", "priced_purchases", "purchase_sum"]
 
 
 def timed_activity(events: DataFrame) -> DataFrame:
     """The activity of the events that have a readable time, which is their `first_seen`."""
-    return to_activity(events).where(F.col("first_seen").isNotNull())
+    return to_activity(with_known_time(events))
 
 
 def with_user_history(rows: DataFrame, activity: DataFrame, as_of: Column) -> DataFrame:
@@ -90,48 +91,44 @@ def _running_totals(activity: DataFrame, moments: DataFrame) -> DataFrame:
     more rows than a day has seconds or the calendar has days, however busy the user is.
     """
     # Views matter only for the time at which a day was first visited, and share one row per day.
-    counted = F.col("carts") + F.col("removes") + F.col("purchases") > 0
-    happened = activity.withColumn("_second", F.when(counted, F.col("first_seen")))
-    asked = moments.withColumns({"event_date": F.col("_second").cast("date"), "asked": F.lit(True)})
-    merge = [*merged(["first_seen", *_COUNTS]), F.max("asked").alias("asked")]
+    happened = activity.withColumn(
+        "_second", F.expr("if(carts + removes + purchases > 0, first_seen, NULL)")
+    )
+    asked = moments.selectExpr("*", "date(_second) AS event_date", "true AS asked")
     ticks = (
         happened.unionByName(asked, allowMissingColumns=True)
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "event_date", "_second")
-        .agg(*merge)
+        .where("user_id IS NOT NULL")
+        .groupBy(*_DAY, "_second")
+        .agg(*merged(["first_seen", *_COUNTS]), F.max("asked").alias("asked"))
     )
 
-    day = Window.partitionBy("user_id", "event_date").orderBy("_second")
+    day = Window.partitionBy(*_DAY).orderBy("_second")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    visited = F.when(F.min("first_seen").over(so_far) <= F.col("_second"), 1).otherwise(0)
-    same_day = ticks.select(
-        "user_id",
-        "event_date",
-        "_second",
-        "asked",
-        visited.alias("return_visit_frequency"),
-        *(F.sum(name).over(so_far).alias(name) for name in _COUNTS),
-    ).where("asked")
+    same_day = pin(
+        ticks.select(
+            *_DAY,
+            "_second",
+            "asked",
+            F.lead("_second").over(day).isNull().alias("ends_day"),
+            F.min("first_seen").over(so_far).alias("first_seen"),
+            *(F.sum(name).over(so_far).alias(name) for name in _COUNTS),
+        ).where("asked OR ends_day")
+    )
 
     days = Window.partitionBy("user_id").orderBy("event_date")
     before = days.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_days = (
-        ticks.groupBy("user_id", "event_date")
-        .agg(*merge)
-        .select(
+    earlier_days = same_day.where("ends_day").select(
+        *_DAY,
+        F.count("first_seen").over(before).alias("earlier_visits"),
+        *(F.sum(name).over(before).alias(f"earlier_{name}") for name in _COUNTS),
+    )
+    return (
+        same_day.where("asked")
+        .join(earlier_days, _DAY)
+        .selectExpr(
             "user_id",
-            "event_date",
-            "asked",
-            F.count("first_seen").over(before).alias("earlier_return_visit_frequency"),
-            *(F.sum(name).over(before).alias(f"earlier_{name}") for name in _COUNTS),
+            "_second",
+            "earlier_visits + if(first_seen <= _second, 1, 0) AS return_visit_frequency",
+            *(f"zeroifnull({name}) + zeroifnull(earlier_{name}) AS {name}" for name in _COUNTS),
         )
-        .where("asked")
-    )
-    return same_day.join(earlier_days, ["user_id", "event_date"]).select(
-        "user_id",
-        "_second",
-        *(
-            (F.zeroifnull(name) + F.zeroifnull(f"earlier_{name}")).alias(name)
-            for name in ["return_visit_frequency", *_COUNTS]
-        ),
     )

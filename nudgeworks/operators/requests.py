@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nudgeworks.functions.numbers import DECIMAL_TEXT, is_finite
+from nudgeworks.functions.numbers import parse_decimal
 from nudgeworks.operators.shapes import evaluated_once, null_names
 from nudgeworks.schemas import CLUSTER, MODEL_INPUTS
 
@@ -16,10 +16,14 @@ def with_typed_inputs(requests: DataFrame) -> DataFrame:
     A good value is a finite number, a string that holds one, or a boolean. The cluster must also
     be a whole 32-bit number. There are no range checks. Works on streams too.
     """
-    parsed = evaluated_once(requests, {"_json": _json_object(F.col("body"))})
-    inputs = {name: _number(F.col("_json")[name]) for name in MODEL_INPUTS}
-    inputs[CLUSTER] = F.when(inputs[CLUSTER] % 1 == 0, inputs[CLUSTER].try_cast("int"))
-    return evaluated_once(parsed, inputs).drop("_json").withColumn("accepted", bad_fields() == "")
+    seal = F.xxhash64("body").cast("string")
+    parsed = evaluated_once(requests, "_json", _parse_with(seal)).withColumn(
+        "_json", F.when(F.get("_json", 1)["_seal"] == seal, F.get("_json", 0))
+    )
+    numbers = F.struct(*(_number(name).alias(name) for name in MODEL_INPUTS))
+    typed = evaluated_once(parsed, "_json", numbers).select(*requests.columns, "_json.*")
+    cluster = F.when(F.col(CLUSTER) % 1 == 0, F.col(CLUSTER).try_cast("int"))
+    return typed.withColumn(CLUSTER, cluster).withColumn("accepted", bad_fields() == "")
 
 
 def bad_fields() -> Column:
@@ -56,24 +60,19 @@ def scorable(requests: DataFrame) -> DataFrame:
     return accepted_requests(with_typed_inputs(requests)).dropDuplicates(["request_id"])
 
 
-def _json_object(body: Column) -> Column:
-    """The model inputs as variants if `body` is exactly one JSON object, else null.
+def _parse_with(seal: Column) -> Column:
+    """The texts of the model inputs in `body`, followed by an object that holds the seal.
 
     Spark's parser stops after the first value and ignores what follows. So the body is parsed as
-    the first element of an array, and counts only if the second is the seal appended here.
+    the start of an array, and is exactly one JSON value only if the seal comes second.
     """
-    seal = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"{name}: variant" for name in [*MODEL_INPUTS, "_seal"])
-    elements = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
-
-    def first_if_sealed(found: Column) -> Column:
-        return F.when(F.get(found, 1)["_seal"].try_cast("long") == seal, F.get(found, 0))
-
-    return F.transform(F.array(elements), first_if_sealed)[0]
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    fields = ", ".join(f"{name}: string" for name in [*MODEL_INPUTS, "_seal"])
+    return F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
-def _number(value: Column) -> Column:
-    # The cast turns booleans into 1 and 0 and rejects the strings "true" and "false".
-    number, text = value.try_cast("double"), value.try_cast("string")
-    return F.when(is_finite(number) & (text.rlike(DECIMAL_TEXT) | text.isin("true", "false")), number)
+def _number(name: str) -> Column:
+    # As text, a boolean looks like the string "true". A variant tells them apart, at a cost.
+    text, variant = F.col(f"_json.{name}"), F.from_json("body", f"{name} variant")[name]
+    is_word = text.isin("true", "false")
+    return F.when(is_word, variant.try_cast("double")).otherwise(parse_decimal(text))

@@ -56,7 +56,7 @@ class Moments:
         """`z_score` of the named column."""
         if not self.variance:
             return F.lit(0.0)
-        return (F.col(name).cast("double") - self.mean) / self.deviation
+        return F.expr(f"(double({name}) - {self.mean!r}D) / {self.deviation!r}D")
 
 
 # The moments of several columns, by name and in order.
@@ -83,9 +83,8 @@ def standardize(rows: DataFrame, scaling: Scaling) -> DataFrame:
 
 
 def _moments_of(name: str) -> Column:
-    value = F.col(name).cast("double")
-    statistics = (F.count, F.avg, F.var_pop, F.min, F.max)
-    return F.struct(*(statistic(value) for statistic in statistics)).alias(name)
+    statistics = (f"{of}(double({name}))" for of in ("count", "avg", "var_pop", "min", "max"))
+    return F.expr(f"struct({', '.join(statistics)}) AS {name}")
 
 
 def _read_scaling(row: Row, names: Sequence[str]) -> Scaling:

@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 def as_doubles(names: Iterable[str]) -> list[Column]:
     """The named columns as doubles under their own names; true becomes 1."""
-    return [F.col(name).cast("double").alias(name) for name in names]
+    return [F.expr(f"double({name}) AS {name}") for name in names]
 
 
 def null_names(names: Iterable[str]) -> Column:
     """Those of the named columns that are null in a row, joined by commas."""
-    return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in names))
+    return F.concat_ws(",", *(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in names))
 
 
 def feature_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -26,14 +26,13 @@ def feature_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] =
     return doubles.unpivot(list(keep), list(names), "feature", "value")
 
 
-def evaluated_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns in such a way that each is computed once per row.
+def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a costly value, which is computed once per row whatever follows.
 
     Spark pushes a filter below a projection by copying the projected expression into every place
     that uses it. It does not do so below a generator, here one that yields exactly one row.
     """
-    together = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(together)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def small_table(

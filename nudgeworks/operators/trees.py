@@ -1,8 +1,10 @@
 """Applying a saved ensemble of decision trees to rows."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nudgeworks.errors import JobError
+
+_LEAVES_PER_WORD = 64
+# A lookup table grows with the square of the words in it, so a large model gets several.
+_WORDS_PER_TABLE = 256
+# Rows are scored in slices that fit the processor's cache.
+_SLICE_ROWS = 256
+
 
 class Node(NamedTuple):
     """A test that leads to position `below` if `feature` is less than `threshold`, or a leaf."""
@@ -21,6 +31,16 @@ class Node(NamedTuple):
     leaf: float | None = None
 
 
+class _Leaf(NamedTuple):
+    """A leaf's value, and for each tested input the range [low, high) that leads to it."""
+
+    value: float
+    ranges: dict[str, tuple[float, float]]
+
+    def range_of(self, name: str) -> tuple[float, float]:
+        return self.ranges.get(name, (-math.inf, math.inf))
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A model whose log-odds are `base_margin` plus the leaf reached in each tree."""
@@ -39,43 +59,79 @@ class TreeEnsemble:
         Thousands of tests are too many for Spark to plan and compile as one expression, so the
         trees are applied to Arrow batches. Only the input columns leave the JVM.
         """
-        values = [(replaced or {}).get(name, F.col(name)).cast("double") for name in self.inputs]
-        return self._function(*values or [F.lit(0.0)])
+        if not self.inputs:
+            margin = self.base_margin + sum(tree[0].leaf for tree in self.trees)
+            return 1 / (1 + F.exp(F.lit(-margin)))
+        return self._function(*((replaced or {}).get(name, name) for name in self.inputs))
 
     @cached_property
     def _function(self):
-        # Plain lists only: executors then need nothing but NumPy and PyArrow.
+        """The scoring function. It holds only arrays, so executors need not import this package.
+
+        No tree is walked. Each input looks up the leaves that it allows, one bit per leaf, and
+        the one bit of a tree that all inputs allow is the leaf reached (after Lucchese et al.,
+        "QuickScorer", SIGIR 2015).
+        """
+        words = [word for tree in self.trees for word in _pieces(_leaves(tree), _LEAVES_PER_WORD)]
+        tables = [_lookup_table(part, self.inputs) for part in _pieces(words, _WORDS_PER_TABLE)]
         base_margin = self.base_margin
-        place = {name: n for n, name in enumerate(self.inputs)}
-        trees = [
-            (
-                [(n, place[tree[n].feature], *tree[n][1:4]) for n in _tests_from_below(tree)],
-                [node.leaf or 0.0 for node in tree],
-            )
-            for tree in self.trees
-        ]
 
         def purchase_probability(*columns: pa.Array) -> pa.Array:
-            inputs = [column.to_numpy(zero_copy_only=False) for column in columns]
-            margin = np.full(len(inputs[0]), base_margin)
-            for tests, leaves in trees:
-                # Each test picks, for all rows at once, between the leaves that its two branches
-                # reach. The pick is arithmetic on small unsigned integers, free of branches.
-                reached = list(np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves))))
-                for node, feature, threshold, below, above in tests:
-                    goes_below = (inputs[feature] < threshold).view(np.uint8)
-                    reached[node] = reached[above] ^ (reached[above] ^ reached[below]) * goes_below
-                margin += np.take(leaves, reached[0])
+            inputs = [np.asarray(column.cast("double", safe=False)) for column in columns]
+            margin = np.full(len(inputs[0]), float(base_margin))
+            for lookups, values in tables:
+                bins = [np.searchsorted(cuts, x, "right") for (cuts, _), x in zip(lookups, inputs)]
+                word_starts = np.arange(0, values.size, values.shape[1])
+                for start in range(0, len(margin), _SLICE_ROWS):
+                    rows = slice(start, start + _SLICE_ROWS)
+                    allowed = (masks[found[rows]] for (_, masks), found in zip(lookups, bins))
+                    bit = np.bitwise_count(reduce(iand, allowed) - np.uint64(1))
+                    margin[rows] += values.take(word_starts + bit).sum(axis=1)
             with np.errstate(over="ignore"):
                 return pa.array(1 / (1 + np.exp(-margin)))
 
         return F.arrow_udf(purchase_probability, "double")
 
 
-def _tests_from_below(tree: Sequence[Node]) -> list[int]:
-    """The positions of a tree's tests, each after all the tests that it leads to."""
-    visits = [0]
-    for position in visits:
-        if tree[position].feature is not None:
-            visits += [tree[position].below, tree[position].above]
-    return [n for n in dict.fromkeys(reversed(visits)) if tree[n].feature is not None]
+def _pieces(items: Sequence, size: int) -> Iterator[Sequence]:
+    return (items[start : start + size] for start in range(0, len(items), size))
+
+
+def _leaves(tree: Sequence[Node]) -> list[_Leaf]:
+    """The leaves that some input can reach."""
+    leaves, pending = [], [(0, 0, _Leaf(0.0, {}))]
+    while pending:
+        position, depth, path = pending.pop()
+        node = tree[position]
+        if node.feature is None:
+            leaves.append(_Leaf(node.leaf, path.ranges))
+            continue
+        if depth >= len(tree):
+            raise JobError("A tree of the model leads in a circle")
+        low, high = path.range_of(node.feature)
+        below, above = (low, min(high, node.threshold)), (max(low, node.threshold), high)
+        for child, span in ((node.below, below), (node.above, above)):
+            if span[0] < span[1]:
+                pending.append((child, depth + 1, _Leaf(0.0, path.ranges | {node.feature: span})))
+    return leaves
+
+
+def _lookup_table(words: Sequence[Sequence[_Leaf]], inputs: Sequence[str]) -> tuple:
+    """Per input, its thresholds and the leaves allowed between them; and the leaves' values."""
+    leaves = [leaf for word in words for leaf in word]
+    word_of, bit_of = np.array([(n, bit) for n, w in enumerate(words) for bit in range(len(w))]).T
+    bits = np.uint64(1) << bit_of.astype(np.uint64)
+    # A word without a bit belongs to a large tree whose leaf is in another word, and adds 0.
+    values = np.zeros((len(words), _LEAVES_PER_WORD + 1))
+    values[word_of, bit_of] = [leaf.value for leaf in leaves]
+
+    lookups = []
+    for name in inputs:
+        ranges = np.array([leaf.range_of(name) for leaf in leaves])
+        edges = np.unique(ranges)
+        # A leaf's bit is switched on where its range begins and off where it ends.
+        switches = np.zeros((len(edges), len(words)), np.uint64)
+        for end in ranges.T:
+            np.bitwise_xor.at(switches, (np.searchsorted(edges, end), word_of), bits)
+        lookups.append((edges[1:-1], np.bitwise_xor.accumulate(switches)))
+    return lookups, values
