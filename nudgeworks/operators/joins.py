@@ -30,23 +30,24 @@ def attach(
     keys = list(keys)
     values = [name for name in summary.columns if name not in (*keys, weight)]
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
-    packed = summary.where(has_key).select(*keys, F.struct(weight, *values).alias("_summary"))
+    summary = summary.where(has_key).withColumnRenamed(weight, "_weight")
     hot = (
-        packed.where(F.col(f"_summary.{weight}") >= HOT_KEY_MIN_ROWS)
-        .orderBy(F.desc(f"_summary.{weight}"), *keys)
+        summary.where(f"_weight >= {HOT_KEY_MIN_ROWS}")
+        .orderBy(F.desc("_weight"), *keys)
         .limit(HOT_KEYS)
-        .withColumnRenamed("_summary", "_hot")
+        .selectExpr(*keys, "true AS _is_hot", *(f"{name} AS _hot_{name}" for name in values))
     )
+    # The filter changes no result. It makes both reads need the same columns of the summary.
+    rest = summary.where("_weight > 0").withColumn("_route", F.xxhash64(*keys))
     # The input partition tells identical rows apart and, unlike a random salt, is the same when
     # a lost task is run again.
     scattered = F.xxhash64(F.spark_partition_id(), *spread)
-    route = F.when(has_key & F.col("_hot").isNull(), F.xxhash64(*keys)).otherwise(scattered)
-    found = F.coalesce("_hot", "_summary")
+    route = F.when(has_key & F.isnull("_is_hot"), F.xxhash64(*keys)).otherwise(scattered)
     return (
         rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_route", route)
-        .join(packed.withColumn("_route", F.xxhash64(*keys)), [*keys, "_route"], "left")
-        .select(*rows.columns, *(found[name].alias(name) for name in values))
+        .join(rest, [*keys, "_route"], "left")
+        .selectExpr(*rows.columns, *(f"coalesce(_hot_{name}, {name}) AS {name}" for name in values))
     )
 
 

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nudgeworks import schemas
 from nudgeworks.jobs.ingest import check_folder, find_bad_lines
 from nudgeworks.operators.events import with_parsed_time
 from nudgeworks.operators.exports import good_records
+from nudgeworks.operators.shapes import small_table
 from nudgeworks.sources.incremental import Ledger
 from nudgeworks.sources.raw_folder import read_lines
 from nudgeworks.streaming.base import StreamJob, file_reader
 
+_RECORDS = schemas.record(schemas.EXPORT_LINES["file_path"], *schemas.EVENTS)
+
 
 def watch_exports(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of lines of the exports that land, whole, in a raw folder."""
@@ -33,4 +37,6 @@ class ExportIngest(StreamJob):
         self.table.commit(with_parsed_time(good_records(checked)), batch)
 
     def result(self) -> DataFrame:
+        if self.table.last_batch < 0:
+            return with_parsed_time(small_table(self.spark, [], _RECORDS))
         return self.table.rows()

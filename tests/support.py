@@ -3,15 +3,19 @@
 import datetime
 import math
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nudgeworks import schemas
+from nudgeworks.storage import StoragePath
 
 
 def data_dir(scale: str) -> str:
@@ -97,3 +101,35 @@ def _same_value(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
     return got == wanted
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping_at_commit(table: str, after: bool = False):
+    """Crash just before, or just after, the manifest of the named table is published."""
+    publish = StoragePath.publish_json
+
+    def crash(path, content):
+        is_target = f"/{table}/_commits/" in str(path)
+        if after or not is_target:
+            publish(path, content)
+        if is_target:
+            raise Stopped
+
+    with mock.patch.object(StoragePath, "publish_json", crash):
+        yield
+
+
+def final_plan(table: DataFrame) -> str:
+    """Compute a table and return the physical plan that was really used."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def pairwise_auc(scores, labels) -> float:
+    """The share of (positive, negative) pairs in the right order, ties counting half."""
+    scores, positive = np.asarray(scores, float), np.asarray(labels) == 1
+    return (np.sign(scores[positive, None] - scores[~positive]).mean() + 1) / 2
