@@ -7,6 +7,8 @@ from nudgeworks.operators.experiments import ALPHA, ab_test
 from nudgeworks.sources.tables import read_table
 
 
-def evaluate_experiments(spark: SparkSession, exposures_path: str, alpha: float = ALPHA) -> DataFrame:
+def evaluate_experiments(
+    spark: SparkSession, exposures_path: str, alpha: float = ALPHA
+) -> DataFrame:
     """Test every experiment of an exposure log for a change in conversion."""
     return ab_test(read_table(spark, exposures_path, schemas.EXPOSURES), alpha)

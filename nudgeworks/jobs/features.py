@@ -13,7 +13,7 @@ from nudgeworks.jobs.ingest import convert_exports
 from nudgeworks.operators import features
 from nudgeworks.operators.events import load_dates, roll_up, to_activity
 from nudgeworks.operators.joins import having_keys, lacking_keys
-from nudgeworks.session import pin
+from nudgeworks.session import pin, releasing_pins
 from nudgeworks.sources.incremental import KeyedTable, Ledger
 from nudgeworks.sources.tables import read_events, write_table
 
@@ -77,6 +77,7 @@ class FeatureTable:
             F.greatest("last_load_date", "user_load_date").alias("last_load_date"),
         )
 
+    @releasing_pins()
     def _catch_up(self) -> None:
         """Carry the latest activity into the features; after a stop, this finishes the batch."""
         batch = self._activity.last_batch
@@ -88,9 +89,9 @@ class FeatureTable:
         sessions = features.session_signals(self._activity.touched(_SESSION))
         user_days = self._user_days.rows()
         if batch > 0:
-            active = self._user_days.latest_rows()
-            older = lacking_keys(having_keys(self._features.rows(), active, _USER), arrived, _SESSION)
-            sessions = pin(sessions.union(self._features.current(older).select(*sessions.columns)))
+            ever_owned = having_keys(self._features.rows(), self._user_days.latest_rows(), _USER)
+            older = self._features.current(only=lacking_keys(ever_owned, arrived, _SESSION))
+            sessions = pin(sessions.union(older.select(*sessions.columns)))
             user_days = having_keys(user_days, sessions, _USER)
         joined = features.with_user_profile(sessions, features.user_profiles(user_days))
         self._features.commit(features.fill_defaults(features.derive_features(joined)), batch)

@@ -4,13 +4,12 @@ import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nudgeworks import schemas
 from nudgeworks.errors import JobError
 from nudgeworks.operators import exports
 from nudgeworks.operators.shapes import small_table
-from nudgeworks.session import side_by_side
+from nudgeworks.session import releasing_pins, side_by_side
 from nudgeworks.sources import raw_folder
 from nudgeworks.sources.tables import write_table
 from nudgeworks.storage import StoragePath
@@ -28,6 +27,7 @@ _OUTPUT_LIST = "_outputs.json"
 _UNREAD = "the file is empty, or hidden by a name that starts with '_' or '.'"
 
 
+@releasing_pins()
 def convert_exports(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """Convert each flawless `x.csv` in `raw_dir` to `x.parquet` in `output_dir`; report on all.
 
@@ -57,6 +57,7 @@ def convert_exports(spark: SparkSession, raw_dir: str, output_dir: str) -> DataF
     return small_table(spark, map(report, errors), REPORT)
 
 
+@releasing_pins()
 def quarantine_exports(spark: SparkSession, raw_dir: str, output_path: str) -> DataFrame:
     """Store every line of `raw_dir` that keeps its file from converting, with the reason."""
     checked = check_folder(raw_folder.read_lines(spark, raw_dir))

@@ -10,7 +10,7 @@ from nudgeworks.operators import requests
 from nudgeworks.operators.nudges import DECISION, with_decision
 from nudgeworks.operators.screening import complete_rows
 from nudgeworks.operators.segments import Segmentation
-from nudgeworks.session import cached
+from nudgeworks.session import pin, releasing_pins
 from nudgeworks.sources.models import RunStore
 from nudgeworks.sources.tables import read_table, write_table
 
@@ -22,7 +22,8 @@ def validate_requests(
 ) -> DataFrame:
     """Store accepted requests typed, and rejected ones with their body; return both together."""
     raw = read_table(spark, input_path, schemas.SCORE_REQUESTS)
-    with cached(requests.validate_requests(raw)) as validated:
+    with releasing_pins():
+        validated = pin(requests.validate_requests(raw))
         accepted = write_table(requests.accepted_requests(validated), accepted_path)
         rejected = write_table(requests.rejected_requests(validated), quarantine_path)
     both = accepted.withColumn("bad_fields", F.lit("")).unionByName(rejected.drop("body"))
@@ -45,7 +46,8 @@ def score_requests(
     model = RunStore(spark, runs_dir).load(run_id)
     raw = read_table(spark, input_path, schemas.SCORE_REQUESTS)
     log.info("Scoring %s with run %s", input_path, model.run_id)
-    with cached(requests.validate_requests(raw)) as validated:
+    with releasing_pins():
+        validated = pin(requests.validate_requests(raw))
         answers = with_decision(validated, model.ensemble, only=F.col("accepted"))
         write_table(requests.rejected_requests(validated), quarantine_path)
         return write_table(answers.select("request_id", "accepted", *DECISION), output_path)

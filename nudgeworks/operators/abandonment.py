@@ -43,7 +43,7 @@ def deadline(cart_time: Column) -> Column:
 
 
 def cart_outcomes(slots: DataFrame) -> DataFrame:
-    """Per carted item: `cart_time`, and whether it `was_bought` or `was_removed` by the deadline."""
+    """Per carted item: `cart_time`, and whether it `was_bought` or `was_removed` in time."""
     carts = slots.where(is_type("cart")).groupBy(*ITEM).agg(F.min("first").alias("cart_time"))
     start = F.col("cart_time")
     first, last = (F.col(end).between(start, deadline(start)) for end in ("first", "last"))

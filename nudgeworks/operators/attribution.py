@@ -1,6 +1,6 @@
 """Crediting real purchases to the exposures that came before them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nudgeworks.functions.times import epoch_seconds, slot_of
@@ -12,6 +12,9 @@ MATCH_SECONDS = 30 * 60
 
 EXPOSURE = [*ASSIGNMENT, "exposed_at"]
 
+_TICK = ["user_session", "slot", "second"]
+_TOTALS = {"purchases": F.sum, "revenue": F.sum, "first_purchase_time": F.min}
+
 
 def purchase_events(events: DataFrame) -> DataFrame:
     """(user_session, event_time, purchases, revenue) for each purchase with a session and time."""
@@ -23,28 +26,29 @@ def purchase_events(events: DataFrame) -> DataFrame:
 
 def return_on_nudges(exposures: DataFrame, events: DataFrame, experiments: DataFrame) -> DataFrame:
     """Per experiment: each arm's revenue after exposure, the treatment's extra, cost and return."""
-    assigned = assignments(exposures).select(*ASSIGNMENT, "entered_at")
-    # At most one row per session and second meets at most two assignments per experiment.
+    listed = exposures.join(experiments, "experiment_id", "left_semi")
+    assigned = assignments(listed).select(*ASSIGNMENT, "entered_at")
+    # A session has at most one row per second here, and two assignments per listed experiment.
     spending = (
         purchase_events(events)
-        .groupBy(F.col("user_session").alias("buyer"), "event_time")
+        .groupBy("user_session", "event_time")
         .agg(F.sum("revenue").alias("revenue"))
     )
-    earned = assigned.join(
-        spending,
-        (F.col("user_session") == F.col("buyer")) & (F.col("event_time") >= F.col("entered_at")),
-        "left",
+    earned = assigned.join(spending, "user_session").where("event_time >= entered_at")
+    totals = (
+        F.expr(f"sum(if(arm = '{arm}', {name}, 0)) AS {arm}_{name}")
+        for arm in ARMS
+        for name in ("sessions", "revenue")
+    )
+    arms = (
+        assigned.withColumn("sessions", F.lit(1))
+        .unionByName(earned, allowMissingColumns=True)
+        .groupBy("experiment_id")
+        .agg(*totals)
     )
-    per_assignment = earned.groupBy(*ASSIGNMENT).agg(F.sum(F.zeroifnull("revenue")).alias("revenue"))
-
-    def totals(arm: str) -> list[Column]:
-        revenue = F.when(F.col("arm") == arm, F.col("revenue"))
-        return [F.count(revenue).alias(f"{arm}_sessions"), F.sum(revenue).alias(f"{arm}_revenue")]
-
-    arms = per_assignment.groupBy("experiment_id").agg(*(c for arm in ARMS for c in totals(arm)))
     treated = F.col("treatment_sessions")
-    extra = F.col("treatment_revenue") - treated * F.try_divide("control_revenue", "control_sessions")
-    cost = F.col("nudge_cost") * treated
+    without_nudge = treated * F.try_divide("control_revenue", "control_sessions")
+    extra, cost = F.col("treatment_revenue") - without_nudge, F.col("nudge_cost") * treated
     return (
         experiments.join(arms, "experiment_id", "left")
         .fillna(0, arms.columns)
@@ -69,42 +73,43 @@ def match_purchases(exposures: DataFrame, purchases: DataFrame) -> DataFrame:
     after an exposure is the tail of one slot and the head of the next, so running sums from
     either end of a slot answer all of its exposures, in windows of at most one row per second.
     """
-    moment = epoch_seconds(F.col("exposed_at"))
-    slot = match_slot(F.col("exposed_at"))
-    halves = F.array(
-        _half("tail", slot, F.ceil(moment)), _half("head", slot + 1, F.floor(moment) + MATCH_SECONDS)
-    )
-    asked = exposures.select(*EXPOSURE).distinct().select("*", F.inline(halves))
+    moment, slot = epoch_seconds(F.col("exposed_at")), match_slot(F.col("exposed_at"))
+    tail = _half("tail", slot, F.ceil(moment))
+    head = _half("head", slot + 1, F.floor(moment) + MATCH_SECONDS)
+    asked = exposures.select(*EXPOSURE).distinct().select("*", F.inline(F.array(tail, head)))
 
-    tick = ["user_session", "slot", "second"]
     time = F.col("event_time")
     bought = purchases.withColumns(
-        {"slot": match_slot(time), "second": epoch_seconds(time).cast("long")}
-    )
-    totals = {"purchases": F.sum, "revenue": F.sum, "first_purchase_time": F.min}
-    ticks = (
-        bought.select(*tick, "purchases", "revenue", time.alias("first_purchase_time"))
-        .unionByName(asked.select(*tick), allowMissingColumns=True)
-        .groupBy(*tick)
-        .agg(*(total(name).alias(name) for name, total in totals.items()))
+        {
+            "slot": match_slot(time),
+            "second": epoch_seconds(time).cast("long"),
+            "first_purchase_time": time,
+        }
     )
     in_slot = Window.partitionBy("user_session", "slot")
-    ends = {"head": in_slot.orderBy("second"), "tail": in_slot.orderBy(F.desc("second"))}
-    sums = ticks.select(
-        *tick,
-        *(
-            F.struct(*(total(name).over(end).alias(name) for name, total in totals.items())).alias(h)
-            for h, end in ends.items()
-        ),
+    sums = (
+        bought.unionByName(asked.select(*_TICK), allowMissingColumns=True)
+        .groupBy(*_TICK)
+        .agg(*(total(name).alias(name) for name, total in _TOTALS.items()))
+        .select(
+            *_TICK,
+            _running(in_slot.orderBy("second")).alias("head"),
+            _running(in_slot.orderBy(F.desc("second"))).alias("tail"),
+        )
     )
-    found = F.when(F.col("half") == "head", F.col("head")).otherwise(F.col("tail"))
+    found = F.expr("if(half = 'head', head, tail)")
     return (
-        asked.join(sums, tick)
+        asked.join(sums, _TICK)
         .groupBy(*EXPOSURE)
-        .agg(*(total(found[name]).alias(name) for name, total in totals.items()))
+        .agg(*(total(found[name]).alias(name) for name, total in _TOTALS.items()))
         .where(F.col("purchases") > 0)
     )
 
 
 def _half(name: str, slot: Column, second: Column) -> Column:
-    return F.struct(F.lit(name).alias("half"), slot.alias("slot"), second.cast("long").alias("second"))
+    parts = F.lit(name).alias("half"), slot.alias("slot"), second.cast("long").alias("second")
+    return F.struct(*parts)
+
+
+def _running(order: WindowSpec) -> Column:
+    return F.struct(*(total(name).over(order).alias(name) for name, total in _TOTALS.items()))

@@ -33,7 +33,7 @@ def calibration_report(scored: DataFrame) -> DataFrame:
 
 
 def fit_correction(scored: DataFrame) -> DataFrame:
-    """Each run's exact isotonic regression, as steps (run_id, lower, upper, calibrated_probability).
+    """Exact isotonic regression per run, as steps (run_id, lower, upper, calibrated_probability).
 
     Pooling adjacent violators gives the same answer in any order. So each range of scores is
     pooled by its own task first, and only the pools that survive meet per run. Their rates are

@@ -9,7 +9,7 @@ from nudgeworks import schemas
 from nudgeworks.operators.joins import attach
 from nudgeworks.operators.ranking import order_statistics, value_ranks
 from nudgeworks.operators.scaling import fit_scaling
-from nudgeworks.operators.shapes import as_doubles, small_table
+from nudgeworks.operators.shapes import aggregate_to_rows, as_doubles, small_table
 from nudgeworks.schemas import FEATURES, MODEL_INPUTS
 from nudgeworks.session import pin
 
@@ -45,13 +45,12 @@ def feature_correlations(
     def cosine(x: str, y: str) -> str:
         return f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"
 
-    def pair(a: str, b: str) -> Column:
-        measured = (f"{cosine(f'{m}_{a}', f'{m}_{b}')} AS {m}" for m in _METHODS)
-        return F.expr(f"struct('{a}' AS feature_a, '{b}' AS feature_b, {', '.join(measured)})")
+    def pair(a: str, b: str) -> dict[str, str]:
+        names = {"feature_a": f"'{a}'", "feature_b": f"'{b}'"}
+        return names | {method: cosine(f"{method}_{a}", f"{method}_{b}") for method in _METHODS}
 
-    pairs = F.array(*starmap(pair, combinations(sorted(FEATURES), 2))).alias("pairs")
-    clipped = {m: F.when(F.abs(m) > 1, F.signum(m)).otherwise(F.col(m)) for m in _METHODS}
-    return centred.agg(pairs).select(F.inline("pairs")).withColumns(clipped)
+    pairs = aggregate_to_rows(centred.groupBy(), starmap(pair, combinations(sorted(FEATURES), 2)))
+    return pairs.withColumns({m: F.expr(f"if(abs({m}) > 1, sign({m}), {m})") for m in _METHODS})
 
 
 def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,12 +60,8 @@ def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
     def placed(name: str) -> Column:
-        passed = (f"int(double({name}) > {cut!r}D)" for cut in cuts[name])
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.expr(" + ".join(["0", *passed])).alias("bin"),
-            F.col(name).cast("double").alias("value"),
-        )
+        passed = " + ".join(["0", *(f"int(double({name}) > {cut!r}D)" for cut in cuts[name])])
+        return F.expr(f"struct('{name}' AS feature, {passed} AS bin, double({name}) AS value)")
 
     both = old.select(*FEATURES, F.lit("old").alias("age")).union(
         new.select(*FEATURES, F.lit("new"))
@@ -100,19 +95,16 @@ def request_drift(requests: DataFrame, training: DataFrame) -> DataFrame:
     """Per day and model input, the requests' mean in training deviations, and their outliers."""
     scaling = fit_scaling(training, MODEL_INPUTS)
 
-    def describe(name: str) -> Column:
-        seen, value = scaling[name], F.col(name)
-        outside = ~value.between(seen.low, seen.high) if seen.rows else F.lit(False)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("requests"),
-            F.avg(value).alias("mean_value"),
-            F.try_divide(F.avg(value) - seen.mean, F.lit(seen.deviation)).alias("mean_shift"),
-            F.count_if(outside).alias("out_of_range"),
-        )
-
-    return (
-        requests.groupBy(F.col("received_at").cast("date").alias("request_date"))
-        .agg(F.array(*map(describe, MODEL_INPUTS)).alias("inputs"))
-        .select("request_date", F.inline("inputs"))
-    )
+    def describe(name: str) -> dict[str, str]:
+        seen = scaling[name]
+        outside = f"{name} NOT BETWEEN {seen.low!r}D AND {seen.high!r}D" if seen.rows else "false"
+        return {
+            "feature": f"'{name}'",
+            "requests": "count(*)",
+            "mean_value": f"avg({name})",
+            "mean_shift": f"try_divide(avg({name}) - {seen.mean!r}D, {seen.deviation!r}D)",
+            "out_of_range": f"count_if({outside})",
+        }
+
+    days = requests.groupBy(F.col("received_at").cast("date").alias("request_date"))
+    return aggregate_to_rows(days, map(describe, MODEL_INPUTS))

@@ -1,10 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks.session import pin
@@ -29,7 +27,7 @@ def attach(
     """
     keys = list(keys)
     values = [name for name in summary.columns if name not in (*keys, weight)]
-    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     summary = summary.where(has_key).withColumnRenamed(weight, "_weight")
     hot = (
         summary.where(f"_weight >= {HOT_KEY_MIN_ROWS}")
@@ -60,10 +58,9 @@ def attach_small(
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """`attach` for a summary that is usually tiny: if it measures small, `rows` never shuffle."""
-    measured = Observation()
-    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
-    summary = pin(summary.observe(measured, size))
-    if (measured.get["bytes"] or 0) <= max_bytes:
+    summary = pin(summary)
+    [(size,)] = summary.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+    if (size or 0) <= max_bytes:
         joined = rows.join(F.broadcast(summary.drop(weight)), list(keys), "left")
         return joined.select(*rows.columns, *summary.drop(weight, *keys).columns)
     return attach(rows, summary, keys, weight, spread)
@@ -83,5 +80,5 @@ def _by_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: s
     # Spark broadcasts the keys if they are few. Otherwise it shuffles on a null-safe form of the
     # key that no neighbouring aggregate shares, which leaves adaptive execution free to split
     # the partition of a hot key.
-    wanted = others.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+    wanted = others.selectExpr(*(f"{key} AS _{key}" for key in keys)).distinct()
+    return rows.join(wanted, [F.expr(f"{key} <=> _{key}") for key in keys], how)

@@ -77,6 +77,11 @@ def scaling_by_group(rows: DataFrame, names: Sequence[str], group: str) -> dict[
     return {row[group]: _read_scaling(row, names) for row in found}
 
 
+def row_count(scaling: Scaling) -> int:
+    """The number of rows that a scaling was fitted to."""
+    return next(iter(scaling.values())).rows
+
+
 def standardize(rows: DataFrame, scaling: Scaling) -> DataFrame:
     """Replace the scaled columns by their z-scores."""
     return rows.withColumns({name: moments.z_column(name) for name, moments in scaling.items()})

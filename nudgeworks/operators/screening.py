@@ -1,21 +1,21 @@
 """Which feature rows are fit for modelling."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.functions.numbers import is_finite
+from nudgeworks.operators.shapes import aggregate_to_rows
+
+# Spark orders NaN above infinity.
+_FINITE = "abs({}) < double('infinity')"
 
 
 def is_complete() -> Column:
     """Whether none of a row's eleven feature-table columns is null, NaN or infinite."""
     fields = schemas.SESSION_FEATURES
-    present = [F.col(field.name).isNotNull() for field in fields]
-    finite = [is_finite(F.col(field.name)) for field in fields if field.dataType == schemas.DOUBLE]
-    return reduce(and_, present + finite)
+    present = [f"{field.name} IS NOT NULL" for field in fields]
+    finite = [_FINITE.format(field.name) for field in fields if field.dataType == schemas.DOUBLE]
+    return F.expr(" AND ".join(present + finite))
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
@@ -25,22 +25,19 @@ def complete_rows(features: DataFrame) -> DataFrame:
 
 def screening_report(features: DataFrame) -> DataFrame:
     """Per feature, its defects over all rows and its range over the complete ones."""
-    kept = F.col("kept")
-
-    def describe(name: str) -> Column:
-        value = F.col(name).cast("double")
-        low, high = F.min(F.when(kept, value)), F.max(F.when(kept, value))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            F.count_if(~is_finite(value)).alias("non_finite_rows"),
-            F.count_if(kept).alias("kept_rows"),
-            F.count_if(~kept).alias("dropped_rows"),
-            low.alias("min_value"),
-            high.alias("max_value"),
-            (low == high).alias("is_constant"),
-        )
-
-    descriptions = F.array(*map(describe, schemas.FEATURES)).alias("descriptions")
-    summary = features.withColumn("kept", is_complete()).agg(descriptions)
-    return summary.select(F.inline("descriptions"))
+
+    def describe(name: str) -> dict[str, str]:
+        kept_value = f"if(kept, double({name}), NULL)"
+        return {
+            "feature": f"'{name}'",
+            "null_rows": f"count_if({name} IS NULL)",
+            "non_finite_rows": f"count_if(NOT {_FINITE.format(f'double({name})')})",
+            "kept_rows": "count_if(kept)",
+            "dropped_rows": "count_if(NOT kept)",
+            "min_value": f"min({kept_value})",
+            "max_value": f"max({kept_value})",
+            "is_constant": f"min({kept_value}) = max({kept_value})",
+        }
+
+    everything = features.withColumn("kept", is_complete()).groupBy()
+    return aggregate_to_rows(everything, map(describe, schemas.FEATURES))

@@ -1,14 +1,18 @@
 """Small changes of a table's shape that several operators need."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MIN_PARTITION_ROWS = 10_000
+MAX_PARTITION_ROWS = 1_000_000
+
 
 def as_doubles(names: Iterable[str]) -> list[Column]:
     """The named columns as doubles under their own names; true becomes 1."""
@@ -26,6 +30,32 @@ def feature_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] =
     return doubles.unpivot(list(keep), list(names), "feature", "value")
 
 
+def aggregate_to_rows(groups: GroupedData, rows: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Aggregate each group into several rows, each given as SQL aggregates by column name.
+
+    This describes many columns in one pass, without first multiplying the input rows.
+    """
+    structs = (", ".join(f"{sql} AS {name}" for name, sql in row.items()) for row in rows)
+    together = F.array(*(F.expr(f"struct({fields})") for fields in structs))
+    return groups.agg(together.alias("_rows")).select("*", F.inline("_rows")).drop("_rows")
+
+
+def in_fitting_order(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Lay out `count` rows for an iterative fit, in a way that only their unique `key` decides.
+
+    MLlib draws its samples partition by partition, so a seed alone does not make a fit repeatable.
+    Small inputs get few partitions, because a fit pays for every task hundreds of times.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(partitions_for(count, cores), key).sortWithinPartitions(key)
+
+
+def partitions_for(count: int, cores: int) -> int:
+    """A partition per core, unless that makes them too small to pay off or too large to hold."""
+    fewest, most = math.ceil(count / MAX_PARTITION_ROWS), math.ceil(count / MIN_PARTITION_ROWS)
+    return max(1, fewest, min(cores, most))
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a costly value, which is computed once per row whatever follows.
 

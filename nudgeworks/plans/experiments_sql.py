@@ -16,7 +16,8 @@ _COUNTS = """
     count(DISTINCT user_session) FILTER (arm = 'control') AS control_sessions,
     count(DISTINCT user_session) FILTER (arm = 'control' AND converted) AS control_conversions,
     count(DISTINCT user_session) FILTER (arm = 'treatment') AS treatment_sessions,
-    count(DISTINCT user_session) FILTER (arm = 'treatment' AND converted) AS treatment_conversions"""
+    count(DISTINCT user_session) FILTER (arm = 'treatment' AND converted) AS treatment_conversions
+"""
 _CONTROL_RATE = "control_conversions / nullif(control_sessions, 0)"
 _TREATMENT_RATE = "treatment_conversions / nullif(treatment_sessions, 0)"
 
@@ -85,7 +86,8 @@ FROM experiments LEFT JOIN earned USING (experiment_id) GROUP BY experiment_id,
 AB_ASSIGNMENT_HEALTH = """
 WITH counts AS (
     SELECT experiment_id, treatment_share AS s,
-        count(exposed_at) - count(user_session) FILTER (arm IN ('control', 'treatment')) AS unusable,
+        count(exposed_at) - count(user_session) FILTER (arm IN ('control', 'treatment'))
+            AS unusable,
         count(DISTINCT user_session) FILTER (arm = 'control') AS c,
         count(DISTINCT user_session) FILTER (arm = 'treatment') AS t,
         count(DISTINCT user_session) FILTER (arm IN ('control', 'treatment')) AS either,

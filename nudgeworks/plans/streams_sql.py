@@ -14,7 +14,8 @@ from nudgeworks.plans.segments_sql import complete
 
 USER_PROFILE_STREAM = f"""{feature_steps()}
 SELECT user_id, return_visit_frequency, cart_churn_rate, hist_avg_purchase_price, last_seen
-FROM users JOIN (SELECT user_id, max(event_time) AS last_seen FROM log GROUP BY 1) USING (user_id)"""
+FROM users
+JOIN (SELECT user_id, max(event_time) AS last_seen FROM log GROUP BY 1) USING (user_id)"""
 
 SESSION_SIGNALS_STREAM = f"""{feature_steps()}
 SELECT user_session, session_start, features.session_depth, session_avg_hesitation_time,
@@ -59,7 +60,8 @@ SELECT window_start, prescriptive_nudge, count(*) AS predictions,
     count(*) / sum(count(*)) OVER (PARTITION BY window_start) AS window_share
 FROM placed GROUP BY window_start, prescriptive_nudge"""
 
-AB_TEST_STREAM = f"SELECT * EXCLUDE (control_rate, treatment_rate, rate_difference) FROM ({AB_TEST})"
+AB_TEST_STREAM = f"""
+SELECT * EXCLUDE (control_rate, treatment_rate, rate_difference) FROM ({AB_TEST})"""
 
 EXPOSURE_PURCHASES_STREAM = f"""
 SELECT experiment_id, arm, user_session, exposed_at, count(*) AS purchases,

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from nudgeworks.storage import OwnedFolder, StoragePath
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_pinned: ContextVar[list[OwnedFolder] | None] = ContextVar("pinned", default=None)
+
 
 def get_session(app_name: str = "nudgeworks") -> SparkSession:
     """The session for command-line jobs. Master, memory and sizing come from spark-submit."""
@@ -53,9 +56,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a scratch table, and return that table.
+
+    This cuts the lineage with a copy that outlives any executor. It also tells Spark the true
+    size of the rows, so it broadcasts them in later joins exactly when they are small.
+    """
+    folder = scratch_folder(rows.sparkSession, "pinned")
+    if (pinned := _pinned.get()) is not None:
+        pinned.append(folder)
+    rows.write.parquet(str(folder), mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def releasing_pins() -> Iterator[None]:
+    """Remove the tables pinned in a block when it ends, instead of when the application does."""
+    pinned: list[OwnedFolder] = []
+    token = _pinned.set(pinned)
+    try:
+        yield
+    finally:
+        _pinned.reset(token)
+        for folder in pinned:
+            folder.remove()
 
 
 @contextmanager

@@ -1,14 +1,12 @@
 """The stored event table: parsed times, laid out by event date and, within it, by delivery."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks import schemas
-from nudgeworks.operators.events import with_parsed_time
+from nudgeworks.operators.events import load_dates, with_parsed_time
 from nudgeworks.storage import StoragePath
 
 _LAYOUT = ["event_date", "load_date"]
-_UNKNOWN_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def load_deliveries(events: DataFrame, path: str) -> None:
@@ -17,23 +15,20 @@ def load_deliveries(events: DataFrame, path: str) -> None:
     Each delivery has its own folder under an event date. So late rows join their date without
     a rewrite of its older rows, and a reload touches no other delivery.
     """
-    written = Observation()
+    table = StoragePath(events.sparkSession, path)
     typed = with_parsed_time(events).select(*schemas.TYPED_EVENTS.names)
-    (
-        # Rebalancing gathers the thin late partitions and splits a busy day over several tasks.
-        typed.hint("rebalance", *_LAYOUT)
-        .observe(written, F.collect_set(F.struct(*_LAYOUT)).alias("dates"))
-        .write.partitionBy(*_LAYOUT)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(str(path), mode="overwrite")
-    )
+    loads = ",".join(map(str, load_dates(events)))
+    files = f"event_date=*/load_date={{{loads}}}/part-*"
+    earlier_files = set(table.matches(files))
+
+    # Rebalancing gathers the thin late partitions and splits a busy day over several tasks.
+    writer = typed.hint("rebalance", *_LAYOUT).write.partitionBy(*_LAYOUT)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(str(table), mode="overwrite")
 
     # A corrected delivery may have no rows for a date that its first version reached.
-    table, dates = StoragePath(events.sparkSession, path), written.get["dates"]
-    fresh = {f"event_date={date or _UNKNOWN_DATE}/load_date={load}" for date, load in dates}
-    loads = ",".join({str(load) for _, load in dates})
-    for outdated in set(table.matches(f"event_date=*/load_date={{{loads}}}")) - fresh:
-        typed.drop(*_LAYOUT).limit(0).write.parquet(str(table / outdated), mode="overwrite")
+    outdated = earlier_files and earlier_files.intersection(table.matches(files))
+    for folder in {file.rpartition("/")[0] for file in outdated}:
+        typed.drop(*_LAYOUT).limit(0).write.parquet(str(table / folder), mode="overwrite")
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from nudgeworks.errors import JobError, MissingInputError
 from nudgeworks.operators.joins import having_keys
+from nudgeworks.session import pin
 from nudgeworks.storage import OwnedFolder, StoragePath
 
 MAX_FOLDERS = 32
@@ -129,7 +130,9 @@ class KeyedTable(Ledger):
 
     def current(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or just its rows for the keys in `only`."""
-        versions = self.rows() if only is None else having_keys(self.rows(), only, self._keys)
+        versions = self.rows()
+        if only is not None:
+            versions = having_keys(versions, pin(only.select(*self._keys)), self._keys)
         if len(self._manifest()["folders"]) > 1:
             versions = self._newest(versions)
         return versions.drop("_batch")

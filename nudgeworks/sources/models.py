@@ -47,9 +47,8 @@ class RunStore:
         ]
         self._add("model_trees", run_id, trees)
         # The record goes last, so a run that stops earlier is never offered for loading.
-        self._add(
-            "model_runs", run_id, [{**record, "run_status": FINISHED, "base_margin": model.base_margin}]
-        )
+        finished = {**record, "run_status": FINISHED, "base_margin": model.base_margin}
+        self._add("model_runs", run_id, [finished])
         return run_id
 
     def load(self, run_id: str | None = None) -> SavedModel:

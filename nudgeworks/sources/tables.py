@@ -50,20 +50,28 @@ def read_events(
     Features, segments or scores that were stored beside the events are not taken for events:
     files without an `event_type` column give no rows, and `leaving_out` is not even listed.
     """
-    paths = _as_list(paths)
-    roots = [StoragePath(spark, path) for path in paths]
-    if leaving_out is not None:
-        excluded = StoragePath(spark, leaving_out)
-        paths = [str(part) for root in roots for part in _around(root, excluded)]
-    partitioned = any(root.last_match("*=*") for root in roots)
-
+    partitioned = any(StoragePath(spark, path).last_match("*=*") for path in _as_list(paths))
     # Spark fills a column that a file lacks with this default, and a stored null with null.
-    marked = StructField("event_type", schemas.STRING, True, {"EXISTS_DEFAULT": f"'{_NOT_AN_EVENT}'"})
-    schema = StructType([marked if f.name == marked.name else f for f in schemas.EVENTS])
-    events = read_table(
-        spark, paths, schema, pathGlobFilter="*.parquet", recursiveFileLookup=str(not partitioned)
+    default = {"EXISTS_DEFAULT": f"'{_NOT_AN_EVENT}'"}
+    marked = StructField("event_type", schemas.STRING, metadata=default)
+    rows = read_table(
+        spark,
+        _without(spark, paths, leaving_out),
+        StructType([marked if field.name == marked.name else field for field in schemas.EVENTS]),
+        pathGlobFilter="*.parquet",
+        recursiveFileLookup=str(not partitioned),
+    )
+    return rows.where(~F.col(marked.name).eqNullSafe(_NOT_AN_EVENT)).withMetadata(marked.name, {})
+
+
+def fingerprint(
+    spark: SparkSession, paths: str | Sequence[str], leaving_out: str | None = None
+) -> int | None:
+    """A digest of the listing that changes when a Parquet file is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(
+        _without(spark, paths, leaving_out), pathGlobFilter="*.parquet", recursiveFileLookup=True
     )
-    return events.where(~F.col("event_type").eqNullSafe(_NOT_AN_EVENT)).withMetadata("event_type", {})
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -76,6 +84,13 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [str(path) for path in (paths if isinstance(paths, (list, tuple)) else [paths])]
 
 
+def _without(spark: SparkSession, paths: str | Sequence[str], excluded: str | None) -> list[str]:
+    if excluded is None:
+        return _as_list(paths)
+    roots = (StoragePath(spark, path) for path in _as_list(paths))
+    return [str(part) for root in roots for part in _around(root, StoragePath(spark, excluded))]
+
+
 def _around(root: StoragePath, excluded: StoragePath) -> list[StoragePath]:
     """The fewest paths that cover everything below `root` except `excluded`."""
     if excluded.covers(root):

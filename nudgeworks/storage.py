@@ -41,12 +41,6 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def total_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
-
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def names(self, files_only: bool = False) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
         if not self.exists():
@@ -121,6 +115,7 @@ class OwnedFolder(StoragePath):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

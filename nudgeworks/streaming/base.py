@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from nudgeworks.errors import MissingInputError
-from nudgeworks.session import overridden
+from nudgeworks.session import overridden, releasing_pins
 from nudgeworks.sources.incremental import KeyedTable, Ledger
 from nudgeworks.storage import StoragePath
 
@@ -114,7 +114,8 @@ class StreamJob(ABC):
         if self.table.has(batch):
             # Spark saves a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with releasing_pins():
             self.apply(rows, batch)
 
 

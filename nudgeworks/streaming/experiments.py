@@ -25,13 +25,14 @@ class LiveTests(TotalsJob):
 
     def prepare(self, exposures: DataFrame) -> DataFrame:
         # An assignment adds to its arm's sessions once and to its conversions at most once.
-        counts = F.array_compact(F.array(F.lit("sessions"), F.when(F.col("converted"), "conversions")))
+        counts = F.expr("if(converted, array('sessions', 'conversions'), array('sessions'))")
         usable = exposures.where(experiments.is_usable())
         return first_deliveries(usable.select(*ASSIGNMENT, F.explode(counts).alias("count")))
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         adds_to = F.concat_ws("_", "arm", "count")
-        return rows.groupBy("experiment_id").agg(*(F.count_if(adds_to == n).alias(n) for n in COUNTS))
+        counts = (F.count_if(adds_to == name).alias(name) for name in COUNTS)
+        return rows.groupBy("experiment_id").agg(*counts)
 
     def derive(self, totals: DataFrame) -> DataFrame:
         return experiments.with_significance(totals, self._alpha)

@@ -14,7 +14,9 @@ from nudgeworks.streaming.base import StreamJob, file_reader
 _RECORDS = schemas.record(schemas.EXPORT_LINES["file_path"], *schemas.EVENTS)
 
 
-def watch_exports(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, raw_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The stream of lines of the exports that land, whole, in a raw folder."""
     return read_lines(spark, raw_dir, file_reader(spark, files_per_batch))
 

@@ -1,17 +1,16 @@
 """Replaying stored tables through a streaming job, as a rehearsal of how it would have run."""
 
-import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nudgeworks.session import scratch_folder
+from nudgeworks.operators.shapes import partitions_for
+from nudgeworks.session import scratch_folder, side_by_side
 from nudgeworks.streaming.base import StreamJob, watch
 
-_ROWS_PER_STATE_PARTITION = 250_000
-
 
 class Recording(NamedTuple):
     """Stored rows, and a number for each that says how early it arrives."""
@@ -30,21 +29,33 @@ def replay(
     spark = recordings[0].rows.sparkSession
     folder = scratch_folder(spark, "replay")
     job = make_job(f"{folder}/job")
-    sizes, parts = zip(*(_cut(recording, deliveries) for recording in recordings))
-    state_partitions = max(2, math.ceil(sum(sizes) / _ROWS_PER_STATE_PARTITION))
-    for delivery in zip(*parts):
+    sizes, parts = zip(*side_by_side(spark, partial(_cut, deliveries=deliveries), recordings))
+    pending = {
+        (delivery, stream): rows
+        for stream, cut in enumerate(parts)
+        for delivery, rows in enumerate(cut)
+    }
+
+    def stage(key: tuple[int, int]) -> None:
+        pending[key].write.parquet(f"{folder}/pending/{key[0]}/{key[1]}")
+
+    side_by_side(spark, stage, pending)
+    state_partitions = partitions_for(sum(sizes), spark.sparkContext.defaultParallelism)
+    for delivery in range(deliveries):
         streams = []
-        for number, rows in enumerate(delivery):
-            rows.write.parquet(f"{folder}/input-{number}", mode="append")
-            streams.append(watch(spark, f"{folder}/input-{number}", rows.schema))
+        for stream, recording in enumerate(recordings):
+            staged, watched = folder / f"pending/{delivery}/{stream}", folder / f"input/{stream}"
+            for name in staged.matches("*.parquet"):
+                (staged / name).move_to(watched / name)
+            streams.append(watch(spark, str(watched), recording.rows.schema))
         job.start(*streams, state_partitions=state_partitions).awaitTermination()
     return job.result()
 
 
 def _cut(recording: Recording, deliveries: int) -> tuple[int, list[DataFrame]]:
-    """The number of rows, and the rows in about equal parts by arrival."""
+    """The number of rows, and the rows in parts that arrive in equal spans."""
     rows, arrival = recording.rows, F.zeroifnull(recording.arrival.cast("double"))
-    shares = [part / deliveries for part in range(deliveries)]
-    [(size, starts)] = rows.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).collect()
-    part = sum(((arrival >= start).cast("int") for start in (starts or [])[1:]), F.lit(0))
+    [(size, first, last)] = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).collect()
+    span = (last - first) / deliveries if size and last > first else 1
+    part = F.least(F.floor((arrival - (first or 0)) / span), F.lit(deliveries - 1))
     return size, [rows.where(part == number) for number in range(deliveries)]

@@ -2,15 +2,18 @@
 
 import math
 from dataclasses import replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.operators.clustering import members
+from nudgeworks.operators.clustering import Members, members
+from nudgeworks.operators.scaling import row_count
 from nudgeworks.operators.screening import complete_rows
 from nudgeworks.operators.segments import (
     ClusterMoments,
+    Point,
     Segmentation,
     archetype_of,
     canonical_numbers,
@@ -30,6 +33,21 @@ _CENTRES = schemas.record(
 )
 
 
+class _Segment(NamedTuple):
+    centre: Point
+    weight: float
+    sessions: int
+
+    def absorb(self, new: Members | None, retained: float) -> Self:
+        """The segment after its past has faded to a `retained` share and `new` has joined it."""
+        if new is None:
+            return self._replace(weight=self.weight * retained)
+        weight = self.weight * retained + new.sessions
+        pull = new.sessions / weight
+        centre = [old + (mean - old) * pull for old, mean in zip(self.centre, new.mean)]
+        return _Segment(centre, weight, self.sessions + new.sessions)
+
+
 class AdaptiveSegments(StreamJob):
     """Streaming k-means that starts from existing segments and keeps their archetype names.
 
@@ -53,50 +71,39 @@ class AdaptiveSegments(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/centres", [CLUSTER])
         numbers = canonical_numbers(clusters)
         start = Segmentation.of_clusters(clusters).renumbered(numbers)
-        sizes = {new: clusters[old][FEATURES[0]].rows for old, new in numbers.items()}
+        sizes = {new: row_count(clusters[old]) for old, new in numbers.items()}
         self._half_life = half_life or sum(sizes.values())
-        self._first_state = {
-            "segmentation": start.to_json(),
-            "segments": [
-                {"origin": start.centres[n], "weight": sizes[n], "sessions": 0} for n in sorted(sizes)
-            ],
-        }
+        segments = [_Segment(start.centres[n], sizes[n], 0) for n in sorted(sizes)]
+        self._first_state = {"start": start.to_json(), "segments": segments}
 
     def segmentation(self) -> Segmentation:
         """The centres as they stand, ready to assign sessions."""
-        return Segmentation.from_json((self.table.note or self._first_state)["segmentation"])
+        start, segments = self._state()
+        return replace(start, centres={n: segment.centre for n, segment in enumerate(segments)})
 
     def prepare(self, sessions: DataFrame) -> DataFrame:
         return complete_rows(sessions).select(*FEATURES)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        before = self.segmentation()
-        arrived = members(with_coordinates(rows, before.scaling), before.centres)
+        start, segments = self._state()
+        arrived = members(with_coordinates(rows, start.scaling), self.segmentation().centres)
         retained = 0.5 ** (sum(group.sessions for group in arrived.values()) / self._half_life)
-
-        centres, segments = dict(before.centres), []
-        for number, segment in enumerate((self.table.note or self._first_state)["segments"]):
-            count = arrived[number].sessions if number in arrived else 0
-            weight = segment["weight"] * retained + count
-            if count:
-                pairs = zip(centres[number], arrived[number].mean)
-                centres[number] = [old + (new - old) * count / weight for old, new in pairs]
-            segments.append(segment | {"weight": weight, "sessions": segment["sessions"] + count})
-
-        after = replace(before, centres=centres)
-        state = {"segmentation": after.to_json(), "segments": segments}
-        self.table.commit(self._describe(after, segments), batch, state)
+        segments = [segment.absorb(arrived.get(n), retained) for n, segment in enumerate(segments)]
+        described = [_describe(number, segment, start) for number, segment in enumerate(segments)]
+        state = {"start": start.to_json(), "segments": segments}
+        self.table.commit(small_table(self.spark, described, _CENTRES).coalesce(1), batch, state)
 
     def result(self) -> DataFrame:
         archetype = archetype_of(F.col(CLUSTER)).alias("archetype")
         return self.table.current().select(CLUSTER, archetype, *_CENTRES.names[1:])
 
-    def _describe(self, segmentation: Segmentation, segments: list[dict]) -> DataFrame:
-        def row(number: int, segment: dict) -> dict:
-            centre = segmentation.centres[number]
-            scaled = zip(segmentation.scaling.items(), centre)
-            means = {name: whole.mean + z * whole.deviation for (name, whole), z in scaled}
-            return {CLUSTER: number, "drift": math.dist(segment["origin"], centre), **segment, **means}
+    def _state(self) -> tuple[Segmentation, list[_Segment]]:
+        state = self.table.note or self._first_state
+        return Segmentation.from_json(state["start"]), [_Segment(*s) for s in state["segments"]]
+
 
-        rows = [row(number, segment) for number, segment in enumerate(segments)]
-        return small_table(self.spark, rows, _CENTRES).coalesce(1)
+def _describe(number: int, segment: _Segment, start: Segmentation) -> dict:
+    scaled = zip(start.scaling.items(), segment.centre)
+    means = {name: whole.mean + z * whole.deviation for (name, whole), z in scaled}
+    drift = math.dist(start.centres[number], segment.centre)
+    return {CLUSTER: number, "drift": drift, **segment._asdict(), **means}

@@ -32,6 +32,13 @@ _BAD_TIMES = [
     " 2024-03-09 10:00:00",
     "2024-3-9 10:00:00 UTC",
 ]
+_EXPERIMENTS = [
+    ("timer", 0.5, 0.25),
+    ("timer", 0.1, 0.0),
+    ("reviews", 0.5, None),
+    ("Timer", 0.3, 2.0),
+    *[("price_drop", 0.5, 1.0)] * 3,
+]
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -46,10 +53,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "prediction_log": _predictions(rng),
         "experiments": [
             {"experiment_id": n, "nudge": nudge, "treatment_share": share, "nudge_cost": cost}
-            for n, (nudge, share, cost) in enumerate(
-                [("timer", 0.5, 0.25), ("timer", 0.1, 0.0), ("reviews", 0.5, None), ("Timer", 0.3, 2.0)]
-                + [("price_drop", 0.5, 1.0)] * 3
-            )
+            for n, (nudge, share, cost) in enumerate(_EXPERIMENTS)
         ],
         "exposures": _exposures(rng),
     }
@@ -88,7 +92,8 @@ def _events(rng):
 
 def _export_lines():
     def line(product="1", category_id="2", brand="b", price="1.5", user="3", kind="view"):
-        return f"2024-03-10 02:30:00 UTC,{kind},{product},toys,{category_id},{brand},{price},{user},s"
+        time = "2024-03-10 02:30:00 UTC"
+        return f"{time},{kind},{product},toys,{category_id},{brand},{price},{user},s"
 
     good = [
         line(),
@@ -172,8 +177,8 @@ def _sessions(rng, flawed):
 
 
 def _requests(rng):
-    odd_values = [True, False, "2", "-1.5e1", ".5", 1.5, 2**31, 1e300, "true", " 1", "1d", "NaN", ""]
-    odd_values += [None, [1], {"value": 1}]
+    odd_values = [True, False, "2", "-1.5e1", ".5", 1.5, 2**31, 1e300]
+    odd_values += ["true", " 1", "1d", "NaN", "", None, [1], {"value": 1}]
     bodies = [None, "", "null", "[]", "7", "{", "{}", "{'is_weekend': 1}"]
     for _ in range(120):
         fields = {name: rng.choice([0, 1, 2.0, 3]) for name in rng.sample(MODEL_INPUTS, 8)}
@@ -181,9 +186,13 @@ def _requests(rng):
             fields[rng.choice([*MODEL_INPUTS, "IS_WEEKEND", "extra"])] = rng.choice(odd_values)
         bodies.append(json.dumps(fields, indent=rng.choice([None, 2])))
     whole = json.dumps(dict.fromkeys(MODEL_INPUTS, 1))
-    bodies += [f" {whole}\n", f"{whole} x", f"{whole}]", f"{whole},{whole}", f"[{whole}]", whole[:-1]]
+    bodies += [f" {whole}\n", f"{whole} x", f"{whole}]", f"{whole},{whole}"]
+    bodies += [f"[{whole}]", whole[:-1]]
     bodies += [f'{whole[:-1]}, "is_weekend": {last}}}' for last in ("0", "null", '"false"')]
-    rows = [{"request_id": n, "received_at": _visit(rng)[1], "body": b} for n, b in enumerate(bodies)]
+    rows = [
+        {"request_id": number, "received_at": _visit(rng)[1], "body": body}
+        for number, body in enumerate(bodies)
+    ]
     return _with_copies(rng, rows)
 
 
@@ -193,7 +202,7 @@ def _models(rng):
         nodes.append({"leaf": rng.randint(-8, 8) / 16})
         if depth and rng.random() < 0.85:
             test = {"feature": rng.choice(MODEL_INPUTS), "threshold": rng.choice([0.0, 1.0, 2.0])}
-            nodes[position] = test | {"below": grow(nodes, depth - 1), "above": grow(nodes, depth - 1)}
+            nodes[position] = test | {side: grow(nodes, depth - 1) for side in ("below", "above")}
         return position
 
     runs = [("a", 1, "FINISHED"), ("b", 2, "FINISHED"), ("c", 2, "FINISHED"), ("d", 3, "FAILED")]
@@ -201,17 +210,18 @@ def _models(rng):
     for tree in trees:
         grow(tree["nodes"], 4)
     records = [
-        {"run_id": run, "started_at": at(f"2024-01-0{day}"), "run_status": status, "base_margin": -0.25}
+        dict(run_id=run, started_at=at(f"2024-01-0{day}"), run_status=status, base_margin=-0.25)
         for run, day, status in runs
     ]
     return {"model_runs": records, "model_trees": trees}
 
 
 def _predictions(rng):
+    on_a_cutoff = [0.0, 0.07, 0.29, 0.5, 0.57, 1.0]
     rows = []
     for number in range(300):
         run = rng.choice("aaabbc")
-        probability = rng.choice([None, 0.0, 0.07, 0.29, 0.5, 0.57, 1.0, rng.random(), rng.random()])
+        probability = rng.choice([None, *on_a_cutoff, rng.random(), rng.random()])
         bought = int(run != "c" and rng.random() < 0.2 + 0.6 * (probability or 0))
         row = {
             "prediction_id": number,

@@ -56,7 +56,7 @@ def test_alpha_decides_the_verdict(spark):
 def test_purchases_match_to_the_microsecond(table):
     times = ["09:29:59.999999", "09:30:00", "09:59:59.999999", "10:00:00", "10:00:00.000001"]
     exposures = [
-        {"experiment_id": n, "arm": "control", "user_session": "s", "exposed_at": at(f"2024-03-01 {t}")}
+        dict(experiment_id=n, arm="control", user_session="s", exposed_at=at(f"2024-03-01 {t}"))
         for n, t in enumerate(times)
     ]
     bought = table("shop_events", [event("2024-03-01 10:00:00", "purchase")] * 2)

@@ -46,7 +46,8 @@ def visible(folder):
 def test_splitting_undoes_the_standard_writer(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
-    lines = [{"line_no": n, "line_text": line} for n, line in enumerate(text.getvalue().splitlines())]
+    written = text.getvalue().splitlines()
+    lines = [{"line_no": number, "line_text": line} for number, line in enumerate(written)]
     fields = F.transform(split_fields(F.col("line_text")), field_text)
     split = small_table(spark, lines, schemas.EXPORT_LINES).select("line_no", fields)
     assert [row[1] for row in rows_of(split)] == [[f or None for f in r] for r in records]
@@ -115,7 +116,7 @@ def test_lines_keep_their_numbers_in_a_file_read_by_many_tasks(spark, tmp_path):
 
 @pytest.mark.parametrize("can_concatenate", [True, False])
 def test_a_restored_file_has_its_lines_in_order(table, as_if_large, tmp_path, can_concatenate):
-    lines = [{"file_path": "old/a.csv", "line_no": n, "line_text": str(n)} for n in range(300, 0, -1)]
+    lines = [dict(file_path="old/a.csv", line_no=n, line_text=str(n)) for n in range(300, 0, -1)]
     with mock.patch.object(StoragePath, "can_concatenate", return_value=can_concatenate):
         assert restore_archive(table("export_lines", lines), str(tmp_path)) == ["old/a.csv"]
     assert (tmp_path / "old/a.csv").read_text().split() == [str(n) for n in range(1, 301)]

@@ -78,7 +78,11 @@ def test_heavy_key_estimates(spark, folder):
 
 @pytest.mark.parametrize(
     "query",
-    [monitoring.approx_feature_quantiles, monitoring.approx_reach, monitoring.heavy_users_and_sessions],
+    [
+        monitoring.approx_feature_quantiles,
+        monitoring.approx_reach,
+        monitoring.heavy_users_and_sessions,
+    ],
 )
 def test_no_rows_give_no_estimates(spark, tmp_path, query):
     assert query(spark, write_data_dir(tmp_path)).collect() == []
@@ -86,7 +90,8 @@ def test_no_rows_give_no_estimates(spark, tmp_path, query):
 
 def test_a_correction_covers_scores_that_it_has_not_seen(table):
     def scored(*pairs):
-        return table("prediction_log", [{"run_id": "r", PROBABILITY: p, LABEL: y} for p, y in pairs])
+        rows = [{"run_id": "r", PROBABILITY: score, LABEL: label} for score, label in pairs]
+        return table("prediction_log", rows)
 
     steps = fit_correction(scored((0.2, 0), (0.4, 1), (0.5, 0), (0.8, 1)))
     new = scored(*((p, None) for p in (0.0, 0.39, 0.4, 0.79, 1.0)))

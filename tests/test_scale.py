@@ -44,7 +44,8 @@ def test_attach_spreads_hot_and_null_keys(skewed):
     plain = skewed.join(counts(skewed), "key", "left").select("id", "key", "last")
     assert_same_rows(attached, plain)
     used = F.col("last").isNull() | (F.col("last") >= F.col("id"))
-    assert largest_task_share(attached.where(used)) < 0.15 < 0.33 < largest_task_share(plain.where(used))
+    assert largest_task_share(attached.where(used)) < 0.15
+    assert largest_task_share(plain.where(used)) > 0.33
 
 
 @pytest.mark.parametrize("max_bytes, shuffles", [(10**7, False), (100, True)])

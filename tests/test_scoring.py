@@ -25,7 +25,8 @@ def requests(table, *bodies):
 def test_an_unlikely_impulse_buyer_gets_the_timer(table):
     one_in_five = TreeEnsemble(math.log(0.2 / 0.8), [[Node(leaf=0.0)]])
     decided = with_decision(scorable(requests(table, json.dumps(VALID))), one_in_five)
-    assert rows_of(decided.select(*DECISION)) == [(pytest.approx(0.2), True, "Deploy Scarcity Timer")]
+    [answer] = rows_of(decided.select(*DECISION))
+    assert answer == (pytest.approx(0.2), True, "Deploy Scarcity Timer")
 
 
 def test_every_missing_field_is_named(table):
@@ -98,8 +99,14 @@ def test_a_circular_tree_is_refused():
         TreeEnsemble(0.0, [[Node("a", 1.0, 0, 1), Node(leaf=0.0)]]).probability()
 
 
-def test_a_second_try_replaces_answers_and_quarantine(spark, awkward_dir, tmp_path):
-    paths = f"{awkward_dir}/score_requests.parquet", awkward_dir, f"{tmp_path}/out", f"{tmp_path}/bad"
+@pytest.fixture
+def paths(awkward_dir, tmp_path):
+    """The scoring job's requests, run store, answers and quarantine."""
+    raw = f"{awkward_dir}/score_requests.parquet"
+    return raw, awkward_dir, f"{tmp_path}/answers", f"{tmp_path}/quarantine"
+
+
+def test_a_second_try_replaces_answers_and_quarantine(spark, paths):
     older = by_key(score_requests(spark, *paths, run_id="b"), "request_id")
     newest = by_key(score_requests(spark, *paths), "request_id")
     assert older.keys() == newest.keys() and older != newest
@@ -112,8 +119,7 @@ def test_a_second_try_replaces_answers_and_quarantine(spark, awkward_dir, tmp_pa
 @pytest.mark.parametrize(
     "run_id, message", [("a", "trees of run a"), ("d", "no finished run"), ("z", "no finished run")]
 )
-def test_nothing_is_written_without_a_whole_model(spark, awkward_dir, tmp_path, run_id, message):
-    paths = f"{awkward_dir}/score_requests.parquet", awkward_dir, f"{tmp_path}/out", f"{tmp_path}/bad"
+def test_nothing_is_written_without_a_whole_model(spark, paths, tmp_path, run_id, message):
     with pytest.raises(MissingModelError, match=message):
         score_requests(spark, *paths, run_id=run_id)
     assert not list(tmp_path.iterdir())

@@ -82,7 +82,7 @@ def test_planted_archetypes_are_found_saved_and_reusable(spark, tmp_path, caplog
         1: {"session_depth": 1, "session_avg_hesitation_time": 5.0},
         2: {"session_depth": 5, "session_avg_hesitation_time": 100.0, "cart_churn_rate": 3.0},
     }
-    rows = [session(f"{kind}-{n}", user_id=kind, **kinds[kind]) for kind in kinds for n in range(20)]
+    rows = [session(f"{k}-{n}", user_id=k, **kinds[k]) for k in kinds for n in range(20)]
     rows.append(session("anonymous", user_id=None))
     features = write_rows(tmp_path / "features.parquet", rows, schemas.SESSION_FEATURES)
     with caplog.at_level(logging.INFO, "nudgeworks"):
@@ -96,7 +96,8 @@ def test_planted_archetypes_are_found_saved_and_reusable(spark, tmp_path, caplog
 
 def test_three_distinct_points_fill_three_clusters(table):
     depths = [0] * 200 + [1, 10**6]
-    rows = table("stored_features", [session(str(n), session_depth=d) for n, d in enumerate(depths)])
+    sessions = [session(str(n), session_depth=depth) for n, depth in enumerate(depths)]
+    rows = table("stored_features", sessions)
     sizes = fit_segmentation(rows).assign(rows).groupBy(CLUSTER).count()
     assert sorted(size for _, size in sizes.collect()) == [1, 1, 200]
 
@@ -137,7 +138,8 @@ def test_ties_go_to_the_lower_cluster_id(table):
 def test_a_centre_without_sessions_stays(table):
     old = [session("a", session_depth=0), session("b", session_depth=100, psychographic_cluster=1)]
     start = Segmentation.of_clusters(cluster_moments(table("training_sessions", old)))
-    moved = refit_segmentation(start, table("stored_features", [session("c", session_depth=25)]), 20)
+    newer = table("stored_features", [session("c", session_depth=25)])
+    moved = refit_segmentation(start, newer, iterations=20)
     assert (moved.centres[0][0], moved.centres[1][0]) == (-0.5, 1.0)
 
 

@@ -46,7 +46,8 @@ class Feed:
 
     def land(self, *deliveries):
         for name, rows in zip(self.tables, deliveries, strict=True):
-            write_rows(self.folder / name / f"{next(self.numbers)}.parquet", rows, schemas.TABLES[name])
+            file = self.folder / name / f"{next(self.numbers)}.parquet"
+            write_rows(file, rows, schemas.TABLES[name])
         return self
 
     def run(self, *arguments):
@@ -86,7 +87,8 @@ def test_random_arrival_with_crashes(spark, awkward_dir, models, tmp_path, case)
     # The later deliveries are small, so that most stored rows are not recomputed by them.
     for delivery, after in ((slice(0, -40), False), (slice(-40, -8), True)):
         feed.land(*(rows[delivery] for rows in shuffled))
-        with stopping_at_commit(last_table, after), pytest.raises(StreamingQueryException, match="Stopped"):
+        crash = pytest.raises(StreamingQueryException, match="Stopped")
+        with stopping_at_commit(last_table, after), crash:
             feed.run(*arguments)
     result = feed.land(*(rows[-8:] for rows in shuffled)).run(*arguments)
     assert_same_rows(result, run_sql(expected, awkward_dir))
@@ -139,8 +141,9 @@ def test_exports_are_ingested_once_however_old_their_files(spark, tmp_path):
 def test_centres_follow_drift_and_keep_their_names(spark, table, tmp_path):
     def sessions(*kinds):
         return [
-            session(f"{n}", session_depth=depth, session_avg_hesitation_time=wait, psychographic_cluster=c)
-            for c, (depth, wait) in enumerate(kinds)
+            session(f"{n}", session_depth=depth, session_avg_hesitation_time=wait)
+            | {schemas.CLUSTER: cluster}
+            for cluster, (depth, wait) in enumerate(kinds)
             for n in range(10)
         ]
 
