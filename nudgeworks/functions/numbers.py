@@ -10,6 +10,11 @@ INTEGER_TEXT = r"^-?\d++\z"
 DECIMAL_TEXT = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
+def sql_double(value: float) -> str:
+    """SQL for exactly this double."""
+    return f"double('{float(value)!r}')"
+
+
 def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity; null for null."""
     return F.abs(value) < math.inf

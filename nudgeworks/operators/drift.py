@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
+from nudgeworks.functions.numbers import sql_double
 from nudgeworks.operators.joins import attach
 from nudgeworks.operators.ranking import order_statistics, value_ranks
 from nudgeworks.operators.scaling import fit_scaling
@@ -60,8 +61,8 @@ def feature_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
     def placed(name: str) -> Column:
-        passed = " + ".join(["0", *(f"int(double({name}) > {cut!r}D)" for cut in cuts[name])])
-        return F.expr(f"struct('{name}' AS feature, {passed} AS bin, double({name}) AS value)")
+        passed = " + ".join(f"int(double({name}) > {sql_double(cut)})" for cut in cuts[name])
+        return F.expr(f"struct('{name}' AS feature, {passed or 0} AS bin, double({name}) AS value)")
 
     both = old.select(*FEATURES, F.lit("old").alias("age")).union(
         new.select(*FEATURES, F.lit("new"))
@@ -97,13 +98,13 @@ def request_drift(requests: DataFrame, training: DataFrame) -> DataFrame:
 
     def describe(name: str) -> dict[str, str]:
         seen = scaling[name]
-        outside = f"{name} NOT BETWEEN {seen.low!r}D AND {seen.high!r}D" if seen.rows else "false"
+        outside = f"{name} NOT BETWEEN {sql_double(seen.low)} AND {sql_double(seen.high)}"
         return {
             "feature": f"'{name}'",
             "requests": "count(*)",
             "mean_value": f"avg({name})",
             "mean_shift": f"try_divide(avg({name}) - {seen.mean!r}D, {seen.deviation!r}D)",
-            "out_of_range": f"count_if({outside})",
+            "out_of_range": f"count_if({outside})" if seen.rows else "0L",
         }
 
     days = requests.groupBy(F.col("received_at").cast("date").alias("request_date"))

@@ -49,29 +49,24 @@ def point_in_time_features(events: DataFrame) -> DataFrame:
     )
 
 
-def signals_at_first_cart(activity: DataFrame) -> DataFrame:
-    """The signals of each session with a cart as of `cart_time`, and whether it bought later."""
-    time = F.col("first_seen")
-    activity = activity.where(F.col("user_session").isNotNull())
-    cart_time = F.min(F.when(F.col("carts") > 0, time))
-    last_purchase = F.max(F.when(F.col("purchases") > 0, time))
-    carts = (
-        activity.groupBy("user_session")
-        .agg(
-            cart_time.alias("cart_time"),
-            F.when(last_purchase > cart_time, 1).otherwise(0).alias("purchased_later"),
-            F.count("*").alias("rows"),
-        )
-        .where(F.col("cart_time").isNotNull())
-    )
-    known_by_then = attach(activity, carts, ["user_session"], "rows", ["product_id"]).where(
-        time <= F.col("cart_time")
-    )
-    return features.session_signals(known_by_then, ["user_session", "cart_time", "purchased_later"])
+def first_cart() -> Column:
+    """The aggregate `cart_time` of timed activity."""
+    return F.expr("min(if(carts > 0, first_seen, NULL)) AS cart_time")
+
+
+def signals_at_cart_time(carts: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add to each session of `carts` the signals of its timed activity up to its `cart_time`.
+
+    `carts` also gives a rough number of `events` per session, by which hot ones are told.
+    """
+    with_carts = attach(activity, carts, ["user_session"], "events", spread=["product_id"])
+    known_by_then = with_carts.where("first_seen <= cart_time")
+    signals = features.session_signals(known_by_then, carts.drop("events").columns)
+    return signals.drop("user_count", "last_load_date")
 
 
 def complete_at_cart_time(signals: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add to `signals_at_first_cart` the remaining features, also as of `cart_time`."""
+    """Add to `signals_at_cart_time` the features that come from the users' timed activity."""
     with_history = with_user_history(signals, activity, F.col("cart_time"))
     return features.fill_defaults(features.derive_features(with_history))
 
@@ -79,21 +74,38 @@ def complete_at_cart_time(signals: DataFrame, activity: DataFrame) -> DataFrame:
 def cart_time_features(events: DataFrame) -> DataFrame:
     """The feature table as it stood at each session's first cart, with the real outcome."""
     activity = timed_activity(events)
-    return complete_at_cart_time(pin(signals_at_first_cart(activity)), activity).select(
+    in_sessions = activity.where("user_session IS NOT NULL")
+    last_purchase = F.expr("max(if(purchases > 0, first_seen, NULL)) AS last_purchase")
+    carts = pin(
+        in_sessions.groupBy("user_session")
+        .agg(first_cart(), last_purchase, *merged(["events"]))
+        .where("cart_time IS NOT NULL")
+        .withColumn("purchased_later", F.expr("if(last_purchase > cart_time, 1, 0)"))
+        .drop("last_purchase")
+    )
+    return complete_at_cart_time(pin(signals_at_cart_time(carts, in_sessions)), activity).select(
         *schemas.SESSION_FEATURES.names, "cart_time", "purchased_later"
     )
 
 
+def user_ticks(activity: DataFrame) -> DataFrame:
+    """Timed activity rolled up as far as `with_user_history` allows."""
+    ticks = activity.where("user_id IS NOT NULL").groupBy(*_DAY, _tick().alias("_second"))
+    return ticks.agg(*merged(["first_seen", *_COUNTS])).drop("_second")
+
+
+def _tick() -> Column:
+    # Views matter only for the time at which a day was first visited, and share one row per day.
+    return F.expr("if(carts + removes + purchases > 0, first_seen, NULL)")
+
+
 def _running_totals(activity: DataFrame, moments: DataFrame) -> DataFrame:
     """Each user's totals at the distinct (`user_id`, `_second`) moments asked for.
 
     The totals run over the seconds of one day, and over the days before it. So no window holds
     more rows than a day has seconds or the calendar has days, however busy the user is.
     """
-    # Views matter only for the time at which a day was first visited, and share one row per day.
-    happened = activity.withColumn(
-        "_second", F.expr("if(carts + removes + purchases > 0, first_seen, NULL)")
-    )
+    happened = activity.withColumn("_second", _tick())
     asked = moments.selectExpr("*", "date(_second) AS event_date", "true AS asked")
     ticks = (
         happened.unionByName(asked, allowMissingColumns=True)

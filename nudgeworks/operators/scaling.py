@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nudgeworks.errors import JobError
+from nudgeworks.functions.numbers import sql_double
 
 MAX_GROUPS = 256
 
@@ -56,7 +57,7 @@ class Moments:
         """`z_score` of the named column."""
         if not self.variance:
             return F.lit(0.0)
-        return F.expr(f"(double({name}) - {self.mean!r}D) / {self.deviation!r}D")
+        return F.expr(f"(double({name}) - {sql_double(self.mean)}) / {sql_double(self.deviation)}")
 
 
 # The moments of several columns, by name and in order.

@@ -9,7 +9,7 @@ from nudgeworks.operators import events, exports
 from nudgeworks.session import scratch_folder
 from nudgeworks.sources import event_table, raw_folder
 from nudgeworks.sources.tables import load, read_events, table_path, write_table
-from nudgeworks.streaming.ingest import ExportIngest, watch_exports
+from nudgeworks.streaming.ingest import ExportIngest
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for wave in (paths[len(paths) // 2 :], paths[: len(paths) // 2]):
         for path in wave:
             (outbox / path).move_to(raw / path)
-        job.start(watch_exports(spark, str(raw))).awaitTermination()
+        job.start(*job.watch(str(raw))).awaitTermination()
     totals = job.result().groupBy("file_path", "event_date").agg(
         F.count("*").alias("event_count"),
         F.count_if(events.is_type("purchase")).alias("purchases"),

@@ -2,11 +2,12 @@
 
 Each batch is written to a new folder and then named in a small manifest. Readers follow the latest
 manifest, so a batch is there whole or not at all, and writing one costs what the batch holds, not
-what the table holds.
+what the table holds. No folder is changed or removed, so reading is safe while a job runs.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,40 +16,51 @@ from pyspark.sql.types import StructType
 from nudgeworks.errors import JobError, MissingInputError
 from nudgeworks.operators.joins import having_keys
 from nudgeworks.session import pin
-from nudgeworks.storage import OwnedFolder, StoragePath
+from nudgeworks.storage import StoragePath
 
-MAX_FOLDERS = 32
+MERGE_EVERY = 16
+
+
+class _Manifest(NamedTuple):
+    batch: int = -1
+    commits: int = 0
+    # The folders that make up the table, oldest first, and the one that the last batch wrote.
+    folders: Sequence[str] = ()
+    latest: str | None = None
+    schema: dict[str, Any] | None = None
+    note: dict[str, Any] | None = None
 
 
 class Ledger:
     """A table that only gains rows.
 
-    If a `merge` is given that reduces any set of rows to fewer without changing their meaning,
-    the folders are merged into one whenever there are more than `max_folders`.
+    Every `merge_every` folders are merged into one, and as many of those in turn, which keeps
+    both the number of folders and the rewrites of a row logarithmic. `merge` may reduce the rows
+    of such folders to fewer that mean the same.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        max_folders: int = MAX_FOLDERS,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_every: int = MERGE_EVERY,
     ):
         self._spark = spark
         self._root = StoragePath(spark, path)
+        self._commits = self._root / "_commits"
         self._merge = merge
-        self._max_folders = max_folders
-        self._written: dict[str, OwnedFolder] = {}
+        self._merge_every = merge_every
 
     @property
     def last_batch(self) -> int:
         """The number of the latest committed batch; -1 before the first."""
-        return self._manifest()["batch"]
+        return self._manifest().batch
 
     @property
     def note(self) -> dict[str, Any]:
         """What the latest batch recorded beside its rows."""
-        return self._manifest()["note"]
+        return self._manifest().note or {}
 
     def has(self, batch: int) -> bool:
         """Whether `batch` is committed already. Only the latest one can come again."""
@@ -61,55 +73,46 @@ class Ledger:
         """Add a batch's rows, unless an earlier attempt has done so."""
         if self.has(batch):
             return
-        earlier = self._manifest()["folders"]
+        earlier = self._manifest()
         latest = self._write(rows, f"batch-{batch}")
-        folders = [*earlier, latest]
-        if self._merge and len(folders) > self._max_folders:
-            # Folders that the previous merge replaced have had no new readers since.
-            for name in self._written.keys() - set(folders):
-                self._written.pop(name).remove()
-            folders = [self._write(self._merge(self._scan(folders, rows.schema)), f"upto-{batch}")]
-        manifest = {
-            "batch": batch,
-            "folders": folders,
-            "latest": latest,
-            "schema": rows.schema.jsonValue(),
-            "note": note or {},
-        }
-        (self._root / f"_commits/{batch:012d}.json").publish_json(manifest)
+        folders, commits, span = [*earlier.folders, latest], earlier.commits + 1, self._merge_every
+        while commits % span == 0:
+            newest = self._scan(folders[-self._merge_every :], rows.schema)
+            folders[-self._merge_every :] = [self._write(self._merge(newest), f"upto-{batch}")]
+            span *= self._merge_every
+        manifest = _Manifest(batch, commits, folders, latest, rows.schema.jsonValue(), note)
+        (self._commits / f"{batch:012d}.json").publish_json(manifest._asdict())
 
     def rows(self) -> DataFrame:
         """All committed rows."""
         manifest = self._committed()
-        return self._scan(manifest["folders"], StructType.fromJson(manifest["schema"]))
+        return self._scan(manifest.folders, StructType.fromJson(manifest.schema))
 
     def latest_rows(self) -> DataFrame:
         """The rows of the latest batch."""
         manifest = self._committed()
-        return self._scan([manifest["latest"]], StructType.fromJson(manifest["schema"]))
+        return self._scan([manifest.latest], StructType.fromJson(manifest.schema))
 
     def touched(self, keys: Sequence[str]) -> DataFrame:
         """The rows, from all batches, of the keys that occur in the latest batch."""
-        manifest = self._committed()
-        if manifest["folders"] == [manifest["latest"]]:
+        if self._committed().commits == 1:
             return self.rows()
         return having_keys(self.rows(), self.latest_rows(), keys)
 
-    def _manifest(self) -> dict[str, Any]:
-        latest = (self._root / "_commits").last_match("*.json")
-        return latest.read_json() if latest else {"batch": -1, "folders": [], "note": {}}
+    def _manifest(self) -> _Manifest:
+        latest = self._commits.last_match("*.json")
+        return _Manifest(**latest.read_json()) if latest else _Manifest()
 
-    def _committed(self) -> dict[str, Any]:
+    def _committed(self) -> _Manifest:
         manifest = self._manifest()
-        if not manifest["folders"]:
+        if not manifest.commits:
             raise MissingInputError(f"No batch has been stored at {self._root} yet")
         return manifest
 
     def _write(self, rows: DataFrame, prefix: str) -> str:
-        folder = OwnedFolder(self._root, prefix)
-        self._written[folder.name] = folder
-        rows.write.parquet(str(folder), mode="append")
-        return folder.name
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._root}/{name}")
+        return name
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self._root}/{n}" for n in folders))
@@ -119,9 +122,9 @@ class KeyedTable(Ledger):
     """A table with one row per key, in which a committed row replaces that of earlier batches."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = MAX_FOLDERS
+        self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = MERGE_EVERY
     ):
-        super().__init__(spark, path, self._newest, max_folders)
+        super().__init__(spark, path, self._newest, merge_every)
         self._keys = keys
 
     def commit(self, rows: DataFrame, batch: int, note: dict[str, Any] | None = None) -> None:
@@ -133,11 +136,11 @@ class KeyedTable(Ledger):
         versions = self.rows()
         if only is not None:
             versions = having_keys(versions, pin(only.select(*self._keys)), self._keys)
-        if len(self._manifest()["folders"]) > 1:
+        if self._manifest().commits > 1:
             versions = self._newest(versions)
         return versions.drop("_batch")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one version per folder.
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -32,15 +32,6 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watch(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The stream of rows in the Parquet files that land in a folder."""
-    if not StoragePath(spark, folder).exists():
-        raise MissingInputError(f"The folder to watch, {folder}, does not exist")
-    return file_reader(spark, files_per_batch).schema(schema).parquet(str(folder))
-
-
 def count_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of a batch, with its `deliveries` so far and whether it `is_new`.
 
@@ -71,6 +62,8 @@ class StreamJob(ABC):
     may repeat a batch after a stop at any point.
     """
 
+    # The schema of each input stream.
+    reads: Sequence[StructType]
     table: Ledger
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,6 +82,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch. It can be read while the job runs."""
 
+    def watch(self, *folders: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's input streams, from folders in which Parquet files land."""
+        streams = []
+        for folder, schema in zip(folders, self.reads, strict=True):
+            if not StoragePath(self.spark, folder).exists():
+                raise MissingInputError(f"The folder to watch, {folder}, does not exist")
+            streams.append(file_reader(self.spark, files_per_batch).schema(schema).parquet(folder))
+        return streams
+
     def start(
         self, *streams: DataFrame, every: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgeworks import schemas
 from nudgeworks.operators import abandonment, history
 from nudgeworks.operators.abandonment import ITEM, deadline
-from nudgeworks.operators.events import MEASURES, is_type, merged
+from nudgeworks.operators.events import is_type, merged, to_activity, with_known_time
 from nudgeworks.operators.features import SESSION_FACETS
-from nudgeworks.operators.joins import attach, having_keys, lacking_keys
+from nudgeworks.operators.joins import attach, having_keys
 from nudgeworks.operators.nudges import DECISION, with_decision
 from nudgeworks.operators.screening import is_complete
 from nudgeworks.operators.segments import Segmentation
@@ -18,6 +19,8 @@ from nudgeworks.sources.incremental import KeyedTable, Ledger
 from nudgeworks.streaming.base import StreamJob
 
 _SESSION = ["user_session"]
+_PLACE = [*_SESSION, *SESSION_FACETS]
+_IS_DUE = "first_seen <= cart_time"
 
 
 class CartNudges(StreamJob):
@@ -27,26 +30,29 @@ class CartNudges(StreamJob):
     A decision whose features have become incomplete is marked as withdrawn.
     """
 
+    reads = [schemas.EVENTS]
+
     def __init__(
         self, spark: SparkSession, folder: str, segmentation: Segmentation, model: TreeEnsemble
     ):
         super().__init__(spark, folder)
         self._segmentation = segmentation
         self._model = model
-        self._activity = Ledger(spark, f"{folder}/activity", _by_second)
+        self._events = Ledger(spark, f"{folder}/events")
+        self._user_ticks = Ledger(spark, f"{folder}/user_ticks", history.user_ticks)
         self.table = KeyedTable(spark, f"{folder}/decisions", _SESSION)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return history.timed_activity(events)
+        return with_known_time(events).select("event_time", "event_type", "price", *_PLACE)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._activity.commit(rows, batch)
-        signals = history.signals_at_first_cart(self._activity.touched(_SESSION))
-        if self.table.last_batch >= 0:
-            signals = signals.union(self._overtaken_carts().select(*signals.columns))
-        signals = pin(signals)
+        self._events.commit(rows, batch)
+        arrived = to_activity(self._events.latest_rows())
+        self._user_ticks.commit(history.user_ticks(arrived), batch)
 
-        of_owners = having_keys(self._activity.rows(), signals, ["user_id"])
+        due = pin(self._carts_to_decide(arrived))
+        signals = pin(history.signals_at_cart_time(due, to_activity(self._events.rows())))
+        of_owners = having_keys(self._user_ticks.rows(), signals, ["user_id"])
         carts = history.complete_at_cart_time(signals, of_owners)
         segmented = self._segmentation.assign(carts.withColumn("withdrawn", ~is_complete()))
         self.table.commit(with_decision(segmented, self._model, only=~F.col("withdrawn")), batch)
@@ -55,15 +61,23 @@ class CartNudges(StreamJob):
         standing = self.table.current().where(~F.col("withdrawn"))
         return standing.select("user_session", "user_id", "cart_time", CLUSTER, *DECISION)
 
-    def _overtaken_carts(self) -> DataFrame:
-        """Stored carts whose session is unchanged, but whose user's past has grown."""
-        arrived = self._activity.latest_rows()
-        news = arrived.groupBy("user_id").agg(*merged(["first_seen", "events"]))
-        versions = self.table.rows().select("user_session", "user_id", "cart_time")
-        overtaken = attach(versions, news, ["user_id"], "events", _SESSION).where(
-            F.col("first_seen") <= F.col("cart_time")
-        )
-        return self.table.current(lacking_keys(overtaken, arrived, _SESSION))
+    def _carts_to_decide(self, arrived: DataFrame) -> DataFrame:
+        """The first carts at or after a newly arrived event of their session or their user."""
+        earliest = merged(["first_seen", "events"])
+        sessions = arrived.dropna(subset=_SESSION).groupBy(*_SESSION)
+        news = sessions.agg(history.first_cart(), *earliest)
+        if self.table.last_batch >= 0:
+            # A first cart only ever moves back, so the earliest of its stored versions is right.
+            stored = self.table.rows().select("user_session", "user_id", "cart_time")
+            by_user = arrived.groupBy("user_id").agg(*earliest)
+            overtaken = attach(stored, by_user, ["user_id"], "events", _SESSION).where(_IS_DUE)
+            news = pin(news.unionByName(overtaken, allowMissingColumns=True))
+            news = (
+                news.unionByName(having_keys(stored, news, _SESSION), allowMissingColumns=True)
+                .groupBy(*_SESSION)
+                .agg(F.min("cart_time").alias("cart_time"), *earliest)
+            )
+        return news.where(_IS_DUE).fillna(1, "events").drop("first_seen")
 
 
 class CartAbandonment(StreamJob):
@@ -73,6 +87,8 @@ class CartAbandonment(StreamJob):
     purchase withdraws an alert, and a late cart moves it.
     """
 
+    reads = [schemas.EVENTS]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._slots = Ledger(spark, f"{folder}/slots", abandonment.merge_slots)
@@ -99,10 +115,5 @@ class CartAbandonment(StreamJob):
         return self.table.current().where("abandoned").select(*ITEM, "cart_time", "was_removed")
 
 
-def _by_second(activity: DataFrame) -> DataFrame:
-    keys = ["user_session", *SESSION_FACETS, "event_date", "first_seen"]
-    return activity.groupBy(*keys).agg(*merged(name for name in MEASURES if name not in keys))
-
-
 def _time(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")

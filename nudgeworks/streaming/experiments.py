@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgeworks import schemas
 from nudgeworks.operators import attribution, experiments
 from nudgeworks.operators.attribution import EXPOSURE, match_slot
 from nudgeworks.operators.experiments import ASSIGNMENT, COUNTS
@@ -16,6 +17,7 @@ _SLOT = ["user_session", "slot"]
 class LiveTests(TotalsJob):
     """Keeps every experiment's counts and chi-square test."""
 
+    reads = [schemas.EXPOSURES]
     keys = ["experiment_id"]
     totals = dict.fromkeys(COUNTS, F.sum)
 
@@ -45,6 +47,8 @@ class ExposurePurchases(StreamJob):
     exposures in the slots that it reaches, even within a session that never ends.
     """
 
+    reads = [schemas.EXPOSURES, schemas.EVENTS]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seen = Ledger(spark, f"{folder}/seen", _merge_equal)

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgeworks import schemas
 from nudgeworks.operators import features
 from nudgeworks.operators.events import roll_up, to_activity
 from nudgeworks.sources.incremental import KeyedTable, Ledger
@@ -14,6 +15,8 @@ from nudgeworks.streaming.base import StreamJob
 class UserProfiles(StreamJob):
     """Keeps each shopper's visit days, cart churn, usual purchase price and last visit."""
 
+    reads = [schemas.EVENTS]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/profiles", ["user_id"])
@@ -43,6 +46,8 @@ class SessionSignals(StreamJob):
     recomputes the sessions that it touches.
     """
 
+    reads = [schemas.EVENTS]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._roll_up = partial(roll_up, keys=["user_session", *features.SESSION_FACETS])

@@ -14,13 +14,6 @@ from nudgeworks.streaming.base import StreamJob, file_reader
 _RECORDS = schemas.record(schemas.EXPORT_LINES["file_path"], *schemas.EVENTS)
 
 
-def watch_exports(
-    spark: SparkSession, raw_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The stream of lines of the exports that land, whole, in a raw folder."""
-    return read_lines(spark, raw_dir, file_reader(spark, files_per_batch))
-
-
 class ExportIngest(StreamJob):
     """Adds the good records of each new export to an event table once; quarantines bad lines."""
 
@@ -29,6 +22,10 @@ class ExportIngest(StreamJob):
         self.quarantine = Ledger(spark, f"{folder}/quarantine")
         self.table = Ledger(spark, f"{folder}/events")
 
+    def watch(self, raw_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The stream of lines of the exports that land, whole, in a raw folder."""
+        return [read_lines(self.spark, raw_dir, file_reader(self.spark, files_per_batch))]
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 

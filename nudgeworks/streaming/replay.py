@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nudgeworks.operators.shapes import partitions_for
 from nudgeworks.session import scratch_folder, side_by_side
-from nudgeworks.streaming.base import StreamJob, watch
+from nudgeworks.streaming.base import StreamJob
 
 
 class Recording(NamedTuple):
@@ -41,13 +41,13 @@ def replay(
 
     side_by_side(spark, stage, pending)
     state_partitions = partitions_for(sum(sizes), spark.sparkContext.defaultParallelism)
+    inputs = [folder / f"input/{stream}" for stream in range(len(recordings))]
     for delivery in range(deliveries):
-        streams = []
-        for stream, recording in enumerate(recordings):
-            staged, watched = folder / f"pending/{delivery}/{stream}", folder / f"input/{stream}"
+        for stream, watched in enumerate(inputs):
+            staged = folder / f"pending/{delivery}/{stream}"
             for name in staged.matches("*.parquet"):
                 (staged / name).move_to(watched / name)
-            streams.append(watch(spark, str(watched), recording.rows.schema))
+        streams = job.watch(*map(str, inputs))
         job.start(*streams, state_partitions=state_partitions).awaitTermination()
     return job.result()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nudgeworks import schemas
 from nudgeworks.functions.times import slot_start
 from nudgeworks.operators import requests
 from nudgeworks.operators.nudges import DECISION, with_decision, with_nudges
@@ -21,6 +22,8 @@ class RequestScoring(StreamJob):
     Answers are only ever added, so a restart with another model leaves earlier ones alone.
     """
 
+    reads = [schemas.SCORE_REQUESTS]
+
     def __init__(self, spark: SparkSession, folder: str, model: SavedModel):
         super().__init__(spark, folder)
         self._model = model
@@ -45,6 +48,7 @@ class RequestScoring(StreamJob):
 class RequestHealth(TotalsJob):
     """Counts deliveries, distinct requests and rejections for each clock hour."""
 
+    reads = [schemas.SCORE_REQUESTS]
     keys = ["hour_start"]
     # The state holds an hour's deliveries so far, while new requests come as increments.
     totals = {"deliveries": F.max, "requests": F.sum, "rejected": F.sum}
@@ -71,6 +75,7 @@ class RequestHealth(TotalsJob):
 class NudgeMix(TotalsJob):
     """Counts the nudges served in one-hour windows that start every quarter of an hour."""
 
+    reads = [schemas.PREDICTION_LOG]
     keys = ["window_start", "prescriptive_nudge"]
     totals = {"predictions": F.sum, "probability_sum": F.sum}
 

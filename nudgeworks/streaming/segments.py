@@ -60,6 +60,8 @@ class AdaptiveSegments(StreamJob):
     from where it began in standard deviations, and its centre in the features' own units.
     """
 
+    reads = [schemas.SESSION_FEATURES]
+
     def __init__(
         self,
         spark: SparkSession,

@@ -16,11 +16,10 @@ from nudgeworks.operators.trees import Node, TreeEnsemble
 from nudgeworks.plans import streams_sql as sql
 from nudgeworks.sources.models import RunStore, SavedModel
 from nudgeworks.sources.tables import load
-from nudgeworks.streaming.base import watch
 from nudgeworks.streaming.carts import CartAbandonment, CartNudges
 from nudgeworks.streaming.experiments import ExposurePurchases, LiveTests
 from nudgeworks.streaming.features import SessionSignals, UserProfiles
-from nudgeworks.streaming.ingest import ExportIngest, watch_exports
+from nudgeworks.streaming.ingest import ExportIngest
 from nudgeworks.streaming.scoring import NudgeMix, RequestHealth, RequestScoring
 from nudgeworks.streaming.segments import AdaptiveSegments
 from tests import awkward_shop
@@ -52,7 +51,7 @@ class Feed:
 
     def run(self, *arguments):
         self.job = self.job_class(self.spark, f"{self.folder}/job", *arguments)
-        streams = (watch(self.spark, f"{self.folder}/{n}", schemas.TABLES[n]) for n in self.tables)
+        streams = self.job.watch(*(f"{self.folder}/{name}" for name in self.tables))
         self.job.start(*streams, state_partitions=2).awaitTermination()
         return self.job.result()
 
@@ -130,10 +129,10 @@ def test_exports_are_ingested_once_however_old_their_files(spark, tmp_path):
     job = ExportIngest(spark, f"{tmp_path}/job")
     (raw / "a.csv").write_text(f"{awkward_shop.HEADER}\nt,view,1,,,,,,s\nbroken\n")
     with stopping_at_commit("events"), pytest.raises(StreamingQueryException, match="Stopped"):
-        job.start(watch_exports(spark, str(raw))).awaitTermination()
+        job.start(*job.watch(str(raw))).awaitTermination()
     (raw / "b.csv").write_text(f"{awkward_shop.HEADER}\nt,view,2,,,,,,s\n")
     os.utime(raw / "b.csv", (1e9, 1e9))
-    job.start(watch_exports(spark, str(raw))).awaitTermination()
+    job.start(*job.watch(str(raw))).awaitTermination()
     assert rows_of(job.result().select("file_path", "product_id")) == [("a.csv", 1), ("b.csv", 2)]
     assert rows_of(job.quarantine.rows()) == [("a.csv", 3, "fields", "broken")]
 
@@ -164,4 +163,4 @@ def test_centres_follow_drift_and_keep_their_names(spark, table, tmp_path):
 
 def test_a_missing_folder_cannot_be_watched(spark, tmp_path):
     with pytest.raises(MissingInputError, match="absent"):
-        watch(spark, f"{tmp_path}/absent", schemas.EVENTS)
+        UserProfiles(spark, f"{tmp_path}/job").watch(f"{tmp_path}/absent")
