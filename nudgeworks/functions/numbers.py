@@ -15,9 +15,9 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def is_finite(value: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity; null for null."""
-    return F.abs(value) < math.inf
+def sql_is_finite(name: str) -> str:
+    """SQL that is false for infinities and for NaN, which Spark orders above infinity."""
+    return f"abs(double({name})) < double('infinity')"
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -43,4 +43,4 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite number in decimal notation, exponent allowed, else null."""
     value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & is_finite(value), value)
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < math.inf), value)

@@ -95,6 +95,7 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     steps = scored.groupBy("run_id", lowest.cast("int").alias("cutoff_percent")).agg(
         F.struct(F.count("*").alias("rows"), F.sum(LABEL).alias("buyers")).alias("step")
     )
+    # A run has at most 102 steps.
     every_cutoff = (
         steps.groupBy("run_id")
         .agg(

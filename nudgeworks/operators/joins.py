@@ -19,7 +19,7 @@ def attach(
 ) -> DataFrame:
     """Left-join `summary`, which has one row per key, onto `rows`. Null keys match nothing.
 
-    The summary's `weight` column says roughly how many rows each key has, and is not returned.
+    The summary's `weight` column, a positive estimate of each key's rows, is not returned.
     At most `HOT_KEYS` of the heaviest summaries are broadcast. The rows they serve, and rows
     with a null key, need nothing from the shuffle join that serves the rest, so they are
     scattered over its tasks by their `spread` columns. The summary is read twice; when it is an

@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
+from nudgeworks.functions.numbers import sql_is_finite
 from nudgeworks.operators.shapes import aggregate_to_rows
 
-# Spark orders NaN above infinity.
-_FINITE = "abs({}) < double('infinity')"
-
 
 def is_complete() -> Column:
     """Whether none of a row's eleven feature-table columns is null, NaN or infinite."""
     fields = schemas.SESSION_FEATURES
     present = [f"{field.name} IS NOT NULL" for field in fields]
-    finite = [_FINITE.format(field.name) for field in fields if field.dataType == schemas.DOUBLE]
+    finite = [sql_is_finite(field.name) for field in fields if field.dataType == schemas.DOUBLE]
     return F.expr(" AND ".join(present + finite))
 
 
@@ -31,7 +29,7 @@ def screening_report(features: DataFrame) -> DataFrame:
         return {
             "feature": f"'{name}'",
             "null_rows": f"count_if({name} IS NULL)",
-            "non_finite_rows": f"count_if(NOT {_FINITE.format(f'double({name})')})",
+            "non_finite_rows": f"count_if(NOT {sql_is_finite(name)})",
             "kept_rows": "count_if(kept)",
             "dropped_rows": "count_if(NOT kept)",
             "min_value": f"min({kept_value})",

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nudgeworks.functions.numbers import is_finite
-from nudgeworks.operators.events import with_parsed_time
+from nudgeworks.functions.numbers import sql_is_finite
+from nudgeworks.operators.events import with_known_time
 
 PERCENTS = (1, 25, 50, 75, 85, 95, 99)
 # An estimated quantile's rank is off by at most the number of values divided by this.
@@ -21,26 +21,27 @@ HEAVY_SHARE = 0.0015
 # With this many counters, a key's count is off by at most 0.035% of the events.
 _TRACKED_KEYS = 10_000
 
+_MAX_SKETCHES = 4096
+
 
 def approx_quantiles(
     rows: DataFrame, names: Sequence[str], percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """(feature, percent, value_count, estimate) over the finite values of the named columns."""
+    shares = ", ".join(str(percent / 100) for percent in percents)
 
-    def summarize(name: str) -> Column:
-        value = F.col(name).cast("double")
-        finite = F.when(is_finite(value), value)
-        estimates = F.percentile_approx(finite, [p / 100 for p in percents], QUANTILE_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(finite).alias("value_count"),
-            F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
-        )
+    def summarize(name: str) -> dict[str, str]:
+        value = f"if({sql_is_finite(name)}, double({name}), NULL)"
+        return {
+            "feature": f"'{name}'",
+            "value_count": f"count({value})",
+            "estimates": f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY})",
+        }
 
+    estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
     return (
-        rows.agg(F.array(*map(summarize, names)).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("feature", "value_count", F.explode("estimates").alias("percent", "estimate"))
+        aggregate_to_rows(_whole_table(rows), map(summarize, names))
+        .select("feature", "value_count", estimates.alias("percent", "estimate"))
         .select("feature", "percent", "value_count", "estimate")
     )
 
@@ -60,7 +61,7 @@ def approx_reach(events: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     daily = (
-        with_parsed_time(events)
+        with_known_time(events)
         .groupBy("event_date")
         .agg(
             F.count("*").alias("event_count"),
@@ -73,9 +74,7 @@ def approx_reach(events: DataFrame) -> DataFrame:
         daily.withColumn("days_later", F.explode(F.lit(list(range(TRAILING_DAYS)))))
         .groupBy(F.date_add("event_date", "days_later").alias("event_date"))
         .agg(
-            F.sum(F.when(own & F.col("event_date").isNotNull(), F.col("event_count"))).alias(
-                "event_count"
-            ),
+            F.sum(F.when(own, F.col("event_count"))).alias("event_count"),
             estimate(F.when(own, F.col("users"))).alias("users"),
             estimate(F.when(own, F.col("sessions"))).alias("sessions"),
             estimate(F.col("users")).alias("users_7d"),
@@ -87,19 +86,23 @@ def approx_reach(events: DataFrame) -> DataFrame:
 def heavy_keys(events: DataFrame) -> DataFrame:
     """The users and the sessions that hold at least `HEAVY_SHARE` of the events that have one."""
 
-    def summarize(kind: str, key: str) -> Column:
-        leaders = F.expr(f"approx_top_k({key}, {int(2 / HEAVY_SHARE)}, {_TRACKED_KEYS})")
-        return F.struct(
-            F.lit(kind).alias("key_kind"),
-            leaders.cast("array<struct<key_value: string, event_estimate: long>>").alias("leaders"),
-            F.count(key).alias("total_events"),
-        )
+    def summarize(kind: str, key: str) -> dict[str, str]:
+        leaders = f"approx_top_k({key}, {int(2 / HEAVY_SHARE)}, {_TRACKED_KEYS})"
+        return {
+            "key_kind": f"'{kind}'",
+            "leaders": f"cast({leaders} AS array<struct<key_value: string, event_estimate: long>>)",
+            "total_events": f"count({key})",
+        }
 
-    kinds = F.array(summarize("user", "user_id"), summarize("session", "user_session"))
+    kinds = [summarize("user", "user_id"), summarize("session", "user_session")]
     is_heavy = F.col("event_estimate") >= F.col("total_events") * HEAVY_SHARE
     return (
-        events.agg(kinds.alias("kinds"))
-        .select(F.inline("kinds"))
+        aggregate_to_rows(_whole_table(events), kinds)
         .select("key_kind", F.inline("leaders"), "total_events")
         .where(F.col("key_value").isNotNull() & is_heavy)
     )
+
+
+def _whole_table(rows: DataFrame) -> GroupedData:
+    """All rows as one group, read by few enough tasks that one task can merge their sketches."""
+    return rows.coalesce(_MAX_SKETCHES).groupBy()

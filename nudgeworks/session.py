@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from nudgeworks.errors import JobError
 from nudgeworks.storage import OwnedFolder, StoragePath
 
+# No result depends on these.
+RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream uses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a call site for every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,13 +30,7 @@ _pinned: ContextVar[list[OwnedFolder] | None] = ContextVar("pinned", default=Non
 
 def get_session(app_name: str = "nudgeworks") -> SparkSession:
     """The session for command-line jobs. Master, memory and sizing come from spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,7 +3,7 @@ from pyspark.sql import SparkSession
 
 from nudgeworks import schemas
 from nudgeworks.operators.shapes import small_table
-from nudgeworks.session import overridden
+from nudgeworks.session import RECOMMENDED_SETTINGS, overridden
 from tests import awkward_shop
 from tests.support import write_data_dir
 
@@ -18,8 +18,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(map=RECOMMENDED_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
