@@ -7,7 +7,7 @@ from nudgeworks import schemas
 from nudgeworks.functions.times import seconds
 from nudgeworks.operators import features
 from nudgeworks.operators.events import merged, to_activity, with_known_time
-from nudgeworks.operators.joins import attach
+from nudgeworks.operators.joins import HOT_KEY_MIN_ROWS, attach
 from nudgeworks.session import pin
 
 _DAY = ["user_id", "event_date"]
@@ -54,11 +54,13 @@ def first_cart() -> Column:
     return F.expr("min(if(carts > 0, first_seen, NULL)) AS cart_time")
 
 
-def signals_at_cart_time(carts: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add to each session of `carts` the signals of its timed activity up to its `cart_time`.
+def signals_at_cart_time(sessions: DataFrame, activity: DataFrame) -> DataFrame:
+    """The `sessions` that have a `cart_time`, with the signals of their timed activity up to it.
 
-    `carts` also gives a rough number of `events` per session, by which hot ones are told.
+    `sessions` also gives a rough number of `events` each, by which the hot ones are told.
     """
+    # A crawler seldom has a cart, but must be known as hot all the same.
+    carts = pin(sessions.where(f"cart_time IS NOT NULL OR events >= {HOT_KEY_MIN_ROWS}"))
     with_carts = attach(activity, carts, ["user_session"], "events", spread=["product_id"])
     known_by_then = with_carts.where("first_seen <= cart_time")
     signals = features.session_signals(known_by_then, carts.drop("events").columns)
@@ -76,14 +78,14 @@ def cart_time_features(events: DataFrame) -> DataFrame:
     activity = timed_activity(events)
     in_sessions = activity.where("user_session IS NOT NULL")
     last_purchase = F.expr("max(if(purchases > 0, first_seen, NULL)) AS last_purchase")
-    carts = pin(
+    sessions = (
         in_sessions.groupBy("user_session")
         .agg(first_cart(), last_purchase, *merged(["events"]))
-        .where("cart_time IS NOT NULL")
         .withColumn("purchased_later", F.expr("if(last_purchase > cart_time, 1, 0)"))
         .drop("last_purchase")
     )
-    return complete_at_cart_time(pin(signals_at_cart_time(carts, in_sessions)), activity).select(
+    signals = pin(signals_at_cart_time(sessions, in_sessions))
+    return complete_at_cart_time(signals, activity).select(
         *schemas.SESSION_FEATURES.names, "cart_time", "purchased_later"
     )
 

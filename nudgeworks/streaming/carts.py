@@ -50,7 +50,7 @@ class CartNudges(StreamJob):
         arrived = to_activity(self._events.latest_rows())
         self._user_ticks.commit(history.user_ticks(arrived), batch)
 
-        due = pin(self._carts_to_decide(arrived))
+        due = self._sessions_to_decide(arrived)
         signals = pin(history.signals_at_cart_time(due, to_activity(self._events.rows())))
         of_owners = having_keys(self._user_ticks.rows(), signals, ["user_id"])
         carts = history.complete_at_cart_time(signals, of_owners)
@@ -61,8 +61,11 @@ class CartNudges(StreamJob):
         standing = self.table.current().where(~F.col("withdrawn"))
         return standing.select("user_session", "user_id", "cart_time", CLUSTER, *DECISION)
 
-    def _carts_to_decide(self, arrived: DataFrame) -> DataFrame:
-        """The first carts at or after a newly arrived event of their session or their user."""
+    def _sessions_to_decide(self, arrived: DataFrame) -> DataFrame:
+        """The sessions with news, with a `cart_time` if it is not before that news.
+
+        News is an arrived event of the session itself or of its user.
+        """
         earliest = merged(["first_seen", "events"])
         sessions = arrived.dropna(subset=_SESSION).groupBy(*_SESSION)
         news = sessions.agg(history.first_cart(), *earliest)
@@ -77,7 +80,9 @@ class CartNudges(StreamJob):
                 .groupBy(*_SESSION)
                 .agg(F.min("cart_time").alias("cart_time"), *earliest)
             )
-        return news.where(_IS_DUE).fillna(1, "events").drop("first_seen")
+        return news.selectExpr(
+            *_SESSION, f"if({_IS_DUE}, cart_time, NULL) AS cart_time", "nvl(events, 1) AS events"
+        )
 
 
 class CartAbandonment(StreamJob):

@@ -1,6 +1,7 @@
 """The plans have the shape that large, skewed tables need."""
 
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -48,6 +49,20 @@ def test_attach_spreads_hot_and_null_keys(skewed):
     assert largest_task_share(plain.where(used)) > 0.33
 
 
+def test_attach_gives_the_same_rows_after_shuffle_output_is_lost(spark, skewed):
+    context = spark._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    attached = attach(skewed.repartition(8, "id"), counts(skewed), ["key"], "rows", ["key"])
+    before = attached.collect()
+
+    # Forget one map task's output of every shuffle, as the loss of its executor would.
+    tracker, here = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
+    shuffles = list(filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 0, here)
+    assert len(shuffles) >= 3 and Counter(attached.collect()) == Counter(before)
+
+
 @pytest.mark.parametrize("max_bytes, shuffles", [(10**7, False), (100, True)])
 def test_a_summary_is_broadcast_only_if_it_measures_small(skewed, max_bytes, shuffles):
     attached = attach_small(skewed, counts(skewed), ["key"], "rows", ["id"], max_bytes)
