@@ -15,8 +15,8 @@ TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?: UTC)?\z"
 WORKING_HOURS_START = 7
 EVENING_START = 18
 
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _SATURDAY = 5
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_time(text: Column) -> Column:
@@ -36,12 +36,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Seconds since 1970 as a decimal that is exact to the microsecond."""
-    return (time - F.expr(_EPOCH)).cast("decimal(18,6)")
+    return (time - F.expr(EPOCH)).cast("decimal(18,6)")
 
 
 def from_epoch_seconds(count: Column) -> Column:
     """The time a whole number of seconds after 1970 began."""
-    return F.expr(_EPOCH) + seconds(1) * count
+    return F.expr(EPOCH) + seconds(1) * count
 
 
 def slot_of(second: Column, length: int) -> Column:

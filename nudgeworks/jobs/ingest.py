@@ -24,6 +24,7 @@ REPORT = schemas.record(
     error=schemas.STRING,
 )
 _OUTPUT_LIST = "_outputs.json"
+_BY_PRODUCTS = (_OUTPUT_LIST, "file_path=", "_SUCCESS", "_temporary", "spark-staging")
 _UNREAD = "the file is empty, or hidden by a name that starts with '_' or '.'"
 
 
@@ -32,8 +33,8 @@ def convert_exports(spark: SparkSession, raw_dir: str, output_dir: str) -> DataF
     """Convert each flawless `x.csv` in `raw_dir` to `x.parquet` in `output_dir`; report on all.
 
     A file with any bad line is reported and leaves no output. The output folder belongs to this
-    job and mirrors the raw folder after each run. All files are checked by one Spark job and
-    written by another, so neither their number nor their uneven sizes leave the cluster idle.
+    job and is replaced, unless there is no CSV file at all. All files are checked by one Spark job
+    and written by another, so neither their number nor their uneven sizes leave the cluster idle.
     """
     errors = dict.fromkeys(raw_folder.list_exports(spark, raw_dir), _UNREAD)
     if not errors:
@@ -64,6 +65,12 @@ def quarantine_exports(spark: SparkSession, raw_dir: str, output_path: str) -> D
     return write_table(find_bad_lines(checked), output_path)
 
 
+def inspect_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The column types that the values of each file in `raw_dir` suggest, beside the declared."""
+    lines = raw_folder.read_lines(spark, raw_dir)
+    return exports.schema_drift(lines, raw_folder.read_headers(lines))
+
+
 def check_folder(lines: DataFrame) -> DataFrame:
     """`exports.check_lines` for the lines of whole files, each under its own header."""
     return exports.check_lines(raw_folder.in_reading_order(lines), raw_folder.read_headers(lines))
@@ -88,7 +95,7 @@ def _check_ownership(output: StoragePath, raw: StoragePath, csv_names: list[str]
     if (output / _OUTPUT_LIST).exists():
         own.update((output / _OUTPUT_LIST).read_json())
     for name in output.names():
-        if name not in own and not name.startswith(("_", ".", "file_path=")):
+        if name not in own and not name.lstrip(".").startswith(_BY_PRODUCTS):
             raise JobError(f"The output folder {output} is replaced, but holds a foreign {name}")
 
 

@@ -15,9 +15,11 @@ from nudgeworks.functions.csv_fields import field_text, split_fields
 from nudgeworks.functions.numbers import parse_decimal, parse_integer
 from nudgeworks.operators.joins import attach_small
 from nudgeworks.operators.shapes import evaluated_once
+from nudgeworks.session import pin
 
 _COLUMNS = schemas.EVENTS.names
 _PARSERS = {schemas.LONG: parse_integer, schemas.DOUBLE: parse_decimal}
+_NUMBERS = [column.name for column in schemas.EVENTS if column.dataType in _PARSERS]
 
 
 def is_export(path: Column) -> Column:
@@ -40,9 +42,9 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the nine typed event columns, matched by header name, and a `reason` to bad lines.
 
     The reason is 'header' on all lines of a file whose header is not the nine columns in some
-    order, 'empty' on empty lines, 'fields' for broken quoting or a wrong number of fields, and
-    otherwise the first column that holds a bad number. A good header fails that last check like
-    any other line of words, so it never passes as an event.
+    order, 'empty' on empty lines, 'encoding' for bytes that are not UTF-8, 'fields' for broken
+    quoting or a wrong number of fields, and otherwise the first column that holds a bad number.
+    A good header fails that last check, so it never passes as an event.
     """
     names = _header_names()
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in _COLUMNS))
@@ -53,6 +55,7 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("places").isNull(), "header")
         .when(F.col("line_text") == "", "empty")
+        .when(~F.is_valid_utf8("line_text"), "encoding")
         .when(~F.size("fields").eqNullSafe(len(_COLUMNS)), "fields")
     )
     typed = []
@@ -74,9 +77,8 @@ def good_records(checked: DataFrame) -> DataFrame:
 def records_of(checked: DataFrame, flawless_files: Sequence[str]) -> DataFrame:
     """`good_records` of files already known to be flawless, without checking their lines again."""
     is_record = ~F.col("line_text").isin(F.lit(""), F.col("header"))
-    return checked.where(F.col("file_path").isin(flawless_files) & is_record).select(
-        "file_path", *_COLUMNS
-    )
+    records = checked.where(F.col("file_path").isin(flawless_files) & is_record)
+    return records.select("file_path", *_COLUMNS)
 
 
 def is_suspect() -> Column:
@@ -88,24 +90,29 @@ def is_suspect() -> Column:
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines to repair among checked lines with a `line_no`: bad headers and bad records."""
     is_first, bad_header = F.col("line_no") == 1, F.col("reason") == "header"
-    return _judged(checked).where(is_suspect() & (is_first == bad_header)).select(
-        "file_path", "line_no", "reason", "line_text"
-    )
+    found = _judged(checked).where(is_suspect() & (is_first == bad_header))
+    return found.select("file_path", "line_no", "reason", "line_text")
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
     """(file_path, error), where the error is null for a good header with only good records."""
-    # The header is counted as one bad record.
-    bad_records = F.count_if(F.col("reason") != "empty") - 1
+
+    def tally(reason: str) -> Column:
+        # A good header is among the lines, and fails at the first number like any line of words.
+        lines = f"count_if(reason = '{reason}') - {int(reason == _NUMBERS[0])}"
+        return F.expr(f"nullif({lines}, 0) || ' record(s) with bad {reason}'")
+
+    faults = F.concat_ws(", ", *map(tally, ["encoding", "fields", *_NUMBERS]))
     error = F.when(
         F.bool_or(F.col("reason") == "header"),
         f"the header does not consist of the columns {', '.join(_COLUMNS)}",
-    ).when(bad_records > 0, F.format_string("%d bad record(s)", bad_records))
-    return checked.groupBy("file_path").agg(error.alias("error"))
+    ).when(faults != "", faults)
+    return _judged(checked).groupBy("file_path").agg(error.alias("error"))
 
 
 def schema_drift(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file and column, the type that its values suggest beside the declared one."""
+    headers = pin(headers)
     layouts = headers.select("file_path", "size", _header_names().alias("names"))
     # Each header is among the lines. A second copy with a negative sign takes it out of the
     # counts again, and leaves a row for every column of a file without records.

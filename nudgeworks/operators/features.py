@@ -28,6 +28,12 @@ FEATURE_DEFAULTS = {
 # What the signals tell apart within a session. Activity may be rolled up this far beforehand.
 SESSION_FACETS = ["user_id", "product_id", "category_code"]
 
+# A session's owner is the user of its earliest event: ties to the lowest id, nulls last in both.
+# Second and id are packed into one number, because a struct would make Spark sort, not hash.
+_OWNER_PRECEDENCE = f"""CASE WHEN first_seen IS NOT NULL OR user_id IS NOT NULL THEN
+    nvl(bigint(first_seen - {times.EPOCH}), 999999999999) * 100000000000000000000BD
+    + nvl(user_id, 10000000000000000000BD) END"""
+
 
 def session_features(events: DataFrame) -> DataFrame:
     """The eleven-column feature table: one row per session, events without one forming a row.
@@ -131,7 +137,7 @@ def session_signals(activity: DataFrame, keys: Sequence[str] = ("user_session",)
     """
     splits = [[*keys, facet] for facet in SESSION_FACETS]
     pieces = activity.groupingSets(splits, *keys, *SESSION_FACETS).agg(
-        *((F.grouping(facet) == 0).alias(f"by_{facet}") for facet in SESSION_FACETS),
+        *(F.expr(f"grouping({facet}) = 0 AS by_{facet}") for facet in SESSION_FACETS),
         *merged(MEASURES),
     )
     # Events without a session have nothing in common, so they show no hesitation and no focus.
@@ -141,7 +147,7 @@ def session_signals(activity: DataFrame, keys: Sequence[str] = ("user_session",)
         pieces.select(
             *keys,
             "user_id",
-            *(F.when(F.col("by_user_id"), F.col(name)).alias(name) for name in of_visits),
+            *(F.expr(f"if(by_user_id, {name}, NULL) AS {name}") for name in of_visits),
             F.when(F.col("by_product_id") & known, hesitation()).alias("hesitation_time"),
             F.when(F.col("by_category_code") & known & (views > 0), views).alias("cat_view_count"),
         )
@@ -196,17 +202,15 @@ def fill_defaults(features: DataFrame) -> DataFrame:
 
 def _over_visits() -> list[Column]:
     """Aggregates from one row per session and user to one row per session."""
-    start, user = F.col("first_seen"), F.col("user_id")
-    # The owner is the user of the earliest event: ties to the lowest id, nulls last in both.
-    precedence = F.struct(start.isNull(), start, user.isNull(), user)
-    return [
-        F.min(precedence)["user_id"].alias("user_id"),
-        F.count(user).alias("user_count"),
-        F.sum("views").alias("session_depth"),
-        F.min(start).alias("session_start"),
-        F.try_divide(F.sum("price_sum"), F.sum("priced_events")).alias("session_avg_price"),
-        F.max("last_load_date").alias("last_load_date"),
+    aggregates = [
+        f"min_by(user_id, {_OWNER_PRECEDENCE}) AS user_id",
+        "count(user_id) AS user_count",
+        "sum(views) AS session_depth",
+        "min(first_seen) AS session_start",
+        "try_divide(sum(price_sum), sum(priced_events)) AS session_avg_price",
+        "max(last_load_date) AS last_load_date",
     ]
+    return [F.expr(aggregate) for aggregate in aggregates]
 
 
 def _over_products() -> Column:

@@ -52,7 +52,8 @@ def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         for path in wave:
             (outbox / path).move_to(raw / path)
         job.start(*job.watch(str(raw))).awaitTermination()
-    totals = job.result().groupBy("file_path", "event_date").agg(
+    days = job.result().groupBy("file_path", "event_date")
+    totals = days.agg(
         F.count("*").alias("event_count"),
         F.count_if(events.is_type("purchase")).alias("purchases"),
         F.zeroifnull(F.sum("price")).alias("price_total"),
@@ -66,11 +67,9 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, written over an earlier table and read back."""
-    features = load(spark, data_dir, "stored_features")
+    """The feature table as it reads back after being stored."""
     path = f"{scratch_folder(spark, 'parquet-sink')}/features"
-    write_table(load(spark, data_dir, "training_sessions").select(*features.columns), path)
-    return write_table(features, path)
+    return write_table(load(spark, data_dir, "stored_features"), path)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,18 +48,23 @@ def read_events(
     """The nine event columns of all Parquet files at or below `paths`.
 
     Features, segments or scores that were stored beside the events are not taken for events:
-    files without an `event_type` column give no rows, and `leaving_out` is not even listed.
+    files without an `event_type` column give no rows, and `leaving_out` is not even listed. A table
+    that is laid out by event date may hold parsed times.
     """
-    partitioned = any(StoragePath(spark, path).last_match("*=*") for path in _as_list(paths))
+    roots = [StoragePath(spark, path) for path in _as_list(paths)]
+    fields = {field.name: field for field in schemas.EVENTS}
+    if any(root.last_match("event_date=*") for root in roots):
+        fields["event_time"] = spark.read.parquet(str(roots[0])).schema["event_time"]
     # Spark fills a column that a file lacks with this default, and a stored null with null.
     default = {"EXISTS_DEFAULT": f"'{_NOT_AN_EVENT}'"}
-    marked = StructField("event_type", schemas.STRING, metadata=default)
+    fields["event_type"] = marked = StructField("event_type", schemas.STRING, metadata=default)
     rows = read_table(
         spark,
         _without(spark, paths, leaving_out),
-        StructType([marked if field.name == marked.name else field for field in schemas.EVENTS]),
+        StructType(list(fields.values())),
         pathGlobFilter="*.parquet",
-        recursiveFileLookup=str(not partitioned),
+        # A recursive listing would lose the columns that a table is partitioned by.
+        recursiveFileLookup=str(not any(root.last_match("*=*") for root in roots)),
     )
     return rows.where(~F.col(marked.name).eqNullSafe(_NOT_AN_EVENT)).withMetadata(marked.name, {})
 

@@ -111,7 +111,8 @@ class CartAbandonment(StreamJob):
         slots = self._slots.rows()
         if self.table.last_batch >= 0:
             now_due = slots.where(is_type("cart") & deadline(F.col("first")).between(before, now))
-            slots = having_keys(slots, self._slots.latest_rows().union(now_due), ITEM)
+            affected = pin(self._slots.latest_rows().union(now_due).select(*ITEM))
+            slots = having_keys(slots, affected, ITEM)
         abandoned = ~F.col("was_bought") & (deadline(F.col("cart_time")) < now)
         outcomes = abandonment.cart_outcomes(slots).withColumn("abandoned", abandoned)
         self.table.commit(outcomes, batch, {"clock": clock})

@@ -84,6 +84,17 @@ def test_each_run_mirrors_the_good_files(spark, tmp_path):
     assert [row.product_id for row in spark.read.parquet(str(out / "a.parquet")).collect()] == [7]
 
 
+def test_the_report_says_what_is_wrong(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"mixed.csv": [HEADER, "1,2", record("x"), record("y")]})
+    # Made up for the test: a record that was saved in the wrong encoding.
+    (tmp_path / "raw/latin.csv").write_text(f"{HEADER}\n{record()}é", encoding="latin-1")
+    report = convert_exports(spark, raw, f"{tmp_path}/out")
+    assert rows_of(report.select("file_path", "error")) == [
+        ("latin.csv", "1 record(s) with bad encoding"),
+        ("mixed.csv", "1 record(s) with bad fields, 2 record(s) with bad product_id"),
+    ]
+
+
 def test_a_folder_without_exports_is_no_error(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"notes.txt": ["hello"]})
     assert convert_exports(spark, raw, f"{tmp_path}/out").isEmpty()
