@@ -84,12 +84,13 @@ class FeatureTable:
         if self._features.has(batch):
             return
         arrived = self._activity.latest_rows()
-        self._user_days.commit(roll_up(arrived.dropna(subset=_USER), _USER_DAY), batch)
+        of_users = arrived.dropna(subset=_USER)
+        self._user_days.commit(roll_up(of_users, _USER_DAY), batch)
 
         sessions = features.session_signals(self._activity.touched(_SESSION))
         user_days = self._user_days.rows()
         if batch > 0:
-            ever_owned = having_keys(self._features.rows(), self._user_days.latest_rows(), _USER)
+            ever_owned = having_keys(self._features.rows(), of_users, _USER)
             older = self._features.current(only=lacking_keys(ever_owned, arrived, _SESSION))
             sessions = pin(sessions.union(older.select(*sessions.columns)))
             user_days = having_keys(user_days, sessions, _USER)

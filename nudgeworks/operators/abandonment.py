@@ -42,6 +42,14 @@ def deadline(cart_time: Column) -> Column:
     return cart_time + seconds(GRACE_SECONDS)
 
 
+def carts_due(slots: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The slots with a first cart whose deadline lies between two times."""
+    first, last = (slot_of(epoch_seconds(time), GRACE_SECONDS) - 1 for time in (start, end))
+    # The range of slots says nothing new, but lets Spark skip the files outside it.
+    nearby = slots.where(is_type("cart") & F.col("slot").between(first, last))
+    return nearby.where(deadline(F.col("first")).between(start, end))
+
+
 def cart_outcomes(slots: DataFrame) -> DataFrame:
     """Per carted item: `cart_time`, and whether it `was_bought` or `was_removed` in time."""
     carts = slots.where(is_type("cart")).groupBy(*ITEM).agg(F.min("first").alias("cart_time"))

@@ -22,8 +22,10 @@ def attach(
     The summary's `weight` column, a positive estimate of each key's rows, is not returned.
     At most `HOT_KEYS` of the heaviest summaries are broadcast. The rows they serve, and rows
     with a null key, need nothing from the shuffle join that serves the rest, so they are
-    scattered over its tasks by their `spread` columns. The summary is read twice; when it is an
-    aggregate, both reads share one shuffle.
+    scattered over its tasks by their `spread` columns. A hot key that the weights miss is left
+    to adaptive execution, which can always split this join.
+
+    The summary is read twice; when it is an aggregate, both reads share one shuffle.
     """
     keys = list(keys)
     values = [name for name in summary.columns if name not in (*keys, weight)]
@@ -68,17 +70,16 @@ def attach_small(
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. Null is a key like any other."""
-    return _by_presence(rows, others, keys, "left_semi")
+    return _with_presence(rows, others, keys).where("_found").select(*rows.columns)
 
 
 def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Null is a key like any other."""
-    return _by_presence(rows, others, keys, "left_anti")
+    return _with_presence(rows, others, keys).where("_found IS NULL").select(*rows.columns)
 
 
-def _by_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Spark broadcasts the keys if they are few. Otherwise it shuffles on a null-safe form of the
-    # key that no neighbouring aggregate shares, which leaves adaptive execution free to split
-    # the partition of a hot key.
-    wanted = others.selectExpr(*(f"{key} AS _{key}" for key in keys)).distinct()
-    return rows.join(wanted, [F.expr(f"{key} <=> _{key}") for key in keys], how)
+def _with_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Keys that are frequent in `others` count as hot. In a struct, a null key joins too.
+    key = F.struct(*keys)
+    present = others.groupBy(key.alias("_key")).count().withColumn("_found", F.lit(True))
+    return attach(rows.withColumn("_key", key), present, ["_key"], "count", spread=rows.columns)

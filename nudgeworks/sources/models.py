@@ -12,7 +12,7 @@ from nudgeworks.errors import JobError, MissingInputError, MissingModelError
 from nudgeworks.operators.segments import Segmentation
 from nudgeworks.operators.shapes import small_table
 from nudgeworks.operators.trees import Node, TreeEnsemble
-from nudgeworks.sources.tables import load, table_path
+from nudgeworks.sources.tables import read_table, table_path
 from nudgeworks.storage import StoragePath
 
 FINISHED = "FINISHED"
@@ -28,7 +28,10 @@ class SavedModel(NamedTuple):
 
 
 class RunStore:
-    """A folder with the tables `model_runs` and `model_trees`, to which runs are only added."""
+    """A folder with the tables `model_runs` and `model_trees`, to which runs are only added.
+
+    Tables that are single files can be read, but not added to.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -84,15 +87,17 @@ class RunStore:
         return SavedModel(run.run_id, ensemble)
 
     def _table(self, name: str) -> DataFrame:
+        path = table_path(self._folder, name)
         try:
-            return load(self._spark, self._folder, name)
+            return read_table(self._spark, path, schemas.TABLES[name], recursiveFileLookup="true")
         except MissingInputError as error:
             raise MissingModelError(f"{self._folder} holds no table {name}") from error
 
     def _add(self, name: str, run_id: str, rows: list[dict[str, Any]]) -> None:
         # A folder per run lets several trainings save at once.
-        table = small_table(self._spark, rows, schemas.TABLES[name]).drop("run_id")
-        table.coalesce(1).write.parquet(f"{table_path(self._folder, name)}/run_id={run_id}")
+        table = small_table(self._spark, rows, schemas.TABLES[name]).coalesce(1)
+        path = f"{table_path(self._folder, name)}/run-{run_id}"
+        table.withColumn("run_id", F.lit(run_id)).write.parquet(path)
 
 
 def save_segmentation(spark: SparkSession, segmentation: Segmentation, path: str) -> None:

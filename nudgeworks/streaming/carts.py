@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nudgeworks import schemas
 from nudgeworks.operators import abandonment, history
 from nudgeworks.operators.abandonment import ITEM, deadline
-from nudgeworks.operators.events import is_type, merged, to_activity, with_known_time
+from nudgeworks.operators.events import merged, to_activity, with_known_time
 from nudgeworks.operators.features import SESSION_FACETS
 from nudgeworks.operators.joins import attach, having_keys
 from nudgeworks.operators.nudges import DECISION, with_decision
@@ -110,7 +110,7 @@ class CartAbandonment(StreamJob):
 
         slots = self._slots.rows()
         if self.table.last_batch >= 0:
-            now_due = slots.where(is_type("cart") & deadline(F.col("first")).between(before, now))
+            now_due = abandonment.carts_due(slots, before, now)
             affected = pin(self._slots.latest_rows().union(now_due).select(*ITEM))
             slots = having_keys(slots, affected, ITEM)
         abandoned = ~F.col("was_bought") & (deadline(F.col("cart_time")) < now)

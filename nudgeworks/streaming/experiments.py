@@ -61,8 +61,11 @@ class ExposurePurchases(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._seen.commit(_merge_equal(rows), batch)
-        exposures = self._seen.rows().where(F.col("exposed_at").isNotNull())
-        purchases = self._seen.rows().where(F.col("event_time").isNotNull())
+        [reach] = self._seen.latest_rows().agg(F.min("slot") - 1, F.max("slot") + 1).collect()
+        # This filter reaches the files, so older parts of the ledger are not read.
+        recent = self._seen.rows().where(F.col("slot").between(*reach))
+        exposures = recent.where("exposed_at IS NOT NULL")
+        purchases = recent.where("event_time IS NOT NULL")
         if self.table.last_batch >= 0:
             # A purchase concerns the exposures of its own slot and the one before, and these in
             # turn need the purchases of their own slot and the one after.

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nudgeworks import schemas
+from nudgeworks.operators import joins
 from nudgeworks.operators.shapes import small_table
 from nudgeworks.session import RECOMMENDED_SETTINGS, overridden
 from tests import awkward_shop
@@ -26,8 +27,10 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small tables the way large ones are planned: shuffle joins and many partitions."""
+def as_if_large(spark, monkeypatch):
+    """Treat small tables like large ones: shuffle joins, many partitions and a few hot keys."""
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,7 +11,7 @@ from nudgeworks.errors import JobError
 from nudgeworks.operators.drift import feature_correlations
 from nudgeworks.operators.features import session_features
 from nudgeworks.operators.history import timed_activity
-from nudgeworks.operators.joins import attach, attach_small, having_keys
+from nudgeworks.operators.joins import attach, attach_small, having_keys, lacking_keys
 from nudgeworks.operators.ranking import running_totals, with_position
 from nudgeworks.operators.requests import scorable
 from nudgeworks.plans import monitoring_sql
@@ -70,14 +70,21 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(skewed, max_bytes, shu
     assert attached.where("last IS NOT NULL").count() == ROWS * 2 // 3
 
 
-def test_spark_can_split_a_hot_key_of_a_semi_join(spark, skewed):
+def test_a_semi_join_spreads_hot_keys_and_matches_nulls(skewed):
+    found = having_keys(skewed, skewed.where("id < 6000"), ["key"])
+    assert found.count() == ROWS * 2 // 3 + 2000 and largest_task_share(found) < 0.15
+    assert lacking_keys(skewed, skewed.where("id < 6000"), ["key"]).count() == ROWS // 3 - 2000
+
+
+def test_spark_can_split_a_hot_key_that_the_weights_miss(spark, skewed):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with overridden(spark, small_partitions):
-        assert "skew=true" in final_plan(counts(having_keys(skewed, skewed, ["key"])))
+        found = having_keys(skewed, skewed.where("id < 3"), ["key"])
+        assert "skew=true" in final_plan(counts(found))
 
 
 def test_running_totals_spread_one_group_over_tasks(spark):

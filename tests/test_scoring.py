@@ -94,6 +94,12 @@ def test_extreme_margins_stay_probabilities(spark):
     assert rows_of(spark.range(2).select(model.probability())) == [(0.0,), (1.0,)]
 
 
+def test_a_model_of_other_inputs_is_refused(table):
+    by_depth = TreeEnsemble(0.0, [[Node("session_depth", 1.0, 1, 1), Node(leaf=0.0)]])
+    with pytest.raises(JobError, match="needs session_depth"):
+        with_decision(scorable(requests(table, json.dumps(VALID))), by_depth)
+
+
 def test_a_circular_tree_is_refused():
     with pytest.raises(JobError, match="circle"):
         TreeEnsemble(0.0, [[Node("a", 1.0, 0, 1), Node(leaf=0.0)]]).probability()

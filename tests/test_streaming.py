@@ -77,7 +77,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
-def test_random_arrival_with_crashes(spark, awkward_dir, models, tmp_path, case):
+def test_random_arrival_with_crashes(spark, as_if_large, awkward_dir, models, tmp_path, case):
     job_class, names, last_table, expected = case
     tables, rng = awkward_shop.tables(), random.Random(5)
     shuffled = [rng.sample(tables[name], len(tables[name])) for name in names]
