@@ -25,7 +25,8 @@ def attach(
     scattered over its tasks by their `spread` columns. A hot key that the weights miss is left
     to adaptive execution, which can always split this join.
 
-    The summary is read twice; when it is an aggregate, both reads share one shuffle.
+    The keys must have the same types on both sides. The summary is read twice; when it is an
+    aggregate, both reads share one shuffle.
     """
     keys = list(keys)
     values = [name for name in summary.columns if name not in (*keys, weight)]

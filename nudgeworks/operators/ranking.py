@@ -28,6 +28,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     partition = F.shiftright("position", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    # One literal, however many partitions there are.
     start = F.from_json(F.lit(str(starts)), "array<long>")[partition]
     return numbered.withColumn("position", start + F.col("position") % (1 << _ROW_BITS))
 

@@ -41,7 +41,7 @@ def aggregate_to_rows(groups: GroupedData, rows: Iterable[Mapping[str, str]]) ->
 
 
 def in_fitting_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay out `count` rows for an iterative fit, in a way that only their unique `key` decides.
+    """Lay out `count` rows for an iterative fit, by their unique `key` instead of their order.
 
     MLlib draws its samples partition by partition, so a seed alone does not make a fit repeatable.
     Small inputs get few partitions, because a fit pays for every task hundreds of times.

@@ -17,6 +17,7 @@ from nudgeworks.operators.segments import (
     Segmentation,
     archetype_of,
     canonical_numbers,
+    cluster_means,
     with_coordinates,
 )
 from nudgeworks.operators.shapes import small_table
@@ -71,7 +72,7 @@ class AdaptiveSegments(StreamJob):
     ):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/centres", [CLUSTER])
-        numbers = canonical_numbers(clusters)
+        numbers = canonical_numbers(cluster_means(clusters))
         start = Segmentation.of_clusters(clusters).renumbered(numbers)
         sizes = {new: row_count(clusters[old]) for old, new in numbers.items()}
         self._half_life = half_life or sum(sizes.values())

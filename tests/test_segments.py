@@ -11,12 +11,19 @@ from nudgeworks.jobs.segments import (
     segment_sessions,
     segmentation_path,
 )
-from nudgeworks.operators.clustering import elbow, fit_segmentation, refit_segmentation
+from nudgeworks.operators.clustering import (
+    elbow,
+    fill_clusters,
+    fit_segmentation,
+    refit_segmentation,
+)
+from nudgeworks.operators.scaling import fit_scaling
 from nudgeworks.operators.segments import (
     Segmentation,
     cluster_moments,
     silhouettes,
     with_archetypes,
+    with_coordinates,
 )
 from nudgeworks.plans import segments
 from nudgeworks.schemas import CLUSTER, FEATURES
@@ -102,6 +109,19 @@ def test_three_distinct_points_fill_three_clusters(table):
     assert sorted(size for _, size in sizes.collect()) == [1, 1, 200]
 
 
+def test_lost_clusters_restart_at_the_furthest_points(table):
+    rows = table("stored_features", [session("s", session_depth=d) for d in (0, 0, 1, 50, 51, 200)])
+    points = with_coordinates(rows, fit_scaling(rows, FEATURES))
+    centres, groups = fill_clusters(points, {0: [0.0] * 8, 1: [99.0] * 8}, k=3)
+    assert sorted(groups[number].sessions for number in centres) == [1, 2, 3]
+
+
+def test_a_fit_ignores_the_order_of_the_rows(spark):
+    kept = segments.drop_incomplete_rows(spark, data_dir("sf0.001"))
+    shuffled = kept.repartition(5, "user_id").sortWithinPartitions("session_depth")
+    assert_same_rows(fit_segmentation(shuffled).assign(kept), fit_segmentation(kept).assign(kept))
+
+
 def test_the_elbow_stops_at_the_number_of_distinct_points(table):
     rows = [session(str(n), session_depth=n % 2) for n in range(6)]
     fits = elbow(table("stored_features", rows), sizes=[1, 2, 3])
