@@ -2,11 +2,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nudgeworks import schemas
-from nudgeworks.operators import joins
 from nudgeworks.operators.shapes import small_table
 from nudgeworks.session import RECOMMENDED_SETTINGS, overridden
 from tests import awkward_shop
-from tests.support import write_data_dir
+from tests.support import AS_IF_LARGE, few_hot_keys, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -27,15 +26,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Treat small tables like large ones: shuffle joins, many partitions and a few hot keys."""
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
-    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overridden(spark, settings):
+    with few_hot_keys(), overridden(spark, AS_IF_LARGE):
         yield
 
 

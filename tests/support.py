@@ -15,8 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nudgeworks import schemas
+from nudgeworks.operators import joins
 from nudgeworks.storage import StoragePath
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def few_hot_keys():
+    """Let three keys of any size count as hot, so that small joins take both of their paths."""
+    return mock.patch.multiple(joins, HOT_KEYS=3, HOT_KEY_MIN_ROWS=2)
+
 
 def data_dir(scale: str) -> str:
     """One of the shared test data folders."""
