@@ -99,11 +99,12 @@ def request_drift(requests: DataFrame, training: DataFrame) -> DataFrame:
     def describe(name: str) -> dict[str, str]:
         seen = scaling[name]
         outside = f"{name} NOT BETWEEN {sql_double(seen.low)} AND {sql_double(seen.high)}"
+        gap = f"avg({name}) - {sql_double(seen.mean)}"
         return {
             "feature": f"'{name}'",
             "requests": "count(*)",
             "mean_value": f"avg({name})",
-            "mean_shift": f"try_divide(avg({name}) - {seen.mean!r}D, {seen.deviation!r}D)",
+            "mean_shift": f"try_divide({gap}, {sql_double(seen.deviation)})",
             "out_of_range": f"count_if({outside})" if seen.rows else "0L",
         }
 

@@ -18,8 +18,6 @@ from nudgeworks.operators.joins import having_keys
 from nudgeworks.session import pin
 from nudgeworks.storage import StoragePath
 
-MERGE_EVERY = 16
-
 
 class _Manifest(NamedTuple):
     batch: int = -1
@@ -39,18 +37,18 @@ class Ledger:
     of such folders to fewer that mean the same.
     """
 
+    merge_every = 16
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        merge_every: int = MERGE_EVERY,
     ):
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._commits = self._root / "_commits"
         self._merge = merge
-        self._merge_every = merge_every
 
     @property
     def last_batch(self) -> int:
@@ -75,11 +73,11 @@ class Ledger:
             return
         earlier = self._manifest()
         latest = self._write(rows, f"batch-{batch}")
-        folders, commits, span = [*earlier.folders, latest], earlier.commits + 1, self._merge_every
+        folders, commits, span = [*earlier.folders, latest], earlier.commits + 1, self.merge_every
         while commits % span == 0:
-            newest = self._scan(folders[-self._merge_every :], rows.schema)
-            folders[-self._merge_every :] = [self._write(self._merge(newest), f"upto-{batch}")]
-            span *= self._merge_every
+            newest = self._scan(folders[-self.merge_every :], rows.schema)
+            folders[-self.merge_every :] = [self._write(self._merge(newest), f"upto-{batch}")]
+            span *= self.merge_every
         manifest = _Manifest(batch, commits, folders, latest, rows.schema.jsonValue(), note)
         (self._commits / f"{batch:012d}.json").publish_json(manifest._asdict())
 
@@ -121,10 +119,8 @@ class Ledger:
 class KeyedTable(Ledger):
     """A table with one row per key, in which a committed row replaces that of earlier batches."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = MERGE_EVERY
-    ):
-        super().__init__(spark, path, self._newest, merge_every)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path, self._newest)
         self._keys = keys
 
     def commit(self, rows: DataFrame, batch: int, note: dict[str, Any] | None = None) -> None:

@@ -17,6 +17,7 @@ from nudgeworks.session import overridden, releasing_pins
 from nudgeworks.sources.incremental import KeyedTable, Ledger
 from nudgeworks.storage import StoragePath
 
+# Used unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -99,7 +100,7 @@ class StreamJob(ABC):
         The first start fixes the number of state partitions, by default at the session's number
         of shuffle partitions.
         """
-        settings = dict(_STATE_STORE)
+        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (

@@ -5,6 +5,7 @@ import math
 import os
 import random
 from itertools import count
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from nudgeworks.errors import MissingInputError
 from nudgeworks.operators.segments import canonical_segmentation, cluster_moments
 from nudgeworks.operators.trees import Node, TreeEnsemble
 from nudgeworks.plans import streams_sql as sql
+from nudgeworks.sources.incremental import Ledger
 from nudgeworks.sources.models import RunStore, SavedModel
 from nudgeworks.sources.tables import load
 from nudgeworks.streaming.carts import CartAbandonment, CartNudges
@@ -77,6 +79,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("case", JOBS, ids=lambda case: case[0].__name__)
+@mock.patch.object(Ledger, "merge_every", 2)
 def test_random_arrival_with_crashes(spark, as_if_large, awkward_dir, models, tmp_path, case):
     job_class, names, last_table, expected = case
     tables, rng = awkward_shop.tables(), random.Random(5)
@@ -161,6 +164,24 @@ def test_centres_follow_drift_and_keep_their_names(spark, table, tmp_path):
     assert centres["Bargain Hunter"]["drift"] == 0 < centres["Researcher"]["drift"]
 
 
+def test_a_running_job_can_be_read_between_its_batches(spark, tmp_path):
+    watched = tmp_path / "events"
+    watched.mkdir()
+    job = UserProfiles(spark, f"{tmp_path}/job")
+    settings = spark.conf.getAll
+    query = job.start(*job.watch(str(watched)), every="100 milliseconds", state_partitions=1)
+    try:
+        for day in (1, 2):
+            visit = [event(f"2024-03-0{day} 10:00:00", "view")]
+            file = write_rows(tmp_path / "draft", visit, schemas.EVENTS)
+            os.rename(file, watched / f"{day}.parquet")
+            query.processAllAvailable()
+            assert job.result().first().return_visit_frequency == day
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_a_missing_folder_cannot_be_watched(spark, tmp_path):
     with pytest.raises(MissingInputError, match="absent"):
         UserProfiles(spark, f"{tmp_path}/job").watch(f"{tmp_path}/absent")
