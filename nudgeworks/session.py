@@ -1,10 +1,13 @@
 """The Spark session, and the shared folder that holds checkpoints and scratch tables."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,6 +61,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return folder
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, unless it was submitted as an archive already."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}.zip"
+    if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    target = scratch_folder(spark, "package") / name
+    target.write_bytes(content.getvalue())
+    context.addPyFile(str(target))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, and return that table.
 

@@ -77,21 +77,27 @@ class StoragePath:
         self._plain_fs().create(self._path, False).close()
         self._plain_fs().concat(self._path, sources)
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, content: Any) -> None:
-        """Write a small document, replacing an earlier one."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, replacing an earlier one."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(bytearray(json.dumps(content, indent=1).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
     def publish_json(self, content: Any) -> None:
         """Write a new small document that readers see either whole or not at all."""
         draft = StoragePath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
