@@ -2,7 +2,9 @@
 
 import math
 import os
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,15 +22,16 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown one.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add `n_tokens`, the number of pieces that a unigram tokenizer cuts the whole `text` into.
 
     `model_path` names a SentencePiece file on any file system, by default `DEFAULT_MODEL` in the
-    local folder `TOKENIZER_DIR`. Its pieces and scores are read as a unigram vocabulary. For a
-    unigram model the counts are the tokenizer's own. For a BPE model they are those of unigram
-    decoding over its vocabulary, which is close to applying its merges, but not the same.
+    local folder `TOKENIZER_DIR`. Its pieces and scores are read as a unigram vocabulary, and
+    scores are summed in double precision. For a BPE model the counts are therefore those of a
+    unigram tokenizer with its vocabulary, and not those of applying its merges.
 
     Null and empty texts have no tokens; no start or end token is counted, and the names of
     special tokens are ordinary text. Each row is counted by itself, without a shuffle, so null
@@ -52,12 +55,11 @@ class UnigramCounter:
         self._model = model
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        lattice = self._lattice
-        normalized = list(map(lattice.normalize, texts.cast(pa.binary()).to_pylist()))
-        if not lattice.breaks_at_spaces:
-            return [np.array([lattice.count(text.decode()) for text in normalized], np.int64)]
+        normalized = list(map(self._lattice.normalize, texts.cast(pa.binary()).to_pylist()))
         joined, text_starts = b"".join(normalized), np.cumsum([0, *map(len, normalized)])
-        starts = _word_starts(joined, text_starts)
+        is_start = self._lattice.breaks(joined)
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
         buffers = pa.py_buffer(starts), pa.py_buffer(joined)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
         counts = self._memo(words.dictionary).astype(np.int64)[words.indices.to_numpy()]
@@ -80,11 +82,10 @@ class Lattice:
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
         ordinary = (n for n in ids if not any(test(n) for test in special))
         scores = {model.id_to_piece(n): model.get_score(n) for n in ordinary}
-        self.normalize = model.normalize
-        # Then every path passes through the start of each run of spaces, and words stand alone.
-        self.breaks_at_spaces = SPACE in scores and all(
-            SPACE not in piece.lstrip(SPACE) for piece in scores
-        )
+        self._model = model
+        # In one byte instead of three, a space shows in a table of byte pairs.
+        self._space = " " if SPACE in scores and " " not in "".join(scores) else SPACE
+        scores = {piece.replace(SPACE, self._space): score for piece, score in scores.items()}
         self._has_bytes = any(map(model.is_byte, ids))
         self._unknown_score = float(np.float32(min(scores.values()) - UNKNOWN_PENALTY))
         self._alphabet = {piece for piece in scores if len(piece) == 1}
@@ -92,6 +93,16 @@ class Lattice:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
+        self._is_break = self._break_table(scores)
+
+    def normalize(self, text: bytes) -> bytes:
+        return self._model.normalize(text).replace(SPACE.encode(), self._space.encode())
+
+    def breaks(self, text: bytes) -> np.ndarray:
+        """The offsets that every path passes through. The words between are counted alone."""
+        data, is_break = np.frombuffer(text, np.uint8), np.ones(len(text) + 1, bool)
+        is_break[1:-1] = self._is_break.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return is_break
 
     def count(self, text: str) -> int:
         """The number of pieces on the path with the highest sum of scores.
@@ -122,11 +133,14 @@ class Lattice:
             if character not in self._alphabet
         ]
 
-
-def _word_starts(joined: bytes, text_starts: np.ndarray) -> np.ndarray:
-    """The offsets at which a text or a run of space marks begins, and the end of the last text."""
-    data, (first, second, third) = np.frombuffer(joined + bytes(3), np.uint8), SPACE.encode()
-    is_start = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-    is_start[3:] &= ~is_start[:-3]
-    is_start[text_starts] = True
-    return np.flatnonzero(is_start)
+    def _break_table(self, pieces: Iterable[str]) -> np.ndarray:
+        """For two neighbouring bytes, whether no token can hold both."""
+        is_break = np.full((256, 256), self._has_bytes)
+        # Without byte tokens, a run of unknown characters is one token too.
+        known = [ord(character) for character in self._alphabet if character.isascii()]
+        is_break[known, :] = is_break[:, known] = True
+        is_break[:, _CONTINUATION_BYTES] = False
+        for piece in pieces:
+            for pair in pairwise(piece.encode()):
+                is_break[pair] = False
+        return is_break.ravel()
