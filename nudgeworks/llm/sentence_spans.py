@@ -38,8 +38,8 @@ class SpanRule(NamedTuple):
     """
 
     sentences: int = 3
-    min_words: int = 20
-    enough_words: int = 30
+    min_words: int = 16
+    enough_words: int = 20
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
