@@ -23,18 +23,17 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np
     return _newton(features, hinge, ridge=1.0)
 
 
-def fit_sigmoid(margins: np.ndarray, positive: np.ndarray, share: float) -> tuple[float, float]:
-    """Slope and intercept of Platt's scaling, for data in which positives have that `share`."""
+def fit_sigmoid(inputs: np.ndarray, positive: np.ndarray, share: float) -> tuple[np.ndarray, float]:
+    """Slopes and intercept of Platt's scaling, for data in which positives have that `share`."""
     positives, negatives = positive.sum(), (~positive).sum()
     targets = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    weights = len(margins) * np.where(positive, share / positives, (1 - share) / negatives)
+    weights = len(inputs) * np.where(positive, share / positives, (1 - share) / negatives)
 
     def log_loss(odds: np.ndarray) -> tuple[np.ndarray, ...]:
         chance, loss = sigmoid(odds), np.logaddexp(0, odds) - targets * odds
         return weights * loss, weights * (chance - targets), weights * chance * (1 - chance)
 
-    (slope,), intercept = _newton(margins[:, None], log_loss, ridge=1e-3)
-    return float(slope), intercept
+    return _newton(inputs, log_loss, ridge=0.1)
 
 
 def _newton(features: np.ndarray, loss: Callable, ridge: float) -> tuple[np.ndarray, float]:

@@ -2,7 +2,9 @@
 
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words,
 approximated through landmark words. A sentence's margin is then a sum over its words, so each
-distinct word is evaluated once. A text is as toxic as its worst sentence.
+distinct word is evaluated once. A text is judged by the margin of its worst sentence and by its
+burden: the sum over its bad sentences, divided by the square root of its length, because a long
+clean text holds some look-alikes by chance.
 """
 
 import re
@@ -46,7 +48,7 @@ class ToxicityModel:
     landmarks: Sequence[str] = ()
     weights: Sequence[float] = ()
     bias: float = 0.0
-    slope: float = 1.0
+    slopes: Sequence[float] = (0.0, 0.0)
     intercept: float = 0.0
 
 
@@ -58,9 +60,9 @@ def fit_toxicity(
     At most `max_fit_rows` texts are used, half from each class, chosen by a hash of the id. They
     may be single sentences or whole documents. All sentences of a clean text are labelled clean;
     in a toxic text, those are labelled toxic that hold its words most typical of toxic texts.
-    The machine is fitted to these and to a sentence of each clean text, and again after each
-    pass over the clean texts for the sentences that it finds worst. A sigmoid of each text's
-    worst margin then gives scores, with the classes weighted back to their true shares.
+    The machine is fitted to these, to misspellings of those words and to a sentence of each clean
+    text, and again after each pass over the clean texts for the sentences that it finds worst. A
+    sigmoid of margin and burden then gives scores, with the classes weighted to their true shares.
 
     Null ids and labels teach nothing, an id with both labels is toxic, and equal texts count once.
     Without words in both classes the model gives every text the share of toxic labels, or 0.
@@ -79,23 +81,23 @@ def fit_toxicity(
     for _ in range(MINING_ROUNDS):
         clean |= _distinct(score_toxicity(sample.where("toxic = 0"), model), "worst_sentence")
         model = _fit_sentences(toxic, clean, cues, landmarks)
-    scored = score_toxicity(sample, model).select("margin", "toxic").collect()
-    margins, classes = np.array(sorted(scored)).T
-    slope, intercept = fit_sigmoid(margins, classes == 1, sizes[1] / (sizes[0] + sizes[1]))
-    return replace(model, slope=slope, intercept=intercept)
+    scored = score_toxicity(sample, model).select("margin", "burden", "toxic").collect()
+    *measures, classes = np.array(sorted(scored)).T
+    slopes, intercept = fit_sigmoid(_damped(*measures), classes == 1, sizes[1] / sizes.total())
+    return replace(model, slopes=slopes.tolist(), intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the `score` of each whole `text`, from 0 to 1, its `worst_sentence` and that `margin`.
+    """Add the `score` of each whole `text`, from 0 to 1, and `margin`, `burden`, `worst_sentence`.
 
     The sentence is given as it was read: in lower case, with letters only, and with spaced-out
     words closed up. Of equally bad sentences it is the first. A text that is null or has no
     letter scores like a sentence of no words, and its `worst_sentence` is null.
 
     Each row is scored by itself, without a shuffle, so null ids and repeated rows need no care.
-    Other columns pass through, except those named like the three results, which are replaced.
+    Other columns pass through, except those named like the four results, which are replaced.
     """
-    columns = "score double, margin double, worst_sentence string"
+    columns = "score double, margin double, burden double, worst_sentence string"
     return describe_texts(docs, _Scorer(model), columns)
 
 
@@ -133,6 +135,10 @@ def _written(words: Words, bounds: np.ndarray, chosen: np.ndarray) -> pa.Array:
     return pc.binary_join(spelled, " ")
 
 
+def _damped(*measures: np.ndarray) -> np.ndarray:
+    return np.arcsinh(np.column_stack(measures))
+
+
 class _Scorer:
     def __init__(self, model: ToxicityModel):
         self._model = model
@@ -145,7 +151,11 @@ class _Scorer:
         chosen = np.lexsort((-sums, owners))[run_bounds(owners)[:-1]]
         margins[owners[chosen]] += sums[chosen]
         worst[owners[chosen]] = _written(words, bounds, chosen).to_numpy(zero_copy_only=False)
-        return [sigmoid(model.slope * margins + model.intercept), margins, worst]
+        # A sentence counts from half way between the clean side's margin and the boundary.
+        badness = np.bincount(owners, np.maximum(sums + model.bias + 0.5, 0), len(texts))
+        burdens = badness / np.sqrt(1 + np.bincount(words.owners, minlength=len(texts)) / 100)
+        scores = sigmoid(_damped(margins, burdens) @ model.slopes + model.intercept)
+        return [scores, margins, burdens, worst]
 
     @cached_property
     def _word_margins(self) -> Memo:
@@ -220,9 +230,16 @@ def _distinct(rows: DataFrame, column: str) -> set[str]:
     return set(rows.select(column).toArrow()[column].drop_null().to_pylist())
 
 
+def _misspellings(word: str) -> list[str]:
+    """The word with a stray character at each inner place and, if it is long, with a gap."""
+    padded = [f"{word[:at]}*{word[at:]}" for at in range(1, len(word))]
+    return padded + [word[:at] + word[at + 1 :] for at in range(1, len(word) - 1) if len(word) > 7]
+
+
 def _fit_sentences(toxic: set[str], clean: set[str], cues: list[str], count: int) -> ToxicityModel:
     """Fit the machine. Landmarks are the cue words and the clean words most like them."""
     cues = cues[: count * 5 // 8]
+    toxic = toxic | {variant for cue in cues for variant in _misspellings(cue)}
     harmless = sorted({word for sentence in clean for word in sentence.split()} - set(cues))
     likeness = Landmarks(cues).project(harmless, np.ones(len(cues))).round(9)
     nearest = np.argsort(-likeness, kind="stable")[: count - len(cues)]
