@@ -1,17 +1,34 @@
 """Plain Parquet tables, always read with a declared schema."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from nudgeworks import schemas
-from nudgeworks.errors import MissingInputError
+from nudgeworks.errors import JobError, MissingInputError
+from nudgeworks.functions.times import parse_time
+from nudgeworks.session import side_by_side
 from nudgeworks.storage import StoragePath
 
 _NOT_AN_EVENT = "(this file has no event_type column)"
+# Endings that say a file is not Parquet. A file with any other ending, or none, is read.
+_OTHER_FORMATS = r"(?i)\.(csv|tsv|json|txt|md|log|tmp|draft)(\.gz)?$"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class _Layout(NamedTuple):
+    """How the events below one path are stored."""
+
+    is_folder: bool
+    time_type: DataType
+    # The event columns that stand in folder names, as in `event_type=view`.
+    in_paths: tuple[str, ...]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,7 +46,7 @@ def read_table(
 ) -> DataFrame:
     """One or many Parquet files or folders as one table; an error if there is no file."""
     paths = _as_list(paths)
-    missing = MissingInputError(f"No Parquet input found at {', '.join(paths) or 'the given path'}")
+    missing = _missing(paths)
     try:
         table = spark.read.schema(schema).options(**options).parquet(*paths)
     except AnalysisException as error:
@@ -48,37 +65,42 @@ def read_events(
     """The nine event columns of all Parquet files at or below `paths`.
 
     Features, segments or scores that were stored beside the events are not taken for events:
-    files without an `event_type` column give no rows, and `leaving_out` is not even listed. A table
-    that is laid out by event date may hold parsed times.
+    files without an `event_type` column give no rows, and `leaving_out` is not even listed. In a
+    folder, files in text formats are passed over, as are Hadoop's markers and work folders. Any
+    other file is read or fails the job. The times below a path are all text or all parsed; if
+    paths differ in that, the result has parsed times.
     """
-    roots = [StoragePath(spark, path) for path in _as_list(paths)]
-    fields = {field.name: field for field in schemas.EVENTS}
-    if any(root.last_match("event_date=*") for root in roots):
-        fields["event_time"] = spark.read.parquet(str(roots[0])).schema["event_time"]
-    # Spark fills a column that a file lacks with this default, and a stored null with null.
-    default = {"EXISTS_DEFAULT": f"'{_NOT_AN_EVENT}'"}
-    fields["event_type"] = marked = StructField("event_type", schemas.STRING, metadata=default)
-    rows = read_table(
-        spark,
-        _without(spark, paths, leaving_out),
-        StructType(list(fields.values())),
-        pathGlobFilter="*.parquet",
-        # A recursive listing would lose the columns that a table is partitioned by.
-        recursiveFileLookup=str(not any(root.last_match("*=*") for root in roots)),
-    )
-    return rows.where(~F.col(marked.name).eqNullSafe(_NOT_AN_EVENT)).withMetadata(marked.name, {})
+    roots = _roots(spark, paths, leaving_out)
+    alike = defaultdict(list)
+    for root, layout in zip(roots, side_by_side(spark, partial(_layout_of, spark), roots)):
+        if layout:
+            alike[layout].append(root.as_pattern())
+    if not alike:
+        raise _missing(_as_list(paths))
+    is_mixed = len({layout.time_type for layout in alike}) > 1
+    return reduce(DataFrame.union, (_scan(spark, *group, is_mixed) for group in alike.items()))
 
 
 def fingerprint(
     spark: SparkSession, paths: str | Sequence[str], leaving_out: str | None = None
 ) -> int | None:
-    """A digest of the listing that changes when a Parquet file is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").load(
-        _without(spark, paths, leaving_out), pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
+    """A digest of the listing that changes when a file is added, removed or rewritten."""
+    files = _listing(spark, _roots(spark, paths, leaving_out))
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with whatever columns it has; an error if there is no file."""
+    read_table(spark, path, StructType())
+    return spark.read.parquet(str(path))
+
+
+def percent_decoded(text: Column) -> Column:
+    """A name as it was before it went into a URI or a partition folder. A plus stays a plus."""
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` in place of the table at `path`, and return the stored table."""
     rows.write.mode("overwrite").parquet(str(path))
@@ -89,11 +111,68 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [str(path) for path in (paths if isinstance(paths, (list, tuple)) else [paths])]
 
 
-def _without(spark: SparkSession, paths: str | Sequence[str], excluded: str | None) -> list[str]:
-    if excluded is None:
-        return _as_list(paths)
-    roots = (StoragePath(spark, path) for path in _as_list(paths))
-    return [str(part) for root in roots for part in _around(root, StoragePath(spark, excluded))]
+def _missing(paths: list[str]) -> MissingInputError:
+    return MissingInputError(f"No Parquet input found at {', '.join(paths) or 'the given path'}")
+
+
+def _roots(
+    spark: SparkSession, paths: str | Sequence[str], without: str | None
+) -> list[StoragePath]:
+    """The paths to list. Outputs such as `_x.parquet` are named, as a listing would hide them."""
+    roots = []
+    for path in _as_list(paths):
+        if not (matches := StoragePath(spark, path).expanded()):
+            raise _missing([path])
+        for root in matches:
+            roots += _around(root, StoragePath(spark, without)) if without else [root]
+            roots += [root / name for name in root.matches("_*.parquet")]
+            dotted = (root / name for name in root.matches(".*parquet"))
+            roots += [folder for folder in dotted if folder.is_folder()]
+    for root in roots:
+        if root.is_hidden() and not root.is_folder():
+            raise JobError(f"Spark cannot read the file {root} because of how its name starts")
+    return roots
+
+
+def _listing(spark: SparkSession, roots: Sequence[StoragePath]) -> DataFrame:
+    patterns = [root.as_pattern() for root in roots]
+    return spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
+
+
+def _layout_of(spark: SparkSession, root: StoragePath) -> _Layout | None:
+    """None if there is no data file. The type of the times is that of one file with events."""
+    samples, in_paths = [root], ()
+    if is_folder := root.is_folder():
+        path, names = F.col("path"), schemas.EVENTS.names
+        files = _listing(spark, [root]).where(~path.rlike(_OTHER_FORMATS))
+        in_a_path = (F.bool_or(path.contains(f"/{name}=")) for name in names)
+        first, last, *found = files.agg(F.min(path), F.max(path), *in_a_path).first()
+        if first is None:
+            return None
+        samples = [StoragePath(spark, file) for file in (first, last)]
+        in_paths = tuple(name for name, is_there in zip(names, found) if is_there)
+    stored = (spark.read.parquet(sample.as_pattern()).schema for sample in samples)
+    times = (schema["event_time"].dataType for schema in stored if "event_time" in schema.names)
+    return _Layout(is_folder, next(times, schemas.STRING), in_paths)
+
+
+def _scan(spark: SparkSession, layout: _Layout, roots: list[str], parse: bool) -> DataFrame:
+    fields = {field.name: field for field in schemas.EVENTS}
+    fields["event_time"] = StructField("event_time", layout.time_type)
+    # Spark fills a column that a file lacks with this default, and a stored null with null.
+    default = {"EXISTS_DEFAULT": f"'{_NOT_AN_EVENT}'"}
+    fields["event_type"] = StructField("event_type", schemas.STRING, metadata=default)
+    reader = spark.read.schema(StructType(list(fields.values())))
+    rows, path = reader.parquet(*roots, recursiveFileLookup=True), F.col("_metadata.file_path")
+    if layout.is_folder:
+        rows = rows.where(path.endswith(".parquet") | ~path.rlike(_OTHER_FORMATS))
+    for name in layout.in_paths:
+        value = percent_decoded(F.regexp_extract(percent_decoded(path), f".*/{name}=([^/]*)/", 1))
+        typed = F.nullif(value, F.lit(_NULL_PARTITION)).cast(fields[name].dataType)
+        rows = rows.withColumn(name, F.when(value != "", typed).otherwise(F.col(name)))
+    if parse and layout.time_type == schemas.STRING:
+        rows = rows.withColumn("event_time", parse_time(F.col("event_time")))
+    return rows.where(~F.col("event_type").eqNullSafe(_NOT_AN_EVENT)).withMetadata("event_type", {})
 
 
 def _around(root: StoragePath, excluded: StoragePath) -> list[StoragePath]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -41,6 +42,30 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over a file of this name."""
+        return self.name.startswith(".") or self.name.startswith("_") and "=" not in self.name
+
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def as_uri(self) -> str:
+        return self._path.toUri().toString()
+
+    def as_pattern(self) -> str:
+        """The path for a reader, which would take some of its characters for wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+
+    def expanded(self) -> list[StoragePath]:
+        """This path if it exists, or else those that it matches as a glob pattern."""
+        if self.exists():
+            return [self]
+        entries = self._fs.globStatus(self._path) or []
+        return [StoragePath(self._spark, entry.getPath().toString()) for entry in entries]
+
     def names(self, files_only: bool = False) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
         if not self.exists():
@@ -77,10 +102,11 @@ class StoragePath:
         self._plain_fs().create(self._path, False).close()
         self._plain_fs().concat(self._path, sources)
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        """A small file, or the first `limit` bytes of any."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readNBytes(limit) if limit else stream.readAllBytes())
         finally:
             stream.close()
 
@@ -105,7 +131,7 @@ class StoragePath:
         draft.move_to(self)
 
     def _glob(self, pattern: str):
-        return self._fs.globStatus(self._java_path(self._path, pattern)) or []
+        return self._fs.globStatus(self._java_path(self.as_pattern(), pattern)) or []
 
     def _plain_fs(self):
         """The file system without the checksum layer that Hadoop puts over local disks."""
@@ -113,7 +139,7 @@ class StoragePath:
 
 
 class OwnedFolder(StoragePath):
-    """A uniquely named folder that this process creates, and so the only kind it may remove."""
+    """A uniquely named folder that this process creates, and so may remove."""
 
     def __init__(self, parent: StoragePath, prefix: str):
         super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
@@ -125,3 +151,14 @@ class OwnedFolder(StoragePath):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+class OwnedFile(StoragePath):
+    """A new document that this process publishes, and so may remove."""
+
+    def __init__(self, path: StoragePath, content: Any):
+        super().__init__(path._spark, path)
+        self.publish_json(content)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, False)
