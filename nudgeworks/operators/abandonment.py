@@ -42,11 +42,15 @@ def deadline(cart_time: Column) -> Column:
     return cart_time + seconds(GRACE_SECONDS)
 
 
+def slots_due(start: Column, end: Column) -> list[Column]:
+    """The first and last slot of the carts whose deadline lies between two times."""
+    return [slot_of(epoch_seconds(time), GRACE_SECONDS) - 1 for time in (start, end)]
+
+
 def carts_due(slots: DataFrame, start: Column, end: Column) -> DataFrame:
     """The slots with a first cart whose deadline lies between two times."""
-    first, last = (slot_of(epoch_seconds(time), GRACE_SECONDS) - 1 for time in (start, end))
     # The range of slots says nothing new, but lets Spark skip the files outside it.
-    nearby = slots.where(is_type("cart") & F.col("slot").between(first, last))
+    nearby = slots.where(is_type("cart") & F.col("slot").between(*slots_due(start, end)))
     return nearby.where(deadline(F.col("first")).between(start, end))
 
 

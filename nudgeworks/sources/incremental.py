@@ -2,21 +2,25 @@
 
 Each batch is written to a new folder and then named in a small manifest. Readers follow the latest
 manifest, so a batch is there whole or not at all, and writing one costs what the batch holds, not
-what the table holds. No folder is changed or removed, so reading is safe while a job runs.
+what the table holds. No folder is ever changed, so reading is safe while a job runs.
 """
 
-import uuid
+import time
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nudgeworks.errors import JobError, MissingInputError
-from nudgeworks.operators.joins import having_keys
+from nudgeworks.operators.joins import attach, having_keys
 from nudgeworks.session import pin
-from nudgeworks.storage import StoragePath
+from nudgeworks.storage import OwnedFile, OwnedFolder, StoragePath
+
+# The last commit that brought a row of the same key, as far as the row's own folder knows.
+_TOUCHED = "_touched"
+_MERGED = "upto"
 
 
 class _Manifest(NamedTuple):
@@ -35,20 +39,32 @@ class Ledger:
     Every `merge_every` folders are merged into one, and as many of those in turn, which keeps
     both the number of folders and the rewrites of a row logarithmic. `merge` may reduce the rows
     of such folders to fewer that mean the same.
+
+    `lookups` lists the keys by which rows are fetched. A merged folder is laid out by when each
+    value of the first key was last seen, and has an index of the files that hold each key. So
+    fetching a batch's keys reads the few unmerged folders and those files, not the history.
+
+    What a merge replaces is removed `keep_seconds` later, if this very object wrote it.
     """
 
-    merge_every = 16
+    merge_every = 4
+    keep_seconds = 3600
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        lookups: Sequence[Sequence[str]] = (),
     ):
         self._spark = spark
         self._root = StoragePath(spark, path)
         self._commits = self._root / "_commits"
         self._merge = merge
+        self._lookups = [list(keys) for keys in lookups]
+        self._published: _Manifest | None = None
+        self._written: dict[str, OwnedFile | OwnedFolder] = {}
+        self._replaced_at: dict[str, float] = {}
 
     @property
     def last_batch(self) -> int:
@@ -57,9 +73,12 @@ class Ledger:
 
     @property
     def note(self) -> dict[str, Any]:
-        """What the latest batch recorded beside its rows."""
+        """What was last recorded beside the rows."""
         return self._manifest().note or {}
 
+    def exists(self) -> bool:
+        return self._manifest().commits > 0
+
     def has(self, batch: int) -> bool:
         """Whether `batch` is committed already. Only the latest one can come again."""
         last = self.last_batch
@@ -69,17 +88,12 @@ class Ledger:
 
     def commit(self, rows: DataFrame, batch: int, note: dict[str, Any] | None = None) -> None:
         """Add a batch's rows, unless an earlier attempt has done so."""
-        if self.has(batch):
-            return
-        earlier = self._manifest()
-        latest = self._write(rows, f"batch-{batch}")
-        folders, commits, span = [*earlier.folders, latest], earlier.commits + 1, self.merge_every
-        while commits % span == 0:
-            newest = self._scan(folders[-self.merge_every :], rows.schema)
-            folders[-self.merge_every :] = [self._write(self._merge(newest), f"upto-{batch}")]
-            span *= self.merge_every
-        manifest = _Manifest(batch, commits, folders, latest, rows.schema.jsonValue(), note)
-        (self._commits / f"{batch:012d}.json").publish_json(manifest._asdict())
+        if not self.has(batch):
+            self._add(rows, batch, note)
+
+    def amend(self, rows: DataFrame, note: dict[str, Any]) -> None:
+        """Add rows between two batches. The note must tell a later attempt that they are in."""
+        self._add(rows, self.last_batch, note)
 
     def rows(self) -> DataFrame:
         """All committed rows."""
@@ -91,13 +105,69 @@ class Ledger:
         manifest = self._committed()
         return self._scan([manifest.latest], StructType.fromJson(manifest.schema))
 
+    def near(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All rows with a key that occurs in `others`, and the rows that share their files."""
+        manifest = self._committed()
+        merged = [name for name in manifest.folders if name.startswith(_MERGED)]
+        if not merged or list(keys) not in self._lookups:
+            return self.rows()
+        index = self._scan([f"{name}/_index/keys" for name in merged], "key long, file string")
+        found = index.join(others.select(self._key(keys).alias("key")).distinct(), "key", "semi")
+        files = [file for (file,) in found.select("file").distinct().collect()]
+        recent = [name for name in manifest.folders if name not in merged]
+        return self._scan(recent + files, StructType.fromJson(manifest.schema))
+
+    def having(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows with a key that occurs in `others`. Null is a key like any other."""
+        return having_keys(self.near(others, keys), others, keys)
+
     def touched(self, keys: Sequence[str]) -> DataFrame:
         """The rows, from all batches, of the keys that occur in the latest batch."""
         if self._committed().commits == 1:
             return self.rows()
-        return having_keys(self.rows(), self.latest_rows(), keys)
+        return self.having(self.latest_rows(), keys)
+
+    def unused(self) -> list[str]:
+        """The paths that the table no longer needs, for its owner to remove while no job runs."""
+        needed = {self._commits.name, *self._names_in_use(self._manifest())}
+        folders = self._root, self._commits
+        return [f"{folder}/{n}" for folder in folders for n in folder.names() if n not in needed]
+
+    def _add(self, rows: DataFrame, batch: int, note: dict[str, Any] | None) -> None:
+        earlier = self._manifest()
+        commits, span = earlier.commits + 1, self.merge_every
+        stamped = rows.withColumn(_TOUCHED, F.lit(commits))
+        latest = self._write(stamped, f"batch-{batch}")
+        folders = [*earlier.folders, latest]
+        while commits % span == 0:
+            newest = self._scan(folders[-self.merge_every :], stamped.schema)
+            folders[-self.merge_every :] = [self._write_merged(newest, f"{_MERGED}-{batch}")]
+            span *= self.merge_every
+        schema, note = rows.schema.jsonValue(), note or earlier.note
+        manifest = _Manifest(batch, commits, folders, latest, schema, note)
+        file = OwnedFile(self._commits / _manifest_name(commits), manifest._asdict())
+        # The first manifest of a turn stays, to show an earlier writer that it is out of date.
+        if self._published:
+            self._written[file.name] = file
+        self._published = manifest
+        self._expire(manifest)
+
+    def _expire(self, manifest: _Manifest) -> None:
+        now = time.monotonic()
+        for name in self._written.keys() - self._names_in_use(manifest):
+            if now - self._replaced_at.setdefault(name, now) >= self.keep_seconds:
+                self._written.pop(name).remove()
+                del self._replaced_at[name]
+
+    @staticmethod
+    def _names_in_use(manifest: _Manifest) -> set[str]:
+        return {*manifest.folders, manifest.latest, _manifest_name(manifest.commits)}
 
     def _manifest(self) -> _Manifest:
+        own = self._published
+        if own and not (self._commits / _manifest_name(own.commits + 1)).exists():
+            return own
+        self._published = None
         latest = self._commits.last_match("*.json")
         return _Manifest(**latest.read_json()) if latest else _Manifest()
 
@@ -108,19 +178,46 @@ class Ledger:
         return manifest
 
     def _write(self, rows: DataFrame, prefix: str) -> str:
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root}/{name}")
+        folder = OwnedFolder(self._root, prefix)
+        self._written[folder.name] = folder
+        rows.write.parquet(str(folder), mode="append")
+        return folder.name
+
+    def _write_merged(self, stamped: DataFrame, prefix: str) -> str:
+        rows = self._merge(stamped.drop(_TOUCHED))
+        if not self._lookups:
+            return self._write(rows, prefix)
+        key = self._key(self._lookups[0]).alias("_key")
+        totals = F.max(_TOUCHED).alias(_TOUCHED), F.count("*").alias("_n")
+        last_seen = stamped.groupBy(key).agg(*totals)
+        rows = attach(rows.select("*", key), last_seen, ["_key"], "_n", rows.columns)
+        # The last part of the order lets a hot key span several files.
+        order = _TOUCHED, "_key", F.xxhash64(*rows.columns)
+        name = self._write(rows.repartitionByRange(*order).drop("_key"), prefix)
+        keys = F.explode(F.array(*map(self._key, self._lookups))).alias("key")
+        file = F.concat(F.lit(f"{name}/"), "_metadata.file_name").alias("file")
+        index = self._scan([name], stamped.schema).select(keys, file).distinct()
+        index.write.parquet(f"{self._root}/{name}/_index/keys")
         return name
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._root}/{n}" for n in folders))
+    def _key(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(F.lit(",".join(keys)), *keys)
+
+    def _scan(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._root}/{p}" for p in paths))
 
 
 class KeyedTable(Ledger):
     """A table with one row per key, in which a committed row replaces that of earlier batches."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path, self._newest)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        lookups: Sequence[Sequence[str]] = (),
+    ):
+        super().__init__(spark, path, self._newest, lookups)
         self._keys = keys
 
     def commit(self, rows: DataFrame, batch: int, note: dict[str, Any] | None = None) -> None:
@@ -129,9 +226,8 @@ class KeyedTable(Ledger):
 
     def current(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or just its rows for the keys in `only`."""
-        versions = self.rows()
-        if only is not None:
-            versions = having_keys(versions, pin(only.select(*self._keys)), self._keys)
+        keys = self._keys
+        versions = self.rows() if only is None else self.having(pin(only.select(*keys)), keys)
         if self._manifest().commits > 1:
             versions = self._newest(versions)
         return versions.drop("_batch")
@@ -140,3 +236,7 @@ class KeyedTable(Ledger):
         # A key has at most one version per folder.
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _manifest_name(commits: int) -> str:
+    return f"{commits - 1:012d}.json"

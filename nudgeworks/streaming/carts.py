@@ -8,7 +8,7 @@ from nudgeworks.operators import abandonment, history
 from nudgeworks.operators.abandonment import ITEM, deadline
 from nudgeworks.operators.events import merged, to_activity, with_known_time
 from nudgeworks.operators.features import SESSION_FACETS
-from nudgeworks.operators.joins import attach, having_keys
+from nudgeworks.operators.joins import attach
 from nudgeworks.operators.nudges import DECISION, with_decision
 from nudgeworks.operators.screening import is_complete
 from nudgeworks.operators.segments import Segmentation
@@ -19,6 +19,8 @@ from nudgeworks.sources.incremental import KeyedTable, Ledger
 from nudgeworks.streaming.base import StreamJob
 
 _SESSION = ["user_session"]
+_USER = ["user_id"]
+_SLOT = ["slot"]
 _PLACE = [*_SESSION, *SESSION_FACETS]
 _IS_DUE = "first_seen <= cart_time"
 
@@ -38,9 +40,9 @@ class CartNudges(StreamJob):
         super().__init__(spark, folder)
         self._segmentation = segmentation
         self._model = model
-        self._events = Ledger(spark, f"{folder}/events")
-        self._user_ticks = Ledger(spark, f"{folder}/user_ticks", history.user_ticks)
-        self.table = KeyedTable(spark, f"{folder}/decisions", _SESSION)
+        self._events = Ledger(spark, f"{folder}/events", lookups=[_SESSION])
+        self._user_ticks = Ledger(spark, f"{folder}/user_ticks", history.user_ticks, [_USER])
+        self.table = KeyedTable(spark, f"{folder}/decisions", _SESSION, [_USER, _SESSION])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return with_known_time(events).select("event_time", "event_type", "price", *_PLACE)
@@ -50,10 +52,10 @@ class CartNudges(StreamJob):
         arrived = to_activity(self._events.latest_rows())
         self._user_ticks.commit(history.user_ticks(arrived), batch)
 
-        due = self._sessions_to_decide(arrived)
-        signals = pin(history.signals_at_cart_time(due, to_activity(self._events.rows())))
-        of_owners = having_keys(self._user_ticks.rows(), signals, ["user_id"])
-        carts = history.complete_at_cart_time(signals, of_owners)
+        due = pin(self._sessions_to_decide(arrived))
+        events = self._events.near(due.where("cart_time IS NOT NULL"), _SESSION)
+        signals = pin(history.signals_at_cart_time(due, to_activity(events)))
+        carts = history.complete_at_cart_time(signals, self._user_ticks.having(signals, _USER))
         segmented = self._segmentation.assign(carts.withColumn("withdrawn", ~is_complete()))
         self.table.commit(with_decision(segmented, self._model, only=~F.col("withdrawn")), batch)
 
@@ -70,13 +72,15 @@ class CartNudges(StreamJob):
         sessions = arrived.dropna(subset=_SESSION).groupBy(*_SESSION)
         news = sessions.agg(history.first_cart(), *earliest)
         if self.table.last_batch >= 0:
-            # A first cart only ever moves back, so the earliest of its stored versions is right.
-            stored = self.table.rows().select("user_session", "user_id", "cart_time")
+            decision = "user_session", "user_id", "cart_time"
+            stored = self.table.near(arrived, _USER).select(*decision)
             by_user = arrived.groupBy("user_id").agg(*earliest)
-            overtaken = attach(stored, by_user, ["user_id"], "events", _SESSION).where(_IS_DUE)
+            overtaken = attach(stored, by_user, _USER, "events", _SESSION).where(_IS_DUE)
             news = pin(news.unionByName(overtaken, allowMissingColumns=True))
+            # A first cart only ever moves back, so the earliest of its stored versions is right.
+            stored = self.table.having(news, _SESSION).select(*decision)
             news = (
-                news.unionByName(having_keys(stored, news, _SESSION), allowMissingColumns=True)
+                news.unionByName(stored, allowMissingColumns=True)
                 .groupBy(*_SESSION)
                 .agg(F.min("cart_time").alias("cart_time"), *earliest)
             )
@@ -96,7 +100,7 @@ class CartAbandonment(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._slots = Ledger(spark, f"{folder}/slots", abandonment.merge_slots)
+        self._slots = Ledger(spark, f"{folder}/slots", abandonment.merge_slots, [ITEM, _SLOT])
         self.table = KeyedTable(spark, f"{folder}/alerts", ITEM)
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -108,11 +112,13 @@ class CartAbandonment(StreamJob):
         now = _time(clock)
         self._slots.commit(abandonment.to_slots(rows), batch)
 
-        slots = self._slots.rows()
+        slots = self._slots.latest_rows()
         if self.table.last_batch >= 0:
-            now_due = abandonment.carts_due(slots, before, now)
-            affected = pin(self._slots.latest_rows().union(now_due).select(*ITEM))
-            slots = having_keys(slots, affected, ITEM)
+            first, last = self.spark.range(1).select(*abandonment.slots_due(before, now)).first()
+            passed = self.spark.range(*(0, 0) if first is None else (first, last + 1)).toDF("slot")
+            now_due = abandonment.carts_due(self._slots.near(passed, _SLOT), before, now)
+            affected = pin(slots.union(now_due).select(*ITEM))
+            slots = self._slots.having(affected, ITEM)
         abandoned = ~F.col("was_bought") & (deadline(F.col("cart_time")) < now)
         outcomes = abandonment.cart_outcomes(slots).withColumn("abandoned", abandoned)
         self.table.commit(outcomes, batch, {"clock": clock})

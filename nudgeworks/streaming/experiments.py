@@ -51,7 +51,7 @@ class ExposurePurchases(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = Ledger(spark, f"{folder}/seen", _merge_equal)
+        self._seen = Ledger(spark, f"{folder}/seen", _merge_equal, lookups=[_SLOT])
         self.table = KeyedTable(spark, f"{folder}/matches", EXPOSURE)
 
     def prepare(self, exposures: DataFrame, events: DataFrame) -> DataFrame:
@@ -61,11 +61,9 @@ class ExposurePurchases(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._seen.commit(_merge_equal(rows), batch)
-        [reach] = self._seen.latest_rows().agg(F.min("slot") - 1, F.max("slot") + 1).collect()
-        # This filter reaches the files, so older parts of the ledger are not read.
-        recent = self._seen.rows().where(F.col("slot").between(*reach))
-        exposures = recent.where("exposed_at IS NOT NULL")
-        purchases = recent.where("event_time IS NOT NULL")
+        nearby = self._seen.near(self._slots_around_news(-1, 1), _SLOT)
+        exposures = nearby.where("exposed_at IS NOT NULL")
+        purchases = nearby.where("event_time IS NOT NULL")
         if self.table.last_batch >= 0:
             # A purchase concerns the exposures of its own slot and the one before, and these in
             # turn need the purchases of their own slot and the one after.

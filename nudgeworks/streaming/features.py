@@ -51,7 +51,7 @@ class SessionSignals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._roll_up = partial(roll_up, keys=["user_session", *features.SESSION_FACETS])
-        self._activity = Ledger(spark, f"{folder}/activity", self._roll_up)
+        self._activity = Ledger(spark, f"{folder}/activity", self._roll_up, [["user_session"]])
         self.table = KeyedTable(spark, f"{folder}/sessions", ["user_session"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
