@@ -12,10 +12,11 @@ from nudgeworks.errors import MissingInputError
 from nudgeworks.jobs.ingest import convert_exports
 from nudgeworks.operators import features
 from nudgeworks.operators.events import load_dates, roll_up, to_activity
-from nudgeworks.operators.joins import having_keys, lacking_keys
+from nudgeworks.operators.joins import lacking_keys
 from nudgeworks.session import pin, releasing_pins
 from nudgeworks.sources.incremental import KeyedTable, Ledger
-from nudgeworks.sources.tables import read_events, write_table
+from nudgeworks.sources.tables import read_events, read_table, write_table
+from nudgeworks.storage import StoragePath
 
 _SESSION = ["user_session"]
 _USER = ["user_id"]
@@ -35,9 +36,13 @@ def build_features_from_exports(
     spark: SparkSession, raw_dir: str, events_dir: str, output_path: str
 ) -> DataFrame:
     """Convert the raw exports into `events_dir` and build the feature table from the good ones."""
-    if convert_exports(spark, raw_dir, events_dir).where("ok").isEmpty():
+    converted = convert_exports(spark, raw_dir, events_dir).where("ok").select("output_name")
+    folder = StoragePath(spark, events_dir)
+    outputs = [(folder / name).as_pattern() for (name,) in converted.toLocalIterator()]
+    if not outputs:
         raise MissingInputError(f"No CSV file in {raw_dir} could be converted")
-    return build_features(spark, events_dir, output_path)
+    events = read_table(spark, outputs, schemas.EVENTS, recursiveFileLookup="true")
+    return write_table(features.session_features(events), output_path)
 
 
 class FeatureTable:
@@ -49,9 +54,10 @@ class FeatureTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._activity = Ledger(spark, f"{path}/activity", partial(roll_up, keys=_FINEST))
-        self._user_days = Ledger(spark, f"{path}/user_days", partial(roll_up, keys=_USER_DAY))
-        self._features = KeyedTable(spark, f"{path}/features", _SESSION)
+        finest, by_day = partial(roll_up, keys=_FINEST), partial(roll_up, keys=_USER_DAY)
+        self._activity = Ledger(spark, f"{path}/activity", finest, lookups=[_SESSION])
+        self._user_days = Ledger(spark, f"{path}/user_days", by_day, lookups=[_USER])
+        self._features = KeyedTable(spark, f"{path}/features", _SESSION, [_USER, _SESSION])
 
     def applied_dates(self) -> list[datetime.date]:
         """The load dates that have been taken in."""
@@ -88,11 +94,12 @@ class FeatureTable:
         self._user_days.commit(roll_up(of_users, _USER_DAY), batch)
 
         sessions = features.session_signals(self._activity.touched(_SESSION))
-        user_days = self._user_days.rows()
-        if batch > 0:
-            ever_owned = having_keys(self._features.rows(), of_users, _USER)
+        if batch == 0:
+            user_days = self._user_days.rows()
+        else:
+            ever_owned = self._features.having(of_users, _USER)
             older = self._features.current(only=lacking_keys(ever_owned, arrived, _SESSION))
             sessions = pin(sessions.union(older.select(*sessions.columns)))
-            user_days = having_keys(user_days, sessions, _USER)
+            user_days = self._user_days.having(sessions, _USER)
         joined = features.with_user_profile(sessions, features.user_profiles(user_days))
         self._features.commit(features.fill_defaults(features.derive_features(joined)), batch)

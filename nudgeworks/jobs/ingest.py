@@ -1,18 +1,19 @@
 """From a folder of raw CSV exports to Parquet."""
 
 import logging
-from urllib.parse import unquote
+import uuid
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.errors import JobError
 from nudgeworks.operators import exports
 from nudgeworks.operators.shapes import small_table
-from nudgeworks.session import releasing_pins, side_by_side
+from nudgeworks.session import pin, releasing_pins, side_by_side
 from nudgeworks.sources import raw_folder
-from nudgeworks.sources.tables import write_table
-from nudgeworks.storage import StoragePath
+from nudgeworks.sources.tables import percent_decoded, write_table
+from nudgeworks.storage import OwnedFolder, StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -23,39 +24,47 @@ REPORT = schemas.record(
     row_count=schemas.LONG,
     error=schemas.STRING,
 )
-_OUTPUT_LIST = "_outputs.json"
-_BY_PRODUCTS = (_OUTPUT_LIST, "file_path=", "_SUCCESS", "_temporary", "spark-staging")
-_UNREAD = "the file is empty, or hidden by a name that starts with '_' or '.'"
+# Folders of an events folder that readers skip: outputs about to take their place, and the
+# outputs that they displaced, which are kept until the folder's owner removes them.
+INCOMING = "_incoming"
+REPLACED = "_replaced"
+_FILES_AT_ONCE = 1000
 
 
-@releasing_pins()
 def convert_exports(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
     """Convert each flawless `x.csv` in `raw_dir` to `x.parquet` in `output_dir`; report on all.
 
-    A file with any bad line is reported and leaves no output. The output folder belongs to this
-    job and is replaced, unless there is no CSV file at all. All files are checked by one Spark job
-    and written by another, so neither their number nor their uneven sizes leave the cluster idle.
+    A file with any bad line is reported and leaves no output, not even that of an earlier run.
+    Outputs of files that are not in `raw_dir` stay. One Spark job reads and parses all files
+    once, so neither their number nor their uneven sizes leave the cluster idle.
     """
-    errors = dict.fromkeys(raw_folder.list_exports(spark, raw_dir), _UNREAD)
-    if not errors:
-        log.info("There are no CSV files in %s", raw_dir)
-        return small_table(spark, [], REPORT)
-    output = StoragePath(spark, output_dir)
-    _check_ownership(output, StoragePath(spark, raw_dir), list(errors))
+    return _convert(spark, raw_dir, StoragePath(spark, output_dir), withdraw_failed=True)
 
-    checked = check_folder(raw_folder.read_lines(spark, raw_dir))
-    errors.update(exports.file_verdicts(checked).collect())
-    good = [name for name, error in errors.items() if error is None]
-    row_counts = _write_outputs(exports.records_of(checked, good), good, output)
 
-    def report(name: str) -> dict:
-        if name not in row_counts:
-            log.warning("%s was not converted: %s", name, errors[name])
-            return {"file_path": name, "ok": False, "error": errors[name]}
-        converted = {"output_name": output_name(name), "row_count": row_counts[name]}
-        return {"file_path": name, "ok": True, **converted}
+def add_exports(spark: SparkSession, raw_dir: str, events_dir: str) -> DataFrame:
+    """`convert_exports` into a lasting events folder, in which a failed file changes nothing."""
+    return _convert(spark, raw_dir, StoragePath(spark, events_dir), withdraw_failed=False)
+
 
-    return small_table(spark, map(report, errors), REPORT)
+def output_totals(spark: SparkSession, events_dir: str) -> DataFrame:
+    """The `output_name`, `row_count` and `price_total` of each output, as it reads back now."""
+    folder = StoragePath(spark, events_dir)
+    names = [name for name in folder.names() if name.endswith(".parquet")]
+    columns = schemas.record(REPORT["output_name"], schemas.EVENTS["price"], REPORT["ok"])
+    rows = small_table(spark, ({"output_name": name} for name in names), columns)
+    if names:
+        outputs = [(folder / name).as_pattern() for name in names]
+        parent = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        events = spark.read.schema(schemas.EVENTS).parquet(*outputs, recursiveFileLookup=True)
+        rows = rows.union(events.select(percent_decoded(parent), "price", F.lit(True)))
+    totals = F.count("ok").alias("row_count"), F.zeroifnull(F.sum("price")).alias("price_total")
+    return pin(rows.groupBy("output_name").agg(*totals))
+
+
+def scan_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The good records of all exports with a good header, each with its `file_path`."""
+    lines, headers = raw_folder.read_lines(spark, raw_dir), raw_folder.peek_headers(spark, raw_dir)
+    return exports.good_records(exports.check_lines(lines, headers))
 
 
 @releasing_pins()
@@ -82,36 +91,68 @@ def find_bad_lines(checked: DataFrame) -> DataFrame:
     return exports.bad_lines(raw_folder.number_lines(described, exports.is_suspect()))
 
 
-def output_name(csv_name: str) -> str:
+def output_name(csv_name: Column | str) -> Column:
     """The name of an export's Parquet output."""
-    return csv_name.removesuffix(".csv") + ".parquet"
-
-
-def _check_ownership(output: StoragePath, raw: StoragePath, csv_names: list[str]) -> None:
-    """Refuse an output folder that holds anything but this job's results."""
-    if output.covers(raw):
-        raise JobError(f"The output folder {output} is replaced, so it must not hold the raw files")
-    own = set(map(output_name, csv_names))
-    if (output / _OUTPUT_LIST).exists():
-        own.update((output / _OUTPUT_LIST).read_json())
-    for name in output.names():
-        if name not in own and not name.lstrip(".").startswith(_BY_PRODUCTS):
-            raise JobError(f"The output folder {output} is replaced, but holds a foreign {name}")
-
-
-def _write_outputs(records: DataFrame, names: list[str], output: StoragePath) -> dict[str, int]:
-    """Write one output per name, and return the number of rows read back from each."""
-    spark = records.sparkSession
-    records.write.partitionBy("file_path").option("partitionOverwriteMode", "static").parquet(
-        str(output), mode="overwrite"
+    return F.regexp_replace(csv_name, r"\.csv\z", ".parquet")
+
+
+def _convert(
+    spark: SparkSession, raw_dir: str, output: StoragePath, withdraw_failed: bool
+) -> DataFrame:
+    headers, aside = raw_folder.peek_headers(spark, raw_dir), output / REPLACED / uuid.uuid4().hex
+    for name in (output / INCOMING).names():
+        _take_place(output, name, aside)
+    if headers.isEmpty():
+        log.info("There are no CSV files in %s", raw_dir)
+        return small_table(spark, [], REPORT)
+
+    def publish(file: Row) -> None:
+        if not file.ok:
+            log.warning("%s was not converted: %s", file.file_path, file.error)
+            if withdraw_failed:
+                _set_aside(output / file.output_name, aside)
+            return
+        records = staging / f"lines/file_id={file.file_id}/reason=none"
+        if not file.row_count:
+            small_table(spark, [], schemas.EVENTS).write.parquet(str(records))
+        records.move_to(output / INCOMING / file.output_name)
+        _take_place(output, file.output_name, aside)
+
+    staging = OwnedFolder(output, "_converting")
+    try:
+        report = _stage(raw_folder.read_lines(spark, raw_dir), headers, staging / "lines")
+        files = report.toLocalIterator()
+        while some := list(islice(files, _FILES_AT_ONCE)):
+            side_by_side(spark, publish, some)
+    finally:
+        staging.remove()
+    written = F.when(F.col("ok"), F.col("output_name"))
+    return report.withColumn("output_name", written).select(*REPORT.names)
+
+
+def _stage(lines: DataFrame, headers: DataFrame, folder: StoragePath) -> DataFrame:
+    """Store all lines typed, by file and fault, and report on each file from what reads back."""
+    file_id = F.xxhash64("file_path").alias("file_id")
+    typed = exports.check_lines(lines, headers).select(
+        *schemas.EVENTS.names, file_id, F.coalesce("reason", F.lit("none")).alias("reason")
+    )
+    typed.write.parquet(str(folder), partitionBy=["file_id", "reason"])
+    stored = lines.sparkSession.read.schema(typed.schema).parquet(folder.as_pattern())
+    tallies = stored.groupBy("file_id", F.nullif("reason", F.lit("none")).alias("reason")).count()
+    files = headers.select("file_path", file_id)
+    return pin(
+        exports.file_verdicts(files.join(tallies, "file_id", "left")).withColumns(
+            {"file_id": file_id, "ok": F.isnull("error"), "output_name": output_name("file_path")}
+        )
     )
-    (output / _OUTPUT_LIST).write_json([output_name(name) for name in names])
-    stored = spark.read.schema(records.schema).parquet(str(output))
-    row_counts = dict(stored.groupBy("file_path").count().collect())
-    for folder in output.matches("file_path=*"):
-        (output / folder).move_to(output / output_name(unquote(folder.partition("=")[2])))
-
-    no_events = small_table(spark, [], schemas.EVENTS)
-    empty = [str(output / output_name(name)) for name in names if name not in row_counts]
-    side_by_side(spark, lambda path: no_events.write.parquet(path), empty)
-    return {name: row_counts.get(name, 0) for name in names}
+
+
+def _take_place(output: StoragePath, name: str, aside: StoragePath) -> None:
+    """Move a whole output in. If a stop falls between the two moves, the next run ends the work."""
+    _set_aside(output / name, aside)
+    (output / INCOMING / name).move_to(output / name)
+
+
+def _set_aside(earlier: StoragePath, aside: StoragePath) -> None:
+    if earlier.exists():
+        earlier.move_to(aside / earlier.name)

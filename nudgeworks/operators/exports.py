@@ -2,11 +2,9 @@
 
 The operators take `lines` (file_path, line_text), headers included, and `headers` (file_path,
 header, size). Nothing depends on a line's place in its file, so a large file is read by many
-tasks at once.
+tasks at once. A byte-order mark before a header is no part of it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from nudgeworks.operators.joins import attach_small
 from nudgeworks.operators.shapes import evaluated_once
 from nudgeworks.session import pin
 
+_BYTE_ORDER_MARK = "\ufeff"
 _COLUMNS = schemas.EVENTS.names
 _PARSERS = {schemas.LONG: parse_integer, schemas.DOUBLE: parse_decimal}
 _NUMBERS = [column.name for column in schemas.EVENTS if column.dataType in _PARSERS]
@@ -65,7 +64,7 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
             reason = reason.when((field != "") & parse(field).isNull(), column.name)
         value = field.try_cast(column.dataType) if parse else field_text(field)
         typed.append(value.alias(column.name))
-    split = evaluated_once(laid_out, "fields", split_fields(F.col("line_text")))
+    split = evaluated_once(laid_out, "fields", _fields())
     return split.select(*lines.columns, "header", reason.alias("reason"), *typed)
 
 
@@ -74,13 +73,6 @@ def good_records(checked: DataFrame) -> DataFrame:
     return _judged(checked).where(F.col("reason").isNull()).select("file_path", *_COLUMNS)
 
 
-def records_of(checked: DataFrame, flawless_files: Sequence[str]) -> DataFrame:
-    """`good_records` of files already known to be flawless, without checking their lines again."""
-    is_record = ~F.col("line_text").isin(F.lit(""), F.col("header"))
-    records = checked.where(F.col("file_path").isin(flawless_files) & is_record)
-    return records.select("file_path", *_COLUMNS)
-
-
 def is_suspect() -> Column:
     """Whether a checked line is a header or a bad record; `bad_lines` needs no others."""
     reason = F.col("reason")
@@ -94,26 +86,34 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return found.select("file_path", "line_no", "reason", "line_text")
 
 
-def file_verdicts(checked: DataFrame) -> DataFrame:
-    """(file_path, error), where the error is null for a good header with only good records."""
+def file_verdicts(tallies: DataFrame) -> DataFrame:
+    """(file_path, row_count, error) from the `count` of lines per file and `reason`.
 
-    def tally(reason: str) -> Column:
-        # A good header is among the lines, and fails at the first number like any line of words.
-        lines = f"count_if(reason = '{reason}') - {int(reason == _NUMBERS[0])}"
-        return F.expr(f"nullif({lines}, 0) || ' record(s) with bad {reason}'")
+    The error is null for a good header with only good records.
+    """
+
+    def lines(reason: str | None) -> Column:
+        return F.sum(F.when(F.col("reason").eqNullSafe(reason), F.col("count")).otherwise(0))
 
-    faults = F.concat_ws(", ", *map(tally, ["encoding", "fields", *_NUMBERS]))
-    error = F.when(
-        F.bool_or(F.col("reason") == "header"),
-        f"the header does not consist of the columns {', '.join(_COLUMNS)}",
-    ).when(faults != "", faults)
-    return _judged(checked).groupBy("file_path").agg(error.alias("error"))
+    def fault(reason: str) -> Column:
+        # A good header is among the lines, and fails at the first number like any line of words.
+        records = F.nullifzero(lines(reason) - int(reason == _NUMBERS[0]))
+        return F.concat(records.cast("string"), F.lit(f" record(s) with bad {reason}"))
+
+    faults = F.concat_ws(", ", *map(fault, ["encoding", "fields", *_NUMBERS]))
+    error = (
+        F.when(F.sum("count").isNull(), "the file is empty")
+        .when(lines("header") > 0, f"the header is not the columns {', '.join(_COLUMNS)}")
+        .when(faults != "", faults)
+    )
+    row_count = F.when(error.isNull(), lines(None))
+    return tallies.groupBy("file_path").agg(row_count.alias("row_count"), error.alias("error"))
 
 
 def schema_drift(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file and column, the type that its values suggest beside the declared one."""
     headers = pin(headers)
-    layouts = headers.select("file_path", "size", _header_names().alias("names"))
+    layouts = headers.select("file_path", "header", "size", _header_names().alias("names"))
     # Each header is among the lines. A second copy with a negative sign takes it out of the
     # counts again, and leaves a row for every column of a file without records.
     signed = lines.select("file_path", "line_text", F.lit(1).alias("sign")).union(
@@ -121,7 +121,7 @@ def schema_drift(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     laid_out = attach_small(signed, layouts, ["file_path"], "size", ["line_text"])
     cells = (
-        evaluated_once(laid_out, "fields", split_fields(F.col("line_text")))
+        evaluated_once(laid_out, "fields", _fields())
         .where(F.size("fields") == F.size("names"))
         .select("file_path", "names", "sign", F.posexplode("fields").alias("place", "field"))
         .withColumn("value", field_text(F.col("field")))
@@ -157,5 +157,15 @@ def _judged(checked: DataFrame) -> DataFrame:
     return evaluated_once(checked, "reason", F.col("reason"))
 
 
+def _unmarked_header() -> Column:
+    return F.ltrim("header", F.lit(_BYTE_ORDER_MARK))
+
+
 def _header_names() -> Column:
-    return F.transform(split_fields(F.col("header")), field_text)
+    return F.transform(split_fields(_unmarked_header()), field_text)
+
+
+def _fields() -> Column:
+    line = F.col("line_text")
+    as_header = split_fields(_unmarked_header())
+    return F.when(line == F.col("header"), as_header).otherwise(split_fields(line))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.jobs.ingest import check_folder, convert_exports
+from nudgeworks.jobs.ingest import convert_exports, output_name, scan_exports
 from nudgeworks.operators import events, exports
-from nudgeworks.session import scratch_folder
+from nudgeworks.session import scratch_folder, side_by_side
 from nudgeworks.sources import event_table, raw_folder
 from nudgeworks.sources.tables import load, read_events, table_path, write_table
 from nudgeworks.streaming.ingest import ExportIngest
@@ -15,17 +15,17 @@ from nudgeworks.streaming.ingest import ExportIngest
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each export to its own Parquet output, and report on every file."""
     folder = scratch_folder(spark, "csv-to-parquet")
-    raw_folder.restore_archive(load(spark, data_dir, "export_lines"), f"{folder}/raw")
+    paths = raw_folder.restore_archive(load(spark, data_dir, "export_lines"), f"{folder}/raw")
     report = convert_exports(spark, f"{folder}/raw", f"{folder}/events")
-    return raw_folder.with_archived_names(report, "file_path", "output_name")
+    report = raw_folder.with_archived_names(report, paths)
+    return report.withColumn("output_name", F.when(F.col("ok"), output_name("file_path")))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All good records of the exports as one typed table, also those of damaged files."""
     folder = scratch_folder(spark, "csv-scan")
-    raw_folder.restore_archive(load(spark, data_dir, "export_lines"), f"{folder}/raw")
-    records = exports.good_records(check_folder(raw_folder.read_lines(spark, f"{folder}/raw")))
-    return raw_folder.with_archived_names(records, "file_path")
+    paths = raw_folder.restore_archive(load(spark, data_dir, "export_lines"), f"{folder}/raw")
+    return raw_folder.with_archived_names(scan_exports(spark, f"{folder}/raw"), paths)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,8 @@ def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = raw_folder.restore_archive(load(spark, data_dir, "export_lines"), str(outbox))
     raw.make_folder()
     job = ExportIngest(spark, f"{folder}/job")
-    for wave in (paths[len(paths) // 2 :], paths[: len(paths) // 2]):
-        for path in wave:
-            (outbox / path).move_to(raw / path)
+    for wave in (list(paths)[1::2], list(paths)[::2]):
+        side_by_side(spark, lambda path: (outbox / path).move_to(raw / path), wave)
         job.start(*job.watch(str(raw))).awaitTermination()
     days = job.result().groupBy("file_path", "event_date")
     totals = days.agg(
@@ -58,7 +57,7 @@ def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(events.is_type("purchase")).alias("purchases"),
         F.zeroifnull(F.sum("price")).alias("price_total"),
     )
-    return raw_folder.with_archived_names(totals, "file_path")
+    return raw_folder.with_archived_names(totals, paths)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

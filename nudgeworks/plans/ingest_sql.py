@@ -29,9 +29,10 @@ def _is_integer(text: str) -> str:
 
 _LINES = """
 split AS (
-    SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN [
+    SELECT *, if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS unmarked,
+        CASE WHEN regexp_full_match(unmarked || ',', '(("([^"]|"")*"|[^,"]*),)+') THEN [
             nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
-            FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)
+            FOR f IN regexp_extract_all(unmarked || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)
         ] END AS fields
     FROM export_lines WHERE file_path LIKE '%.csv' AND file_path NOT LIKE '%/%'),
 lines AS (

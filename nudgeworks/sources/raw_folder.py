@@ -1,17 +1,29 @@
 """The landing folder of raw CSV exports, read as lines of text."""
 
+import hashlib
 import re
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BinaryType
 
+from nudgeworks import schemas
 from nudgeworks.errors import MissingInputError
-from nudgeworks.session import pin
+from nudgeworks.operators.joins import attach_small
+from nudgeworks.operators.shapes import small_table
+from nudgeworks.session import pin, side_by_side
+from nudgeworks.sources.tables import percent_decoded
 from nudgeworks.storage import OwnedFolder, StoragePath
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+# No good header is as long.
+_HEADER_BYTES = 1024
+_HEADERS = schemas.record(file_path=schemas.STRING, header=BinaryType(), size=schemas.LONG)
+_NAMES = schemas.record(file_path=schemas.STRING, archived=schemas.STRING, weight=schemas.INT)
+# Paths that every file system and locale takes as they are.
+_PORTABLE = re.compile(r"(\w[\w=-]{0,99}/)?\.?\w[\w.=-]{0,99}", re.ASCII)
 
 
 def list_exports(spark: SparkSession, raw_dir: str) -> list[str]:
@@ -19,33 +31,53 @@ def list_exports(spark: SparkSession, raw_dir: str) -> list[str]:
     return [n for n in _existing(spark, raw_dir).names(files_only=True) if n.endswith(".csv")]
 
 
-def read_lines(
-    spark: SparkSession, raw_dir: str, reader: DataFrameReader | DataStreamReader | None = None
-) -> DataFrame:
+def hidden_exports(spark: SparkSession, raw_dir: str) -> list[StoragePath]:
+    """The exports that Spark does not list, because their names start with '_' or '.'."""
+    folder = _existing(spark, raw_dir)
+    files = (folder / name for name in folder.matches("{[_.]*.csv,.csv}"))
+    return [file for file in files if file.is_hidden() and not file.is_folder()]
+
+
+def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """(file_path, block, line_text) for every line of the top-level '.csv' files.
 
-    `block` is the offset of the piece of the file that one task reads. With a stream reader the
-    result is a stream.
+    `block` is the offset of the piece of the file that one task reads.
     """
-    folder = str(_existing(spark, raw_dir))
-    depth = re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/").count("/") + 1
+    lines, hidden = read_listed_lines(spark, raw_dir, spark.read), hidden_exports(spark, raw_dir)
+    return lines.union(read_hidden_lines(spark, hidden)) if hidden else lines
+
+
+def read_listed_lines(
+    spark: SparkSession, raw_dir: str, reader: DataFrameReader | DataStreamReader
+) -> DataFrame:
+    """`read_lines` without the `hidden_exports`. With a stream reader the result is a stream."""
+    folder = _existing(spark, raw_dir)
+    depth = re.sub(_SCHEME_AND_HOST, "", str(folder)).rstrip("/").count("/") + 1
     top_level = F.col("_metadata.file_path").rlike(rf"(?>{_SCHEME_AND_HOST})(/[^/]+){{{depth}}}\z")
-    # Spark reports names as they appear in a URI, where a plus sign is not a space.
-    name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    # A carriage return ends a line only before a line feed.
-    line = F.col("value")
-    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return (
-        (reader or spark.read)
-        .text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .where(top_level)
-        .select(
-            F.when(name.contains("%"), decoded).otherwise(name).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            trimmed.alias("line_text"),
-        )
-    )
+    files = reader.text(str(folder), lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return _as_lines(files.where(top_level), percent_decoded(F.col("_metadata.file_name")))
+
+
+def read_hidden_lines(spark: SparkSession, files: Sequence[StoragePath]) -> DataFrame:
+    """`read_lines` of hidden files, which a mount table shows to Spark under numbers for names."""
+    options = {f"fs.viewfs.mounttable.raw.link./{n}": file.as_uri() for n, file in enumerate(files)}
+    reader = spark.read.options(**options, **{"fs.viewfs.impl.disable.cache": "true"})
+    mounted = reader.text([f"viewfs://raw/{n}" for n in range(len(files))], lineSep="\n")
+    names = F.lit([file.name for file in files])
+    return _as_lines(mounted, names[F.col("_metadata.file_name").cast("int")])
+
+
+def peek_headers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """(file_path, header, size) for each export, from just the first kilobyte of each."""
+    folder = _existing(spark, raw_dir)
+
+    def peek(name: str) -> dict:
+        file = folder / name
+        header = file.read_bytes(_HEADER_BYTES).partition(b"\n")[0].removesuffix(b"\r")
+        return {"file_path": name, "header": header, "size": file.size()}
+
+    headers = small_table(spark, side_by_side(spark, peek, list_exports(spark, raw_dir)), _HEADERS)
+    return headers.withColumn("header", F.col("header").cast("string"))
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
@@ -54,7 +86,7 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """(file_path, header, size) for each file of `read_lines`."""
+    """(file_path, header, size) for each file of `read_lines`, from a pass over the lines."""
     opening = F.when(F.col("block") == 0, F.col("position"))
     # Collecting the offsets, one per block, also makes Spark hash this aggregate; on text
     # alone it would sort all lines.
@@ -89,43 +121,57 @@ def number_lines(lines: DataFrame, keep: Column) -> DataFrame:
     )
 
 
-def restore_archive(lines: DataFrame, raw_dir: str) -> list[str]:
-    """Write an archive of (file_path, line_no, line_text) out as files, and return their paths.
+def restore_archive(lines: DataFrame, raw_dir: str) -> dict[str, str]:
+    """Write an archive of (file_path, line_no, line_text) out as files.
 
     Tasks write consecutive runs of lines and the file system joins them. Where it cannot, as on
-    object stores, a file has a single writer and is streamed out by one task. Characters that
-    Hadoop would hide or refuse in a path are percent-encoded.
+    object stores, a file has a single writer and is streamed out by one task. A path that some
+    file system would refuse is replaced by a short one that counts as an export just if it did.
+    The result maps each file's path to the one that the archive has.
     """
-    folder = StoragePath(lines.sparkSession, raw_dir)
+    spark = lines.sparkSession
+    folder = StoragePath(spark, raw_dir)
     staging = OwnedFolder(folder, "_restoring")
-    parts, order = staging / "parts", ["file_path", "line_no"]
+    parts, order = staging / "parts", ["file_id", "line_no"]
+
+    def place(path: str) -> str:
+        file_id, stored = hashlib.md5(path.encode()).hexdigest(), path
+        if not _PORTABLE.fullmatch(path):
+            stored = f"~{file_id}{'/~' * ('/' in path)}{'.csv' * path.endswith('.csv')}"
+        _joined(parts / f"file_id={file_id}").move_to(folder / stored)
+        return stored
+
     try:
         (
-            lines.withColumn("file_path", _portable(F.col("file_path")))
+            lines.select(F.md5("file_path").alias("file_id"), "line_no", "line_text")
             .repartitionByRange(*order if folder.can_concatenate() else order[:1])
             .sortWithinPartitions(*order)
             .drop("line_no")
-            .write.partitionBy("file_path")
+            .write.partitionBy("file_id")
             .text(str(parts), lineSep="\r\n")
         )
-        paths = {name: unquote(name.partition("=")[2]) for name in parts.matches("file_path=*")}
-        for name, path in paths.items():
-            _joined(parts / name).move_to(folder / path)
-        return list(paths.values())
+        paths = [path for (path,) in lines.where("line_no = 1").select("file_path").collect()]
+        return dict(sorted(zip(side_by_side(spark, place, paths), paths)))
     finally:
         staging.remove()
 
 
-def with_archived_names(rows: DataFrame, *columns: str) -> DataFrame:
-    """Turn the paths of restored files back into those that the archive has."""
-    return rows.withColumns({name: F.url_decode(name) for name in columns})
+def with_archived_names(rows: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Turn the `file_path` of restored files back into the one that the archive has."""
+    changed = [dict(file_path=p, archived=paths[p], weight=1) for p in paths if p != paths[p]]
+    if not changed:
+        return rows
+    names = small_table(rows.sparkSession, changed, _NAMES)
+    named = attach_small(rows, names, ["file_path"], "weight", rows.columns)
+    return named.withColumn("file_path", F.coalesce("archived", "file_path")).drop("archived")
 
 
-def _portable(path: Column) -> Column:
-    encoded = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
-    for character, where in (("*", r"()\*"), ("_", "(^|/)_"), (".", r"(^|/)\.")):
-        encoded = F.regexp_replace(encoded, where, f"$1%{ord(character):X}")
-    return F.when(path.rlike(r"^[A-Za-z0-9][\w.-]*+\z"), path).otherwise(encoded)
+def _as_lines(files: DataFrame, name: Column) -> DataFrame:
+    # A carriage return ends a line only before a line feed.
+    line = F.col("value")
+    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    block = F.col("_metadata.file_block_start")
+    return files.select(name.alias("file_path"), block.alias("block"), trimmed.alias("line_text"))
 
 
 def _joined(folder: StoragePath) -> StoragePath:

@@ -8,34 +8,54 @@ from nudgeworks.operators.events import with_parsed_time
 from nudgeworks.operators.exports import good_records
 from nudgeworks.operators.shapes import small_table
 from nudgeworks.sources.incremental import Ledger
-from nudgeworks.sources.raw_folder import read_lines
+from nudgeworks.sources.raw_folder import hidden_exports, read_hidden_lines, read_listed_lines
 from nudgeworks.streaming.base import StreamJob, file_reader
 
 _RECORDS = schemas.record(schemas.EXPORT_LINES["file_path"], *schemas.EVENTS)
 
 
 class ExportIngest(StreamJob):
-    """Adds the good records of each new export to an event table once; quarantines bad lines."""
+    """Adds the good records of each new export to an event table once; quarantines bad lines.
+
+    Spark's file source does not notice names that start with '_' or '.'. The job takes such
+    exports in by itself, when it begins to watch and with every batch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.quarantine = Ledger(spark, f"{folder}/quarantine")
         self.table = Ledger(spark, f"{folder}/events")
+        self._raw_dir: str | None = None
 
     def watch(self, raw_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The stream of lines of the exports that land, whole, in a raw folder."""
-        return [read_lines(self.spark, raw_dir, file_reader(self.spark, files_per_batch))]
+        self._raw_dir = raw_dir
+        self._add_hidden_exports()
+        return [read_listed_lines(self.spark, raw_dir, file_reader(self.spark, files_per_batch))]
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        self._add_hidden_exports()
         # A batch holds whole files, so every line comes with its header.
         checked = check_folder(rows)
         self.quarantine.commit(find_bad_lines(checked), batch)
-        self.table.commit(with_parsed_time(good_records(checked)), batch)
+        self.table.commit(_events(checked), batch)
 
     def result(self) -> DataFrame:
-        if self.table.last_batch < 0:
+        if not self.table.exists():
             return with_parsed_time(small_table(self.spark, [], _RECORDS))
         return self.table.rows()
+
+    def _add_hidden_exports(self) -> None:
+        hidden = hidden_exports(self.spark, self._raw_dir) if self._raw_dir else []
+        for ledger, rows_of in ((self.quarantine, find_bad_lines), (self.table, _events)):
+            taken = ledger.note.get("hidden_exports", [])
+            if new := [file for file in hidden if file.name not in taken]:
+                rows = rows_of(check_folder(read_hidden_lines(self.spark, new)))
+                ledger.amend(rows, {"hidden_exports": taken + [file.name for file in new]})
+
+
+def _events(checked: DataFrame) -> DataFrame:
+    return with_parsed_time(good_records(checked))

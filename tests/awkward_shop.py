@@ -125,6 +125,11 @@ def _export_lines():
         "plain.csv": [HEADER, *good],
         "other order+50% [a=b]: é*.csv.csv": [reordered, "t,4,2.5,,6,toys,5,cart,soon"],
         "_underscore.csv": [HEADER, line(user="8")],
+        ".dotted.csv": [HEADER, line(user="9")],
+        "day=2.csv": [HEADER, line(user="10")],
+        "выгрузка_событий_магазина_апрель.csv": [HEADER, line(user="11")],
+        "marked.csv": ["\ufeff" + HEADER, line(user="12")],
+        "marked and quoted.csv": ["\ufeff" + reordered],
         "header only.csv": [HEADER, ""],
         "damaged.csv": [HEADER, *good[:3], *bad, good[3]],
         "twice.csv": [HEADER, line(), HEADER],

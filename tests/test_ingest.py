@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.errors import JobError, MissingInputError
+from nudgeworks.errors import MissingInputError
 from nudgeworks.functions.csv_fields import field_text, split_fields
-from nudgeworks.jobs.features import build_features_from_exports
-from nudgeworks.jobs.ingest import convert_exports, quarantine_exports
+from nudgeworks.jobs.features import build_features, build_features_from_exports
+from nudgeworks.jobs.ingest import add_exports, convert_exports, output_totals, quarantine_exports
 from nudgeworks.operators.shapes import small_table
 from nudgeworks.plans import ingest, ingest_sql
 from nudgeworks.session import overridden
@@ -20,7 +20,7 @@ from nudgeworks.sources.event_table import load_deliveries, read_event_table
 from nudgeworks.sources.raw_folder import restore_archive
 from nudgeworks.storage import StoragePath
 from tests.awkward_shop import HEADER
-from tests.support import assert_same_rows, by_key, data_dir, event, rows_of, run_sql
+from tests.support import Stopped, assert_same_rows, by_key, data_dir, event, rows_of, run_sql
 
 
 def record(product=1):
@@ -104,11 +104,61 @@ def test_foreign_files_are_never_replaced(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, record()]})
     shared = write_files(tmp_path / "shared", {"features.parquet": ["precious"]})
     for output in (shared, raw, str(tmp_path)):
-        with pytest.raises(JobError, match="is replaced"):
-            convert_exports(spark, raw, output)
+        assert convert_exports(spark, raw, output).first().row_count == 1
+    assert visible(tmp_path / "raw") == ["a.csv", "a.parquet"]
     assert (tmp_path / "shared/features.parquet").read_text() == "precious"
 
 
+def test_any_name_converts_and_reaches_the_features(spark, tmp_path):
+    stems = ["_x", ".y", "day=2", "a [1]+50%", "выгрузка_событий_магазина_апрель"]
+    files = {f"{stem}.csv": ["\ufeff" + HEADER, *[record()] * 100] for stem in stems}
+    raw, events = write_files(tmp_path / "raw", files), f"{tmp_path}/events"
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        chained = rows_of(build_features_from_exports(spark, raw, events, f"{tmp_path}/chained"))
+    outputs = sorted((f"{stem}.parquet", 100, 950) for stem in stems)
+    assert rows_of(output_totals(spark, events)) == outputs
+    assert rows_of(build_features(spark, events, f"{tmp_path}/features")) == chained
+    assert chained[0][:3] == ("s", 3, 500)
+
+
+def test_a_landing_touches_only_the_outputs_of_its_good_files(spark, tmp_path):
+    events, one, two = f"{tmp_path}/events", [HEADER, record()], [HEADER, record(), record()]
+    first = write_files(tmp_path / "first", dict.fromkeys(["sep.csv", "oct.csv", "nov.csv"], one))
+    second = write_files(tmp_path / "second", {"oct.csv": ["bad"], "nov.csv": two, "dec.csv": two})
+    add_exports(spark, first, events)
+    assert add_exports(spark, second, events).where("NOT ok").first().file_path == "oct.csv"
+    counts = dict(output_totals(spark, events).select("output_name", "row_count").collect())
+    assert counts == {"sep.parquet": 1, "oct.parquet": 1, "nov.parquet": 2, "dec.parquet": 2}
+
+
+@pytest.mark.parametrize("stopped_move, rows_after", [("_converting", 1), ("_incoming", 2)])
+def test_a_stopped_conversion_loses_no_output(spark, tmp_path, stopped_move, rows_after):
+    events, move = f"{tmp_path}/events", StoragePath.move_to
+    add_exports(spark, write_files(tmp_path / "raw", {"a.csv": [HEADER, record()]}), events)
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, record(), record()]})
+
+    def stopping(path, target):
+        if stopped_move in str(path):
+            raise Stopped
+        move(path, target)
+
+    with mock.patch.object(StoragePath, "move_to", stopping), pytest.raises(Stopped):
+        add_exports(spark, raw, events)
+    add_exports(spark, write_files(tmp_path / "nothing", {}), events)
+    assert spark.read.parquet(f"{events}/a.parquet").count() == rows_after
+
+
+def test_a_conversion_reads_the_raw_text_once(spark, tmp_path):
+    def bytes_read():
+        by_class = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in by_class)
+
+    raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, *[record()] * 50_000]})
+    before, size = bytes_read(), (tmp_path / "raw/a.csv").stat().st_size
+    convert_exports(spark, raw, f"{tmp_path}/events")
+    assert size <= bytes_read() - before < 1.2 * size
+
+
 def test_features_need_a_converted_file(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"a.csv": [HEADER, record(), record("x")]})
     with pytest.raises(MissingInputError, match="could be converted"):
@@ -129,7 +179,7 @@ def test_lines_keep_their_numbers_in_a_file_read_by_many_tasks(spark, tmp_path):
 def test_a_restored_file_has_its_lines_in_order(table, as_if_large, tmp_path, can_concatenate):
     lines = [dict(file_path="old/a.csv", line_no=n, line_text=str(n)) for n in range(300, 0, -1)]
     with mock.patch.object(StoragePath, "can_concatenate", return_value=can_concatenate):
-        assert restore_archive(table("export_lines", lines), str(tmp_path)) == ["old/a.csv"]
+        assert list(restore_archive(table("export_lines", lines), str(tmp_path))) == ["old/a.csv"]
     assert (tmp_path / "old/a.csv").read_text().split() == [str(n) for n in range(1, 301)]
     assert [path.name for path in tmp_path.iterdir()] == ["old"]
 

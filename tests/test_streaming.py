@@ -12,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from nudgeworks import schemas
 from nudgeworks.errors import MissingInputError
+from nudgeworks.jobs.features import build_features
 from nudgeworks.operators.segments import canonical_segmentation, cluster_moments
 from nudgeworks.operators.trees import Node, TreeEnsemble
+from nudgeworks.plans import segments, streams
 from nudgeworks.plans import streams_sql as sql
 from nudgeworks.sources.incremental import Ledger
 from nudgeworks.sources.models import RunStore, SavedModel
-from nudgeworks.sources.tables import load
+from nudgeworks.sources.tables import load, write_table
 from nudgeworks.streaming.carts import CartAbandonment, CartNudges
 from nudgeworks.streaming.experiments import ExposurePurchases, LiveTests
 from nudgeworks.streaming.features import SessionSignals, UserProfiles
@@ -140,6 +142,22 @@ def test_exports_are_ingested_once_however_old_their_files(spark, tmp_path):
     assert rows_of(job.quarantine.rows()) == [("a.csv", 3, "fields", "broken")]
 
 
+def test_hidden_exports_are_ingested_once_and_feed_the_feature_job(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for names in (["_a.csv"], ["b.csv", ".c.csv"], []):
+        for name in names:
+            record = f"2024-03-01 10:00:00,view,1,,,,,,{name}"
+            (raw / name).write_text(f"{awkward_shop.HEADER}\n{record}\nbroken\n")
+        job = ExportIngest(spark, f"{tmp_path}/job")
+        job.start(*job.watch(str(raw))).awaitTermination()
+    write_table(job.result(), f"{tmp_path}/events")
+    features = build_features(spark, f"{tmp_path}/events", f"{tmp_path}/features")
+    names = [".c.csv", "_a.csv", "b.csv"]
+    assert rows_of(features.select("user_session", "session_depth")) == [(n, 1) for n in names]
+    assert rows_of(job.quarantine.rows()) == [(name, 3, "fields", "broken") for name in names]
+
+
 def test_centres_follow_drift_and_keep_their_names(spark, table, tmp_path):
     def sessions(*kinds):
         return [
@@ -164,6 +182,13 @@ def test_centres_follow_drift_and_keep_their_names(spark, table, tmp_path):
     assert centres["Bargain Hunter"]["drift"] == 0 < centres["Researcher"]["drift"]
 
 
+def test_the_replayed_centres_take_in_every_complete_session(spark, awkward_dir):
+    centres = by_key(streams.adaptive_segments_stream(spark, awkward_dir), "archetype")
+    complete = segments.drop_incomplete_rows(spark, awkward_dir).count()
+    assert len(centres) == 3 and sum(centre["sessions"] for centre in centres.values()) == complete
+    assert max(centres, key=lambda name: centres[name]["session_depth"]) == "Researcher"
+
+
 def test_a_running_job_can_be_read_between_its_batches(spark, tmp_path):
     watched = tmp_path / "events"
     watched.mkdir()
