@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from nudgeworks.functions.times import epoch_seconds, slot_of
 from nudgeworks.operators.events import is_type, with_known_time
 from nudgeworks.operators.experiments import ARMS, ASSIGNMENT, assignments
+from nudgeworks.operators.joins import attach
+from nudgeworks.session import pin
 
 # A purchase is matched to the exposures of its session in this many seconds before it.
 MATCH_SECONDS = 30 * 60
@@ -24,17 +26,34 @@ def purchase_events(events: DataFrame) -> DataFrame:
     )
 
 
+def purchases_after_entry(assigned: DataFrame, purchases: DataFrame) -> DataFrame:
+    """(experiment_id, arm, revenue) of each purchase, once per assignment that came before it.
+
+    A session's assignments, at most two per experiment, are gathered into one row. The purchases
+    of a busy session then get that row by broadcast, and stay spread over the tasks.
+    """
+    entry = F.when(F.isnotnull("arm"), F.struct("experiment_id", "arm", "entered_at"))
+    sessions = (
+        assigned.unionByName(purchases.select("user_session"), allowMissingColumns=True)
+        .groupBy("user_session")
+        .agg(F.collect_list(entry).alias("entries"), F.count_if(F.isnull("arm")).alias("bought"))
+    )
+    return (
+        attach(purchases, sessions, ["user_session"], "bought", spread=["event_time"])
+        .select("event_time", "revenue", F.inline("entries"))
+        .where("event_time >= entered_at")
+        .select("experiment_id", "arm", "revenue")
+    )
+
+
 def return_on_nudges(exposures: DataFrame, events: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Per experiment: each arm's revenue after exposure, the treatment's extra, cost and return."""
+    """Per experiment: each arm's revenue after exposure, the treatment's extra, cost and return.
+
+    Without sessions in both arms there is nothing to compare, and the extra and return are null.
+    """
     listed = exposures.join(experiments, "experiment_id", "left_semi")
-    assigned = assignments(listed).select(*ASSIGNMENT, "entered_at")
-    # A session has at most one row per second here, and two assignments per listed experiment.
-    spending = (
-        purchase_events(events)
-        .groupBy("user_session", "event_time")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-    earned = assigned.join(spending, "user_session").where("event_time >= entered_at")
+    assigned = pin(assignments(listed).select(*ASSIGNMENT, "entered_at"))
+    earned = purchases_after_entry(assigned, pin(purchase_events(events)))
     totals = (
         F.expr(f"sum(if(arm = '{arm}', {name}, 0)) AS {arm}_{name}")
         for arm in ARMS
@@ -47,7 +66,7 @@ def return_on_nudges(exposures: DataFrame, events: DataFrame, experiments: DataF
         .agg(*totals)
     )
     treated = F.col("treatment_sessions")
-    without_nudge = treated * F.try_divide("control_revenue", "control_sessions")
+    without_nudge = F.nullifzero(treated) * F.try_divide("control_revenue", "control_sessions")
     extra, cost = F.col("treatment_revenue") - without_nudge, F.col("nudge_cost") * treated
     return (
         experiments.join(arms, "experiment_id", "left")

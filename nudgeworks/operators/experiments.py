@@ -145,7 +145,8 @@ def nudge_mapping_review(exposures: DataFrame, experiments: DataFrame) -> DataFr
     """Each nudge's uplift in each segment, pooled over experiments by Mantel-Haenszel weights."""
     control, treatment = F.col("control_sessions"), F.col("treatment_sessions")
     weight = control.cast("double") * treatment / (control + treatment)
-    ranking = Window.partitionBy(CLUSTER).orderBy(F.desc("uplift"), "nudge")
+    # Uplifts that differ only by rounding errors are tied.
+    ranking = Window.partitionBy(CLUSTER).orderBy(F.round("uplift", 12).desc(), "nudge")
     current = F.coalesce(*(F.when(F.col(CLUSTER) == n, name) for n, name in CURRENT_NUDGES.items()))
     return (
         _segment_effects(exposures)

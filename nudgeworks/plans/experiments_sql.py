@@ -77,8 +77,9 @@ SELECT experiment_id,
     coalesce(sum(revenue) FILTER (arm = 'control'), 0) AS control_revenue,
     count(*) FILTER (arm = 'treatment') AS treatment_sessions,
     coalesce(sum(revenue) FILTER (arm = 'treatment'), 0) AS treatment_revenue,
-    treatment_revenue - treatment_sessions * control_revenue / nullif(control_sessions, 0)
-        AS extra_revenue,
+    CASE WHEN control_sessions > 0 AND treatment_sessions > 0
+        THEN treatment_revenue - treatment_sessions * control_revenue / control_sessions
+    END AS extra_revenue,
     nudge_cost * treatment_sessions AS total_cost,
     (extra_revenue - total_cost) / nullif(total_cost, 0) AS roi
 FROM experiments LEFT JOIN earned USING (experiment_id) GROUP BY experiment_id, nudge_cost"""
@@ -103,8 +104,8 @@ SELECT psychographic_cluster, nudge, count(*) AS experiment_count,
     sum(control_sessions + treatment_sessions)::BIGINT AS sessions,
     weighted_avg(rate_difference,
         control_sessions * treatment_sessions / (control_sessions + treatment_sessions)) AS uplift,
-    row_number() OVER (PARTITION BY psychographic_cluster ORDER BY uplift DESC, nudge) = 1
-        AS is_best,
+    row_number() OVER (PARTITION BY psychographic_cluster ORDER BY round(uplift, 12) DESC, nudge)
+        = 1 AS is_best,
     nudge = ['reviews', 'timer', 'price_drop'][psychographic_cluster + 1] AS is_current
 FROM ({_SEGMENT_COUNTS}) JOIN experiments USING (experiment_id)
 WHERE psychographic_cluster IN (0, 1, 2) AND rate_difference IS NOT NULL

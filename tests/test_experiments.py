@@ -3,8 +3,17 @@ import math
 import pytest
 
 from nudgeworks import schemas
-from nudgeworks.operators.attribution import match_purchases, purchase_events
-from nudgeworks.operators.experiments import COUNTS, with_rates, with_significance
+from nudgeworks.operators.attribution import match_purchases, purchase_events, return_on_nudges
+from nudgeworks.operators.experiments import (
+    COUNTS,
+    ab_test,
+    ab_test_by_day,
+    ab_test_by_segment,
+    assignment_health,
+    nudge_mapping_review,
+    with_rates,
+    with_significance,
+)
 from nudgeworks.operators.shapes import small_table
 from tests.support import at, event, rows_of
 
@@ -63,3 +72,86 @@ def test_purchases_match_to_the_microsecond(table):
     matches = match_purchases(table("exposures", exposures), purchase_events(bought))
     found = rows_of(matches.select("experiment_id", "purchases", "revenue"))
     assert found == [(1, 2, 20.0), (2, 2, 20.0), (3, 2, 20.0)]
+
+
+def exposure(experiment, arm, name, converted=False, cluster=0, time="2024-03-01 10:00:00"):
+    values = experiment, arm, converted, name, cluster, at(time)
+    return dict(zip(schemas.EXPOSURES.names, values))
+
+
+def arm_of(experiment, arm, sessions, conversions=0):
+    return [exposure(experiment, arm, f"{arm}{n}", n < conversions) for n in range(sessions)]
+
+
+def experiment(number, nudge="timer", cost=None):
+    return {"experiment_id": number, "nudge": nudge, "treatment_share": 0.5, "nudge_cost": cost}
+
+
+def test_the_return_needs_both_arms_and_a_cost(table):
+    both = [row for n in (1, 5, 6) for row in arm_of(n, "control", 2) + arm_of(n, "treatment", 3)]
+    exposures = both + arm_of(2, "control", 1) + arm_of(3, "treatment", 1)
+    bought = [
+        event("2024-03-01 09:59:59", "purchase", "control0", price=1000.0),
+        event("2024-03-01 10:00:00", "purchase", "control0", price=20.0),
+        *[event("2024-03-09 10:00:00", "purchase", "treatment0", price=30.0)] * 2,
+        event("2024-03-09 10:00:00", "purchase", "treatment1", price=None),
+    ]
+    listed = [experiment(n, cost=cost) for n, cost in enumerate([2.0, 2.0, 2.0, 2.0, 0.0, None], 1)]
+    tables = map(table, ["exposures", "shop_events", "experiments"], [exposures, bought, listed])
+    assert rows_of(return_on_nudges(*tables)) == [
+        (1, 2, 20.0, 3, 60.0, 30.0, 6.0, 4.0),
+        (2, 1, 20.0, 0, 0.0, None, 0.0, None),
+        (3, 0, 0.0, 1, 60.0, None, 2.0, None),
+        (4, 0, 0.0, 0, 0.0, None, 0.0, None),
+        (5, 2, 20.0, 3, 60.0, 30.0, 0.0, None),
+        (6, 2, 20.0, 3, 60.0, 30.0, None, None),
+    ]
+
+
+def test_equal_uplifts_go_to_the_first_nudge(table):
+    exposures = arm_of(1, "control", 10) + arm_of(2, "control", 15) + arm_of(3, "treatment", 5, 5)
+    exposures += arm_of(1, "treatment", 10, 1) + arm_of(2, "treatment", 10, 1)
+    listed = [experiment(1, "generic"), experiment(2, "timer"), experiment(3, "reviews")]
+    review = nudge_mapping_review(table("exposures", exposures), table("experiments", listed))
+    assert rows_of(review) == [
+        (0, "generic", 1, 20, pytest.approx(0.1), True, False),
+        (0, "timer", 1, 25, pytest.approx(0.1), False, False),
+    ]
+
+
+def test_a_session_counts_once_per_arm_and_an_empty_arm_has_no_rate(table):
+    logged = [exposure(1, "control", "s", flag) for flag in (None, False, True, True)]
+    logged += [exposure(1, "control", "t"), exposure(1, "Treatment", "u")]
+    found = ab_test(table("exposures", [*logged, exposure(1, "treatment", None)]))
+    assert rows_of(found) == [(1, 2, 1, 0, 0, 0.5, *[None] * 5)]
+
+
+def test_a_session_stays_in_the_cluster_of_its_first_exposure(table):
+    logged = [exposure(1, "control", "s", cluster=cluster) for cluster in (2, 1, None)]
+    logged.append(exposure(1, "control", "s", True, 0, "2024-03-01 10:00:01"))
+    found = ab_test_by_segment(table("exposures", logged))
+    assert rows_of(found) == [(1, 1, 1, 1, 0, 0, *[None] * 4)]
+
+
+def test_days_run_from_first_to_last_exposure_both_included(table):
+    logged = [
+        exposure(1, "control", "s", time="2024-02-28 23:59:59.999999"),
+        exposure(1, "control", "s", True, time="2024-03-01 00:00:00"),
+    ]
+    days = [(str(row[1]), *row[2:]) for row in rows_of(ab_test_by_day(table("exposures", logged)))]
+    assert days == [
+        ("2024-02-28", 1, 0, 0, 0, None, None),
+        ("2024-02-29", 1, 0, 0, 0, None, None),
+        ("2024-03-01", 1, 1, 0, 0, None, None),
+    ]
+
+
+def test_health_counts_crossings_and_has_no_verdict_without_sessions(table):
+    logged = arm_of(1, "control", 19) + [exposure(1, "treatment", "control0")]
+    logged += [exposure(2, "other", "s"), exposure(2, "control", None)]
+    listed = table("experiments", map(experiment, (1, 2, 3)))
+    assert rows_of(assignment_health(table("exposures", logged), listed)) == [
+        (1, 0, 19, 1, 1, pytest.approx(16.2), True),
+        (2, 2, 0, 0, 0, None, None),
+        (3, 0, 0, 0, 0, None, None),
+    ]

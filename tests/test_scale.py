@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nudgeworks.errors import JobError
+from nudgeworks.operators.attribution import purchases_after_entry
 from nudgeworks.operators.drift import feature_correlations
 from nudgeworks.operators.features import session_features
 from nudgeworks.operators.history import timed_activity
@@ -87,6 +88,16 @@ def test_spark_can_split_a_hot_key_that_the_weights_miss(spark, skewed):
         assert "skew=true" in final_plan(counts(found))
 
 
+def test_the_purchases_of_a_hot_session_are_credited_by_many_tasks(spark):
+    session = "string(if(id % 3 = 0, 0, id)) AS user_session"
+    purchases = spark.range(0, ROWS, 1, 16).selectExpr(session, "id AS event_time", "1 AS revenue")
+    assigned = spark.range(ROWS).selectExpr(
+        "explode(array(1, 2)) AS experiment_id", "'control' AS arm", session, "0 AS entered_at"
+    )
+    credited = purchases_after_entry(assigned.distinct(), purchases)
+    assert credited.count() == 2 * ROWS and largest_task_share(credited) < 0.15
+
+
 def test_running_totals_spread_one_group_over_tasks(spark):
     histogram = spark.range(ROWS).selectExpr("string(NULL) AS whole", "id", "2 AS rows")
     totals = running_totals(histogram, ["whole"], "id", "rows")
