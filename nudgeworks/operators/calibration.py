@@ -1,13 +1,17 @@
 """Whether probabilities match observed purchase rates, and a correction where they do not."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nudgeworks.operators.evaluation import score_histogram
-from nudgeworks.operators.ranking import in_ranges, running_totals
+from nudgeworks.operators.ranking import running_totals
+from nudgeworks.operators.shapes import partitions_for
 from nudgeworks.schemas import PROBABILITY
+from nudgeworks.session import pin, ship_package
 
 # Steps are looked up by an equi-join on this many equal cells of [0, 1].
 _LOOKUP_CELLS = 256
@@ -37,12 +41,14 @@ def fit_correction(scored: DataFrame) -> DataFrame:
 
     Pooling adjacent violators gives the same answer in any order. So each range of scores is
     pooled by its own task first, and only the pools that survive meet per run. Their rates are
-    strictly rising fractions, of which n rows can form no more than about n^(2/3).
+    strictly rising fractions, of which n rows can form no more than about n^(2/3). A worker
+    holds those survivors and one Arrow batch, however long the log is.
     """
-    histogram = score_histogram(scored, ["run_id"]).withColumnRenamed(PROBABILITY, "lower")
-    within_ranges = _pool(in_ranges(histogram, ["run_id"], "lower").groupBy("run_id", "range_no"))
+    histogram = pin(score_histogram(scored, ["run_id"]).withColumnRenamed(PROBABILITY, "lower"))
+    ranges = partitions_for(histogram.count(), scored.sparkSession.sparkContext.defaultParallelism)
+    within_ranges = _pool(histogram.repartitionByRange(ranges, "run_id", "lower"))
     rising = Window.partitionBy("run_id").orderBy("lower")
-    return _pool(within_ranges.groupBy("run_id")).select(
+    return _pool(within_ranges.repartition("run_id")).select(
         "run_id",
         F.when(F.row_number().over(rising) == 1, 0.0).otherwise(F.col("lower")).alias("lower"),
         F.lead("lower", default=float("inf")).over(rising).alias("upper"),
@@ -65,21 +71,30 @@ def apply_correction(scored: DataFrame, steps: DataFrame) -> DataFrame:
     return joined.select(*scored.columns, "calibrated_probability")
 
 
-def _pool(groups: GroupedData) -> DataFrame:
-    """Within each group, merge neighbouring pools until their rates rise strictly."""
-
-    def pool_adjacent_violators(pools: pa.Table) -> pa.Table:
-        pools = pools.sort_by("lower")
-        rows, positives = pools["rows"].to_numpy(), pools["positives"].to_numpy()
-        kept: list[tuple[int, int, int]] = []
-        for start, (size, hits) in enumerate(zip(rows.tolist(), positives.tolist())):
-            while kept and kept[-1][2] * size >= hits * kept[-1][1]:
-                start, earlier_size, earlier_hits = kept.pop()
-                size, hits = size + earlier_size, hits + earlier_hits
-            kept.append((start, size, hits))
-        starts, sizes, hits = np.array(kept).T
-        merged = pools.select(["run_id", "lower"]).take(starts)
-        return merged.append_column("rows", [sizes]).append_column("positives", [hits])
-
-    schema = "run_id string, lower double, rows long, positives long"
-    return groups.applyInArrow(pool_adjacent_violators, schema)
+def pool_violators(pools: pa.RecordBatch) -> pa.RecordBatch:
+    """Merge neighbours among pools sorted by run and score, until each run's rates rise strictly.
+
+    Every pass merges all stretches in which the rate does not rise.
+    """
+    runs = pools["run_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    rows, positives = pools["rows"].to_numpy(), pools["positives"].to_numpy()
+    firsts = np.arange(len(pools))
+    while True:
+        rises = np.r_[True, (np.diff(positives / rows) > 0) | (np.diff(runs[firsts]) != 0)]
+        if rises.all():
+            merged = pools.select(["run_id", "lower"]).take(firsts)
+            return pa.record_batch([*merged.columns, rows, positives], schema=pools.schema)
+        starts = np.flatnonzero(rises)
+        firsts = firsts[starts]
+        rows, positives = np.add.reduceat(rows, starts), np.add.reduceat(positives, starts)
+
+
+def _pool(pools: DataFrame) -> DataFrame:
+    def batch_by_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        survivors = []
+        for batch in batches:
+            survivors = [pool_violators(pa.concat_batches([*survivors, batch]))]
+        yield from survivors
+
+    ship_package(pools.sparkSession)
+    return pools.sortWithinPartitions("run_id", "lower").mapInArrow(batch_by_batch, pools.schema)

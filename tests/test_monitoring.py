@@ -1,16 +1,19 @@
 """Estimates stay within their stated error, and corrections apply to new scores."""
 
 import datetime
+import math
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from nudgeworks.operators.calibration import apply_correction, fit_correction
+from nudgeworks.operators.calibration import apply_correction, calibration_report, fit_correction
+from nudgeworks.operators.evaluation import metrics_by_segment, roc_auc, threshold_sweep
 from nudgeworks.operators.sketches import PERCENTS, approx_reach
 from nudgeworks.plans import ingest_sql, monitoring
 from nudgeworks.schemas import FEATURES, LABEL, PROBABILITY
+from nudgeworks.session import overridden
 from tests.support import data_dir, pairwise_auc, rows_of, run_sql, write_data_dir
 
 
@@ -99,3 +102,56 @@ def test_a_correction_covers_scores_that_it_has_not_seen(table):
     assert [value for _, value in rows_of(corrected)] == [0.0, 0.0, 0.5, 0.5, 1.0]
     other_run = apply_correction(new.withColumn("run_id", F.lit("other")), steps)
     assert rows_of(other_run.select("calibrated_probability")) == [(None,)] * 5
+
+
+def log_of(table, **runs):
+    rows = ({"run_id": run, PROBABILITY: p, LABEL: y} for run in runs for p, y in runs[run])
+    return table("prediction_log", rows)
+
+
+def test_a_correction_from_small_batches_equals_the_closed_form(spark, table):
+    rng = np.random.default_rng(1)
+    scores = np.sort(rng.random(11_000))
+    labels = (rng.random(len(scores)) < 0.5 + 0.4 * np.sin(8 * scores) * scores).astype(int)
+    # The fit at i is the greatest, over starts up to i, of the least mean that reaches i.
+    expected = np.zeros(len(scores))
+    for start in range(len(scores)):
+        means = np.cumsum(labels[start:]) / np.arange(1, len(scores) - start + 1)
+        expected[start:] = np.maximum(expected[start:], np.minimum.accumulate(means[::-1])[::-1])
+    scored = log_of(table, a=zip(scores, labels), b=[(0.1, 1), (0.2, 0)])
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = apply_correction(scored, fit_correction(scored)).toPandas()
+    fitted = found.sort_values(["run_id", PROBABILITY]).calibrated_probability
+    assert np.allclose(fitted, [*expected, 0.5, 0.5])
+
+
+def test_tied_scores_count_half_and_one_class_has_no_area(table):
+    scored = log_of(table, a=[(0.2, 0), (0.5, 0), (0.5, 1), (0.9, 1)], b=[(0.3, 0)])
+    assert rows_of(roc_auc(scored, ["run_id"])) == [("a", 2, 2, 0.875), ("b", 0, 1, None)]
+
+
+def test_one_half_predicts_no_purchase_and_empty_denominators_give_zero(table):
+    metrics = (0, 0, 0, 1, 0.0, 0.0, 1.0, pytest.approx(math.log(2)))
+    found = rows_of(metrics_by_segment(log_of(table, a=[(0.5, 0)])))
+    assert found == [("a", "all", *metrics), ("a", "unknown", *metrics)]
+
+
+def test_the_sweep_includes_both_ends_and_nudges_strictly_below(table):
+    swept = rows_of(threshold_sweep(log_of(table, a=[(0.0, 0), (0.29, 1), (1.0, 0)])))
+    assert [row[1] for row in swept] == list(range(101))
+    assert [swept[percent][2:] for percent in (0, 1, 29, 30, 100)] == [
+        (0, 0, 1 / 3, 1.0),
+        (1, 0, 0.5, 1.0),
+        (1, 0, 0.5, 1.0),
+        (2, 1, 0.0, 0.0),
+        (2, 1, 0.0, 0.0),
+    ]
+
+
+def test_tied_scores_share_a_decile_and_no_buyers_give_no_lift(table):
+    scored = log_of(table, a=[(0.75, 1), (0.25, 1), (0.25, 0), (0.25, 0)], b=[(0.5, 0)])
+    assert rows_of(calibration_report(scored)) == [
+        ("a", 1, 1, 0.75, 1.0, 2.0),
+        ("a", 3, 3, 0.25, 1 / 3, 2 / 3),
+        ("b", 1, 1, 0.5, 0.0, None),
+    ]
