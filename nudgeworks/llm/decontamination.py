@@ -91,13 +91,14 @@ def winnow(texts: DataFrame, guarantees: Sequence[int], gram_words: int) -> Data
         # The minimum moves when a hash as low comes in, or when it has itself just gone out.
         is_new[guarantee] = (hashes[-1] == low) | (F.get("grams", F.col("step") - 1) < low)
     steps = "sequence(0, greatest(size(words) - guarantee, 0))"
+    is_long_enough = F.size("words") >= F.col("guarantee")
     return (
         texts.withColumn("guarantee", F.explode(F.lit(list(guarantees))))
         .withColumn("grams", _gram_hashes(gram_words))
         .withColumn("step", F.explode(F.expr(steps)))
         .withColumn("is_first", F.col("step") == 0)
         .where(F.col("is_first") | _by_guarantee(is_new))
-        .withColumn("fingerprint", F.when(F.expr("size(words) >= guarantee"), _by_guarantee(lowest)))
+        .withColumn("fingerprint", F.when(is_long_enough, _by_guarantee(lowest)))
         .withColumn("at", F.col("step") + _by_guarantee(at))
         .drop("grams", "step", "guarantee")
     )

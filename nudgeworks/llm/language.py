@@ -23,6 +23,7 @@ MAX_WORD_LETTERS = 40
 # A feature that a language lacks costs as much as one with a frequency of 10 ** -PENALTY.
 PENALTY = 7.0
 _WORD = 0
+_STRETCH = 64
 
 
 def fit_languages(docs: DataFrame, max_ngram: int = 4, max_entries: int = 500_000) -> DataFrame:
@@ -40,11 +41,12 @@ def fit_languages(docs: DataFrame, max_ngram: int = 4, max_entries: int = 500_00
     words = labelled.mapInArrow(_count_words, "lang string, feature string, count long")
     words = pin(words.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
     # Long words go in overlapping stretches, since a substring is found by counting from the start.
-    stretches = f"regexp_extract_all(' ' || feature || ' ', '(?=(.{{1,{63 + max_ngram}}})).{{1,64}}')"
+    stretch = f"(?=(.{{1,{_STRETCH + max_ngram - 1}}})).{{1,{_STRETCH}}}"
+    stretches = f"regexp_extract_all(' ' || feature || ' ', '{stretch}')"
     ngrams = (
         words.selectExpr("lang", "count", f"explode({stretches}) AS stretch")
         .selectExpr("*", "length(stretch) AS length")
-        .selectExpr("*", "explode(sequence(1, least(length, 64))) AS at")
+        .selectExpr("*", f"explode(sequence(1, least(length, {_STRETCH}))) AS at")
         .selectExpr("*", f"explode(sequence(1, least(length - at + 1, {max_ngram}))) AS n")
         .groupBy("lang", "n", F.expr("substring(stretch, at, n) AS feature"))
         .agg(F.sum("count").alias("count"))

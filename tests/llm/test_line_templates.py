@@ -11,7 +11,8 @@ from tests.llm.support import frame, has_clashing_columns, sentence, with_clashi
 
 def plain_removals(texts):
     """The method for short lines without masked tokens, on the tokens themselves."""
-    lines = [(d, n, line.split()) for d, t in enumerate(texts) for n, line in enumerate(t.split("\n"))]
+    pages = enumerate(text.split("\n") for text in texts)
+    lines = [(d, n, line.split()) for d, page in pages for n, line in enumerate(page)]
     lines = [(d, n, (len(tokens), *tokens[:2]), tokens) for d, n, tokens in lines if tokens]
     support = Counter((leaf, *cell) for _, _, leaf, tokens in lines for cell in enumerate(tokens))
     uses = defaultdict(list)

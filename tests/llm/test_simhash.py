@@ -30,8 +30,8 @@ def plain_fingerprint(text):
 
 
 def close_pairs(prints, distance=3):
-    pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance]
+    flips = {(a, b): (prints[a] ^ prints[b]) & ALL_BITS for a, b in combinations(prints, 2)}
+    return [pair for pair, bits in flips.items() if bits.bit_count() <= distance]
 
 
 def test_fingerprints_and_groups_equal_brute_force(spark):

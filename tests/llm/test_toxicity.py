@@ -84,12 +84,14 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
 
 def test_odd_rows(spark, model):
     long = prose(random.Random(4), 30_000)
-    clean = [(1, None), (2, ""), (3, "?! 12"), (None, "ba" * 100_000), (5, long), *[(6, "Bada")] * 2]
+    clean = [(1, None), (2, ""), (3, "?! 12"), (None, "ba" * 100_000), (5, long)]
+    clean += [(6, "Bada")] * 2
     rows = [*clean, (7, long + " You, NITWIT!" * 100), (None, "oaf")]
     docs = with_clashing_columns(frame(spark, rows), "score")
     found = score_toxicity(docs, model).collect()
     assert [0 <= row.score < 0.3 for row in found] == [True] * 7 + [False] * 2
-    assert [row.worst_sentence for row in found[:3] + found[7:]] == [*[None] * 3, "you nitwit", "oaf"]
+    worst = [row.worst_sentence for row in found]
+    assert worst[:3] + worst[7:] == [*[None] * 3, "you nitwit", "oaf"]
     kept = drop_toxic(docs, model).collect()
     assert [row[:2] for row in kept] == clean
     assert all(has_clashing_columns(row) and row.score == "mine" for row in kept)
