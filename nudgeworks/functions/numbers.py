@@ -15,9 +15,14 @@ def sql_double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sql_name(name: str) -> str:
+    """A column's name as SQL and `col` take it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def sql_is_finite(name: str) -> str:
     """SQL that is false for infinities and for NaN, which Spark orders above infinity."""
-    return f"abs(double({name})) < double('infinity')"
+    return f"abs(double({sql_name(name)})) < double('infinity')"
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -24,6 +24,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def utc_now() -> Column:
+    """The time at which the query began, whatever the session's zone is."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros(current_timestamp()), {EPOCH})")
+
+
 def seconds(count: int) -> Column:
     """A duration to add to or subtract from a time."""
     return F.expr(f"INTERVAL {count:d} SECONDS")

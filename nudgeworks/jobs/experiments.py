@@ -1,10 +1,46 @@
-"""Evaluating the nudge experiments."""
+"""Starting and evaluating the nudge experiments."""
+
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgeworks import schemas
+from nudgeworks.errors import MissingInputError
+from nudgeworks.functions.times import utc_now
 from nudgeworks.operators.experiments import ALPHA, ab_test
-from nudgeworks.sources.tables import read_table
+from nudgeworks.operators.nudges import with_decision
+from nudgeworks.operators.rollout import SEED, assign_arms
+from nudgeworks.operators.screening import complete_rows
+from nudgeworks.operators.segments import Segmentation
+from nudgeworks.session import pin
+from nudgeworks.sources.models import RunStore
+from nudgeworks.sources.tables import read_as_stored, read_table
+
+
+def roll_out_nudges(
+    spark: SparkSession,
+    feature_path: str,
+    segmentation: Segmentation,
+    runs_dir: str,
+    experiments_path: str,
+    exposures_path: str,
+    seed: int = SEED,
+) -> DataFrame:
+    """Score new sessions, give those due a nudge an experiment and an arm, and log the exposures.
+
+    They are added to the log with `converted` still null. Sessions that it holds already are not
+    logged again, so a rerun only completes what a stop left undone.
+    """
+    model = RunStore(spark, runs_dir).load().ensemble
+    sessions = segmentation.label(complete_rows(read_as_stored(spark, feature_path)))
+    experiments = read_table(spark, experiments_path, schemas.EXPERIMENTS)
+    assigned = pin(assign_arms(with_decision(sessions, model), experiments, seed))
+    exposures = assigned.dropna(subset="experiment_id").withColumn("exposed_at", utc_now())
+    with suppress(MissingInputError):
+        logged = read_table(spark, exposures_path, schemas.EXPOSURES).select("user_session")
+        exposures = exposures.join(logged.distinct(), "user_session", "left_anti")
+    exposures.to(schemas.EXPOSURES).write.parquet(exposures_path, mode="append")
+    return assigned
 
 
 def evaluate_experiments(

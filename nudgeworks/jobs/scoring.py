@@ -12,7 +12,7 @@ from nudgeworks.operators.screening import complete_rows
 from nudgeworks.operators.segments import Segmentation
 from nudgeworks.session import pin, releasing_pins
 from nudgeworks.sources.models import RunStore
-from nudgeworks.sources.tables import read_table, write_table
+from nudgeworks.sources.tables import read_as_stored, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,14 @@ def score_requests(
     output_path: str,
     quarantine_path: str,
     run_id: str | None = None,
+    experiment: str | None = None,
 ) -> DataFrame:
-    """Answer every request with the model of `run_id`, by default the newest finished run.
+    """Answer every request with the model of `run_id`, or the one that `experiment` serves.
 
     Rejected requests get a row without an answer and go to the quarantine. Without the model,
     nothing is written.
     """
-    model = RunStore(spark, runs_dir).load(run_id)
+    model = RunStore(spark, runs_dir).load(run_id, experiment)
     raw = read_table(spark, input_path, schemas.SCORE_REQUESTS)
     log.info("Scoring %s with run %s", input_path, model.run_id)
     with releasing_pins():
@@ -60,11 +61,12 @@ def score_sessions(
     runs_dir: str,
     output_path: str,
     run_id: str | None = None,
+    experiment: str | None = None,
 ) -> DataFrame:
     """Give each complete row of a feature table a segment, a probability and a nudge."""
-    model = RunStore(spark, runs_dir).load(run_id)
-    features = read_table(spark, input_path, schemas.SESSION_FEATURES)
-    decided = with_decision(segmentation.assign(complete_rows(features)), model.ensemble)
+    model = RunStore(spark, runs_dir).load(run_id, experiment)
+    features = read_as_stored(spark, input_path)
+    decided = with_decision(segmentation.label(complete_rows(features)), model.ensemble)
     stored = write_table(decided.select("user_session", schemas.CLUSTER, *DECISION), output_path)
     log.info("%d incomplete sessions could not be scored", features.count() - stored.count())
     return stored

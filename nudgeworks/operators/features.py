@@ -188,6 +188,14 @@ def derive_features(sessions: DataFrame) -> DataFrame:
     )
 
 
+def with_products_viewed(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Add an optional feature: the number of different products that a session viewed."""
+    views = events.where("event_type = 'view' AND user_session IS NOT NULL")
+    viewed = F.count_distinct("product_id").alias("products_viewed")
+    counts = views.groupBy("user_session").agg(viewed)
+    return sessions.join(counts, "user_session", "left").fillna({"products_viewed": 0})
+
+
 def fill_defaults(features: DataFrame) -> DataFrame:
     """Replace null features, but not NaN or infinity, by their defaults."""
     present = set(features.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nudgeworks.errors import JobError
-from nudgeworks.functions.numbers import sql_double
+from nudgeworks.functions.numbers import sql_double, sql_name
 
 MAX_GROUPS = 256
 
@@ -57,7 +57,8 @@ class Moments:
         """`z_score` of the named column."""
         if not self.variance:
             return F.lit(0.0)
-        return F.expr(f"(double({name}) - {sql_double(self.mean)}) / {sql_double(self.deviation)}")
+        centred = f"double({sql_name(name)}) - {sql_double(self.mean)}"
+        return F.expr(f"({centred}) / {sql_double(self.deviation)}")
 
 
 # The moments of several columns, by name and in order.
@@ -89,6 +90,7 @@ def standardize(rows: DataFrame, scaling: Scaling) -> DataFrame:
 
 
 def _moments_of(name: str) -> Column:
+    name = sql_name(name)
     statistics = (f"{of}(double({name}))" for of in ("count", "avg", "var_pop", "min", "max"))
     return F.expr(f"struct({', '.join(statistics)}) AS {name}")
 

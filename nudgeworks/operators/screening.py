@@ -1,24 +1,48 @@
 """Which feature rows are fit for modelling."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, FractionalType, NumericType, StructType
 
 from nudgeworks import schemas
-from nudgeworks.functions.numbers import sql_is_finite
+from nudgeworks.errors import JobError
+from nudgeworks.functions.numbers import sql_is_finite, sql_name
 from nudgeworks.operators.shapes import aggregate_to_rows
 
+# What the jobs themselves add to a feature table.
+_BOOKKEEPING = (schemas.CLUSTER, "last_load_date")
+
+
+def chosen_features(table: DataFrame, excluded: Collection[str]) -> list[str]:
+    """The columns of a feature table outside `excluded`, which must be numeric or boolean."""
+    chosen = [field for field in table.schema if field.name not in (*excluded, *_BOOKKEEPING)]
+    for field in chosen:
+        if not isinstance(field.dataType, (NumericType, BooleanType)):
+            kind = field.dataType.simpleString()
+            raise JobError(f"{field.name} is {kind}, neither numeric nor boolean; exclude it")
+    if not chosen:
+        raise JobError("The exclusion list leaves no feature")
+    return [field.name for field in chosen]
+
+
+def require_columns(rows: DataFrame, names: Collection[str], user: str) -> None:
+    """Fail clearly unless `rows` has the columns that `user`, such as 'The model', needs."""
+    if lacking := sorted(set(names) - set(rows.columns)):
+        raise JobError(f"{user} needs {', '.join(lacking)}, which these rows do not have")
+
 
-def is_complete() -> Column:
-    """Whether none of a row's eleven feature-table columns is null, NaN or infinite."""
-    fields = schemas.SESSION_FEATURES
-    present = [f"{field.name} IS NOT NULL" for field in fields]
-    finite = [sql_is_finite(field.name) for field in fields if field.dataType == schemas.DOUBLE]
+def is_complete(fields: StructType = schemas.SESSION_FEATURES) -> Column:
+    """Whether none of a row's `fields` is null, NaN or infinite."""
+    present = [f"{sql_name(field.name)} IS NOT NULL" for field in fields]
+    finite = [sql_is_finite(f.name) for f in fields if isinstance(f.dataType, FractionalType)]
     return F.expr(" AND ".join(present + finite))
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
-    """The rows that models may use."""
-    return features.where(is_complete())
+    """The rows that models may use: those that are complete in all their columns."""
+    return features.where(is_complete(features.schema))
 
 
 def screening_report(features: DataFrame) -> DataFrame:

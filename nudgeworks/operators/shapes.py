@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
+# Fits are laid out as if for this many cores, however many there are.
+FIT_CORES = 256
 
 
 def as_doubles(names: Iterable[str]) -> list[Column]:
@@ -44,10 +46,10 @@ def in_fitting_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Lay out `count` rows for an iterative fit, by their unique `key` instead of their order.
 
     MLlib draws its samples partition by partition, so a seed alone does not make a fit repeatable.
+    The layout follows from the rows alone, so the same rows give the same model on any cluster.
     Small inputs get few partitions, because a fit pays for every task hundreds of times.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(partitions_for(count, cores), key).sortWithinPartitions(key)
+    return rows.repartition(partitions_for(count, FIT_CORES), key).sortWithinPartitions(key)
 
 
 def partitions_for(count: int, cores: int) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nudgeworks.errors import JobError
+from nudgeworks.functions.numbers import sql_name
 
 _LEAVES_PER_WORD = 64
 # A lookup table grows with the square of the words in it, so a large model gets several.
@@ -47,6 +48,8 @@ class TreeEnsemble:
 
     base_margin: float
     trees: Sequence[Sequence[Node]]
+    # All the columns that the model was fitted on, where that is known.
+    fitted_on: tuple[str, ...] = ()
 
     @cached_property
     def inputs(self) -> list[str]:
@@ -62,7 +65,8 @@ class TreeEnsemble:
         if not self.inputs:
             margin = self.base_margin + sum(tree[0].leaf for tree in self.trees)
             return 1 / (1 + F.exp(F.lit(-margin)))
-        return self._function(*((replaced or {}).get(name, name) for name in self.inputs))
+        columns = {name: F.col(sql_name(name)) for name in self.inputs} | dict(replaced or {})
+        return self._function(*(columns[name] for name in self.inputs))
 
     @cached_property
     def _function(self):

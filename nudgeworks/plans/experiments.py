@@ -1,12 +1,22 @@
-"""Queries that evaluate the nudge experiments."""
+"""Queries that start and evaluate the nudge experiments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgeworks.jobs.experiments import evaluate_experiments
-from nudgeworks.operators import attribution, experiments
+from nudgeworks.jobs.experiments import evaluate_experiments, roll_out_nudges
+from nudgeworks.operators import attribution, experiments, rollout
+from nudgeworks.operators.segments import canonical_segmentation
+from nudgeworks.session import scratch_folder
 from nudgeworks.sources.tables import load, table_path
 
 
+def nudge_rollout(spark: SparkSession, data_dir: str, seed: int = rollout.SEED) -> DataFrame:
+    """The experiment, arm and shown nudge of each new session that is due one, also logged."""
+    segmentation = canonical_segmentation(load(spark, data_dir, "training_sessions"))
+    features, listed = (table_path(data_dir, name) for name in ("stored_features", "experiments"))
+    exposures = f"{scratch_folder(spark, 'nudge-rollout')}/exposures"
+    return roll_out_nudges(spark, features, segmentation, data_dir, listed, exposures, seed)
+
+
 def ab_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, conversions and conversion rate in both arms of each experiment."""
     assigned = experiments.assignments(load(spark, data_dir, "exposures"))

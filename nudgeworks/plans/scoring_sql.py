@@ -18,10 +18,10 @@ def nudge(probability: str = "purchase_probability") -> str:
 DECISION_COLUMNS = f"""purchase_probability, purchase_probability < 0.5 AS predicted_abandonment,
     {nudge()} AS prescriptive_nudge"""
 
-_INPUT_LIST = f"[{', '.join(f'{name}::DOUBLE' for name in MODEL_INPUTS)}]"
+INPUT_LIST = f"[{', '.join(f'{name}::DOUBLE' for name in MODEL_INPUTS)}]"
 
 
-def scores(source: str, key: str, newer_runs: int = 0, inputs: str = _INPUT_LIST) -> str:
+def scores(source: str, key: str, newer_runs: int = 0, inputs: str = INPUT_LIST) -> str:
     """A subquery of (`key`, run_id, purchase_probability) that walks every tree for every row."""
     return f"""(
         WITH RECURSIVE run AS (

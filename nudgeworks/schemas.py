@@ -54,7 +54,9 @@ CLUSTER = "psychographic_cluster"
 PROBABILITY = "purchase_probability"
 LABEL = "is_purchased"
 
-# What sessions are segmented by.
+# The columns of a feature table that models do not see, unless a job is given another list.
+NOT_FEATURES = ("user_session", "user_id", "time_of_day")
+# What that leaves of the standard table, and so what its sessions are segmented by.
 FEATURES = [
     "session_depth",
     "session_avg_hesitation_time",
@@ -87,7 +89,20 @@ MODEL_RUNS = record(
     test_precision=DOUBLE,
     test_recall=DOUBLE,
     test_accuracy=DOUBLE,
+    experiment_name=STRING,
+    inputs=T.ArrayType(STRING),
+    max_fit_rows=LONG,
+    fit_rows=LONG,
+    # Only for a run that challenged the served one, which is measured on the same test rows.
+    champion_run_id=STRING,
+    champion_roc_auc=DOUBLE,
+    champion_precision=DOUBLE,
+    champion_recall=DOUBLE,
+    champion_accuracy=DOUBLE,
+    promoted=BOOLEAN,
 )
+METRICS = ["roc_auc", "precision", "recall", "accuracy"]
+MODEL_METRICS = record(run_id=STRING, measured_at=TIME, **dict.fromkeys(METRICS, DOUBLE))
 TREE_NODE = record(feature=STRING, threshold=DOUBLE, below=INT, above=INT, leaf=DOUBLE)
 MODEL_TREES = record(run_id=STRING, tree_no=INT, nodes=T.ArrayType(TREE_NODE))
 

@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
@@ -16,8 +17,10 @@ from nudgeworks.sources.tables import read_table, table_path
 from nudgeworks.storage import StoragePath
 
 FINISHED = "FINISHED"
+DEFAULT_EXPERIMENT = "default"
 # A model is sent to every task. This is fifty times the most that the standard settings can give.
 MAX_MODEL_NODES = 1_000_000
+_TABLES = schemas.TABLES | {"model_metrics": schemas.MODEL_METRICS}
 
 
 class SavedModel(NamedTuple):
@@ -30,6 +33,8 @@ class SavedModel(NamedTuple):
 class RunStore:
     """A folder with the tables `model_runs` and `model_trees`, to which runs are only added.
 
+    Each run belongs to a named experiment, which serves its own newest model. A challenger that
+    was not promoted is kept, but loaded only by its id. Later measurements go to `model_metrics`.
     Tables that are single files can be read, but not added to.
     """
 
@@ -39,7 +44,40 @@ class RunStore:
 
     def runs(self) -> DataFrame:
         """The record of every run."""
-        return self._table("model_runs")
+        return self._table("model_runs").fillna({"experiment_name": DEFAULT_EXPERIMENT})
+
+    def registry(self) -> DataFrame:
+        """`runs` with their `version`, whether they are `loadable`, and which one `is_served`."""
+        stored = self._table("model_trees").select("run_id", F.lit(True).alias("has_trees"))
+        experiment = Window.partitionBy("experiment_name")
+        served = F.max(F.when(F.col("loadable") & _may_serve(), F.col("version"))).over(experiment)
+        return (
+            self.runs()
+            .join(stored.distinct(), "run_id", "left")
+            .withColumn("version", F.row_number().over(experiment.orderBy("started_at", "run_id")))
+            .withColumn("loadable", F.isnotnull("has_trees") & (F.col("run_status") == FINISHED))
+            .withColumn("is_served", F.col("version").eqNullSafe(served))
+            .drop("has_trees")
+        )
+
+    def metrics(self) -> DataFrame:
+        """The latest of the `record_metrics` of each run."""
+        latest = F.max(F.struct("measured_at", *schemas.METRICS)).alias("latest")
+        by_run = self._table("model_metrics").groupBy("run_id")
+        return by_run.agg(latest).select("run_id", "latest.*")
+
+    def record_metrics(self, measured: DataFrame) -> None:
+        """Keep rows of `schemas.MODEL_METRICS` beside the runs that they describe."""
+        self._write("model_metrics", measured, f"measured-{uuid.uuid4().hex}")
+
+    def file_runs(self, runs: DataFrame, trees: DataFrame) -> None:
+        """Add runs that were trained elsewhere, with their trees. Known run ids are skipped."""
+        folder = f"filed-{uuid.uuid4().hex}"
+        trees = trees.join(runs.select("run_id"), "run_id", "left_semi")
+        for name, rows in (("model_trees", trees), ("model_runs", runs)):
+            with suppress(MissingModelError):
+                rows = rows.join(self._table(name).select("run_id"), "run_id", "left_anti")
+            self._write(name, rows, folder)
 
     def save(self, model: TreeEnsemble, record: Mapping[str, Any]) -> str:
         """Keep a model with its settings and metrics, and return its new run id."""
@@ -51,21 +89,31 @@ class RunStore:
         self._add("model_trees", run_id, trees)
         # The record goes last, so a run that stops earlier is never offered for loading.
         finished = {**record, "run_status": FINISHED, "base_margin": model.base_margin}
-        self._add("model_runs", run_id, [finished])
+        self._add("model_runs", run_id, [finished | {"inputs": model.fitted_on}])
         return run_id
 
-    def load(self, run_id: str | None = None) -> SavedModel:
-        """The model of a finished run, by default of the one started last."""
-        if run_id is None:
+    def load(self, run_id: str | None = None, experiment: str | None = None) -> SavedModel:
+        """The model of a finished run, or else the one that the named experiment serves.
+
+        With neither, it is the newest of the default experiment, and an error if that has lost
+        its trees.
+        """
+        if run_id is None and experiment is None:
             return self.load_newest(1)[0]
+        if run_id is None:
+            own = self.registry().where(F.col("experiment_name") == experiment)
+            if not (served := own.where("is_served").first()):
+                raise MissingModelError(f"{self._folder} holds no loadable run of {experiment!r}")
+            return self._model_of(served)
         found = self._newest(self.runs().where(F.col("run_id") == run_id), 1)
         if not found:
             raise MissingModelError(f"{self._folder} holds no finished run with the id {run_id!r}")
         return self._model_of(found[0])
 
     def load_newest(self, count: int) -> list[SavedModel]:
-        """The models of the `count` finished runs started last, newest first."""
-        found = self._newest(self.runs(), count)
+        """The models of the default experiment's `count` last finished runs, newest first."""
+        own = self.runs().where((F.col("experiment_name") == DEFAULT_EXPERIMENT) & _may_serve())
+        found = self._newest(own, count)
         if len(found) < count:
             raise MissingModelError(f"{self._folder} holds {len(found)} finished runs, not {count}")
         return [self._model_of(run) for run in found]
@@ -83,21 +131,27 @@ class RunStore:
         if nodes > MAX_MODEL_NODES:
             raise JobError(f"Run {run.run_id} has {nodes} nodes; the limit is {MAX_MODEL_NODES}")
         stored = trees.select("tree_no", "nodes").toArrow().sort_by("tree_no")["nodes"].to_pylist()
-        ensemble = TreeEnsemble(run.base_margin, [[Node(**n) for n in tree] for tree in stored])
-        return SavedModel(run.run_id, ensemble)
+        trees = [[Node(**node) for node in tree] for tree in stored]
+        return SavedModel(run.run_id, TreeEnsemble(run.base_margin, trees, tuple(run.inputs or ())))
 
     def _table(self, name: str) -> DataFrame:
         path = table_path(self._folder, name)
         try:
-            return read_table(self._spark, path, schemas.TABLES[name], recursiveFileLookup="true")
+            return read_table(self._spark, path, _TABLES[name], recursiveFileLookup="true")
         except MissingInputError as error:
             raise MissingModelError(f"{self._folder} holds no table {name}") from error
 
     def _add(self, name: str, run_id: str, rows: list[dict[str, Any]]) -> None:
         # A folder per run lets several trainings save at once.
-        table = small_table(self._spark, rows, schemas.TABLES[name]).coalesce(1)
-        path = f"{table_path(self._folder, name)}/run-{run_id}"
-        table.withColumn("run_id", F.lit(run_id)).write.parquet(path)
+        table = small_table(self._spark, rows, _TABLES[name]).coalesce(1)
+        self._write(name, table.withColumn("run_id", F.lit(run_id)), f"run-{run_id}")
+
+    def _write(self, name: str, rows: DataFrame, folder: str) -> None:
+        rows.to(_TABLES[name]).write.parquet(f"{table_path(self._folder, name)}/{folder}")
+
+
+def _may_serve() -> Column:
+    return F.coalesce("promoted", F.lit(True))
 
 
 def save_segmentation(spark: SparkSession, segmentation: Segmentation, path: str) -> None:

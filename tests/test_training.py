@@ -2,27 +2,32 @@ import math
 from dataclasses import replace
 from unittest import mock
 
+import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from nudgeworks import schemas
-from nudgeworks.errors import MissingInputError, MissingModelError
+from nudgeworks.errors import JobError, MissingInputError, MissingModelError
 from nudgeworks.jobs import chain, training
-from nudgeworks.operators.boosting import to_ensemble
+from nudgeworks.operators.boosting import fit_sample, to_ensemble
 from nudgeworks.operators.labels import (
     class_quotas,
     depth_threshold,
     stratified_split,
     with_engagement_label,
 )
+from nudgeworks.operators.nudges import CLUSTER_NUDGES, NO_NUDGE, with_decision
+from nudgeworks.operators.segments import canonical_segmentation
 from nudgeworks.operators.trees import Node, TreeEnsemble
-from nudgeworks.plans import features_sql, segments_sql
+from nudgeworks.plans import features_sql, scoring_sql, segments_sql
 from nudgeworks.plans import training as plans
-from nudgeworks.schemas import FEATURES, LABEL, MODEL_INPUTS, PROBABILITY
-from nudgeworks.sources.models import RunStore
+from nudgeworks.schemas import CLUSTER, FEATURES, LABEL, MODEL_INPUTS, PROBABILITY
+from nudgeworks.session import overridden, side_by_side
+from nudgeworks.sources.models import RunStore, load_segmentation
 from nudgeworks.sources.tables import load, table_path
 from tests import awkward_shop
 from tests.support import (
@@ -87,9 +92,22 @@ def test_stored_trees_give_the_probabilities_of_the_fitted_ones(spark):
     assert fitted.transform(rows).agg(F.max(gap)).first()[0] < 1e-12
 
 
-def test_the_full_model_is_accurate_and_recorded_truthfully(spark, tmp_path):
-    path = table_path(data_dir("sf0.01"), "training_sessions")
-    run = training.train_propensity(spark, path, str(tmp_path))
+@pytest.fixture(scope="module")
+def full_fits(spark, tmp_path_factory):
+    """Everything that fits all 150 trees, run side by side because such fits mostly wait."""
+    folder, runs = data_dir("sf0.01"), str(tmp_path_factory.mktemp("runs"))
+
+    def job(spark, folder):
+        return training.train_propensity(spark, table_path(folder, "training_sessions"), runs), runs
+
+    fits = [job, plans.train_propensity, plans.persist_model_run, plans.events_to_nudges]
+    fits += [plans.models_from_chosen_features, plans.retrain_and_promote]
+    results = side_by_side(spark, lambda fit: fit(spark, folder), fits)
+    return {fit.__name__: result for fit, result in zip(fits, results)}
+
+
+def test_the_full_model_is_accurate_and_recorded_truthfully(spark, full_fits):
+    run, runs = full_fits["job"]
     frame = run.sessions.toPandas()
     test = frame[frame.split == "test"]
     auc = pairwise_auc(test[PROBABILITY], test[LABEL])
@@ -99,13 +117,153 @@ def test_the_full_model_is_accurate_and_recorded_truthfully(spark, tmp_path):
     assert frame.groupby(MODEL_INPUTS)[PROBABILITY].nunique().max() == 1
     assert len(run.model.trees) == 150 and set(run.model.inputs) <= set(MODEL_INPUTS)
 
-    [record] = training.audit_run(run, RunStore(spark, str(tmp_path))).collect()
+    [record] = training.audit_run(run, RunStore(spark, runs)).collect()
     assert record[:7] == (run.run_id, 0.05, 6, 150, 42, len(frame) - len(test), len(test))
     precision, recall = test[LABEL][test.prediction == 1], test.prediction[test[LABEL] == 1]
     accuracy = test.prediction == test[LABEL]
     assert record[7:] == pytest.approx((auc, precision.mean(), recall.mean(), accuracy.mean(), 0))
 
 
+def test_the_training_queries_repeat_the_job(spark, full_fits):
+    (run, runs), sessions = full_fits["job"], full_fits["train_propensity"]
+    assert_same_rows(sessions, run.sessions.select(*sessions.columns))
+    record = training.audit_run(run, RunStore(spark, runs))
+    assert_same_rows(full_fits["persist_model_run"].drop("run_id"), record.drop("run_id"))
+
+
+def assert_trained_well(frame, inputs, probability=PROBABILITY):
+    threshold = sorted(frame.session_depth)[math.floor(0.85 * (len(frame) - 1) + 0.5)]
+    assert (frame[LABEL] == (frame.session_depth >= threshold)).all()
+    test = frame[frame.split == "test"]
+    assert dict(test[LABEL].value_counts()) == class_quotas(dict(frame[LABEL].value_counts()))
+    area = pairwise_auc(test[probability], test[LABEL])
+    assert area >= best_single_input(test, inputs, LABEL) - 0.01
+
+
+@pytest.mark.parametrize(
+    "query, features",
+    [
+        ("events_to_nudges", FEATURES),
+        ("models_from_chosen_features", [*FEATURES, "products_viewed"]),
+    ],
+)
+def test_the_chains_segment_label_and_score_every_complete_session(full_fits, query, features):
+    sql = f"""
+        SELECT *, (
+            SELECT count(DISTINCT product_id) FROM shop_events e
+            WHERE e.user_session = s.user_session AND event_type = 'view') AS products_viewed
+        FROM {segments_sql.complete(f"({features_sql.SESSION_FEATURES})")} s"""
+    sessions, result = run_sql(sql, data_dir("sf0.01")).to_pandas(), full_fits[query].toPandas()
+    frame = sessions.merge(result)
+    assert len(frame) == len(sessions) == len(result)
+    values = frame[features].astype(float)
+    points = (values - values.mean()) / values.std(ddof=0)
+    means = points.groupby(frame[CLUSTER]).mean()
+    gaps = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    assert (gaps.argmin(axis=1) == frame[CLUSTER]).mean() >= 0.99
+    assert means.session_depth.idxmax() == 0
+    assert means.session_avg_hesitation_time[1] <= means.session_avg_hesitation_time[2]
+    assert_trained_well(frame, [*features[1:], CLUSTER])
+    if query == "events_to_nudges":
+        nudges = frame[CLUSTER].map(CLUSTER_NUDGES).where(frame[PROBABILITY] < 0.5, NO_NUDGE)
+        assert (frame.prescriptive_nudge == nudges).all()
+    else:
+        assert set(frame.segment_inputs) == {",".join(sorted(features))}
+        assert set(frame.model_inputs) == {",".join(sorted([*features[1:], CLUSTER]))}
+
+
+def test_a_better_challenger_takes_over(spark, full_fits):
+    folder = data_dir("sf0.01")
+    champion = run_sql(scoring_sql.SCORE_SESSIONS, folder).to_pandas()
+    sessions = load(spark, folder, "stored_features").toPandas()
+    frame = full_fits["retrain_and_promote"].toPandas().merge(champion).merge(sessions)
+    assert len(frame) == len(champion)
+    assert np.allclose(frame.champion_probability, frame[PROBABILITY])
+    assert_trained_well(frame, MODEL_INPUTS, "challenger_probability")
+    test = frame[frame.split == "test"]
+    old, new = (pairwise_auc(test[f"{m}_probability"], test[LABEL]) for m in ("champion", "served"))
+    assert new > old and frame.promoted.all()
+    assert (frame.served_probability == frame.challenger_probability).all()
+
+
+def test_only_a_promotion_changes_the_served_model(spark, awkward_dir, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    champion = store.save(TreeEnsemble(0.0, [[Node(leaf=0.0)]]), {"started_at": at("2999-01-01")})
+    segmentation = canonical_segmentation(load(spark, awkward_dir, "training_sessions"))
+
+    def retrain(min_gain):
+        newer, runs = table_path(awkward_dir, "stored_features"), str(tmp_path)
+        return training.retrain_and_promote(spark, newer, segmentation, runs, min_gain, TINY)
+
+    rejected = retrain(min_gain=0.5)
+    assert store.load().run_id == store.load(experiment="default").run_id == champion
+    promoted = retrain(min_gain=0)
+    assert store.load().run_id == promoted.run_id
+    assert store.load(champion).run_id == champion
+    assert store.load(rejected.run_id).ensemble == rejected.model
+    decisions = store.runs().select("promoted", "champion_run_id", "champion_roc_auc").dropna()
+    assert rows_of(decisions) == [(False, champion, 0.5), (True, champion, 0.5)]
+
+
+def test_each_experiment_serves_its_own_newest_loadable_run(spark, awkward_dir, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    runs, trees = (load(spark, awkward_dir, name) for name in ("model_runs", "model_trees"))
+    for _ in range(2):
+        store.file_runs(runs, trees.where("run_id != 'c'"))
+    events = table_path(awkward_dir, "shop_events")
+    bought = training.train_purchase_model(spark, events, str(tmp_path), TINY).run_id
+    assert store.runs().count() == 5
+    assert [store.load(experiment=n).run_id for n in ("default", "purchases")] == ["b", bought]
+    with pytest.raises(MissingModelError, match="trees of run c"):
+        store.load()
+    with pytest.raises(MissingModelError, match="no loadable run of 'other'"):
+        store.load(experiment="other")
+
+
+def test_added_columns_reach_both_models_whatever_they_are_called(spark, awkward_dir, tmp_path):
+    added = ["distance", "split", "position", "features", "dwell.time `(s)`"]
+    sessions = load(spark, awkward_dir, "stored_features").withColumn("note", F.lit("text"))
+    extended = sessions.withColumns(dict.fromkeys(added, F.col("session_depth") * 2))
+    extended.write.parquet(path := f"{tmp_path}/features")
+    with pytest.raises(JobError, match="note is string, neither numeric nor boolean"):
+        chain.fit_models(spark, path, str(tmp_path), settings=TINY)
+    excluded = [*schemas.NOT_FEATURES, "note", *FEATURES[1:]]
+    frame = chain.fit_models(spark, path, str(tmp_path), excluded, TINY).toPandas()
+    assert set(frame.segment_inputs) == {",".join(sorted([*added, "session_depth"]))}
+    assert set(frame.model_inputs) == {",".join(sorted([*added, CLUSTER]))}
+    assert pairwise_auc(frame[PROBABILITY], frame[LABEL]) > 0.95
+    assert spark.read.parquet(f"{tmp_path}/segments").columns == [*extended.columns, CLUSTER]
+    with pytest.raises(JobError, match="The segmentation needs distance, dwell"):
+        load_segmentation(spark, f"{tmp_path}/segments/_segmentation.json").label(sessions)
+    with pytest.raises(JobError, match="The model needs distance, dwell"):
+        with_decision(sessions, RunStore(spark, f"{tmp_path}/runs").load().ensemble)
+
+
+def test_the_size_of_the_cluster_changes_no_segment_and_no_probability(spark, tmp_path):
+    def fitted(cores):
+        features = table_path(data_dir("sf0.1"), "stored_features")
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            with overridden(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+                return chain.fit_models(spark, features, f"{tmp_path}/{cores}", settings=TINY)
+
+    small, large = fitted(1), fitted(5)
+    assert small.count() > 20_000
+    assert_same_rows(small, large)
+
+
+def test_a_bounded_fit_keeps_class_shares_and_still_scores_every_row(spark, tmp_path):
+    bounded = replace(TINY, max_fit_rows=100)
+    rows = spark.range(1000).selectExpr("string(id) AS user_session", f"int(id < 150) AS {LABEL}")
+    classes = fit_sample(rows, LABEL, 1000, bounded).groupBy(LABEL).count()
+    assert rows_of(classes) == [(0, 85), (1, 15)]
+    path = table_path(data_dir("sf0.001"), "training_sessions")
+    run = training.train_propensity(spark, path, str(tmp_path), bounded)
+    [record] = RunStore(spark, str(tmp_path)).runs().collect()
+    scored = run.sessions.where(F.col(PROBABILITY).between(0, 1)).count()
+    assert scored == record.train_rows + record.test_rows == spark.read.parquet(path).count()
+    assert record.fit_rows == record.max_fit_rows == 100 < record.train_rows
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 7])
 def test_training_copes_with_few_rows_of_one_class(spark, tmp_path, count):
     rows = [session(str(n)) for n in range(count)]
@@ -132,7 +290,7 @@ def test_the_store_keeps_every_run_and_offers_only_whole_ones(spark, tmp_path):
 
 
 def test_tuning_validates_every_train_row_and_marks_the_best(spark):
-    results = plans.propensity_tuning(spark, data_dir("sf0.01")).toPandas()
+    results = plans.propensity_tuning(spark, data_dir("sf0.01"), n_estimators=10).toPandas()
     labelled = plans.engagement_label(spark, data_dir("sf0.01")).toPandas()
     candidates = sorted(zip(results.max_depth, results.learning_rate))
     assert candidates == [(3, 0.05), (3, 0.2), (6, 0.05), (6, 0.2)]
