@@ -62,7 +62,10 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     if min(rule) < 1:
         raise ValueError("A span needs at least one sentence and one word")
     ship_package(docs.sparkSession)
-    spans = docs.select(*identity(), readable_text()).mapInArrow(partial(_spans, rule=rule), _SPANS)
+    # In a fixed order, a task that is run again makes the same batches and routes its spans alike.
+    texts = docs.select(*identity(), readable_text()).sortWithinPartitions(*IDENTITY)
+    spans = texts.mapInArrow(partial(_spans, rule=rule), _SPANS)
+    # A span that is known for a repeat has nobody to meet, and gets a key that scatters it.
     spans = spans.withColumn("hash", F.expr("if(seen, xxhash64(doc_key, start), hash)"))
     occurrence = F.rank().over(Window.partitionBy("hash", "check").orderBy(*IDENTITY, "start"))
     repeats = (

@@ -15,7 +15,8 @@ def in_tiles(members: DataFrame, count: int) -> DataFrame:
 
     A bucket is hashed into blocks, and each pair of its blocks makes a tile, as does each block
     alone. Two members thus meet once, as `block` and `partner` of each other. A bucket with one
-    member has nothing to compare and is left out.
+    member has nothing to compare and is left out. The order within a tile is fixed, so a task
+    that is run again reports the very same links.
     """
     block_rows = task_share(members.sparkSession, count, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
     sizes = members.groupBy("bucket").count().where("count > 1")
@@ -28,5 +29,5 @@ def in_tiles(members: DataFrame, count: int) -> DataFrame:
         .withColumn("tile", F.xxhash64("bucket", *pair))
         .drop("bucket", "blocks")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "node")
     )
