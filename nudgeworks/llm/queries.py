@@ -60,11 +60,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of equally many rows, with its size and checksum."""
+    """Each document's place in 24 shards of equally many rows, with its size and checksum.
+
+    A null text has no bytes, and so the size and the checksum of an empty one.
+    """
     return assign_shards(_texts(spark, data_dir), SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
-        "crc32(binary(text)) AS text_crc32",
+        "coalesce(crc32(binary(text)), 0) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",
