@@ -25,14 +25,15 @@ from nudgeworks.llm.documents import describe_texts, readable_text
 from nudgeworks.llm.string_kernel import Landmarks
 from nudgeworks.llm.svm import fit_sigmoid, fit_svm, sigmoid
 from nudgeworks.llm.words import Memo, Words, words_of
-from nudgeworks.operators.joins import attach
 from nudgeworks.session import pin, ship_package
 
 THRESHOLD = 0.3
 # Longer words and sentences are read as several, which bounds what a fit collects.
 MAX_WORD_LETTERS = 32
 MAX_SENTENCE_WORDS = 32
+# A toxic text gives the sentences of its most suspect word and of a few that come close to it.
 SENTENCES_PER_TOXIC_TEXT = 6
+SHARE_OF_TOP_ODDS = 0.7
 MINING_ROUNDS = 2
 COST = 10.0
 
@@ -194,7 +195,7 @@ def _toxic_sentences(sentences: DataFrame) -> tuple[set[str], list[str]]:
     """The sentences that explain the toxic texts' labels, and the words that give them away.
 
     A word is as suspect as its most one-sided stretch of letters, so that rare forms of one stem
-    support each other.
+    support each other. No word has more uses here than the sample has texts.
     """
     uses = (
         sentences.withColumn("word", F.explode(F.split("sentence", " ")))
@@ -202,22 +203,21 @@ def _toxic_sentences(sentences: DataFrame) -> tuple[set[str], list[str]]:
         .agg(F.min(F.when(F.col("toxic") == 1, F.xxhash64("sentence"))).alias("sentence_id"))
     )
     uses = pin(uses)
-    words = uses.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("texts"))
+    words = pin(uses.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("texts")))
     stems = (
-        pin(words)
-        .selectExpr("*", "explode(array(4, 6)) AS n")
+        words.selectExpr("*", "explode(array(4, 6)) AS n")
         .selectExpr("*", "explode(sequence(1, greatest(length(word) + 3 - n, 1))) AS at")
-        .selectExpr("word", "bad", "texts", "xxhash64(n, substr(' ' || word || ' ', at, n)) AS stem")
+        .withColumn("stem", F.expr("xxhash64(n, substring(' ' || word || ' ', at, n))"))
     )
     odds = F.sum("bad") / (F.sum("texts") - F.sum("bad") + 2)
-    by_stem = stems.groupBy("stem").agg(odds.alias("odds"), F.count("*").alias("words"))
-    suspects = attach(stems.where("bad > 0"), by_stem, ["stem"], "words", ["word"])
-    suspects = suspects.groupBy("word", "bad").agg(F.max("odds").alias("odds"))
+    suspects = stems.where("bad > 0").join(stems.groupBy("stem").agg(odds.alias("odds")), "stem")
+    suspects = suspects.groupBy("word").agg(F.max("odds").alias("odds"))
     in_text = Window.partitionBy("text_id").orderBy(F.desc("odds"), F.xxhash64("text_id", "word"))
     chosen = (
-        attach(uses.where("toxic = 1"), suspects, ["word"], "bad", ["text_id"])
+        uses.where("toxic = 1")
+        .join(pin(suspects), "word")
         .withColumns({"rank": F.row_number().over(in_text), "top": F.first("odds").over(in_text)})
-        .where(f"rank <= {SENTENCES_PER_TOXIC_TEXT} AND odds >= 0.7 * top")
+        .where(f"rank <= {SENTENCES_PER_TOXIC_TEXT} AND odds >= {SHARE_OF_TOP_ODDS} * top")
     )
     named = sentences.where("toxic = 1").withColumn("sentence_id", F.xxhash64("sentence"))
     found = chosen.join(named, ["text_id", "sentence_id"]).select("sentence", "word").distinct()
