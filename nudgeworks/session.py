@@ -48,7 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise JobError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="nudgeworks-")
+        own = OwnedFolder(StoragePath(spark, f"file:{tempfile.gettempdir()}"), "nudgeworks")
+        own.remove_on_exit()
+        folder = str(own)
     if not active:
         context.setCheckpointDir(folder)
     return folder
