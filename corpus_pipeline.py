@@ -3,8 +3,12 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder that also holds the `labels`
 and `benchmark` tables, and works on all that the stage before it kept. All but the last return
 the columns that they were given, extra ones included, and an empty table stays empty.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from nudgeworks.llm.packing import pack_documents
 from nudgeworks.llm.simhash import drop_near_duplicates
 from nudgeworks.llm.tables import load
 from nudgeworks.llm.toxicity import drop_toxic, fit_toxicity
-from nudgeworks.session import pin
+from nudgeworks.session import get_session, pin
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir", help="a new folder for the packed sequences")
+    arguments = parser.parse_args()
+    run(get_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
