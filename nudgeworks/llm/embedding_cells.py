@@ -108,7 +108,7 @@ def _compare_in_cells(
     points = _directions(sample.toArrow()["embedding"].combine_chunks(), width)
     # Finding the cells costs in proportion to their number, and comparing in proportion to size.
     centres = spherical_kmeans(points, min(max_cells, 2 + math.isqrt(largest) // 4))
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shared = vectors.sparkSession.sparkContext.broadcast(_thinned(centres, threshold))
     margin = reach * math.sqrt(2 - 2 * threshold) / 2
 
     @F.arrow_udf("array<int>")
@@ -124,7 +124,13 @@ def _compare_in_cells(
         .withColumn("bucket", F.xxhash64("scope", F.size("embedding"), "cell"))
         .drop("scope")
     )
-    return in_tiles(members, count).mapInArrow(partial(_compare, threshold=threshold), schema)
+    tiles = in_tiles(members, count, is_guest=F.col("cell") != F.col("cells")[0])
+    return tiles.mapInArrow(partial(_compare, threshold=threshold), schema)
+
+
+def _thinned(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """One centre of those that lie in the same crowd of near copies, which would visit them all."""
+    return centres[[(centres[:n] @ centre < threshold).all() for n, centre in enumerate(centres)]]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

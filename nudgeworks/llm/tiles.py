@@ -1,6 +1,6 @@
 """Comparison of all members of a bucket in bounded tiles, however large the bucket is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks.llm.batches import task_share
@@ -10,24 +10,31 @@ MIN_BLOCK_ROWS = 128
 MAX_BLOCK_ROWS = 1024
 
 
-def in_tiles(members: DataFrame, count: int) -> DataFrame:
+def in_tiles(members: DataFrame, count: int, is_guest: Column | None = None) -> DataFrame:
     """Deal about `count` rows with a `bucket` and a `node` out to tasks, sorted by `tile`.
 
     A bucket is hashed into blocks, and each pair of its blocks makes a tile, as does each block
-    alone. Two members thus meet once, as `block` and `partner` of each other. A bucket with one
-    member has nothing to compare and is left out. The order within a tile is fixed, so a task
-    that is run again reports the very same links.
+    alone. Two members thus meet once, as `block` and `partner` of each other. Guests have blocks
+    of their own and do not meet each other. A bucket with nothing to compare is left out. The
+    order within a tile is fixed, so a task that is run again reports the very same links.
     """
     block_rows = task_share(members.sparkSession, count, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    sizes = sizes.withColumn("blocks", F.ceil(F.col("count") / block_rows))
+    is_guest = F.lit(False) if is_guest is None else is_guest
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("count"),
+        F.ceil(F.count_if(~is_guest) / block_rows).alias("hosts"),
+        F.ceil(F.count_if(is_guest) / block_rows).alias("guests"),
+    )
+    hosts, guests, draw = F.col("hosts"), F.col("guests"), F.xxhash64("node")
+    block = F.when(is_guest, hosts + F.pmod(draw, guests)).otherwise(F.pmod(draw, hosts))
+    partners = F.when(is_guest, hosts).otherwise(hosts + guests)
     pair = F.least("block", "partner"), F.greatest("block", "partner")
     return (
-        attach(members, sizes, ["bucket"], "count", ["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        attach(members, sizes.where("count > 1 AND hosts > 0"), ["bucket"], "count", ["node"])
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.xxhash64("bucket", *pair))
-        .drop("bucket", "blocks")
+        .drop("bucket", "hosts", "guests")
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
     )
