@@ -19,7 +19,8 @@ from nudgeworks.llm.packing import pack_documents
 from nudgeworks.llm.simhash import drop_near_duplicates
 from nudgeworks.llm.tables import load
 from nudgeworks.llm.toxicity import drop_toxic, fit_toxicity
-from nudgeworks.session import get_session, pin
+from nudgeworks.session import get_session, releasing_pins, scratch_folder
+from nudgeworks.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +82,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+    docs, folder = load(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with releasing_pins():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
