@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nudgeworks.operators.evaluation import score_histogram
+from nudgeworks.operators.joins import attach_small
 from nudgeworks.operators.ranking import running_totals
 from nudgeworks.operators.shapes import partitions_for
 from nudgeworks.schemas import PROBABILITY
@@ -37,7 +38,7 @@ def calibration_report(scored: DataFrame) -> DataFrame:
 
 
 def fit_correction(scored: DataFrame) -> DataFrame:
-    """Exact isotonic regression per run, as steps (run_id, lower, upper, calibrated_probability).
+    """Exact isotonic regression per run, as steps from `lower` to `upper` that hold `rows`.
 
     Pooling adjacent violators gives the same answer in any order. So each range of scores is
     pooled by its own task first, and only the pools that survive meet per run. Their rates are
@@ -53,22 +54,25 @@ def fit_correction(scored: DataFrame) -> DataFrame:
         F.when(F.row_number().over(rising) == 1, 0.0).otherwise(F.col("lower")).alias("lower"),
         F.lead("lower", default=float("inf")).over(rising).alias("upper"),
         (F.col("positives") / F.col("rows")).alias("calibrated_probability"),
+        "rows",
     )
 
 
 def apply_correction(scored: DataFrame, steps: DataFrame) -> DataFrame:
     """Add the `calibrated_probability` of the step that holds each score; null for other runs."""
     first, last = (F.floor(F.least(end, F.lit(1.0)) * _LOOKUP_CELLS) for end in ("lower", "upper"))
-    cells = steps.withColumn("cell", F.explode(F.sequence(first, last)))
+    rising = F.sort_array(F.collect_list(F.struct("upper", "calibrated_probability")))
+    cells = (
+        steps.withColumn("_cell", F.explode(F.sequence(first, last)))
+        .groupBy("run_id", "_cell")
+        .agg(rising.alias("_steps"), F.sum("rows").alias("rows"))
+    )
     probability = F.col(PROBABILITY)
-    holds = [
-        F.col("run_id") == F.col("step_run_id"),
-        F.floor(probability * _LOOKUP_CELLS) == F.col("cell"),
-        probability >= F.col("lower"),
-        probability < F.col("upper"),
-    ]
-    joined = scored.join(cells.withColumnRenamed("run_id", "step_run_id"), holds, "left")
-    return joined.select(*scored.columns, "calibrated_probability")
+    placed = scored.withColumn("_cell", F.floor(probability * _LOOKUP_CELLS))
+    step = F.get(F.filter("_steps", lambda step: probability < step["upper"]), 0)
+    return attach_small(placed, cells, ["run_id", "_cell"], "rows", scored.columns).select(
+        *scored.columns, step["calibrated_probability"].alias("calibrated_probability")
+    )
 
 
 def pool_violators(pools: pa.RecordBatch) -> pa.RecordBatch:

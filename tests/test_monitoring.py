@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from nudgeworks.operators.calibration import apply_correction, calibration_report, fit_correction
+from nudgeworks.operators.drift import feature_correlations, feature_drift, request_drift
 from nudgeworks.operators.evaluation import metrics_by_segment, roc_auc, threshold_sweep
+from nudgeworks.operators.labels import model_inputs
 from nudgeworks.operators.sketches import PERCENTS, approx_reach
 from nudgeworks.plans import ingest_sql, monitoring
 from nudgeworks.schemas import FEATURES, LABEL, PROBABILITY
 from nudgeworks.session import overridden
-from tests.support import data_dir, pairwise_auc, rows_of, run_sql, write_data_dir
+from tests.support import data_dir, pairwise_auc, rows_of, run_sql, session, write_data_dir
 
 
 @pytest.fixture(params=["shared", "awkward"])
@@ -155,3 +157,31 @@ def test_tied_scores_share_a_decile_and_no_buyers_give_no_lift(table):
         ("a", 3, 3, 0.25, 1 / 3, 2 / 3),
         ("b", 1, 1, 0.5, 0.0, None),
     ]
+
+
+def visits(table, *pairs):
+    rows = [session("s", return_visit_frequency=days, session_depth=depth) for days, depth in pairs]
+    return table("training_sessions", rows)
+
+
+def test_ties_share_their_mean_rank_and_a_constant_has_no_correlation(table):
+    found = rows_of(feature_correlations(visits(table, (1, 0), (1, 1), (4, 8))))
+    defined = [row for row in found if row[2:] != (None, None)]
+    both = pytest.approx(15 / math.sqrt(228)), pytest.approx(math.sqrt(3) / 2)
+    assert len(found) == 28 and defined == [("return_visit_frequency", "session_depth", *both)]
+
+
+def test_a_value_on_a_cut_point_stays_below_and_no_rows_have_no_mean(table):
+    old = visits(table, (1, 5), (1, 5), (1, 5))
+    moved = rows_of(feature_drift(old, visits(table, (1, 5), (1, 6), (1, 7))))[-1]
+    assert moved == ("session_depth", 2, pytest.approx(math.log(35 / 3) / 2), 5.0, 6.0)
+    assert rows_of(feature_drift(old, visits(table)))[-1][3:] == (5.0, None)
+
+
+def test_the_training_range_includes_both_ends_and_a_constant_has_no_shift(table):
+    requests = model_inputs(visits(table, (2, 0), (4, 0), (6, 0)))
+    requests = requests.withColumn("received_at", F.lit("2024-04-08").cast("timestamp_ntz"))
+    drift = request_drift(requests, visits(table, (2, 0), (4, 0)))
+    found = {row[1]: row[2:] for row in rows_of(drift)}
+    assert found["return_visit_frequency"] == (3, 4.0, 1.0, 1)
+    assert found["cart_churn_rate"] == (3, 0.5, None, 0)
