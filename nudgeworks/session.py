@@ -2,6 +2,7 @@
 
 import io
 import tempfile
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _pinned: ContextVar[list[OwnedFolder] | None] = ContextVar("pinned", default=None)
+_shipping = threading.Lock()
 
 
 def get_session(app_name: str = "nudgeworks") -> SparkSession:
@@ -67,15 +69,19 @@ def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, unless it was submitted as an archive already."""
     context, package = spark.sparkContext, Path(__file__).parent
     name = f"{package.name}.zip"
-    if not package.is_dir() or any(path.endswith(f"/{name}") for path in context.listFiles):
-        return
+    with _shipping:
+        if package.is_dir() and not any(path.endswith(f"/{name}") for path in context.listFiles):
+            target = scratch_folder(spark, "package") / name
+            target.write_bytes(_zipped(package))
+            context.addPyFile(str(target))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = scratch_folder(spark, "package") / name
-    target.write_bytes(content.getvalue())
-    context.addPyFile(str(target))
+    return content.getvalue()
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Continuous ingestion of raw CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from nudgeworks import schemas
 from nudgeworks.jobs.ingest import check_folder, find_bad_lines
@@ -18,7 +19,7 @@ class ExportIngest(StreamJob):
     """Adds the good records of each new export to an event table once; quarantines bad lines.
 
     Spark's file source does not notice names that start with '_' or '.'. The job takes such
-    exports in by itself, when it begins to watch and with every batch.
+    exports in by itself, at each start and with every batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,9 +31,12 @@ class ExportIngest(StreamJob):
     def watch(self, raw_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
         """The stream of lines of the exports that land, whole, in a raw folder."""
         self._raw_dir = raw_dir
-        self._add_hidden_exports()
         return [read_listed_lines(self.spark, raw_dir, file_reader(self.spark, files_per_batch))]
 
+    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
+        self._add_hidden_exports()
+        return super().start(*streams, **options)
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 
