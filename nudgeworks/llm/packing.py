@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nudgeworks.llm.token_counts import count_tokens
+from nudgeworks.llm.token_counts import ENCODED, count_tokens
 from nudgeworks.session import pin, ship_package
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -27,12 +27,12 @@ def training_cost(capacity: int) -> float:
 
 
 def pack_documents(docs: DataFrame, model_path: str | None = None, **options) -> DataFrame:
-    """`pack_sequences` for texts, each as long as `count_tokens` says plus one end token.
+    """`pack_sequences` for texts, each as long as a SentencePiece model encodes it, plus an end.
 
-    A null or empty text is therefore a piece of one token.
+    A null or empty text is a piece of just that end token.
     """
-    counted = count_tokens(docs.select("doc_id", "text"), model_path)
-    return pack_sequences(counted.withColumn("n_tokens", F.col("n_tokens") + 1), **options)
+    counted = count_tokens(docs.select("doc_id", "text"), model_path, [ENCODED])
+    return pack_sequences(counted.withColumn("n_tokens", F.col(ENCODED) + 1), **options)
 
 
 def pack_sequences(

@@ -12,7 +12,7 @@ from nudgeworks.llm.sentence_spans import drop_repeated_spans
 from nudgeworks.llm.sharding import assign_shards
 from nudgeworks.llm.simhash import simhash_groups
 from nudgeworks.llm.tables import load
-from nudgeworks.llm.token_counts import count_tokens
+from nudgeworks.llm.token_counts import ENCODED, VITERBI, count_tokens
 from nudgeworks.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 SHARDS = 24
@@ -55,8 +55,8 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens."""
-    return count_tokens(_texts(spark, data_dir)).drop("text")
+    """Each document's number of unigram tokens, beside the count of the model's own encoder."""
+    return count_tokens(_texts(spark, data_dir), counts=[VITERBI, ENCODED]).drop("text")
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -18,25 +18,31 @@ from nudgeworks.llm.words import Memo
 from nudgeworks.storage import StoragePath
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+VITERBI, ENCODED = "n_tokens", "n_encoded"
 
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown one.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
+# Appended to a model file, these protobuf fields keep it from adding or removing spaces.
+_SPACES_AS_GIVEN = b"\x1a\x04\x18\x00\x20\x00"
 
 
-def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model_path: str | None = None, counts: Sequence[str] = (VITERBI,)
+) -> DataFrame:
     """Add `n_tokens`, the number of pieces that a unigram tokenizer cuts the whole `text` into.
 
     `model_path` names a SentencePiece file on any file system, by default `DEFAULT_MODEL` in the
     local folder `TOKENIZER_DIR`. Its pieces and scores are read as a unigram vocabulary, and
     scores are summed in double precision. For a BPE model the counts are therefore those of a
-    unigram tokenizer with its vocabulary, and not those of applying its merges.
+    unigram tokenizer with its vocabulary, and not those of applying its merges. To see the gap,
+    name `ENCODED` among the `counts`: `n_encoded` is what the model's own encoder gives.
 
     Null and empty texts have no tokens; no start or end token is counted, and the names of
     special tokens are ordinary text. Each row is counted by itself, without a shuffle, so null
-    ids and repeated rows need no care. Other columns pass through, except `n_tokens`, which is
-    replaced.
+    ids and repeated rows need no care. Other columns pass through, except those named like the
+    counts, which are replaced.
     """
     if model_path is None:
         if "TOKENIZER_DIR" not in os.environ:
@@ -45,14 +51,18 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     model = StoragePath(docs.sparkSession, model_path)
     if not model.exists():
         raise MissingModelError(f"No SentencePiece model at {model}")
-    return describe_texts(docs, UnigramCounter(model.read_bytes()), "n_tokens long")
+    columns = ", ".join(f"{name} long" for name in counts)
+    return describe_texts(docs, TokenCounter(model.read_bytes(), counts), columns)
 
 
-class UnigramCounter:
+class TokenCounter:
     """Counts the pieces of texts. Only the model file travels; each worker builds the rest."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, counts: Sequence[str] = (VITERBI,)):
+        if not counts or not {VITERBI, ENCODED}.issuperset(counts):
+            raise ValueError(f"The counts to choose from are {VITERBI} and {ENCODED}")
         self._model = model
+        self._counts = counts
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         normalized = list(map(self._lattice.normalize, texts.cast(pa.binary()).to_pylist()))
@@ -62,16 +72,22 @@ class UnigramCounter:
         starts = np.flatnonzero(is_start)
         buffers = pa.py_buffer(starts), pa.py_buffer(joined)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
-        counts = self._memo(words.dictionary).astype(np.int64)[words.indices.to_numpy()]
-        return [np.diff(np.r_[0, np.cumsum(counts)][np.searchsorted(starts, text_starts)])]
+        ids, bounds = words.indices.to_numpy(), np.searchsorted(starts, text_starts)
+        counts = (memo(words.dictionary).astype(np.int64)[ids] for memo in self._memos)
+        return [np.diff(np.r_[0, np.cumsum(per_word)][bounds]) for per_word in counts]
 
     @cached_property
     def _lattice(self) -> "Lattice":
         return Lattice(SentencePieceProcessor(model_proto=self._model))
 
     @cached_property
-    def _memo(self) -> Memo:
-        return Memo(lambda words: map(self._lattice.count, words))
+    def _memos(self) -> list[Memo]:
+        encoder = SentencePieceProcessor(model_proto=self._model + _SPACES_AS_GIVEN)
+        ways = {
+            VITERBI: lambda words: map(self._lattice.count, words),
+            ENCODED: lambda words: map(len, encoder.encode(words, num_threads=1)),
+        }
+        return [Memo(ways[name]) for name in self._counts]
 
 
 class Lattice:

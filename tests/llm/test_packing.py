@@ -66,5 +66,5 @@ def test_odd_rows(spark):
 
 
 def test_texts_are_packed_with_an_end_token(spark):
-    found = pack_documents(frame(spark, [(1, None), (2, ""), (3, "a")])).collect()
+    found = pack_documents(frame(spark, [(1, None), (2, ""), (3, "the")])).collect()
     assert {row.doc_id: row.n_tokens for row in found} == {1: 1, 2: 1, 3: 2}

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from nudgeworks.errors import MissingModelError
-from nudgeworks.llm.token_counts import DEFAULT_MODEL, UnigramCounter, count_tokens
+from nudgeworks.llm.token_counts import DEFAULT_MODEL, ENCODED, VITERBI, TokenCounter, count_tokens
 from tests.llm.support import frame, has_clashing_columns, prose, with_clashing_columns
 
 # Appended to a model file, these protobuf fields select unigram decoding, and byte fallback.
@@ -35,7 +35,7 @@ def model_file(scores: dict[str, float], with_bytes: bool) -> bytes:
 def test_a_tie_goes_to_the_longer_last_piece_and_not_to_fewer_pieces():
     model = model_file({"▁": -1, "a": -1, "bc": -1, "▁ab": -2, "c": -1, "b": -9}, False)
     assert SentencePieceProcessor(model_proto=model).encode("abc", out_type=str) == ["▁", "a", "bc"]
-    assert UnigramCounter(model)(pa.array(["abc"]))[0].tolist() == [3]
+    assert TokenCounter(model)(pa.array(["abc"]))[0].tolist() == [3]
 
 
 @settings(max_examples=300, deadline=None)
@@ -48,18 +48,21 @@ def test_vocabularies_full_of_ties_and_gaps_count_like_the_tokenizer(scores, tex
     by_words = {"▁": -1} | {k: v for k, v in scores.items() if "▁" not in k.lstrip("▁")}
     for model in (model_file(scores, with_bytes), model_file(by_words, with_bytes)):
         expected = map(len, map(SentencePieceProcessor(model_proto=model).encode, texts))
-        assert UnigramCounter(model)(pa.array(texts))[0].tolist() == list(expected)
+        assert TokenCounter(model)(pa.array(texts))[0].tolist() == list(expected)
 
 
 def test_odd_rows_count_like_the_tokenizer_on_a_published_vocabulary(spark):
-    model = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes() + AS_UNIGRAM
+    model = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
     rng = random.Random(1)
     texts = [None, "", " ", "  two   spaces ", "<s> <0x41> <unk>", "a\n\tb\0", "日本語 😀 𝔘 ▁x", "x"]
     texts += ["x", prose(rng, 30_000), "ab" * 50_000, *(prose(rng, 20) for _ in range(50))]
     rows = [(None if n == 3 else n // 2, text) for n, text in enumerate(texts)]
-    found = count_tokens(with_clashing_columns(frame(spark, rows), "n_tokens")).collect()
-    tokenizer = SentencePieceProcessor(model_proto=model)
+    docs = with_clashing_columns(frame(spark, rows), "n_tokens")
+    found = count_tokens(docs, counts=[VITERBI, ENCODED]).collect()
     counts, texts = [row.n_tokens for row in found], [text or "" for text in texts]
+    merging = SentencePieceProcessor(model_proto=model)
+    tokenizer = SentencePieceProcessor(model_proto=model + AS_UNIGRAM)
+    assert [row.n_encoded for row in found] == list(map(len, merging.encode(texts)))
     # SentencePiece sums in single precision, which this file's scores of -1e9 overwhelm.
     assert counts[:9] == [len(tokenizer.encode(text)) for text in texts[:9]]
     assert sum(counts) == pytest.approx(sum(map(len, tokenizer.encode(texts))), rel=1e-3)
