@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,13 @@ SENTENCES_PER_TOXIC_TEXT = 6
 SHARE_OF_TOP_ODDS = 0.7
 MINING_ROUNDS = 2
 COST = 10.0
+# No word counts for more, so that a misspelled insult weighs nearly as much as the exact one.
+MAX_WORD_MARGIN = 2.5
 
+# What parts two words. Any other character among letters is taken for padding and dropped.
+_GAP = "[ ,;:|/]"
 # Four or more single letters in a row, as in a word that was spaced out to pass a filter.
-_SPACED_OUT = re.compile(r"(?<!\w)[^\W\d_](?: [^\W\d_]){3,}(?!\w)")
+_SPACED_OUT = re.compile(rf"(?<!\w)[^\W\d_](?:{_GAP}[^\W\d_]){{3,}}(?!\w)")
 _STOP = "."
 
 
@@ -110,16 +114,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _spelling(tokens: pa.Array) -> pa.Array:
     """Each token's letters in lower case, followed by a stop if it ends a sentence."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"[^\pL\pZ]+", "")
-    letters = pc.replace_substring_regex(letters, rf"\pZ|(\PZ{{{MAX_WORD_LETTERS}}})", r"\1 ")
+    letters = pc.replace_substring_regex(pc.utf8_lower(tokens), rf"{_GAP}|\pZ", " ")
+    letters = pc.replace_substring_regex(letters, r"[^\pL ]+", "")
+    letters = pc.replace_substring_regex(letters, f"([^ ]{{{MAX_WORD_LETTERS}}})", r"\1 ")
     ends = pc.match_substring_regex(tokens, r"[.!?…。！？]\PL*$")
     return pc.binary_join_element_wise(letters, pc.if_else(ends, f" {_STOP}", ""), "")
 
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of some texts, and the bounds of the sentences among them."""
-    spaced = pc.match_substring_regex(texts, r"\pL \pL \pL \pL")
-    close_up = partial(_SPACED_OUT.sub, lambda found: found[0].replace(" ", ""))
+    spaced = pc.match_substring_regex(texts, rf"(\pL{_GAP}){{3}}\pL")
+    close_up = partial(_SPACED_OUT.sub, lambda found: found[0][::2])
     closed = pa.array(map(close_up, texts.filter(spaced).to_pylist()), texts.type)
     texts = pc.replace_substring(pc.replace_with_mask(texts, spaced, closed), "\n", f" {_STOP} ")
     vocabulary, ids, owners = words_of(texts, _spelling)
@@ -147,7 +152,8 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         model, (words, bounds) = self._model, _sentences(texts)
         margins, worst = np.full(len(texts), model.bias), np.full(len(texts), None)
-        sums = np.add.reduceat(self._word_margins(words.vocabulary)[words.ids], bounds[:-1])
+        by_word = np.minimum(self._word_margins(words.vocabulary), MAX_WORD_MARGIN)
+        sums = np.add.reduceat(by_word[words.ids], bounds[:-1])
         owners = words.owners[bounds[:-1]]
         chosen = np.lexsort((-sums, owners))[run_bounds(owners)[:-1]]
         margins[owners[chosen]] += sums[chosen]
@@ -239,7 +245,9 @@ def _misspellings(word: str) -> list[str]:
 def _fit_sentences(toxic: set[str], clean: set[str], cues: list[str], count: int) -> ToxicityModel:
     """Fit the machine. Landmarks are the cue words and the clean words most like them."""
     cues = cues[: count * 5 // 8]
-    toxic = toxic | {variant for cue in cues for variant in _misspellings(cue)}
+    # Misspellings are set into clean sentences, so that no shortness or context gives them away.
+    variants = (variant for cue in cues for variant in _misspellings(cue))
+    toxic = toxic | set(map(" ".join, zip(variants, cycle(sorted(clean)))))
     harmless = sorted({word for sentence in clean for word in sentence.split()} - set(cues))
     likeness = Landmarks(cues).project(harmless, np.ones(len(cues))).round(9)
     nearest = np.argsort(-likeness, kind="stable")[: count - len(cues)]

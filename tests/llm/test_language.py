@@ -74,7 +74,7 @@ def test_a_bounded_model_keeps_the_most_frequent_features(spark, training, model
 
 def test_odd_rows(spark, model):
     long = "kaki " * 1000 + "rélu " * 600_000
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (None, "KAKI"), (5, long), *[(6, "даны")] * 2]
+    rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (None, "KAKI"), (5, long), *[(6, "даны")] * 2]
     found = identify_languages(with_clashing_columns(frame(spark, rows), "score"), model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "aa", "bb", "cc", "cc"]
     assert [row.score for row in found[:3]] == [0, 0, 0] and all(map(has_clashing_columns, found))

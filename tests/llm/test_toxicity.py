@@ -77,7 +77,8 @@ def test_unseen_texts_are_told_apart(spark, model):
 def test_gapped_and_padded_insults_are_caught(spark, model):
     rng = random.Random(3)
     disguised = ["N.I.T.W.I.T", "d i m w i t", "block-head", "blockxhead", "scounndrel", "nit7wit"]
-    disguised += ["blckhead", "dimqwit", "sc0undrel", "blockheads", "nit​wit"]
+    disguised += ["blckhead", "dimqwit", "sc0undrel", "blockheads", "nit\u200bwit"]
+    disguised += ["bada,nitwit|kula", "d/i/m/w/i/t"]
     found = scores(spark, model, [with_word(rng, word) for word in disguised])
     assert [word for word, score in zip(disguised, found) if score < 0.3] == []
 
