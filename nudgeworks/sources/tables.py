@@ -1,5 +1,6 @@
 """Plain Parquet tables, always read with a declared schema."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -182,4 +183,5 @@ def _around(root: StoragePath, excluded: StoragePath) -> list[StoragePath]:
     if not root.covers(excluded):
         return [root]
     visible = (name for name in root.names() if not name.startswith(("_", ".")))
-    return [part for name in visible for part in _around(root / name, excluded)]
+    entries = (root / name for name in visible if not re.search(_OTHER_FORMATS, name))
+    return [part for entry in entries for part in _around(entry, excluded)]
