@@ -63,8 +63,7 @@ def output_totals(spark: SparkSession, events_dir: str) -> DataFrame:
 
 def scan_exports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The good records of all exports with a good header, each with its `file_path`."""
-    lines, headers = raw_folder.read_lines(spark, raw_dir), raw_folder.peek_headers(spark, raw_dir)
-    return exports.good_records(exports.check_lines(lines, headers))
+    return exports.good_records(exports.check_lines(*raw_folder.open_exports(spark, raw_dir)))
 
 
 @releasing_pins()
@@ -99,7 +98,8 @@ def output_name(csv_name: Column | str) -> Column:
 def _convert(
     spark: SparkSession, raw_dir: str, output: StoragePath, withdraw_failed: bool
 ) -> DataFrame:
-    headers, aside = raw_folder.peek_headers(spark, raw_dir), output / REPLACED / uuid.uuid4().hex
+    lines, headers = raw_folder.open_exports(spark, raw_dir)
+    aside = output / REPLACED / uuid.uuid4().hex
     for name in (output / INCOMING).names():
         _take_place(output, name, aside)
     if headers.isEmpty():
@@ -120,7 +120,7 @@ def _convert(
 
     staging = OwnedFolder(output, "_converting")
     try:
-        report = _stage(raw_folder.read_lines(spark, raw_dir), headers, staging / "lines")
+        report = _stage(lines, headers, staging / "lines")
         files = report.toLocalIterator()
         while some := list(islice(files, _FILES_AT_ONCE)):
             side_by_side(spark, publish, some)

@@ -102,7 +102,7 @@ def file_verdicts(tallies: DataFrame) -> DataFrame:
 
     faults = F.concat_ws(", ", *map(fault, ["encoding", "fields", *_NUMBERS]))
     error = (
-        F.when(F.sum("count").isNull(), "the file is empty")
+        F.when(F.sum("count").isNull(), "the file is empty or cannot be opened")
         .when(lines("header") > 0, f"the header is not the columns {', '.join(_COLUMNS)}")
         .when(faults != "", faults)
     )

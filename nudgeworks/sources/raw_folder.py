@@ -1,9 +1,12 @@
 """The landing folder of raw CSV exports, read as lines of text."""
 
 import hashlib
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +20,8 @@ from nudgeworks.session import pin, side_by_side
 from nudgeworks.sources.tables import percent_decoded
 from nudgeworks.storage import OwnedFolder, StoragePath
 
+log = logging.getLogger(__name__)
+
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 # No good header is as long.
 _HEADER_BYTES = 1024
@@ -34,8 +39,8 @@ def list_exports(spark: SparkSession, raw_dir: str) -> list[str]:
 def hidden_exports(spark: SparkSession, raw_dir: str) -> list[StoragePath]:
     """The exports that Spark does not list, because their names start with '_' or '.'."""
     folder = _existing(spark, raw_dir)
-    files = (folder / name for name in folder.matches("{[_.]*.csv,.csv}"))
-    return [file for file in files if file.is_hidden() and not file.is_folder()]
+    files = (folder / name for name in list_exports(spark, raw_dir) if name[0] in "_.")
+    return [file for file in files if file.is_hidden()]
 
 
 def read_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -67,17 +72,28 @@ def read_hidden_lines(spark: SparkSession, files: Sequence[StoragePath]) -> Data
     return _as_lines(mounted, names[F.col("_metadata.file_name").cast("int")])
 
 
-def peek_headers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """(file_path, header, size) for each export, from just the first kilobyte of each."""
+def open_exports(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    """`read_lines`, and each export's (file_path, header, size) from just its first kilobyte.
+
+    A file that cannot be opened has a null header and no lines.
+    """
     folder = _existing(spark, raw_dir)
 
     def peek(name: str) -> dict:
         file = folder / name
-        header = file.read_bytes(_HEADER_BYTES).partition(b"\n")[0].removesuffix(b"\r")
+        try:
+            header = file.read_bytes(_HEADER_BYTES).partition(b"\n")[0].removesuffix(b"\r")
+        except (IllegalArgumentException, Py4JJavaError) as error:
+            log.warning("%s cannot be opened: %s", file, error)
+            return {"file_path": name}
         return {"file_path": name, "header": header, "size": file.size()}
 
-    headers = small_table(spark, side_by_side(spark, peek, list_exports(spark, raw_dir)), _HEADERS)
-    return headers.withColumn("header", F.col("header").cast("string"))
+    files = side_by_side(spark, peek, list_exports(spark, raw_dir))
+    lines = read_lines(spark, raw_dir)
+    if closed := [file["file_path"] for file in files if "header" not in file]:
+        lines = lines.where(~F.col("file_path").isin(closed))
+    headers = small_table(spark, files, _HEADERS)
+    return lines, headers.withColumn("header", F.col("header").cast("string"))
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:

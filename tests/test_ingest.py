@@ -95,6 +95,15 @@ def test_the_report_says_what_is_wrong(spark, tmp_path):
     ]
 
 
+def test_a_file_that_cannot_be_opened_does_not_stop_the_others(spark, tmp_path):
+    # Hadoop cannot open a local file with a colon in its name.
+    raw = write_files(tmp_path / "raw", dict.fromkeys(["10:30.csv", "a.csv"], [HEADER, record()]))
+    assert rows_of(convert_exports(spark, raw, f"{tmp_path}/out")) == [
+        ("10:30.csv", False, None, None, "the file is empty or cannot be opened"),
+        ("a.csv", True, "a.parquet", 1, None),
+    ]
+
+
 def test_a_folder_without_exports_is_no_error(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"notes.txt": ["hello"]})
     assert convert_exports(spark, raw, f"{tmp_path}/out").isEmpty()
