@@ -19,6 +19,8 @@ from nudgeworks.session import pin, ship_package
 
 FIT_ROUNDS = 10
 _ROWS_AT_ONCE = 512
+# The most numbers in a block of vectors, and in one product of two.
+_VALUES_AT_ONCE = 1 << 20
 _ROUNDING = 1e-7
 
 
@@ -124,7 +126,8 @@ def _compare_in_cells(
         .withColumn("bucket", F.xxhash64("scope", F.size("embedding"), "cell"))
         .drop("scope")
     )
-    tiles = in_tiles(members, count, is_guest=F.col("cell") != F.col("cells")[0])
+    is_visiting = F.col("cell") != F.col("cells")[0]
+    tiles = in_tiles(members, count, max(1, _VALUES_AT_ONCE // width), is_guest=is_visiting)
     return tiles.mapInArrow(partial(_compare, threshold=threshold), schema)
 
 
@@ -169,17 +172,20 @@ def _compare(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa
 
 def _links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     """Multiply the vectors that live in a tile's cell with all vectors of the tile."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    residents, is_due = _pairs_due(tile)
-    values = _matrix(tile["embedding"])
-    norms = np.linalg.norm(values, axis=1)
-    cosines = values[residents] @ values.T
-    cosines /= np.outer(norms[residents], norms)
-    linked = is_due & (cosines >= threshold)
+    cell, homes = tile["cell"][0].as_py(), pc.list_element(tile["cells"], 0).to_numpy()
+    nodes, copies, blocks, partners = (
+        tile[name].to_numpy() for name in ("node", "copies", "block", "partner")
+    )
+    visitors = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["cells"]).to_numpy())
+    visits = np.sort(visitors << 32 | tile["cells"].flatten().to_numpy())
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for start in range(0, len(residents), _ROWS_AT_ONCE):
-        left, right = np.nonzero(linked[start : start + _ROWS_AT_ONCE])
-        left = residents[start + left]
+    for left, right in _close_pairs(_matrix(tile["embedding"]), homes == cell, threshold):
+        # Two vectors that visit each other's cells are counted in the one with the lower number.
+        return_visit = left << 32 | homes[right]
+        is_mutual = visits.take(np.searchsorted(visits, return_visit), mode="clip") == return_visit
+        is_due = np.where(homes[right] == cell, left < right, (cell < homes[right]) | ~is_mutual)
+        is_due &= partners[left] == blocks[right]
+        left, right = left[is_due], right[is_due]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = merged(roots, left, right)
@@ -187,18 +193,13 @@ def _links(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     return found.filter(links > 0)
 
 
-def _pairs_due(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that live in the tile's cell, and which of their pairs no other tile counts.
-
-    Two vectors that visit each other's cells are compared in the cell with the lower number.
-    """
-    cell, homes = tile["cell"][0].as_py(), pc.list_element(tile["cells"], 0).to_numpy()
-    residents = np.flatnonzero(homes == cell)
-    visited = tile["cells"].flatten().to_numpy()
-    visits = np.zeros((len(tile), visited.max() + 1), bool)
-    visitors = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["cells"]).to_numpy())
-    visits[visitors, visited] = True
-    with_visitor = (cell < homes) | ~visits[np.ix_(residents, homes)]
-    is_due = np.where(homes == cell, residents[:, None] < np.arange(len(tile)), with_visitor)
-    meet = tile["partner"].to_numpy()[residents, None] == tile["block"].to_numpy()
-    return residents, is_due & meet
+def _close_pairs(
+    values: np.ndarray, is_chosen: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs of a chosen row and any row, from one bounded matrix product at a time."""
+    norms, chosen = np.linalg.norm(values, axis=1), np.flatnonzero(is_chosen)
+    step = max(1, _VALUES_AT_ONCE // len(values))
+    for rows in np.split(chosen, range(step, len(chosen), step)):
+        cosines = values[rows] @ values.T / np.outer(norms[rows], norms)
+        left, right = np.nonzero(cosines >= threshold)
+        yield rows[left], right

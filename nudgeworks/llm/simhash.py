@@ -18,6 +18,7 @@ from nudgeworks.operators.joins import attach
 from nudgeworks.session import pin
 
 SEED = 42
+MAX_BLOCK_ROWS = 1024
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
 
@@ -73,7 +74,7 @@ def close_links(nodes: DataFrame, max_distance: int, key_blocks: int) -> DataFra
     masks = [F.lit(mask).cast("long") for mask in block_masks(max_distance, key_blocks)]
     keys = F.array(*(F.xxhash64(mask, F.col("node").bitwiseAND(mask)) for mask in masks))
     members = nodes.select("node", F.explode(keys).alias("bucket"))
-    tiles = in_tiles(members, nodes.count() * len(masks)).select("tile", "node")
+    tiles = in_tiles(members, nodes.count() * len(masks), MAX_BLOCK_ROWS).select("tile", "node")
     return tiles.mapInArrow(partial(_verify, max_distance=max_distance), LINKS)
 
 

@@ -7,10 +7,11 @@ from nudgeworks.llm.batches import task_share
 from nudgeworks.operators.joins import attach
 
 MIN_BLOCK_ROWS = 128
-MAX_BLOCK_ROWS = 1024
 
 
-def in_tiles(members: DataFrame, count: int, is_guest: Column | None = None) -> DataFrame:
+def in_tiles(
+    members: DataFrame, count: int, max_block_rows: int, is_guest: Column | None = None
+) -> DataFrame:
     """Deal about `count` rows with a `bucket` and a `node` out to tasks, sorted by `tile`.
 
     A bucket is hashed into blocks, and each pair of its blocks makes a tile, as does each block
@@ -18,7 +19,7 @@ def in_tiles(members: DataFrame, count: int, is_guest: Column | None = None) ->
     of their own and do not meet each other. A bucket with nothing to compare is left out. The
     order within a tile is fixed, so a task that is run again reports the very same links.
     """
-    block_rows = task_share(members.sparkSession, count, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
+    block_rows = task_share(members.sparkSession, count, MIN_BLOCK_ROWS, max_block_rows)
     is_guest = F.lit(False) if is_guest is None else is_guest
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("count"),

@@ -3,7 +3,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from nudgeworks.llm import tiles
+from nudgeworks.llm import embedding_cells
 from nudgeworks.llm.embedding_cells import embedding_groups, spherical_kmeans
 from tests.llm.support import frame, lowest_reachable, with_clashing_columns
 
@@ -23,7 +23,7 @@ def test_cells_and_tiles_find_exactly_the_links_of_brute_force(spark, width, noi
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(900, dtype=bool)
     lowest = lowest_reachable(range(900), np.argwhere(linked).tolist())
     rows = frame(spark, zip(range(900), points.tolist(), labels.tolist()), COLUMNS)
-    with mock.patch.object(tiles, "MAX_BLOCK_ROWS", 40):
+    with mock.patch.object(embedding_cells, "_VALUES_AT_ONCE", 40 * width):
         found = sorted(embedding_groups(rows).collect())
     assert linked.sum() > 1000
     assert found == [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(900)]

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from nudgeworks.llm import tiles
+from nudgeworks.llm import simhash
 from nudgeworks.llm.simhash import block_masks, close_links, drop_near_duplicates, simhash_groups
 from tests.llm.support import (
     frame,
@@ -63,7 +63,7 @@ def test_a_dense_cloud_in_tiles_loses_no_link(spark, as_if_large, distance, key_
     rng = random.Random(2)
     flips = (sum(1 << bit for bit in rng.sample(range(40), rng.randint(1, 6))) for _ in range(250))
     prints = {node: node for node in (-12345678987654321 ^ flip for flip in flips)}
-    with mock.patch.object(tiles, "MAX_BLOCK_ROWS", 16):
+    with mock.patch.object(simhash, "MAX_BLOCK_ROWS", 16):
         links = close_links(frame(spark, zip(prints), "node long"), distance, key_blocks).collect()
     expected = lowest_reachable(prints, close_pairs(prints, distance))
     assert lowest_reachable(prints, links) == expected and len(set(expected.values())) > 1
