@@ -1,5 +1,6 @@
 """Connected components of a link graph that never meets in one place."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,12 +30,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     """(node, parent) for every linked node but the lowest of its component, which is `parent`.
 
     Rounds of large-star and small-star steps (Kiveris et al., 2014) turn each component into a
-    star, in a polylogarithmic number of rounds and without adding links. Tasks also contract the
-    links that they happen to hold, which saves most rounds. Every round ends in a stored table.
+    star, in a polylogarithmic number of rounds and without adding links. Each task also gets up to
+    `MAX_LINKS_IN_MEMORY` links to contract by itself, which saves most rounds. Every round ends
+    in a stored table.
     """
     ship_package(links.sparkSession)
+    links = stored = pin(links)
     while True:
-        links = pin(links.distinct().mapInArrow(_contract, LINKS))
+        tasks = max(1, math.ceil(stored.count() / MAX_LINKS_IN_MEMORY))
+        links = stored = pin(links.distinct().coalesce(tasks).mapInArrow(_contract, LINKS))
         nodes = _neighbourhoods(links)
         if nodes.where("degree > 1").isEmpty():
             return links
