@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from nudgeworks.llm.batches import run_bounds, whole_groups
-from nudgeworks.llm.documents import describe_texts, identity, unused_name
+from nudgeworks.llm.documents import IDENTITY, describe_texts, identity, same_document, unused_name
 from nudgeworks.llm.graph import LINKS, merged, with_leaders
 from nudgeworks.llm.tiles import in_tiles
 from nudgeworks.operators.joins import attach
@@ -49,15 +49,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key_blocks: int = 3
 ) -> DataFrame:
     """One row, with all its columns, of each of the `simhash_groups`; of repeated rows too."""
-    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     groups = _groups(docs, shingle_words, max_distance, key_blocks)
-    kept = groups.where("kept").select(F.col("document").alias(key))
+    kept = groups.where("kept").select("document.*").select(*IDENTITY)
+    # Join and window have the same keys, so the texts are shuffled once.
+    copy, repeats = unused_name(docs, "copy"), Window.partitionBy(*identity()).orderBy("doc_id")
     return (
-        docs.withColumn(key, F.struct(*identity(), "doc_id"))
-        .join(kept, key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        docs.join(kept, same_document(kept), "left_semi")
+        .withColumn(copy, F.row_number().over(repeats))
         .where(F.col(copy) == 1)
-        .drop(key, copy)
+        .drop(copy)
     )
 
 
