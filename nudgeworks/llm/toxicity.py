@@ -37,7 +37,7 @@ SHARE_OF_TOP_ODDS = 0.7
 MINING_ROUNDS = 2
 COST = 10.0
 # No word counts for more, so that a misspelled insult weighs nearly as much as the exact one.
-MAX_WORD_MARGIN = 2.5
+MAX_WORD_MARGIN = 3.5
 
 # What parts two words. Any other character among letters is taken for padding and dropped.
 _GAP = "[ ,;:|/]"

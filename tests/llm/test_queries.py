@@ -89,7 +89,7 @@ def test_tables_of_nulls_give_a_row_each(spark, tmp_path):
         (1, "0" * 16, 1, True),
         (1, 0, 1, 0, 0, 1, 512),
         (1, 0, 0),
-        (1, 8, None, "rows", 0, 0, None),
+        (1, 8, 0, "rows", 0, 0, None),
         (1, 0, 0, 0, hashlib.sha256().hexdigest(), False),
         (1, False, pytest.approx(0), 0),
         (1, 0, 1, 0, 0, 1, 512),
