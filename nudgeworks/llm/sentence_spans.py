@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from nudgeworks.llm.batches import run_bounds, text_slices
 from nudgeworks.llm.documents import (
@@ -25,6 +25,7 @@ from nudgeworks.session import ship_package
 
 # A sentence ends with a line, with a full-width stop, or with a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
+_WORD = re.compile(r"\S+\s*")
 _SPANS = "doc_key long, digest int, start int, end int, hash long, check int, seen boolean"
 _CUT = "text string, removed_spans array<struct<start: int, end: int>>"
 _RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -35,11 +36,13 @@ class SpanRule(NamedTuple):
 
     It needs `sentences` sentences with `min_words` words, since a few short ones repeat by
     chance. With `enough_words` it may have fewer, so that long sentences cannot hide a passage.
+    A sentence of over `max_words`, as in a transcript without stops, is read as several.
     """
 
     sentences: int = 3
     min_words: int = 16
     enough_words: int = 20
+    max_words: int = 32
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -103,11 +106,9 @@ def _spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.Rec
 def _hashed(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     sentences, places = [], []
     for row, text in enumerate(docs["text"].to_pylist()):
-        ends = [found.end() for found in _SENTENCE_END.finditer(text)]
-        for start, end in pairwise([0, *ends, len(text)]):
-            if words := text[start:end].split():
-                sentences.append(" ".join(words).encode())
-                places += row, start, end, len(words)
+        for start, end, words in _sentences(text, rule.max_words):
+            sentences.append(" ".join(words).encode())
+            places += row, start, end, len(words)
     owners, starts, ends, words = np.array(places, np.int32).reshape(-1, 4).T
     first, stop = _runs(owners, words, rule)
     joined = b"\n".join([*sentences, b""])
@@ -123,6 +124,31 @@ def _hashed(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _sentences(text: str, max_words: int) -> Iterator[tuple[int, int, list[str]]]:
+    """The start, the end and the words of each sentence, or of each part of a run-on one."""
+    ends = [found.end() for found in _SENTENCE_END.finditer(text)]
+    for start, end in pairwise([0, *ends, len(text)]):
+        words = text[start:end].split()
+        if len(words) > max_words:
+            offsets = [start, *(found.end() for found in _WORD.finditer(text, start, end))]
+            for first, stop in pairwise(_pauses(words, (max_words + 1) // 2)):
+                yield offsets[first], offsets[stop], words[first:stop]
+        elif words:
+            yield start, end, words
+
+
+def _pauses(words: list[str], reach: int) -> list[int]:
+    """Bounds of parts that each end with the lowest-hashed of the next `reach` words.
+
+    The words decide and not their offsets, so all copies of a passage soon fall into step.
+    """
+    ranks = [(xxh32_intdigest(word.encode()), -count) for count, word in enumerate(words, 1)]
+    bounds = [0]
+    while len(words) - bounds[-1] > reach:
+        bounds.append(-min(ranks[bounds[-1] : bounds[-1] + reach])[1])
+    return [*bounds, len(words)]
+
+
 def _runs(owners: np.ndarray, words: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence of each span, and the one after its last."""
     before = np.r_[0, np.cumsum(words)]

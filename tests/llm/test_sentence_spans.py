@@ -5,7 +5,14 @@ import pytest
 
 from nudgeworks.llm.sentence_spans import SpanRule, drop_repeated_spans
 from nudgeworks.session import overridden
-from tests.llm.support import frame, has_clashing_columns, prose, sentence, with_clashing_columns
+from tests.llm.support import (
+    frame,
+    has_clashing_columns,
+    prose,
+    sentence,
+    with_clashing_columns,
+    words,
+)
 
 
 def plain_dedup(texts, rule):
@@ -38,6 +45,25 @@ def test_equals_brute_force_within_and_across_batches(spark, as_if_large, rule):
         assert row.text == "".join(letter for n, letter in enumerate(text) if n not in cut)
 
 
+def test_a_passage_is_cut_from_texts_without_stops(spark):
+    rng = random.Random(3)
+    passage = words(rng, 200)
+    around = [(words(rng, 40 + n), words(rng, 40)) for n in range(30)]
+    texts = [" ".join([*head, *passage, *tail]) for head, tail in around]
+    first, *later = sorted(drop_repeated_spans(frame(spark, enumerate(texts))).collect())
+    assert first.text == texts[0]
+    for row, (head, tail) in zip(later, around[1:]):
+        [(start, end)] = row.removed_spans
+        cut, left = texts[row.doc_id][start:end], row.text.split()
+        assert cut.strip() in " ".join(passage) and len(cut.split()) > 150
+        assert left[: len(head)] == head and left[-len(tail) :] == tail
+
+
+def test_one_word_over_and_over_is_a_repeat_of_itself(spark):
+    [row] = drop_repeated_spans(frame(spark, [(1, "la " * 100_000)])).collect()
+    assert row.text == "la " * 16
+
+
 def test_odd_rows(spark):
     rng = random.Random(2)
     passage, own, long, twice = prose(rng, 6), prose(rng, 4), prose(rng, 20_000), prose(rng, 5)
