@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgeworks.llm.documents import unused_name
+from nudgeworks.operators.joins import attach_small
 from nudgeworks.operators.ranking import with_position
-from nudgeworks.session import ship_package
+from nudgeworks.session import pin, ship_package
 
 ROUNDS = 8
 
@@ -55,29 +56,32 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     thus differ by at most one row, and only the ids and the seed decide the result.
 
     Every row gets a place of its own, whatever its text: null, empty, very long or repeated.
-    Null ids come first, and rows that share an id are numbered in the order of their texts. An
-    empty table stays empty. Other columns pass through, except `shard` and `slot`, which are
-    replaced.
+    Null ids come first. Rows that share an id, or lack one, are numbered in the order of a hash
+    of their texts, by as many tasks as they need. An empty table stays empty. Other columns pass
+    through, except `shard` and `slot`, which are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ship_package(docs.sparkSession)
+    ids = pin(
+        _in_order(docs.select("doc_id"), "doc_id")
+        .groupBy(_key())
+        .agg(F.min("position").alias("number"), F.count("*").alias("rows"))
+    )
+    size, distinct = ids.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
+    permutation = Permutation(size, seed)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    numbered = with_position(docs.select("doc_id"), ["doc_id"])
-    permutation = Permutation(numbered.count(), seed)
-    # In a struct, a null id joins too.
-    firsts = numbered.groupBy(F.struct("doc_id").alias(key)).agg(F.min("position").alias(place))
-    copy = F.row_number().over(Window.partitionBy(key).orderBy("text")) - 1
+    if size == distinct:
+        numbered = docs.withColumn(key, _key()).join(ids.drop("rows").toDF(key, place), key, "left")
+    else:
+        numbered = _number_with_repeats(docs, ids).select("row.*", F.col("number").alias(place))
 
     @F.arrow_udf("long")
     def shuffled(row_numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.place_of(row_numbers.to_numpy()))
 
     return (
-        docs.withColumn(key, F.struct("doc_id"))
-        .join(firsts, key, "left")
-        .withColumn(place, F.col(place) + copy)
-        .withColumn(place, shuffled(place))
+        numbered.withColumn(place, shuffled(place))
         .withColumn("shard", F.expr(f"int({place} % {shards})"))
         .withColumn("slot", F.expr(f"{place} div {shards}"))
         .drop(key, place)
@@ -96,6 +100,29 @@ def write_shards(sharded: DataFrame, path: str, file_rows: int = 100_000) -> Non
     )
 
 
+def _key() -> Column:
+    """The id in a struct, where a null joins too."""
+    return F.struct("doc_id").alias("key")
+
+
+def _in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add a `position`. Ties go by input partition, which lets a range end among equal rows."""
+    return with_position(rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"])
+
+
+def _number_with_repeats(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each `row` with its `number`. Those that share an id count on from the id's first number."""
+    rows = docs.select(_key(), F.struct("*").alias("row"))
+    rows = attach_small(rows, ids.where("rows > 1"), ["key"], "rows", ["key"])
+    alone = rows.where("number IS NULL").drop("number").join(ids, "key")
+    repeats = _in_order(rows.where("number IS NOT NULL"), "number", F.xxhash64("row.text"))
+    starts = repeats.groupBy("key").agg(F.min("position").alias("start"), F.count("*").alias("n"))
+    repeats = attach_small(repeats, starts, ["key"], "n", ["position"])
+    return alone.select("row", "number").union(
+        repeats.selectExpr("row", "number + position - start")
+    )
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64, with its published shifts and multipliers."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)

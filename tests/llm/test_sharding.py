@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nudgeworks.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.support import frame, has_clashing_columns, with_clashing_columns
@@ -28,6 +29,7 @@ def test_the_permutation_mixes_and_needs_no_table():
 def test_odd_rows_take_the_computable_places_in_any_layout(spark, as_if_large):
     rows = [(None, None), (None, "a"), (-7, ""), (3, "a"), (3, "b"), (3, "b"), (4, "x" * 3_000_000)]
     rows += [(n * n, "copy") for n in range(3, 100)]
+    rows = list(map(tuple, frame(spark, rows).orderBy("doc_id", F.xxhash64("text")).collect()))
     places = Permutation(len(rows), 42).place_of(np.arange(len(rows)))
     expected = Counter((*row, place % 24, place // 24) for row, place in zip(rows, places))
     docs = with_clashing_columns(frame(spark, rows[::-1]), "shard", "slot", "position")
