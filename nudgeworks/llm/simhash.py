@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from nudgeworks.llm.batches import run_bounds, whole_groups
-from nudgeworks.llm.documents import IDENTITY, describe_texts, identity, same_document, unused_name
+from nudgeworks.llm.documents import IDENTITY, describe_texts, identity, unused_name
 from nudgeworks.llm.graph import LINKS, merged, with_leaders
 from nudgeworks.llm.tiles import in_tiles
 from nudgeworks.operators.joins import attach
@@ -50,14 +50,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each of the `simhash_groups`; of repeated rows too."""
     groups = _groups(docs, shingle_words, max_distance, key_blocks)
-    kept = groups.where("kept").select("document.*").select(*IDENTITY)
-    # Join and window have the same keys, so the texts are shuffled once.
-    copy, repeats = unused_name(docs, "copy"), Window.partitionBy(*identity()).orderBy("doc_id")
+    copy, *keys = (unused_name(docs, name) for name in ("copy", *IDENTITY))
+    kept = groups.where("kept").select("document.*").select(*IDENTITY).toDF(*keys).distinct()
+    # Each input partition sends on just one of a repeated row. Window and join have the same
+    # keys, so the texts are shuffled once. Spark would move a semi join before the window.
     return (
-        docs.join(kept, same_document(kept), "left_semi")
-        .withColumn(copy, F.row_number().over(repeats))
+        docs.withColumns(dict(zip(keys, identity())))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id")))
         .where(F.col(copy) == 1)
-        .drop(copy)
+        .join(kept, keys)
+        .drop(copy, *keys)
     )
 
 
