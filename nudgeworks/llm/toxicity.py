@@ -70,7 +70,8 @@ def fit_toxicity(
     sigmoid of margin and burden then gives scores, with the classes weighted to their true shares.
 
     Null ids and labels teach nothing, an id with both labels is toxic, and equal texts count once.
-    Without words in both classes the model gives every text the share of toxic labels, or 0.
+    Of texts that share an id, the one with the lowest hash is used. Without words in both classes
+    the model gives every text the share of toxic labels, or 0.
     """
     if max_fit_rows < 2 or landmarks < 2:
         raise ValueError("A fit needs at least two rows and two landmarks")
@@ -177,14 +178,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[Da
     """Up to `limit` distinct texts of each class, and how many labelled rows the classes have."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = pin(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    labels = pin(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     sizes = Counter(dict(labels.groupBy("toxic").count().collect()))
     clean, toxic = (
         bounded_sample(labels.where(F.col("toxic") == label), "doc_id", sizes[label], limit)
         for label in (0, 1)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    texts = texts.select(readable_text(), "toxic")
+    one_text = F.min_by(readable_text(), F.xxhash64("text")).alias("text")
+    texts = texts.groupBy("doc_id", "toxic").agg(one_text)
     spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
     sample = spread.groupBy("text").agg(F.max("toxic").alias("toxic"))
     return pin(sample.withColumn("text_id", F.xxhash64("text"))), sizes
