@@ -8,7 +8,7 @@ needs only counts, so a leaf of any size can be spread over tasks without changi
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh32_digest
 
-from nudgeworks.llm.batches import task_share, text_slices, whole_groups
+from nudgeworks.llm.batches import run_bounds, task_share, text_slices, whole_groups
 from nudgeworks.llm.documents import IDENTITY, identity, readable_text, with_findings
 from nudgeworks.operators.joins import attach, attach_small
-from nudgeworks.session import pin, ship_package
+from nudgeworks.session import pin, scratch_folder, ship_package
+from nudgeworks.sources.tables import write_table
 
-# The tokens after the leading ones are a field each, or form this many runs if there are more.
-MAX_FIELDS = 16
 MIN_LEAF_LINES = 1_000
 MAX_LEAF_LINES = 100_000
+# A leaf with more fields is spread over tasks too, however few its lines are.
+MAX_LEAF_FIELDS = 1_600_000
 
 # Numbers, dates, ids, mail addresses and links are variables wherever they stand.
 _VARIABLE = re.compile(rb"[0-9@:](?:(?<!:)|//)")
@@ -57,17 +58,24 @@ def drop_template_lines(
     in the document with the smallest id, so that a much-copied text is not lost altogether.
 
     A null text stays null, blank lines always stay, and a text that loses every line is empty.
-    Lines of any length are compared whole, by hashes. Rows equal in id and text count as one
-    document and get the same result; a null id ranks last. Other columns pass through, except
+    Lines of any length are compared token by token, by hashes. Rows equal in id and text count as
+    one document and get the same result; a null id ranks last. Other columns pass through, except
     one named `removed_lines`, which is replaced.
     """
     if min_docs < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
         raise ValueError("Needs min_docs >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
     ship_package(docs.sparkSession)
     parse = partial(_parse_texts, leading=leading_tokens, similarity=similarity)
-    lines = pin(docs.select(*identity(), readable_text()).mapInArrow(parse, _LINES))
+    parsed = docs.select(*identity(), readable_text()).mapInArrow(parse, _LINES)
+    folder = scratch_folder(docs.sparkSession, "templates")
+    lines = write_table(parsed, f"{folder}/lines")
     limit = task_share(docs.sparkSession, lines.count(), MIN_LEAF_LINES, MAX_LEAF_LINES)
-    large = pin(lines.groupBy("leaf").count().where(F.col("count") > limit))
+    large = pin(
+        lines.groupBy("leaf")
+        .agg(F.count("*").alias("count"), F.sum(F.size("fields")).alias("fields"))
+        .where((F.col("count") > limit) | (F.col("fields") > MAX_LEAF_FIELDS))
+        .drop("fields")
+    )
     if large.isEmpty():
         recurring = _recurring_in_small_leaves(lines, min_docs)
     else:
@@ -75,11 +83,13 @@ def drop_template_lines(
         lines = attach_small(lines, large, ["leaf"], "count", IDENTITY)
         in_small = _recurring_in_small_leaves(lines.where("is_large IS NULL"), min_docs)
         recurring = in_small.union(_recurring_in_large_leaves(lines.where("is_large"), min_docs))
-    removed = (
+    removed = pin(
         (recurring.where("NOT is_first") if keep_first else recurring)
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
     )
+    # The hashes take nearly as much disk as the texts, so they go before those are shuffled.
+    folder.remove()
     return with_findings(docs, removed).withColumns(
         {
             "text": F.expr(f"if(removed_lines IS NULL, text, {_REMAINING_TEXT})"),
@@ -117,22 +127,10 @@ def _parse_line(line: bytes, leading: int, similarity: float) -> tuple[bytes, in
     if _VARIABLE.search(line):
         masked = [_WILDCARD if _VARIABLE.search(token) else token for token in tokens]
         tokens = masked if any(map(_LETTER.search, masked)) else tokens
-    runs, longest = _field_runs(len(tokens), leading)
     free_tokens = int((len(tokens) - tokens.count(_WILDCARD)) * (1 - similarity) + 1e-9)
     leaf = xxh3_64_digest(b" ".join([b"%d" % len(tokens), *tokens[:leading]]))
-    fields = b"".join([xxh32_digest(b" ".join(tokens[run])) for run in runs])
-    return leaf, min(free_tokens // longest, len(runs)), fields
-
-
-@lru_cache(maxsize=4096)
-def _field_runs(tokens: int, leading: int) -> tuple[list[slice], int]:
-    """The tokens of each field, and how many the longest field has."""
-    rest = tokens - leading
-    if rest <= 0:
-        return [], 1
-    count = min(rest, MAX_FIELDS)
-    bounds = (leading + rest * place // count for place in range(count + 1))
-    return [slice(*run) for run in pairwise(bounds)], -(-rest // count)
+    fields = tokens[leading:]
+    return leaf, min(free_tokens, len(fields)), b"".join(map(xxh32_digest, fields))
 
 
 def _recurring_in_small_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
@@ -140,6 +138,10 @@ def _recurring_in_small_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
 
     def mine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaves in whole_groups(batches, "leaf"):
+            sizes = np.diff(run_bounds(leaves["leaf"].to_numpy()))
+            leaves = leaves.filter(np.repeat(sizes >= min_docs, sizes))
+            if not len(leaves):
+                continue
             found = leaves.select([*IDENTITY, "line_no"])
             documents = found.to_pandas().groupby(IDENTITY).ngroup()
             by_template = documents.groupby(_template_numbers(leaves))
@@ -153,19 +155,19 @@ def _recurring_in_small_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
 
 def _template_numbers(lines: pa.RecordBatch) -> np.ndarray:
     """A number for each line of some whole leaves, equal for the lines of one template."""
-    leaves = np.unique(lines["leaf"].to_numpy(), return_inverse=True)[1]
-    is_field = np.arange(MAX_FIELDS) < pc.list_value_length(lines["fields"]).to_numpy()[:, None]
-    cells = np.zeros(is_field.shape, np.int64)
-    cells[is_field] = lines["fields"].flatten().to_numpy().view(np.uint32)
-    support = np.empty(cells.shape, np.int32)
-    for place in range(MAX_FIELDS):
-        values = leaves << 32 | cells[:, place]
-        _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
-        support[:, place] = np.where(is_field[:, place], counts[which], len(lines) + 1)
-    rarity = support.argsort(axis=1, kind="stable").argsort(axis=1)
-    cells[rarity < lines["variables"].to_numpy()[:, None]] = -1
-    templates = np.column_stack([leaves, cells])
-    return np.unique(templates.view(f"V{templates[0].nbytes}").ravel(), return_inverse=True)[1]
+    _, firsts, leaves = np.unique(lines["leaf"].to_numpy(), return_index=True, return_inverse=True)
+    offsets = np.r_[0, np.cumsum(pc.list_value_length(lines["fields"]).to_numpy())]
+    owners = np.repeat(np.arange(len(lines)), np.diff(offsets))
+    places = np.arange(len(owners)) - offsets[owners]
+    cells = lines["fields"].flatten().to_numpy().view(np.uint32).astype(np.int64)
+    # The lines of a leaf are equally long, so the cells of its first line can number its columns.
+    columns = offsets[firsts[leaves]][owners] + places
+    _, which, counts = np.unique(columns << 32 | cells, return_inverse=True, return_counts=True)
+    rarest_first = np.argsort(owners << 32 | counts[which], kind="stable")
+    cells[rarest_first[places < lines["variables"].to_numpy()[owners]]] = -1
+    templates = zip(leaves.tolist(), (cells[a:b].tobytes() for a, b in pairwise(offsets.tolist())))
+    numbers = {}
+    return np.array([numbers.setdefault(template, len(numbers)) for template in templates])
 
 
 def _recurring_in_large_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
@@ -179,7 +181,7 @@ def _recurring_in_large_leaves(lines: DataFrame, min_docs: int) -> DataFrame:
     )
     support = cells.groupBy("cell").agg(F.sum("lines").alias("support"), F.count("*").alias("n"))
     rarest_first = F.sort_array(F.collect_list(F.struct("support", "place", "cell")))
-    constants = F.slice(rarest_first, F.col("variables") + 1, MAX_FIELDS)
+    constants = F.slice(rarest_first, F.col("variables") + 1, F.size(rarest_first))
     forms = pin(
         attach(cells, support, ["cell"], "n", ["form"])
         .groupBy("form", "leaf", "variables", "lines")

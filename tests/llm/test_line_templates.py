@@ -10,7 +10,7 @@ from tests.llm.support import frame, has_clashing_columns, sentence, with_clashi
 
 
 def plain_removals(texts):
-    """The method for short lines without masked tokens, on the tokens themselves."""
+    """The method for lines without masked tokens, on the tokens themselves."""
     pages = enumerate(text.split("\n") for text in texts)
     lines = [(d, n, line.split()) for d, page in pages for n, line in enumerate(page)]
     lines = [(d, n, (len(tokens), *tokens[:2]), tokens) for d, n, tokens in lines if tokens]
@@ -59,6 +59,29 @@ def test_leaves_of_any_size_give_the_templates_of_brute_force(spark, as_if_large
         assert text == "\n".join(line for n, line in lines if n not in removed)
 
 
+@pytest.mark.parametrize("leaf_fields", [10**6, 1000, 0])
+def test_long_lines_with_scattered_variables_equal_brute_force(spark, as_if_large, leaf_fields):
+    rng = random.Random(5)
+    forms = [words(rng, count) for count in (18, 19, 22, 35, 64, 150, 400)]
+    slots = [rng.sample(range(2, len(form)), len(form) * 3 // 10 + 1) for form in forms]
+
+    def line(form, places):
+        return " ".join("".join(words(rng, 3)) if at in places else w for at, w in enumerate(form))
+
+    def page(varied):
+        return "\n".join(line(form, varied(places)) for form, places in zip(forms, slots))
+
+    alike = [page(lambda places: places[1:]) for _ in range(6)]
+    partly = [page(lambda places: rng.sample(places[1:], 3)) for _ in range(6)]
+    texts = [*alike, *partly, page(lambda places: places)]
+    with mock.patch.object(line_templates, "MAX_LEAF_FIELDS", leaf_fields):
+        found = drop_template_lines(frame(spark, enumerate(texts))).collect()
+    # The last page differs in one token more than the similarity allows.
+    expected = {(doc, n) for doc in range(1, 12) for n in range(len(forms))}
+    assert plain_removals(texts) == expected
+    assert {(row.doc_id, n) for row in found for n in row.removed_lines} == expected
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     long = "\n".join(sentence(rng) for _ in range(20_000)) + " ".join(words(rng, 100_000))
