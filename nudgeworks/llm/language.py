@@ -1,58 +1,59 @@
 """Language identification by words, backing off to character n-grams (Jauhiainen et al., 2016)."""
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nudgeworks.errors import JobError
 from nudgeworks.llm.batches import text_slices
 from nudgeworks.llm.documents import describe_texts, readable_text
-from nudgeworks.llm.words import SparseRows, words_of
+from nudgeworks.llm.words import SparseRows, Words, words_of
+from nudgeworks.operators.joins import attach, attach_small
 from nudgeworks.session import pin, ship_package
 
 UNDETERMINED = "und"
-MAX_MODEL_ENTRIES = 2_000_000
+# The rest of a larger model is joined. No result depends on this.
+MAX_BROADCAST_ENTRIES = 500_000
 # A longer run of letters is known by its n-grams only, which bounds the size of a model entry.
 MAX_WORD_LETTERS = 40
 # A feature that a language lacks costs as much as one with a frequency of 10 ** -PENALTY.
 PENALTY = 7.0
 _WORD = 0
 _STRETCH = 64
+# Gains are multiples of this, so that their sums, and thus ties, depend on no order of adding.
+_GRAIN = 2.0**-28
+_TEXT_KEY = ["text_hash", "text_check"]
 
 
-def fit_languages(docs: DataFrame, max_ngram: int = 4, max_entries: int = 500_000) -> DataFrame:
+def fit_languages(docs: DataFrame, max_ngram: int = 4, max_entries: int | None = None) -> DataFrame:
     """A model, as a table to store or apply, from all rows with a `text` and a `lang`.
 
     It holds (lang, n, feature, log_frequency) for lower-cased words, with n = 0, and for the
     n-grams of words between blanks. Everything is counted over all rows, repeated ones included.
-    Each language and n then keeps its most frequent features, up to an equal share of
-    `max_entries`; features that tie at the limit are all left to the back-off.
+    Every feature is kept, unless a smaller and less exact model is asked for with `max_entries`.
+    Each language and n then keeps its most frequent features, up to an equal share of that
+    number; features that tie at the limit are all left to the back-off.
     """
-    if max_ngram < 1 or not 0 < max_entries <= MAX_MODEL_ENTRIES:
-        raise ValueError(f"Needs max_ngram >= 1 and 0 < max_entries <= {MAX_MODEL_ENTRIES}")
+    if max_ngram < 1 or (max_entries is not None and max_entries < 1):
+        raise ValueError("Needs max_ngram >= 1 and, if it is given, max_entries >= 1")
     ship_package(docs.sparkSession)
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable_text())
     words = labelled.mapInArrow(_count_words, "lang string, feature string, count long")
     words = pin(words.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
-    # Long words go in overlapping stretches, since a substring is found by counting from the start.
-    stretch = f"(?=(.{{1,{_STRETCH + max_ngram - 1}}})).{{1,{_STRETCH}}}"
-    stretches = f"regexp_extract_all(' ' || feature || ' ', '{stretch}')"
-    ngrams = (
-        words.selectExpr("lang", "count", f"explode({stretches}) AS stretch")
-        .selectExpr("*", "length(stretch) AS length")
-        .selectExpr("*", f"explode(sequence(1, least(length, {_STRETCH}))) AS at")
-        .selectExpr("*", f"explode(sequence(1, least(length - at + 1, {max_ngram}))) AS n")
-        .groupBy("lang", "n", F.expr("substring(stretch, at, n) AS feature"))
-        .agg(F.sum("count").alias("count"))
-    )
+    ngrams = _ngrams(words, 1, max_ngram).groupBy("lang", "n", "feature")
+    ngrams = ngrams.agg(F.sum("count").alias("count"))
     whole = words.where(F.length("feature") <= MAX_WORD_LETTERS).withColumn("n", F.lit(_WORD))
-    return _most_frequent(pin(ngrams.unionByName(whole)), max_entries)
+    counts = pin(ngrams.unionByName(whole))
+    if max_entries is not None:
+        return _most_frequent(counts, max_entries)
+    totals = pin(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
+    entries = counts.join(F.broadcast(totals), ["lang", "n"])
+    return entries.selectExpr("lang", "n", "feature", "log10(count / total) AS log_frequency")
 
 
 def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
@@ -63,14 +64,130 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
     the words wins, and a tie goes to the first language in code-point order. The score is that
     language's posterior, with a text of w words counted as the square root of w observations.
 
+    A model of up to `MAX_BROADCAST_ENTRIES` is broadcast, and nothing is shuffled. Of a larger one
+    only the most frequent words are, and each text's counts of other words are joined to the rest.
+
     A text that is null or has no letter is `und` with score 0, as is every text under an empty
-    model. Each row is judged by itself, without a shuffle, so null ids and repeated rows need no
-    care. Other columns pass through, except `lang_pred` and `score`, which are replaced.
+    model. Each row is judged by its own text, so null ids and repeated rows need no care. Other
+    columns pass through, except `lang_pred` and `score`, which are replaced.
     """
-    if model.count() > MAX_MODEL_ENTRIES:
-        raise JobError(f"A language model may have at most {MAX_MODEL_ENTRIES} entries")
-    entries = model.select("lang", "n", "feature", "log_frequency").toArrow()
-    return describe_texts(docs, _Identifier(entries), "lang_pred string, score double")
+    model = model.select("lang", "n", "feature", "log_frequency")
+    sizes = model.groupBy("lang", "n").count().collect()
+    languages = sorted({row.lang for row in sizes})
+    if sum(row["count"] for row in sizes) <= MAX_BROADCAST_ENTRIES:
+        identifier = _Identifier(model.toArrow(), languages)
+        return describe_texts(docs, identifier, "lang_pred string, score double")
+    key = [digest("text").alias(name) for digest, name in zip((F.xxhash64, F.hash), _TEXT_KEY)]
+    lengths = sorted({row.n for row in sizes} - {_WORD}, reverse=True)
+    verdicts = _joined_verdicts(docs.select(*key, "text"), model, languages, lengths)
+    # Under plain names, the caller's columns can clash with none of the join's.
+    places = [f"column_{place}" for place in range(len(docs.columns))]
+    rows = docs.select("*", *key).toDF(*places, *_TEXT_KEY)
+    rows = attach(rows, verdicts, _TEXT_KEY, "copies", _TEXT_KEY)
+    results = {name: F.col(name) for name in ("lang_pred", "score")}
+    own = [results.pop(name.lower(), rows[at].alias(name)) for at, name in enumerate(docs.columns)]
+    return rows.select(*own, *results.values())
+
+
+def _joined_verdicts(
+    texts: DataFrame, model: DataFrame, languages: list[str], lengths: list[int]
+) -> DataFrame:
+    """`lang_pred`, `score` and the number of `copies` of each distinct text, under any model."""
+    entries = F.map_from_entries(F.collect_list(F.struct("lang", "log_frequency"))).alias("entries")
+    features = pin(model.groupBy("n", "feature").agg(entries, F.max("log_frequency").alias("top")))
+    head = _Identifier(_frequent_words(features), languages)
+    columns = "words long, sums array<double>, feature array<string>, uses array<long>"
+    parts = [F.first(name).alias(name) for name in ("words", "sums", "feature", "uses")]
+    texts = describe_texts(texts, head.sums_and_other_words, columns)
+    texts = pin(texts.groupBy(*_TEXT_KEY).agg(*parts, F.count("*").alias("copies")))
+    uses = texts.select(*_TEXT_KEY, F.inline(F.arrays_zip("feature", "uses")))
+    words = pin(uses.groupBy("feature").agg(F.count("*").alias("texts")))
+    uses = uses.select(*_TEXT_KEY, "uses", F.xxhash64("feature").alias("word"))
+    others = (
+        attach(uses, _joined_gains(words, features, lengths), ["word"], "texts", _TEXT_KEY)
+        .repartition(*_TEXT_KEY)
+        .select(*_TEXT_KEY, "uses", F.explode("gains").alias("lang", "gain"))
+        .groupBy(*_TEXT_KEY, "lang")
+        .agg(F.sum(F.col("uses") * F.col("gain")).alias("gain"))
+        .groupBy(*_TEXT_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("gains"))
+    )
+    names, best, has_words = F.lit(languages), F.array_max("sums"), F.col("words") > 0
+    sums = F.zip_with("sums", names, lambda own, lang: own + F.zeroifnull(F.col("gains")[lang]))
+    odds = F.transform("sums", lambda own: F.pow(10.0, (own - best) / F.sqrt("words")))
+    winner = F.element_at(names, F.array_position("sums", best).cast("int"))
+    posterior = 1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
+    return pin(
+        texts.join(others, _TEXT_KEY, "left")
+        .withColumn("sums", sums)
+        .select(
+            *_TEXT_KEY,
+            "copies",
+            F.when(has_words, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(has_words, posterior).otherwise(0.0).alias("score"),
+        )
+    )
+
+
+def _frequent_words(features: DataFrame) -> pa.Table:
+    """As many entries as may be broadcast. A word comes with those of all its languages."""
+    words = features.where(F.col("n") == _WORD).withColumn("band", F.floor(F.col("top") * 100))
+    bands = sorted(words.groupBy("band").agg(F.sum(F.size("entries"))).collect(), reverse=True)
+    fitting = int((np.cumsum([size for _, size in bands]) <= MAX_BROADCAST_ENTRIES).sum())
+    if fitting < len(bands):
+        words = words.where(F.col("band") > bands[fitting].band)
+    return words.selectExpr("n", "feature", "explode(entries) AS (lang, log_frequency)").toArrow()
+
+
+def _joined_gains(words: DataFrame, features: DataFrame, lengths: list[int]) -> DataFrame:
+    """The `gains` by language of each distinct word: its own, or else those of its n-grams."""
+    gains = F.transform_values("entries", lambda _, v: _coarse(F.greatest(v + PENALTY, F.lit(0))))
+    weight = F.pow(10.0, F.col("top") + PENALTY)
+    features = features.select("n", "feature", gains.alias("gains"), weight.alias("weight"))
+    seen = features.where(F.col("n") == _WORD).select("feature", "gains")
+    words = pin(words.join(seen, "feature", "left")).withColumn("word", F.xxhash64("feature"))
+    scored = [words.where("gains IS NOT NULL").drop("feature")]
+    unscored = words.where("gains IS NULL").drop("gains")
+    means = F.transform_values("sums", lambda _, total: _coarse(total / F.col("known")))
+    for n in lengths:
+        if unscored.isEmpty():
+            break
+        table = features.where(F.col("n") == n).drop("n")
+        found = pin(
+            attach_small(_ngrams(unscored, n, n), table, ["feature"], "weight", ["word"])
+            .select("word", "texts", F.posexplode("gains").alias("place", "lang", "gain"))
+            .groupBy("word", "texts", "lang")
+            .agg(F.sum("gain").alias("gain"), F.count_if(F.col("place") == 0).alias("known"))
+            .groupBy("word", "texts")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("sums"),
+                F.sum("known").alias("known"),
+            )
+            .select("word", "texts", means.alias("gains"))
+        )
+        scored.append(found)
+        unscored = pin(unscored.join(found, "word", "left_anti"))
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _coarse(gain: Column) -> Column:
+    return F.rint(gain / _GRAIN) * _GRAIN
+
+
+def _ngrams(words: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """A row for each n-gram, between blanks, of the word in `feature`: the gram there, and `n`."""
+    others = words.drop("feature").columns
+    # Long words go in overlapping stretches, since a substring is found by counting from the start.
+    stretch = f"(?=(.{{1,{_STRETCH + longest - 1}}})).{{1,{_STRETCH}}}"
+    stretches = f"regexp_extract_all(' ' || feature || ' ', '{stretch}')"
+    return (
+        words.selectExpr(*others, f"explode({stretches}) AS stretch")
+        .selectExpr("*", "length(stretch) AS length")
+        .selectExpr("*", f"explode(sequence(1, least(length, {_STRETCH}))) AS at")
+        .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS n")
+        .where("at + n - 1 <= length")
+        .selectExpr(*others, "n", "substring(stretch, at, n) AS feature")
+    )
 
 
 def _letter_runs(tokens: pa.Array) -> pa.Array:
@@ -113,21 +230,34 @@ def _most_frequent(counts: DataFrame, max_entries: int) -> DataFrame:
 class _Identifier:
     """Applies a model. Scores are held as gains over the penalty, so absent features add zero."""
 
-    def __init__(self, entries: pa.Table):
+    def __init__(self, entries: pa.Table, languages: list[str]):
         self._entries = entries
-        self._languages = sorted(entries["lang"].unique().to_pylist())
+        self._languages = languages
 
     def __call__(self, texts: pa.Array) -> list:
         if not self._languages:
             return [[UNDETERMINED] * len(texts), [0.0] * len(texts)]
-        words = words_of(texts, _letter_runs)
-        gains = self._word_gains(words.vocabulary.to_numpy(zero_copy_only=False))
-        sums = np.array([np.bincount(words.owners, own[words.ids], len(texts)) for own in gains.T])
-        counts = np.bincount(words.owners, minlength=len(texts))
+        counts, sums, _ = self._sums(words_of(texts, _letter_runs), len(texts))
         odds = 10 ** ((sums - sums.max(axis=0)) / np.sqrt(np.maximum(counts, 1)))
         names = np.array([*self._languages, UNDETERMINED], object)
         return [names[np.where(counts, sums.argmax(axis=0), -1)], (counts > 0) / odds.sum(axis=0)]
 
+    def sums_and_other_words(self, texts: pa.Array) -> list:
+        """Each text's word count and sums, and the words left unscored with their counts."""
+        words = words_of(texts, _letter_runs)
+        counts, sums, unscored = self._sums(words, len(texts))
+        is_left = np.isin(words.ids, unscored)
+        pairs = words.owners[is_left].astype(np.int64) << 32 | words.ids[is_left]
+        pairs, uses = np.unique(pairs, return_counts=True)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)).astype(np.int32)
+        left = words.vocabulary.take(pairs & 0xFFFFFFFF), uses
+        return [counts, sums.T.tolist(), *(pa.ListArray.from_arrays(offsets, own) for own in left)]
+
+    def _sums(self, words: Words, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        gains, unscored = self._word_gains(words.vocabulary.to_numpy(zero_copy_only=False))
+        sums = np.array([np.bincount(words.owners, own[words.ids], texts) for own in gains.T])
+        return np.bincount(words.owners, minlength=texts), sums, unscored
+
     @cached_property
     def _tables(self) -> list[tuple[int, pd.Index, SparseRows]]:
         """The features and their gains by language: of words first, then of ever shorter grams."""
@@ -137,10 +267,12 @@ class _Identifier:
             rows, features = entries["feature"].factorize()
             columns = pd.Index(self._languages).get_indexer(entries["lang"])
             gains = np.maximum(entries["log_frequency"].to_numpy() + PENALTY, 0)
+            gains = np.rint(gains / _GRAIN) * _GRAIN
             tables.append((n, features, SparseRows.of(rows, columns, gains, len(self._languages))))
         return tables
 
-    def _word_gains(self, words: np.ndarray) -> np.ndarray:
+    def _word_gains(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gains of each word by language, and the places of the words that have none."""
         gains, unscored = np.zeros((len(words), len(self._languages))), np.arange(len(words))
         for n, features, weights in self._tables:
             if n == _WORD:
@@ -152,8 +284,9 @@ class _Identifier:
             rows = features.get_indexer(pd.Index(parts, dtype=object))
             rows, owners = rows[rows >= 0], owners[rows >= 0]
             known = np.bincount(owners, minlength=len(words))
-            gains += weights.sums(rows, 1 / known[owners], owners, len(words))
+            totals = weights.sums(rows, np.ones(len(rows)), owners, len(words))
+            gains += np.rint(totals / np.maximum(known, 1)[:, None] / _GRAIN) * _GRAIN
             unscored = unscored[known[unscored] == 0]
             if not len(unscored):
                 break
-        return gains
+        return gains, unscored

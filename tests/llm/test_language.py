@@ -1,10 +1,13 @@
 import math
 import random
 from collections import Counter
+from itertools import product
+from unittest import mock
 
 import pytest
 import regex
 
+from nudgeworks.llm import language
 from nudgeworks.llm.language import PENALTY, fit_languages, identify_languages
 from tests.llm.support import frame, has_clashing_columns, with_clashing_columns, words
 
@@ -72,6 +75,31 @@ def test_a_bounded_model_keeps_the_most_frequent_features(spark, training, model
     assert all(out[3] < row[3] for out in everything - kept for row in kept if row[:2] == out[:2])
 
 
+def test_a_rare_word_of_a_large_language_is_kept_among_many_languages(spark):
+    vocabulary = list(map("".join, product("abcdefg", repeat=4)))
+    rows = [(" ".join(vocabulary), "large"), ("zz " * 5000 + "face", "small")]
+    rows += [("other", f"other{n}") for n in range(98)]
+    model = fit_languages(frame(spark, rows, "text string, lang string"))
+    assert identify_languages(frame(spark, [(1, "face")]), model).first().lang_pred == "large"
+    assert model.where("lang = 'large' AND n = 0").count() == len(vocabulary)
+
+
+@pytest.mark.parametrize("entries", [0, 100])
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, model, as_if_large, entries):
+    rng = random.Random(3)
+    mixed = [part for parts in LANGUAGES.values() for part in parts] + list("kxlд")
+    texts = [" ".join(words(rng, 4, parts) * 2) for parts in [mixed, *LANGUAGES.values()] * 30]
+    texts += [*words(rng, 60, mixed), None, "", "12 ?!", "qqq", "qkq", "taré" * 500]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
+    docs = with_clashing_columns(frame(spark, rows), "score", "text_hash", "copies", "column_0")
+    expected = identify_languages(docs, model)
+    with mock.patch.object(language, "MAX_BROADCAST_ENTRIES", entries):
+        found = identify_languages(docs, model)
+    assert found.dtypes == expected.dtypes
+    found, expected = (side.orderBy("doc_id", "text").collect() for side in (found, expected))
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
 def test_odd_rows(spark, model):
     long = "kaki " * 1000 + "rélu " * 600_000
     rows = [(1, None), (2, ""), (3, "12 ?! \u0301"), (None, "KAKI"), (5, long), *[(6, "даны")] * 2]
