@@ -26,6 +26,11 @@ from nudgeworks.session import ship_package
 # A sentence ends with a line, with a full-width stop, or with a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
 _WORD = re.compile(r"\S+\s*")
+# Kana and Han characters, which are written without blanks between words.
+_UNSPACED = re.compile(
+    r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+_CHARACTERS_PER_WORD = 2
 _SPANS = "doc_key long, digest int, start int, end int, hash long, check int, seen boolean"
 _CUT = "text string, removed_spans array<struct<start: int, end: int>>"
 _RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -37,6 +42,7 @@ class SpanRule(NamedTuple):
     It needs `sentences` sentences with `min_words` words, since a few short ones repeat by
     chance. With `enough_words` it may have fewer, so that long sentences cannot hide a passage.
     A sentence of over `max_words`, as in a transcript without stops, is read as several.
+    Chinese and Japanese sentences reach the two minimums by their characters, two to a word.
     """
 
     sentences: int = 3
@@ -106,9 +112,10 @@ def _spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.Rec
 def _hashed(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     sentences, places = [], []
     for row, text in enumerate(docs["text"].to_pylist()):
+        has_unspaced = not text.isascii() and _UNSPACED.search(text)
         for start, end, words in _sentences(text, rule.max_words):
             sentences.append(" ".join(words).encode())
-            places += row, start, end, len(words)
+            places += row, start, end, _word_count(words) if has_unspaced else len(words)
     owners, starts, ends, words = np.array(places, np.int32).reshape(-1, 4).T
     first, stop = _runs(owners, words, rule)
     joined = b"\n".join([*sentences, b""])
@@ -124,6 +131,12 @@ def _hashed(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _word_count(tokens: list[str]) -> int:
+    """A token is one word, or as many as its characters of an unspaced script amount to."""
+    sizes = (len(_UNSPACED.findall(token)) for token in tokens)
+    return sum(max(1, -(-size // _CHARACTERS_PER_WORD)) for size in sizes)
+
+
 def _sentences(text: str, max_words: int) -> Iterator[tuple[int, int, list[str]]]:
     """The start, the end and the words of each sentence, or of each part of a run-on one."""
     ends = [found.end() for found in _SENTENCE_END.finditer(text)]

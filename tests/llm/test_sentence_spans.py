@@ -59,6 +59,23 @@ def test_a_passage_is_cut_from_texts_without_stops(spark):
         assert left[: len(head)] == head and left[-len(tail) :] == tail
 
 
+def test_a_passage_is_cut_from_texts_without_spaces(spark):
+    rng = random.Random(4)
+
+    # The Chinese and Japanese sentences are random characters, made up for the test.
+    def unspaced(first, sentences, size):
+        letters = [chr(ord(first) + n) for n in range(80)]
+        return "".join("".join(rng.choices(letters, k=size)) + "。" for _ in range(sentences))
+
+    cases = []
+    for first in "一あ":
+        passage, brief = unspaced(first, 3, 12), unspaced(first, 3, 4)
+        head, tail = unspaced(first, 2, 12), unspaced(first, 2, 12)
+        cases += [(passage, passage), (head + passage + tail, head + tail), *[(brief, brief)] * 2]
+    found = drop_repeated_spans(frame(spark, enumerate(old for old, _ in cases))).collect()
+    assert [row.text for row in sorted(found)] == [new for _, new in cases]
+
+
 def test_one_word_over_and_over_is_a_repeat_of_itself(spark):
     [row] = drop_repeated_spans(frame(spark, [(1, "la " * 100_000)])).collect()
     assert row.text == "la " * 16
