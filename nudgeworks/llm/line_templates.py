@@ -90,7 +90,9 @@ def drop_template_lines(
     )
     # The hashes take nearly as much disk as the texts, so they go before those are shuffled.
     folder.remove()
-    return with_findings(docs, removed).withColumns(
+    # The texts stream past a hash table of each partition's findings, so they are never sorted or
+    # spilled. Line numbers compress too well for their stored size to decide on a broadcast.
+    return with_findings(docs, removed.hint("shuffle_hash")).withColumns(
         {
             "text": F.expr(f"if(removed_lines IS NULL, text, {_REMAINING_TEXT})"),
             "removed_lines": F.coalesce("removed_lines", F.array()),

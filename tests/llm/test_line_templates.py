@@ -7,6 +7,7 @@ import pytest
 from nudgeworks.llm import line_templates
 from nudgeworks.llm.line_templates import drop_template_lines
 from tests.llm.support import frame, has_clashing_columns, sentence, with_clashing_columns, words
+from tests.support import final_plan
 
 
 def plain_removals(texts):
@@ -82,6 +83,12 @@ def test_long_lines_with_scattered_variables_equal_brute_force(spark, as_if_larg
     assert {(row.doc_id, n) for row in found for n in row.removed_lines} == expected
 
 
+def test_findings_reach_the_texts_without_a_sort_or_a_broadcast(spark):
+    docs = frame(spark, [(n, f"{n}\nAll rights reserved.") for n in range(4)])
+    plan = final_plan(drop_template_lines(docs))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     long = "\n".join(sentence(rng) for _ in range(20_000)) + " ".join(words(rng, 100_000))
