@@ -12,8 +12,7 @@ from nudgeworks.errors import MissingInputError
 from nudgeworks.jobs.ingest import convert_exports
 from nudgeworks.operators import features
 from nudgeworks.operators.events import load_dates, roll_up, to_activity
-from nudgeworks.operators.joins import lacking_keys
-from nudgeworks.session import pin, releasing_pins
+from nudgeworks.session import releasing_pins
 from nudgeworks.sources.incremental import KeyedTable, Ledger
 from nudgeworks.sources.tables import read_events, read_table, write_table
 from nudgeworks.storage import StoragePath
@@ -48,9 +47,9 @@ def build_features_from_exports(
 class FeatureTable:
     """A stored feature table that is kept current as deliveries of events arrive.
 
-    Beside the features it keeps the rolled-up activity of all deliveries. A new one recomputes
-    only the sessions and shoppers that it touches, and passes each such shopper's new profile on
-    to their older sessions.
+    Beside the features it keeps the activity of all deliveries, which is rolled up as its folders
+    are merged. A new delivery recomputes only the sessions that it touches, and passes the new
+    profile of each shopper in it on to their older sessions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -72,7 +71,7 @@ class FeatureTable:
         batch = self._activity.last_batch + 1
         if new or batch == 0:
             note = {"load_dates": sorted(map(str, applied + new))}
-            self._activity.commit(roll_up(to_activity(unseen), _FINEST), batch, note)
+            self._activity.commit(to_activity(unseen), batch, note)
             self._catch_up()
         return new
 
@@ -89,17 +88,27 @@ class FeatureTable:
         batch = self._activity.last_batch
         if self._features.has(batch):
             return
-        arrived = self._activity.latest_rows()
-        of_users = arrived.dropna(subset=_USER)
+        of_users = self._activity.latest_rows().dropna(subset=_USER)
         self._user_days.commit(roll_up(of_users, _USER_DAY), batch)
 
-        sessions = features.session_signals(self._activity.touched(_SESSION))
+        activity = self._activity.touched(_SESSION)
+        sessions = features.session_signals(activity)
+        profiles = features.user_profiles(self._user_days.near(activity, _USER))
         if batch == 0:
-            user_days = self._user_days.rows()
+            joined = features.with_user_profile(sessions, profiles)
         else:
-            ever_owned = self._features.having(of_users, _USER)
-            older = self._features.current(only=lacking_keys(ever_owned, arrived, _SESSION))
-            sessions = pin(sessions.union(older.select(*sessions.columns)))
-            user_days = self._user_days.having(sessions, _USER)
-        joined = features.with_user_profile(sessions, features.user_profiles(user_days))
+            joined = self._with_older_sessions(sessions, profiles)
         self._features.commit(features.fill_defaults(features.derive_features(joined)), batch)
+
+    def _with_older_sessions(self, sessions: DataFrame, profiles: DataFrame) -> DataFrame:
+        """`sessions` and all others of the latest batch's shoppers, each with its owner's profile.
+
+        The one join that brings the profiles also tells which stored sessions are affected. Rows
+        that only share a file with those, and may be out of date, are dropped after it.
+        """
+        active = self._user_days.latest_rows().select(*_USER).distinct()
+        ever_owned = self._features.having(active, _USER)
+        sessions = self._features.updated_near(sessions, ever_owned)
+        profiles = profiles.join(active.withColumn("is_active", F.lit(True)), _USER, "left")
+        joined = features.with_user_profile(sessions, profiles)
+        return joined.where("is_update OR is_active").drop("is_update", "is_active")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nudgeworks.errors import JobError, MissingInputError
-from nudgeworks.operators.joins import attach, having_keys
+from nudgeworks.operators.joins import attach, having_keys, having_rare_keys
 from nudgeworks.session import pin
 from nudgeworks.storage import OwnedFile, OwnedFolder, StoragePath
 
@@ -107,15 +107,7 @@ class Ledger:
 
     def near(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All rows with a key that occurs in `others`, and the rows that share their files."""
-        manifest = self._committed()
-        merged = [name for name in manifest.folders if name.startswith(_MERGED)]
-        if not merged or list(keys) not in self._lookups:
-            return self.rows()
-        index = self._scan([f"{name}/_index/keys" for name in merged], "key long, file string")
-        found = index.join(others.select(self._key(keys).alias("key")).distinct(), "key", "semi")
-        files = [file for (file,) in found.select("file").distinct().collect()]
-        recent = [name for name in manifest.folders if name not in merged]
-        return self._scan(recent + files, StructType.fromJson(manifest.schema))
+        return self._near(self._committed().folders, others, keys)
 
     def having(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows with a key that occurs in `others`. Null is a key like any other."""
@@ -123,9 +115,14 @@ class Ledger:
 
     def touched(self, keys: Sequence[str]) -> DataFrame:
         """The rows, from all batches, of the keys that occur in the latest batch."""
-        if self._committed().commits == 1:
+        manifest, latest = self._committed(), self.latest_rows()
+        if manifest.commits == 1:
             return self.rows()
-        return self.having(self.latest_rows(), keys)
+        *earlier, last = manifest.folders
+        # A merge has mixed the latest batch with earlier ones.
+        if last != manifest.latest:
+            return self.having(latest, keys)
+        return latest.union(having_rare_keys(self._near(earlier, latest, keys), latest, keys))
 
     def unused(self) -> list[str]:
         """The paths that the table no longer needs, for its owner to remove while no job runs."""
@@ -133,6 +130,17 @@ class Ledger:
         folders = self._root, self._commits
         return [f"{folder}/{n}" for folder in folders for n in folder.names() if n not in needed]
 
+    def _near(self, folders: Sequence[str], others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._committed().schema)
+        merged = [name for name in folders if name.startswith(_MERGED)]
+        if not merged or list(keys) not in self._lookups:
+            return self._scan(folders, schema)
+        index = self._scan([f"{name}/_index/keys" for name in merged], "key long, file string")
+        found = index.join(others.select(self._key(keys).alias("key")).distinct(), "key", "semi")
+        files = [file for (file,) in found.select("file").distinct().collect()]
+        recent = [name for name in folders if name not in merged]
+        return self._scan(recent + files, schema)
+
     def _add(self, rows: DataFrame, batch: int, note: dict[str, Any] | None) -> None:
         earlier = self._manifest()
         commits, span = earlier.commits + 1, self.merge_every
@@ -232,6 +240,17 @@ class KeyedTable(Ledger):
             versions = self._newest(versions)
         return versions.drop("_batch")
 
+    def updated_near(self, updates: DataFrame, others: DataFrame) -> DataFrame:
+        """`updates`, marked by `is_update`, and in their columns the other rows `near` `others`.
+
+        Each key has one row, from one shuffle. Only the rows of `updates` and those with a key in
+        `others` are sure to be current.
+        """
+        stored = self.near(others, self._keys).select(*updates.columns, "_batch")
+        coming = F.lit(self.last_batch + 1).cast("long")
+        newest = self._newest(updates.withColumn("_batch", coming).union(stored))
+        return newest.withColumn("is_update", F.col("_batch") == coming).drop("_batch")
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one version per folder.
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))

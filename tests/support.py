@@ -3,6 +3,7 @@
 import datetime
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -140,6 +141,22 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that, after the block, holds the metrics of the stages that ran in it."""
+    context, stages, group = spark.sparkContext, [], uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    stages.extend(stage for stage in map(store.lastStageAttempt, known) if stage.numCompleteTasks())
+
+
 def pairwise_auc(scores, labels) -> float:
     """The share of (positive, negative) pairs in the right order, ties counting half."""
     scores, positive = np.asarray(scores, float), np.asarray(labels) == 1

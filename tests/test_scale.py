@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nudgeworks.errors import JobError
+from nudgeworks.operators import joins
 from nudgeworks.operators.attribution import purchases_after_entry
 from nudgeworks.operators.drift import feature_correlations
 from nudgeworks.operators.features import session_features
@@ -77,6 +78,15 @@ def test_a_semi_join_spreads_hot_keys_and_matches_nulls(skewed):
     assert lacking_keys(skewed, skewed.where("id < 6000"), ["key"]).count() == ROWS // 3 - 2000
 
 
+@pytest.mark.parametrize("max_hashes, thinned", [(10_000, True), (100, False)])
+def test_common_keys_thin_out_a_semi_join_only_if_they_are_few(skewed, max_hashes, thinned):
+    others = skewed.where("id < 6000")
+    with mock.patch.object(joins, "MAX_BROADCAST_HASHES", max_hashes):
+        found = joins.having_rare_keys(skewed, others, ["key"])
+    assert ("LeftSemi" in final_plan(found)) == thinned
+    assert_same_rows(found, having_keys(skewed, others, ["key"]))
+
+
 def test_spark_can_split_a_hot_key_that_the_weights_miss(spark, skewed):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
