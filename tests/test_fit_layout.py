@@ -30,3 +30,13 @@ def test_fits_that_run_side_by_side_share_their_tasks(spark):
 )
 def test_partitions_grow_with_the_root_of_the_rows_until_they_are_full(spark, count, partitions):
     assert shapes.in_fitting_order(spark.range(9), "id", count).rdd.getNumPartitions() == partitions
+
+
+@pytest.mark.parametrize(
+    "query, estimator",
+    [
+        (training.events_to_nudges, GBTClassifier),
+    ],
+)
+def test_a_fit_gets_several_partitions_but_not_dozens(spark, query, estimator):
+    assert set(partitions_of_fits(spark, query, estimator)) in ({6}, {7})
