@@ -38,6 +38,7 @@ def test_partitions_grow_with_the_root_of_the_rows_until_they_are_full(spark, co
         (training.events_to_nudges, GBTClassifier),
         (training.models_from_chosen_features, GBTClassifier),
         (training.train_propensity, GBTClassifier),
+        (training.persist_model_run, GBTClassifier),
     ],
 )
 def test_a_fit_gets_several_partitions_but_not_dozens(spark, query, estimator):
