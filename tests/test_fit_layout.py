@@ -39,6 +39,7 @@ def test_partitions_grow_with_the_root_of_the_rows_until_they_are_full(spark, co
         (training.models_from_chosen_features, GBTClassifier),
         (training.train_propensity, GBTClassifier),
         (training.persist_model_run, GBTClassifier),
+        (training.retrain_and_promote, GBTClassifier),
     ],
 )
 def test_a_fit_gets_several_partitions_but_not_dozens(spark, query, estimator):
