@@ -4,9 +4,10 @@ from unittest import mock
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.clustering import KMeans
 
 from nudgeworks.operators import shapes
-from nudgeworks.plans import training
+from nudgeworks.plans import segments, training
 from tests.support import Stopped, data_dir
 
 
@@ -40,6 +41,7 @@ def test_partitions_grow_with_the_root_of_the_rows_until_they_are_full(spark, co
         (training.train_propensity, GBTClassifier),
         (training.persist_model_run, GBTClassifier),
         (training.retrain_and_promote, GBTClassifier),
+        (segments.segment_elbow, KMeans),
     ],
 )
 def test_a_fit_gets_several_partitions_but_not_dozens(spark, query, estimator):
